@@ -30,13 +30,14 @@ def cluster_jobs_by_skills(pairs: DataFrame, k: int = 8, seed: int = DEFAULT_SEE
 
 def _with_distances(members: DataFrame) -> DataFrame:
     """For a 0/1 vector x and a mean m, the distance is |m|² plus 1 - 2m for each skill in x."""
-    mentions = members.select("job_id", "cluster_id", F.posexplode("basket").alias("place", "skill_id"))
+    job = ["job_id", "skill_count", "cluster_id"]
+    mentions = members.withColumn("skill_count", F.size("basket").cast("long")).select(
+        *job, F.posexplode(F.array_distinct("basket")).alias("place", "skill_id")
+    )
     family = Window.partitionBy("cluster_id")
     # Each job has exactly one first skill, so those add up to the family's size.
     counts = mentions.groupBy("cluster_id", "skill_id").agg(F.count("*").alias("jobs"), F.expr("count_if(place = 0) AS firsts"))
     means = counts.withColumn("share", F.col("jobs") / F.sum("firsts").over(family))
     means = means.withColumn("norm", F.sum(F.col("share") ** 2).over(family))
-    placed = mentions.join(broadcast_if_small(means), ["cluster_id", "skill_id"]).groupBy("job_id", "cluster_id").agg(
-        F.count("*").alias("skill_count"), F.expr("greatest(max(norm) + sum(1 - 2 * share), 0) AS distance")
-    )
-    return placed.select("job_id", "skill_count", "cluster_id", "distance")
+    placed = mentions.join(broadcast_if_small(means), ["cluster_id", "skill_id"])
+    return placed.groupBy(*job).agg(F.expr("greatest(max(norm) + sum(1 - 2 * share), 0) AS distance"))

@@ -16,6 +16,7 @@ from hirelens.runtime import checkpoint
 SENTENCE_END = r"(?U)(?<=[.!?])\s+|[\r\n。]+"
 # A word with the symbols that tool names have, as in 'c++', '.net' or 'ci/cd', or else any one mark.
 TOKEN = r"(?U)(?:(?<!\w)\.)?\w++(?:[-./]\w++)*+[+#]*+|\S"
+LONE_MARK = r"(?U)(?:^| )\W(?: |$)"
 MAX_TERM_WORDS = 3
 
 # A frame is trusted if this many different known skills fill it, and they are this share of its fillers.
@@ -24,7 +25,7 @@ MIN_FRAME_PRECISION = 0.5
 # A candidate must fill this many different trusted frames, so that one sentence cannot make a keyword.
 MIN_TERM_FRAMES = 3
 # A candidate that shares this much of its letter trigrams with a known skill is another spelling of it.
-MIN_SYNONYM_SIMILARITY = 0.6
+MIN_SYNONYM_SIMILARITY = 0.55
 
 
 def suggest_skill_keywords(postings: DataFrame, dictionary: DataFrame, k: int = 100) -> DataFrame:
@@ -46,13 +47,14 @@ def suggest_skill_keywords(postings: DataFrame, dictionary: DataFrame, k: int =
 
     precision = fillers.groupBy("frame").agg(F.expr("sum(if(known, uses, 0)) / sum(uses) AS precision"))
     trusted = broadcast_if_small(precision.where(F.col("precision") >= MIN_FRAME_PRECISION))
-    candidates = fillers.where("known IS NULL").join(trusted, "frame").groupBy("term").agg(
+    unknown = fillers.where(F.isnull("known") & ~F.col("term").rlike(LONE_MARK))
+    candidates = unknown.join(trusted, "frame").groupBy("term").agg(
         F.sum("uses").alias("sentence_count"),
         F.count("*").alias("frame_count"),
         F.expr("sum(uses * precision) / sum(uses) AS confidence"),
     )
     order = (F.desc("frame_count"), F.desc("sentence_count"), "term")
-    best = checkpoint(top(candidates.where(F.col("frame_count") >= MIN_TERM_FRAMES), k, *order))
+    best = checkpoint(top(_without_padded(candidates.where(F.col("frame_count") >= MIN_TERM_FRAMES), known), k, *order))
 
     kind = F.when(F.isnull("similar_skill"), "keyword").otherwise("synonym").alias("kind")
     return best.join(_respellings(best, dictionary), "term", "left").select(
@@ -80,6 +82,16 @@ def _gaps(postings: DataFrame) -> DataFrame:
     )
 
 
+def _without_padded(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop each term that is only a known skill or a more common candidate with words around it."""
+    spans = [(start, size) for size in range(1, MAX_TERM_WORDS) for start in range(1, MAX_TERM_WORDS - size + 2)]
+    pieces = F.array(*[F.array_join(F.slice(F.split("term", " "), *span), " ") for span in spans])
+    parts = candidates.select("term", "sentence_count", F.explode(pieces).alias("part"))
+    cores = candidates.selectExpr("term AS part", "sentence_count AS core_count").union(known.selectExpr("term", "NULL"))
+    padded = parts.join(cores, "part").where("core_count IS NULL OR core_count > sentence_count")
+    return candidates.join(padded, "term", "left_anti")
+
+
 def _respellings(terms: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each of ``terms`` that has one, the known skill with the most similar spelling."""
 

@@ -9,7 +9,7 @@ from hirelens.sources.folders import TableFolder
 SKILL_MENTIONS_SQL = """
 SELECT job_id, skill_name, count(*) OVER (PARTITION BY skill_id) AS skill_jobs,
     count(DISTINCT job_id) OVER () AS all_jobs
-FROM job_skills JOIN dim_skills USING (skill_id)
+FROM (SELECT DISTINCT * FROM job_skills) JOIN dim_skills USING (skill_id)
 """
 SKILL_PAIR_LIFT_SQL = f"""
 WITH mentions AS ({SKILL_MENTIONS_SQL})

@@ -110,7 +110,7 @@ def top_paying_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 SKILL_SALARY_PREMIUM_SQL = f"""
 WITH cells AS (
     SELECT job_category, skill_name, list(job_id) AS members, count(*) AS with_count, avg(salary_avg) AS avg_with
-    FROM ({JOB_SKILL_DETAILS_SQL}) WHERE salary_avg IS NOT NULL
+    FROM (SELECT DISTINCT * FROM ({JOB_SKILL_DETAILS_SQL})) WHERE salary_avg IS NOT NULL
     GROUP BY job_category, skill_id, skill_name HAVING with_count >= 10
 )
 SELECT job_category, skill_name, with_count, avg_with,

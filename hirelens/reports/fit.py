@@ -100,8 +100,11 @@ def skill_learning_path(
     path, learned = [], []
     for step in range(1, steps + 1):
         known = F.lit(np.array(learned, np.int32))
-        one_short = gaps.where(F.col("needed") - F.size(F.array_intersect("lacking", known)) == 1)
-        openers = one_short.select(F.explode(F.array_except("lacking", known)).alias("skill_no"), "jobs")
+        openers = (
+            gaps.withColumn("lacking", F.filter("lacking", lambda skill: ~F.array_contains(known, skill)))
+            .withColumn("skill_no", F.expr("explode(if(size(lacking) > spare, array_distinct(lacking), NULL))"))
+            .where("size(array_remove(lacking, skill_no)) <= spare")
+        )
         best = openers.groupBy("skill_no").agg(F.sum("jobs").alias("gain")).orderBy(F.desc("gain"), "skill_no").first()
         if best is None:
             break
@@ -114,7 +117,7 @@ def skill_learning_path(
 
 
 def _skill_gaps(star: Star, min_coverage: float) -> DataFrame:
-    """The number of ``jobs`` that lack each set of skills and have ``needed`` of them to go."""
+    """The number of ``jobs`` that are out of reach, by the skills ``lacking`` and how many may stay ``spare``."""
     per_job = (
         star.pairs.join(star.skills, "skill_id")
         .join(star.jobs, "job_id", "left_semi")
@@ -122,7 +125,7 @@ def _skill_gaps(star: Star, min_coverage: float) -> DataFrame:
         .agg(F.count("*").alias("skills"), F.expr("sort_array(collect_list(if(held, NULL, skill_no))) AS lacking"))
     )
     required = F.ceil(F.col("skills") * F.lit(min_coverage).cast("decimal(10,9)"))
-    needed = required - (F.col("skills") - F.size("lacking"))
-    gaps = per_job.withColumn("needed", needed).where("needed > 0").groupBy("lacking", "needed").agg(F.count("*").alias("jobs"))
+    closed = per_job.withColumn("spare", F.col("skills") - required).where("size(lacking) > spare")
+    gaps = closed.groupBy("lacking", "spare").agg(F.count("*").alias("jobs"))
     # A gap of no jobs for each skill keeps it a choice when it opens nothing.
-    return gaps.union(star.skills.where("NOT held").selectExpr("array(skill_no)", "1", "0"))
+    return gaps.union(star.skills.where("NOT held").selectExpr("array(skill_no)", "0", "0"))

@@ -32,8 +32,9 @@ def skill_cooccurrence(skills: DataFrame, pairs: DataFrame, k: int = 10) -> Data
 
 def skill_pair_lift(skills: DataFrame, pairs: DataFrame) -> DataFrame:
     """For every two skills that share a job: their overlap, and its ratio to what chance would give."""
-    baskets = skill_baskets(known_pairs(skills, pairs))
-    sides = skill_counts(skills, pairs).selectExpr("skill_id", "struct(skill_name AS name, job_count AS jobs)")
+    baskets = checkpoint(skill_baskets(known_pairs(skills, pairs)).select("basket"))
+    singles = skill_counts(skills, baskets.select(F.explode(F.array_distinct("basket")).alias("skill_id")))
+    sides = singles.selectExpr("skill_id", "struct(skill_name AS name, job_count AS jobs)")
     both = pair_counts(baskets).join(sides.toDF("a", "one"), "a").join(sides.toDF("b", "other"), "b")
     ordered = both.select(
         F.least("one", "other").alias("a"),

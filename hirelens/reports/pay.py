@@ -127,7 +127,9 @@ def skill_salary_premium(star: Star, min_jobs: int = MIN_SALARIED_JOBS) -> DataF
     """
     jobs = salaried(star.jobs)
     categories = jobs.groupBy("job_category").agg(F.count("*").alias("all_count"), F.sum("salary_avg").alias("all_pay"))
-    skills = star.pairs.join(jobs, "job_id").groupBy("job_category", "skill_id").agg(
+    # A pair counted twice would be subtracted twice. The join's partitioning serves this step too.
+    mentions = star.pairs.join(jobs.select("job_id", "job_category", "salary_avg"), "job_id").distinct()
+    skills = mentions.groupBy("job_category", "skill_id").agg(
         F.count("*").alias("with_count"), F.sum("salary_avg").alias("with_pay")
     )
     cells = skills.where(F.col("with_count") >= min_jobs).join(star.skills, "skill_id").join(categories, "job_category")

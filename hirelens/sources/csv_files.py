@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hirelens.sources import files
+from hirelens.sources.csv_splits import split_records
 
 # Field texts that stand for a missing value, besides the empty one.
 NULL_WORDS = (
@@ -24,12 +25,15 @@ NULL_WORDS = (
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False}
 MAX_HEADER_BYTES = 1 << 16
+# A file above this size is shared among tasks, which takes a second pass over the input.
+SPLIT_ABOVE_BYTES = 1 << 30
 
 
 def read_csv(spark: SparkSession, path: str, null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
@@ -45,10 +49,30 @@ def read_csv(spark: SparkSession, path: str, null_words: Sequence[str] = NULL_WO
     crlf = header.endswith("\r")
     stored = [*names[:-1], names[-1] + "\r"] if crlf and not header.endswith('"\r') else names
     schema = StructType([StructField(name, StringType()) for name in stored])
-    rows = spark.read.csv(path, schema, **READ_OPTIONS)
+    records = split_records(spark, path, header) if _has_huge_file(spark, path) else None
+    if records is None:
+        rows = spark.read.csv(path, schema, **READ_OPTIONS)
+    else:
+        options = {name: str(value) for name, value in DIALECT.items()}
+        rows = records.select(F.from_csv("record", schema.toDDL(), options).alias("fields")).select("fields.*")
     if crlf:
-        rows = rows.toDF(*names).withColumn(names[-1], F.regexp_replace(_quoted(names[-1]), r"\r\z", ""))
-    return with_nulls(rows, ("", *null_words)) if null_words or crlf else rows
+        rows = _without_carriage_returns(rows.toDF(*names))
+    return with_nulls(rows, null_words) if null_words else rows
+
+
+def _without_carriage_returns(rows: DataFrame) -> DataFrame:
+    """Take the line end's CR off each last field, and drop the blank lines that consist of nothing else."""
+    first, *others = [F.col(_quoted(name)) for name in rows.columns]
+    blank = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
+    last = F.nullif(F.regexp_replace(_quoted(rows.columns[-1]), r"\r\z", ""), F.lit(""))
+    return rows.where(~blank).withColumn(rows.columns[-1], last)
+
+
+def _has_huge_file(spark: SparkSession, path: str) -> bool:
+    if files.size(spark, path) <= SPLIT_ABOVE_BYTES:
+        return False
+    listing = spark.read.load(path, format="binaryFile", pathGlobFilter="*.csv").select("length")
+    return not listing.where(F.col("length") > SPLIT_ABOVE_BYTES).isEmpty()
 
 
 def with_nulls(fields: DataFrame, null_words: Sequence[str] = NULL_WORDS) -> DataFrame:

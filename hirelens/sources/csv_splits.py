@@ -1,0 +1,97 @@
+"""Reading one huge multi-line CSV file with many tasks.
+
+Spark gives such a file to a single task, because a block of it may begin inside a quoted field. But a
+line begins inside quotes exactly if an odd number of quotes comes before it in the file. So a first pass
+counts quotes per block, and a second then knows where each block's records begin.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from hirelens.operators.bounded import broadcast_if_small
+from hirelens.runtime import checkpoint
+
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+# A well-formed line that ends inside a quoted field, and one that begins inside and ends outside.
+OPENS_FIELD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+CLOSES_FIELD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
+
+BLOCK = ["file", "offset", "length"]
+
+
+def split_records(spark: SparkSession, path: str, header: str) -> DataFrame | None:
+    """The text of each ``record`` after the ``header`` line, which every file must have.
+
+    Returns None if a stray quote, such as an inch mark in an unquoted field, makes counting unsafe.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS offset",
+        "_metadata.file_block_length AS length",
+        "monotonically_increasing_id() AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        "value",
+    )
+    blocks = checkpoint(_block_states(lines))
+    if not blocks.where("malformed").isEmpty():
+        return None
+
+    placed = lines.join(broadcast_if_small(blocks.drop("malformed")), BLOCK, "left")
+    pieces = _pieces(placed, header)
+    whole = F.expr("first_line IS NOT NULL AND odd = 0")
+    # Each block leaves at most two pieces of records that cross its ends.
+    start = F.max(F.when(F.isnotnull("first_line"), F.col("offset")))
+    crossing = pieces.where(~whole).withColumn("start", start.over(Window.partitionBy("file").orderBy("offset", "first_line")))
+    mended = crossing.groupBy("file", "start").agg(_joined("offset", "record").alias("record"))
+    return pieces.where(whole).select("record").union(mended.select("record")).where(~F.col("record").isin("", "\r"))
+
+
+def _odd_lines_before() -> Column:
+    return F.sum("odd").over(_in_block()) - F.col("odd")
+
+
+def _in_block():
+    return Window.partitionBy(*BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _joined(order: str, text: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")
+
+
+def _block_states(lines: DataFrame) -> DataFrame:
+    """For each block, whether it begins ``quoted`` (1 or 0), and whether its quotes are ``malformed``."""
+    judged = lines.select(
+        *BLOCK,
+        "line",
+        "odd",
+        (F.expr("odd = 0") | F.col("value").rlike(OPENS_FIELD)).alias("fits_outside"),
+        (F.expr("odd = 0") | F.col("value").rlike(CLOSES_FIELD)).alias("fits_inside"),
+    )
+    blocks = judged.withColumn("flipped", _odd_lines_before() % 2 == 1).groupBy(*BLOCK).agg(
+        F.sum("odd").alias("odd"),
+        F.expr("bool_and(if(flipped, fits_inside, fits_outside)) AS fits_outside"),
+        F.expr("bool_and(if(flipped, fits_outside, fits_inside)) AS fits_inside"),
+    )
+    file = Window.partitionBy("file")
+    states = blocks.withColumn("quoted", (F.sum("odd").over(file.orderBy("offset")) - F.col("odd")) % 2)
+    never_closed = F.sum("odd").over(file) % 2 == 1
+    malformed = never_closed | ~F.expr("if(quoted = 1, fits_inside, fits_outside)")
+    return states.select(*BLOCK, "quoted", malformed.alias("malformed"))
+
+
+def _pieces(lines: DataFrame, header: str) -> DataFrame:
+    """Each block's lines joined by record. The rest of an earlier block's record has no ``first_line``."""
+    quoted = F.coalesce("quoted", F.raise_error("The CSV files were split differently in two passes"))
+    begins_record = (quoted + _odd_lines_before()) % 2 == 0
+    is_header = (F.col("offset") == 0) & (F.row_number().over(_in_block()) == 1)
+    marked = lines.withColumns({"begins": begins_record, "is_header": is_header})
+    # A header becomes an empty record, and is dropped with the blank lines.
+    value = (
+        F.when(~F.col("is_header"), F.col("value"))
+        .when(F.col("value") == header, "")
+        .otherwise(F.raise_error(F.concat(F.lit("A CSV file has a different header: "), "value")))
+    )
+    first_line = F.max(F.when(F.col("begins"), F.col("line"))).over(_in_block())
+    records = marked.withColumns({"first_line": first_line, "value": value}).groupBy(*BLOCK, "first_line")
+    return records.agg(_joined("line", "value").alias("record"), F.expr("sum(odd) % 2 AS odd"))

@@ -33,10 +33,11 @@ def load_skill_dictionary(spark: SparkSession, path: str | None = None) -> DataF
 
 def _read_json_dictionary(spark: SparkSession, path: str) -> DataFrame:
     text = F.btrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    names = F.coalesce(F.json_object_keys(text), F.raise_error("MALFORMED: the dictionary is not a JSON object"))
     categories = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file"),
         F.from_json(text, "map<string, array<string>>", {"mode": "FAILFAST"}).alias("keywords"),
-        F.posexplode(F.json_object_keys(text)).alias("category_no", "skill_category"),
+        F.posexplode(names).alias("category_no", "skill_category"),
     )
     entries = categories.select(
         "file",

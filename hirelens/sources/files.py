@@ -25,7 +25,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def size(spark: SparkSession, path: str) -> int:
     """The bytes stored in or below ``path``."""
     store, target = _resolve(spark, path)
-    return store.getContentSummary(target).getLength()
+    return sum(store.getContentSummary(status.getPath()).getLength() for status in store.globStatus(target) or ())
 
 
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
