@@ -1,7 +1,8 @@
 """Tidying text and labelling it by keywords."""
 
-import re
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,9 +36,7 @@ def words(text: Column | str) -> Column:
 
 def contains_any(text: Column, keywords: Sequence[str]) -> Column:
     """Whether one of the literal ``keywords`` occurs in ``text``, also inside a word."""
-    if len(keywords) == 1:
-        return text.contains(keywords[0])
-    return text.rlike("|".join(map(re.escape, keywords))) if keywords else F.lit(False)
+    return reduce(operator.or_, map(text.contains, keywords)) if keywords else F.lit(False)
 
 
 def first_label(text: Column, rules: Mapping[str, Sequence[str]], default: Column | str) -> Column:

@@ -70,23 +70,24 @@ def normalize_salaries(listings: DataFrame) -> DataFrame:
     return numbers.withColumn("salary_avg", midpoint(*bounds))
 
 
-def dedup_postings(
-    listings: DataFrame,
-    key: Sequence[str] = LISTING_KEY,
-    order: Sequence[str] = SOURCE_ORDER,
-    number_as: str | None = None,
-) -> DataFrame:
-    """The first row, in the unique ``order``, of each ``key``. Nulls equal each other.
+def with_position(listings: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the unique ``order`` columns as the one sortable column ``_position``."""
+    return listings.withColumn("_position", F.struct(*order) if len(order) > 1 else F.col(order[0]))
+
 
-    The first positions come from a narrow aggregate that combines on the map side, and whole rows
-    are then fetched by position. So however often a listing repeats, its copies never meet in one
-    task. With ``number_as``, survivors are numbered 1..N in that column while they are still narrow.
+def first_positions(placed: DataFrame, key: Sequence[str] = LISTING_KEY) -> DataFrame:
+    """Each ``key`` with its least ``_position``. Nulls equal each other.
+
+    This narrow aggregate combines on the map side, and whole rows are then fetched by position. So
+    however often a listing repeats, its copies never meet in one task.
     """
-    placed = listings.withColumn("_position", F.struct(*order) if len(order) > 1 else F.col(order[0]))
-    firsts = placed.groupBy(*key).agg(F.min("_position").alias("_position")).select("_position")
-    if number_as:
-        return placed.join(number_rows(firsts, ["_position"], number_as), "_position").drop("_position")
-    return placed.join(firsts, "_position", "left_semi").drop("_position")
+    return placed.groupBy(*key).agg(F.min("_position").alias("_position"))
+
+
+def dedup_postings(listings: DataFrame, key: Sequence[str] = LISTING_KEY, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+    """The first row, in the unique ``order``, of each ``key``."""
+    placed = with_position(listings, order)
+    return placed.join(first_positions(placed, key), "_position", "left_semi").drop("_position")
 
 
 def assign_job_id(listings: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
@@ -114,8 +115,9 @@ def clean_postings(listings: DataFrame, order: Sequence[str] = SOURCE_ORDER, **r
 
     ``rules`` replace the default vocabularies, under the names that :func:`classify` takes.
     """
-    survivors = dedup_postings(clean_text_fields(listings), order=order, number_as="job_id")
-    return classify(survivors, **rules).select(*schemas.CLEANED_JOBS.names)
+    placed = with_position(clean_text_fields(listings), order)
+    ids = assign_job_id(first_positions(placed).select("_position"), ["_position"])
+    return classify(placed.join(ids, "_position"), **rules).select(*schemas.CLEANED_JOBS.names)
 
 
 def field_coverage(listings: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
@@ -124,16 +126,15 @@ def field_coverage(listings: DataFrame, order: Sequence[str] = SOURCE_ORDER) ->
     One scan serves both: each listing key carries its raw counts and two flags of its survivor.
     """
     raw = listings.withColumns({"raw_salary": F.isnotnull("salary_min"), "raw_text": F.isnotnull("description")})
-    position = F.struct(*order) if len(order) > 1 else order[0]
     keys = (
-        normalize_salaries(clean_text_fields(raw))
+        normalize_salaries(clean_text_fields(with_position(raw, order)))
         .groupBy(*LISTING_KEY)
         .agg(
             F.count("*").alias("copies"),
             F.count_if("raw_salary").alias("raw_salary"),
             F.count_if("raw_text").alias("raw_text"),
-            F.min_by(F.isnotnull("salary_avg"), position).alias("has_salary"),
-            F.min_by(F.isnotnull("description"), position).alias("has_text"),
+            F.min_by(F.isnotnull("salary_avg"), "_position").alias("has_salary"),
+            F.min_by(F.isnotnull("description"), "_position").alias("has_text"),
         )
     )
     totals = keys.agg(

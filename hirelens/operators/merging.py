@@ -6,38 +6,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens import schemas
+from hirelens.operators import cleaning
 from hirelens.operators.integrity import key_copies, mark_known
 from hirelens.operators.matching import first_entries
 from hirelens.operators.numbering import number_rows
+from hirelens.operators.skew import salted_left_join
 from hirelens.operators.tagging import build_dim_skills
+from hirelens.runtime import materialize
 from hirelens.schemas import LISTING_KEY, Star
+from hirelens.sources.tables import conform
 
 # Outcomes of staged pairs that would break the bridge's keys.
 REFUSED = ("null_key", "unknown_job", "unknown_skill")
 
 
-def upsert_listings(stored: DataFrame, batch: DataFrame, order: Sequence[str] = ("job_id",)) -> DataFrame:
-    """The ``stored`` jobs merged with a cleaned ``batch``, each with the ``action`` taken.
+def upsert_listings(stored: DataFrame, listings: DataFrame, order: Sequence[str] = cleaning.SOURCE_ORDER) -> DataFrame:
+    """The ``stored`` jobs merged with a batch of raw ``listings``, each with the ``action`` taken.
 
-    A stored job with the title, company and location of a batch row keeps its id and takes all of
-    that row's other values ('updated'); other stored jobs are 'kept'. The remaining batch rows are
-    'inserted', with ids that continue after the greatest stored one, in the batch's ``order``.
+    The batch is cleaned first. A stored job with the title, company and location of a batch row keeps
+    its id and takes all of that row's other values ('updated'); other stored jobs are 'kept'. The
+    remaining batch rows are 'inserted', with ids that continue after the greatest stored one, in ``order``.
+
+    Ids are settled on the keys alone. Whole rows move once at most, and stored ones not at all when
+    few jobs are updated.
     """
     key = F.struct(*LISTING_KEY).alias("_key")
-    values = F.struct(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.FACT_JOBS.fields[1:]])
-    incoming = batch.select(key, F.struct(*order).alias("_position"), values.alias("new"))
-
-    # The batch has each key once, so a hot key can only be on the stored side, which Spark can split.
-    existing = stored.select("job_id", key, values.alias("old")).join(incoming, "_key", "left").select(
-        "job_id",
-        F.coalesce("new", "old").alias("job"),
-        F.when(F.isnull("new"), "kept").otherwise("updated").alias("action"),
-    )
-    unseen = incoming.join(stored.select(key).distinct(), "_key", "left_anti").drop("_key")
-    inserted = number_rows(unseen, ["_position"], "_number").select(
-        F.col("_number") + _greatest(stored, "job_id"), "new", F.lit("inserted")
+    placed = cleaning.with_position(cleaning.clean_text_fields(listings), order)
+    survivors = cleaning.first_positions(placed).select(key, "_position")
+    matches = salted_left_join(survivors, stored.select(key, "job_id"), "_key", "_position", "job_id")
+    matches = materialize(matches.select("_position", "job_id"), "matches")
+
+    updated = matches.where("job_id IS NOT NULL").withColumn("action", F.lit("updated"))
+    inserted = number_rows(matches.where("job_id IS NULL"), ["_position"], "_number").select(
+        "_position", F.col("_number") + _greatest(stored, "job_id"), F.lit("inserted")
     )
-    return existing.union(inserted).select("job_id", "job.*", "action")
+    changed = cleaning.classify(placed.join(updated.union(inserted), "_position"))
+    kept = stored.join(updated, "job_id", "left_anti").withColumn("action", F.lit("kept"))
+    merged = schemas.struct(schemas.FACT_JOBS, action=schemas.TEXT)
+    return conform(kept, merged).union(conform(changed, merged))
 
 
 def judge_staged_pairs(star: Star, staged: DataFrame) -> DataFrame:

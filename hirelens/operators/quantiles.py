@@ -5,8 +5,9 @@ ties are first collapsed into counts, the counts are summed into narrow value ba
 bands that hold a wanted position are sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,34 +26,53 @@ def value_counts(rows: DataFrame, groups: Sequence[str], value: Column | str) ->
     return present.groupBy(*groups, "value").agg(F.count("*").alias("weight"))
 
 
-def exact_quantiles(counts: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+def cube_cells(groups: Sequence[str], source: str) -> Column:
+    """The cube's cells that the struct ``source`` counts for: one per subset of ``groups``, null in the others."""
+    subsets = [subset for size in range(len(groups) + 1) for subset in combinations(groups, size)]
+    cells = [", ".join(f"{f'{source}.{name}' if name in subset else 'NULL'} AS {name}" for name in groups) for subset in subsets]
+    return F.expr(f"array({', '.join(f'struct({cell})' for cell in cells)})")
+
+
+def exact_quantiles(counts: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float], cube: bool = False) -> DataFrame:
     """One row per group of :func:`value_counts`, with its ``size``, ``mean`` and the named quantiles.
 
     Quantile p is the value at position p * (size - 1) of the sorted values, interpolated linearly.
-    Decimal values give exact decimal quantiles. Null is a group value like any other.
+    Decimal values give exact decimal quantiles. With ``cube``, there is also a row for each
+    combination of fewer ``groups``, with null for all. Only the bands are fanned out for that.
     """
-    band = F.expr(f"CAST(signum(value) * floor(log1p(abs(value)) * {BANDS_PER_FOLD}) AS INT)")
-    group = F.struct(*groups) if groups else F.struct(F.lit(0))
-    banded = counts.select(group.alias("_group"), band.alias("band"), "value", "weight")
+    banded = counts.selectExpr(
+        f"struct({', '.join(groups) or 0}) AS _group",
+        f"int(signum(value) * floor(log1p(abs(value)) * {BANDS_PER_FOLD})) AS band",
+        "value",
+        "weight",
+    )
+    bands = banded.groupBy("_group", "band").agg(F.expr("sum(weight) AS band_size"), F.expr("sum(value * weight) AS band_total"))
     positions = {name: f"({Decimal(str(p)):f}BD * (size - 1))" for name, p in quantiles.items()}
-
-    by_group = Window.partitionBy("_group")
-    bands = banded.groupBy("_group", "band").agg(
-        F.sum("weight").alias("band_size"), F.expr("sum(value * weight) AS band_total")
+    if cube:
+        members = bands.withColumn("_cell", F.explode(cube_cells(groups, "_group")))
+        merged = members.groupBy("_cell", "band").agg(*[F.sum(name).alias(name) for name in ("band_size", "band_total")])
+        needed = _bands_at(merged, positions.values()).join(members.select("_cell", "_group", "band"), ["_cell", "band"])
+    else:
+        needed = _bands_at(bands.withColumn("_cell", F.col("_group")), positions.values())
+
+    one_band = "_cell, band" if cube else "_group, band"
+    near = banded.join(needed, ["_group", "band"]).selectExpr(
+        "*", f"band_start + sum(weight) OVER (PARTITION BY {one_band} ORDER BY value) - 1 AS last"
     )
-    bands = bands.select(
+    values = [F.expr(_interpolated(at)).alias(name) for name, at in positions.items()]
+    found = near.groupBy("_cell", "size").agg(F.expr("max(total) / size AS mean"), *values)
+    return found.select(*[f"_cell.{name}" for name in groups], "size", "mean", *quantiles)
+
+
+def _bands_at(bands: DataFrame, positions: Iterable[str]) -> DataFrame:
+    """The bands of each cell that hold a value next to one of the ``positions``."""
+    placed = bands.selectExpr(
         "*",
-        F.sum("band_size").over(by_group).alias("size"),
-        F.sum("band_total").over(by_group).cast("double").alias("total"),
-        (F.sum("band_size").over(by_group.orderBy("band")) - F.col("band_size")).alias("band_start"),
+        "sum(band_size) OVER (PARTITION BY _cell) AS size",
+        "double(sum(band_total) OVER (PARTITION BY _cell)) AS total",
+        "sum(band_size) OVER (PARTITION BY _cell ORDER BY band) - band_size AS band_start",
     )
-    needed = " OR ".join(f"({at} > band_start - 1 AND {at} < band_start + band_size)" for at in positions.values())
-
-    running = F.sum("weight").over(Window.partitionBy("_group", "band").orderBy("value"))
-    near = banded.join(bands.where(needed), ["_group", "band"]).withColumn("last", F.col("band_start") + running - 1)
-    values = [F.expr(_interpolated(at)).alias(name) for name, at in positions.items()]
-    found = near.groupBy("_group", "size").agg(F.expr("max(total) / size AS mean"), *values)
-    return found.select(*[F.col("_group")[name].alias(name) for name in groups], "size", "mean", *quantiles)
+    return placed.where(" OR ".join(f"({at} > band_start - 1 AND {at} < band_start + band_size)" for at in positions))
 
 
 def _interpolated(position: str) -> str:

@@ -10,10 +10,11 @@ ROWS_PER_LANE = 500_000
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_lane: int, *aggregates: Column) -> DataFrame:
-    """The keys that need more than one lane, with their ``_lanes`` and ``aggregates``, for broadcast."""
+def hot_keys(rows: DataFrame, key: str, rows_per_lane: int, *aggregates: Column) -> DataFrame | None:
+    """The keys that need several ``_lanes``, with their ``aggregates``, as a broadcast; None if none do."""
     sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"), *aggregates)
-    return F.broadcast(sizes.where("_lanes > 1").orderBy(F.desc("_lanes"), key).limit(MAX_HOT_KEYS))
+    hot = sizes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
 
 
 def _lane(row_id: str) -> Column:
@@ -30,12 +31,15 @@ def with_group_totals(
     beforehand and broadcast, and their rows pass through the window in separate lanes.
     """
     hot = hot_keys(rows, key, rows_per_lane, F.struct(*[t.alias(n) for n, t in totals.items()]).alias("_hot"))
-    lane = Window.partitionBy(key, _lane(row_id))
+    if hot is None:
+        return rows.withColumns({name: total.over(Window.partitionBy(key)) for name, total in totals.items()})
+    lane = Window.partitionBy(key, "_lane")
     values = {
         name: F.when(F.isnull("_lanes"), total.over(lane)).otherwise(F.col("_hot")[name])
         for name, total in totals.items()
     }
-    return rows.join(hot, key, "left").withColumns(values).drop("_lanes", "_hot")
+    dealt = rows.join(hot, key, "left").withColumn("_lane", _lane(row_id))
+    return dealt.withColumns(values).drop("_lanes", "_lane", "_hot")
 
 
 def salted_left_join(
@@ -49,11 +53,14 @@ def salted_left_join(
     """
     right = right.where(F.isnotnull(key))
     hot = hot_keys(right, key, rows_per_lane)
+    scattered = F.when(F.isnull(key), F.xxhash64(left_id)).otherwise(0)
+    if hot is None:
+        # The lane is not a literal, which the optimiser would take out of the join key.
+        dealt = right.withColumn("_lane", F.when(F.isnull(key), F.xxhash64(right_id)).otherwise(0))
+        return left.withColumn("_lane", scattered).join(dealt, [key, "_lane"], "left").drop("_lane")
+
     dealt = right.join(hot, key, "left").withColumn("_lane", _lane(right_id)).drop("_lanes")
-    lanes = F.when(F.isnull(key), F.array(F.xxhash64(left_id))).otherwise(
-        F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
-    )
-    visits = left.join(hot, key, "left").withColumn("_lane", F.explode(lanes))
-    joined = visits.join(dealt, [key, "_lane"], "left")
+    lanes = F.coalesce(F.sequence(F.lit(0), F.col("_lanes") - 1), F.array(scattered))
+    joined = left.join(hot, key, "left").withColumn("_lane", F.explode(lanes)).join(dealt, [key, "_lane"], "left")
     # A hot key has matches, so a lane that hashing left empty must not add an unmatched row.
     return joined.where(F.isnull("_lanes") | F.isnotnull(right_id)).drop("_lanes", "_lane")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import schemas
-from hirelens.operators import cleaning, merging, tagging
+from hirelens.operators import merging, tagging
 from hirelens.operators.bounded import broadcast_if_small
 from hirelens.plans.outcome import Outcome, measured
 from hirelens.runtime import checkpoint, materialize, spread
@@ -24,9 +24,8 @@ def upsert_listings(spark: SparkSession, listings_path: str, warehouse_path: str
     afterwards to tag the new and changed texts.
     """
     listings, order = read_listings(spark, listings_path)
-    batch = checkpoint(cleaning.classify(cleaning.dedup_postings(cleaning.clean_text_fields(listings), order=order)))
     merged, figures = measured(
-        merging.upsert_listings(TableFolder(spark, warehouse_path).read("fact_jobs"), batch, order),
+        merging.upsert_listings(TableFolder(spark, warehouse_path).read("fact_jobs"), listings, order),
         **_counts_of("action", "kept", "updated", "inserted"),
     )
     written = TableFolder(spark, output_path or warehouse_path).publish({"fact_jobs": merged})

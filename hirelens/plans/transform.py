@@ -23,7 +23,7 @@ def clean_listings(spark: SparkSession, listings_path: str, output_path: str) ->
     return Outcome(
         jobs,
         {"listings_read": read, "repeats_removed": read - figures.get["jobs"], **figures.get},
-        {f"jobs_per_{name}": market.value_distribution(jobs, [name]) for name in ("job_category", "city", "seniority")},
+        {"jobs_per_label": market.value_distribution(jobs, ["job_category", "city", "seniority"])},
     )
 
 

@@ -1,14 +1,13 @@
 """The market as a whole: sizes, headline figures and how jobs are distributed."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import mean, percent, row_total, whole_amount
 from hirelens.operators.numbering import top
-from hirelens.operators.quantiles import MEDIAN, exact_quantiles, median_of, value_counts
+from hirelens.operators.quantiles import MEDIAN, cube_cells, exact_quantiles, median_of, value_counts
 from hirelens.schemas import Star
 
 JOB_LABELS = ("source", "job_category", "city", "seniority", "work_model")
@@ -126,21 +125,21 @@ def market_overview(jobs: DataFrame) -> DataFrame:
 def market_slices(jobs: DataFrame, filters: Sequence[str] = DASHBOARD_FILTERS) -> DataFrame:
     """Exact headline figures for every combination of the never-null ``filters``; null means all.
 
-    Distinct counts and medians cannot be added up from finer slices. So jobs are first reduced to
-    counts per company and per salary within the finest slices, and only those are fanned out.
+    Distinct counts and medians cannot be added up from finer slices, and a plain cube would shuffle
+    every job once per combination. Here jobs are reduced to counts first. Those are partitioned by
+    company before they fan out, so each task finishes its own companies and shuffles only totals.
     """
-    subsets = [subset for size in range(len(filters) + 1) for subset in combinations(filters, size)]
-
-    def in_every_slice(counts: DataFrame) -> DataFrame:
-        sets = counts.groupingSets([[*subset, "value"] for subset in subsets], *filters, "value")
-        return sets.agg(F.sum("weight").alias("weight")).select(F.struct(*filters).alias("slice"), "value", "weight")
-
-    companies = jobs.groupBy(*filters, F.col("company").alias("value")).agg(F.count("*").alias("weight"))
-    sizes = in_every_slice(companies).groupBy("slice").agg(
-        F.sum("weight").alias("job_count"), F.count("value").alias("company_count")
+    cell = F.struct(*filters)
+    postings = jobs.groupBy("company", cell.alias("finest")).count().repartition("company")
+    sizes = (
+        postings.withColumn("slice", F.explode(cube_cells(filters, "finest")))
+        .groupBy("company", "slice")
+        .agg(F.sum("count").alias("jobs"))
+        .groupBy("slice")
+        .agg(F.sum("jobs").alias("job_count"), F.count("company").alias("company_count"))
     )
-    pay = exact_quantiles(in_every_slice(value_counts(jobs, filters, "salary_avg")), ["slice"], MEDIAN)
-    return sizes.join(pay, "slice", "left").select(
+    pay = exact_quantiles(value_counts(jobs, filters, "salary_avg"), filters, MEDIAN, cube=True)
+    return sizes.join(pay.withColumn("slice", cell), "slice", "left").select(
         "slice.*",
         "job_count",
         "company_count",

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -34,13 +34,21 @@ READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False}
 MAX_HEADER_BYTES = 1 << 16
 # A file above this size is shared among tasks, which takes a second pass over the input.
 SPLIT_ABOVE_BYTES = 1 << 30
+PLACE = "_place"
 
 
-def read_csv(spark: SparkSession, path: str, null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
+def place_in_scan() -> Column:
+    """Where a row of a file scan stands: its file, the offset of its block, and a rising line number."""
+    return F.expr(
+        "struct(_metadata.file_path AS file, _metadata.file_block_start AS offset, monotonically_increasing_id() AS line)"
+    )
+
+
+def read_csv(spark: SparkSession, path: str, null_words: Sequence[str] = NULL_WORDS, with_place: bool = False) -> DataFrame:
     """Every column of a CSV file or folder as text, with empty fields and ``null_words`` as null.
 
     All files of a folder must have the same header. One that differs fails the read, where Spark
-    would otherwise bind its columns by position.
+    would otherwise bind its columns by position. ``with_place`` adds each row's ``PLACE`` in the files.
     """
     header = files.first_bytes(spark, path, MAX_HEADER_BYTES).partition(b"\n")[0].decode("utf-8-sig")
     names = next(csv.reader([header]))
@@ -49,23 +57,18 @@ def read_csv(spark: SparkSession, path: str, null_words: Sequence[str] = NULL_WO
     crlf = header.endswith("\r")
     stored = [*names[:-1], names[-1] + "\r"] if crlf and not header.endswith('"\r') else names
     schema = StructType([StructField(name, StringType()) for name in stored])
+
     records = split_records(spark, path, header) if _has_huge_file(spark, path) else None
     if records is None:
         rows = spark.read.csv(path, schema, **READ_OPTIONS)
+        rows = rows.withColumn(PLACE, place_in_scan()) if with_place else rows
     else:
-        options = {name: str(value) for name, value in DIALECT.items()}
-        rows = records.select(F.from_csv("record", schema.toDDL(), options).alias("fields")).select("fields.*")
+        fields = F.from_csv("record", schema.toDDL(), {name: str(value) for name, value in DIALECT.items()})
+        rows = records.select(fields.alias("fields"), "place").select("fields.*", F.col("place").alias(PLACE))
+        rows = rows if with_place else rows.drop(PLACE)
     if crlf:
-        rows = _without_carriage_returns(rows.toDF(*names))
-    return with_nulls(rows, null_words) if null_words else rows
-
-
-def _without_carriage_returns(rows: DataFrame) -> DataFrame:
-    """Take the line end's CR off each last field, and drop the blank lines that consist of nothing else."""
-    first, *others = [F.col(_quoted(name)) for name in rows.columns]
-    blank = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
-    last = F.nullif(F.regexp_replace(_quoted(rows.columns[-1]), r"\r\z", ""), F.lit(""))
-    return rows.where(~blank).withColumn(rows.columns[-1], last)
+        rows = _without_carriage_returns(rows.withColumnRenamed(stored[-1], names[-1]), names)
+    return with_nulls(rows, names, null_words) if null_words else rows
 
 
 def _has_huge_file(spark: SparkSession, path: str) -> bool:
@@ -75,11 +78,19 @@ def _has_huge_file(spark: SparkSession, path: str) -> bool:
     return not listing.where(F.col("length") > SPLIT_ABOVE_BYTES).isEmpty()
 
 
-def with_nulls(fields: DataFrame, null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
-    """Text columns with each value that is exactly one of the ``null_words`` as null."""
+def _without_carriage_returns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Take the line end's CR off each last field, and drop the blank lines that consist of nothing else."""
+    first, *others = [F.col(_quoted(name)) for name in names]
+    blank = first.eqNullSafe("\r") & F.coalesce(*others, F.lit(None)).isNull()
+    last = F.nullif(F.regexp_replace(_quoted(names[-1]), r"\r\z", ""), F.lit(""))
+    return rows.where(~blank).withColumn(names[-1], last)
+
+
+def with_nulls(rows: DataFrame, names: Sequence[str], null_words: Sequence[str] = NULL_WORDS) -> DataFrame:
+    """In the text columns ``names``, turn each value that is exactly one of the ``null_words`` into null."""
     missing = F.lit(np.array(null_words))
-    values = {name: F.col(_quoted(name)) for name in fields.columns}
-    return fields.withColumns({name: F.when(~F.array_contains(missing, text), text) for name, text in values.items()})
+    values = {name: F.col(_quoted(name)) for name in names}
+    return rows.withColumns({name: F.when(~F.array_contains(missing, text), text) for name, text in values.items()})
 
 
 def _quoted(name: str) -> str:

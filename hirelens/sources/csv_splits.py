@@ -21,12 +21,12 @@ BLOCK = ["file", "offset", "length"]
 
 
 def split_records(spark: SparkSession, path: str, header: str) -> DataFrame | None:
-    """The text of each ``record`` after the ``header`` line, which every file must have.
+    """Each ``record``, as text with its ``place``, after the ``header`` line, which every file must have.
 
     Returns None if a stray quote, such as an inch mark in an unquoted field, makes counting unsafe.
     """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_path AS file",
         "_metadata.file_block_start AS offset",
         "_metadata.file_block_length AS length",
         "monotonically_increasing_id() AS line",
@@ -43,8 +43,9 @@ def split_records(spark: SparkSession, path: str, header: str) -> DataFrame | No
     # Each block leaves at most two pieces of records that cross its ends.
     start = F.max(F.when(F.isnotnull("first_line"), F.col("offset")))
     crossing = pieces.where(~whole).withColumn("start", start.over(Window.partitionBy("file").orderBy("offset", "first_line")))
-    mended = crossing.groupBy("file", "start").agg(_joined("offset", "record").alias("record"))
-    return pieces.where(whole).select("record").union(mended.select("record")).where(~F.col("record").isin("", "\r"))
+    mended = crossing.groupBy("file", "start").agg(F.max("first_line"), _joined("offset", "record"))
+    records = pieces.where(whole).select("file", "offset", "first_line", "record").union(mended)
+    return records.where(~F.col("record").isin("", "\r")).selectExpr("record", "struct(file, offset, first_line AS line) AS place")
 
 
 def _odd_lines_before() -> Column:

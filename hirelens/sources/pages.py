@@ -1,10 +1,11 @@
 """Finding job cards in saved result pages of a job board."""
 
+import re
 from bisect import bisect_right
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from contextlib import suppress
-from html.parser import HTMLParser
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
+from html import unescape
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -46,100 +47,105 @@ BOARD_LAYOUT: Layout = {
 }
 CARD_FIELDS = ("job_title", "company", "location", "salary_text", "description")
 
-# HTML elements that never have content, and those whose content is not text.
+# HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CODE_TAGS = frozenset({"script", "style"})
-
-
-class _Element:
-    """An element, which spans the page's tags and comments numbered from ``start`` to ``end``."""
-
-    __slots__ = ("tag", "attributes", "parent", "start", "end")
-
-    def __init__(self, tag: str, attributes: dict, parent: "_Element | None", start: int):
-        self.tag, self.attributes, self.parent, self.start, self.end = tag, attributes, parent, start, None
-
-    def fits(self, selector: Selector) -> bool:
-        tag, css_class, attribute, value, child_of, inside = selector
-        return (
-            (tag is None or tag == self.tag)
-            and (css_class is None or css_class in (self.attributes.get("class") or "").split())
-            and (attribute is None or attribute in self.attributes)
-            and (value is None or value == self.attributes[attribute])
-            and (child_of is None or (self.parent is not None and self.parent.fits(child_of)))
-            and (inside is None or any(ancestor.fits(inside) for ancestor in self.ancestors()))
-        )
-
-    def ancestors(self):
-        element = self
-        while element := element.parent:
-            yield element
-
-
-class _Page(HTMLParser):
-    """A page's elements in document order. An unclosed element ends with its parent or the page."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        self.elements: list[_Element] = []
-        self.texts = [""]
-        self.current: _Element | None = None
-        self.open_tags = Counter()
-        # Markup that the parser gives up on ends the page; the cards before it are kept.
-        with suppress(AssertionError, ValueError):
-            self.feed(html)
-            self.close()
-
-    def handle_starttag(self, tag, attrs):
-        element = _Element(tag, dict(attrs), self.current, len(self.texts))
-        self.elements.append(element)
-        self.texts.append("")
-        if tag in VOID_TAGS:
-            element.end = element.start
-        else:
-            self.current = element
-            self.open_tags[tag] += 1
-
-    def handle_endtag(self, tag):
-        still_open = self.open_tags[tag]
-        while still_open and self.open_tags[tag] == still_open:
-            self.current.end = len(self.texts)
-            self.open_tags[self.current.tag] -= 1
-            self.current = self.current.parent
-        self.texts.append("")
-
-    def handle_comment(self, data):
-        self.texts.append("")
-
-    def handle_data(self, data):
-        if self.current is None or self.current.tag not in CODE_TAGS:
-            self.texts[-1] += data
-
-    def select(self, selector: Selector) -> list[_Element]:
-        return [element for element in self.elements if element.fits(selector)]
-
-    def text(self, element: _Element) -> str:
-        return "".join(text.strip() for text in self.texts[element.start : element.end])
-
-
-def _first_within(card: _Element, choices: Sequence[list[_Element]]) -> _Element | None:
-    for elements in choices:
-        at = bisect_right(elements, card.start, key=lambda element: element.start)
-        if at < len(elements) and (card.end is None or elements[at].start < card.end):
-            return elements[at]
-    return None
-
 
-def read_cards(html: str, layout: Layout = BOARD_LAYOUT) -> list[dict]:
-    """The text of each field, and the title's ``href``, for every card of one page."""
-    page = _Page(html)
-    found = {name: [page.select(selector) for selector in selectors] for name, selectors in layout.items()}
-    cards = []
-    for card in next(filter(None, found["card"]), ()):
-        parts = {name: part for name in CARD_FIELDS if (part := _first_within(card, found.get(name, ())))}
-        href = parts["job_title"].attributes.get("href") if "job_title" in parts else None
-        cards.append({name: page.text(part) for name, part in parts.items()} | {"href": href})
-    return cards
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?"""
+# What separates text nodes: a comment, a whole script or style, or a tag. Each may be cut off by the page's end.
+MARKUP = re.compile(
+    rf"(<(?:!--.*?(?:-->|\Z)|script(?=[\s/>]).*?(?:</script\s*>|\Z)|style(?=[\s/>]).*?(?:</style\s*>|\Z)"
+    rf"|[a-z/!?]{_TAG_REST}))",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+TAG_NAME = re.compile(r"<(/?)((?!(?:script|style)[\s/>])[a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?|(/>)""", re.ASCII)
+
+
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        return text
+
+
+class CardReader:
+    """Reads the cards of pages. An element that is never closed ends with its parent or the page.
+
+    A board repeats the same few tags on every page, so what a tag means is worked out once and
+    remembered. That makes this several times faster than a general HTML parser.
+    """
+
+    def __init__(self, layout: Layout = BOARD_LAYOUT):
+        self.layout = layout
+        listed = {selector for selectors in layout.values() for selector in selectors}
+        self.selectors = listed | {outer for selector in listed for outer in (selector.child_of, selector.inside) if outer}
+        self.describe = lru_cache(maxsize=4096)(self._describe)
+
+    def read(self, html: str) -> list[dict]:
+        """The text of each field, and the title's ``href``, for every card in document order."""
+        pieces = MARKUP.split(html)
+        texts, tags = pieces[0::2], pieces[1::2]
+        starts, ends = self._locate(tags)
+        choices = {name: [starts[selector] for selector in self.layout.get(name, ())] for name in ("card", *CARD_FIELDS)}
+        cards = []
+        for card in next(filter(None, choices.pop("card")), ()):
+            fields = {}
+            for name, candidates in choices.items():
+                if (start := _first_between(card, ends[card], candidates)) is not None:
+                    fields[name] = "".join([_decoded(text).strip() for text in texts[start + 1 : ends[start] + 1] if text])
+                    if name == "job_title":
+                        fields["href"] = self.describe(tags[start])[-1]
+            cards.append(fields)
+        return cards
+
+    def _locate(self, tags: list[str]) -> tuple[dict[Selector, list[int]], list[int]]:
+        """The places of the start tags that fit each selector, and the place where each element ends."""
+        starts, ends = defaultdict(list), [len(tags)] * len(tags)
+        stack, open_by_name = [], defaultdict(int)
+        for place, (name, closes, childless, fits, _) in enumerate(map(self.describe, tags)):
+            if closes:
+                closed = None
+                while closed != name and open_by_name[name]:
+                    start, closed, _ = stack.pop()
+                    ends[start] = place
+                    open_by_name[closed] -= 1
+                continue
+            for selector in fits:
+                if selector.child_of and not (stack and selector.child_of in stack[-1][2]):
+                    continue
+                if not selector.inside or any(selector.inside in outer for _, _, outer in reversed(stack)):
+                    starts[selector].append(place)
+            if childless:
+                ends[place] = place
+            else:
+                stack.append((place, name, fits))
+                open_by_name[name] += 1
+        return starts, ends
+
+    def _describe(self, markup: str) -> tuple[str, bool, bool, list[Selector], str | None]:
+        """A tag's name, whether it closes, whether it has no content, the selectors it fits and its href."""
+        if not (tag := TAG_NAME.match(markup)) or not markup.endswith(">"):
+            return "", False, True, [], None
+        name, found = tag[2].lower(), ATTRIBUTE.findall(markup, tag.end())
+        attributes = {key.lower(): _decoded(double or single or bare) for key, double, single, bare, _ in found}
+        classes = attributes.get("class", "").split()
+        fits = [
+            selector
+            for selector in self.selectors
+            if selector.tag in (None, name)
+            and (selector.css_class is None or selector.css_class in classes)
+            and (selector.attribute is None or selector.attribute in attributes)
+            and (selector.value is None or selector.value == attributes[selector.attribute])
+        ]
+        return name, bool(tag[1]), name in VOID_TAGS or bool(found and found[-1][-1]), fits, attributes.get("href")
+
+
+def _first_between(start: int, end: int, choices: Sequence[list[int]]) -> int | None:
+    for places in choices:
+        at = bisect_right(places, start)
+        if at < len(places) and places[at] < end:
+            return places[at]
+    return None
 
 
 def page_cards(html: Column | str, layout: Layout = BOARD_LAYOUT) -> Column:
@@ -147,8 +153,10 @@ def page_cards(html: Column | str, layout: Layout = BOARD_LAYOUT) -> Column:
     cards = pa.list_(pa.struct([(name, pa.string()) for name in (*CARD_FIELDS, "href")]))
 
     @F.arrow_udf(from_arrow_type(cards))
-    def find_cards(pages: pa.Array) -> pa.Array:
-        return pa.array([read_cards(page.as_py() or "", layout) for page in pages], cards)
+    def find_cards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = CardReader(layout)
+        for pages in batches:
+            yield pa.array([reader.read(page.as_py() or "") for page in pages], cards)
 
     # Without the mark, a filter on the result is pushed below the call and parses each page again.
     return find_cards.asNondeterministic()(F.make_valid_utf8(html))

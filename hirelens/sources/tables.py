@@ -1,6 +1,6 @@
 """Reading Parquet or CSV against a declared schema, and writing Parquet."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,34 +8,34 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
 from hirelens import schemas
 from hirelens.functions.numbers import number_text
-from hirelens.operators.numbering import number_rows
+from hirelens.operators.bounded import broadcast_if_small
+from hirelens.runtime import materialize
 from hirelens.sources import files
-from hirelens.sources.csv_files import read_csv
+from hirelens.sources.csv_files import PLACE, place_in_scan, read_csv
 
 PARQUET_MAGIC = b"PAR1"
 
 # The columns that order raw listings, as each ingest job writes them. The first set present applies.
-LISTING_ORDERS = (("row_no",), ("src_ord", "salary_ord"), ("src_ord",), ("page_id", "card_no"))
+LISTING_ORDERS = (("row_no",), ("src_ord", "salary_ord"), ("page_id", "card_no"), ("src_ord",))
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet or CSV table with the columns it has. The content tells the format, not the name."""
-    is_parquet = files.first_bytes(spark, path, len(PARQUET_MAGIC)) == PARQUET_MAGIC
-    return spark.read.parquet(path) if is_parquet else read_csv(spark, path)
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a table is Parquet and not CSV. The content tells, not the name."""
+    return files.first_bytes(spark, path, len(PARQUET_MAGIC)) == PARQUET_MAGIC
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet or CSV table with exactly the columns of ``schema``. See :func:`conform`."""
-    return conform(read_stored(spark, path), schema, optional)
+    return conform(spark.read.parquet(path) if is_parquet(spark, path) else read_csv(spark, path), schema)
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like :func:`read_table`, for a feed whose first declared column is its row position.
 
-    Files that lack the column, as third-party downloads do, are numbered in file order.
+    Files that lack the column, as third-party downloads do, get positions in file order.
     """
-    rows, position = read_stored(spark, path), schema.names[0]
-    return conform(rows if position in rows.columns else in_file_order(rows, position), schema)
+    position, *fields = schema.fields
+    return _read_ordered(spark, path, [(position.name,)], lambda _: StructType(fields))[0]
 
 
 def read_listings(spark: SparkSession, path: str) -> tuple[DataFrame, tuple[str, ...]]:
@@ -43,19 +43,45 @@ def read_listings(spark: SparkSession, path: str) -> tuple[DataFrame, tuple[str,
 
     ``seniority`` and ``date_posted`` may be absent. Salary bounds stay as stored, text or numbers.
     """
-    rows = read_stored(spark, path)
-    order = next((names for names in LISTING_ORDERS if set(names) <= set(rows.columns)), None)
-    if order is None:
-        rows, order = in_file_order(rows, "src_ord"), ("src_ord",)
-    bounds = {field.name: field.dataType for field in rows.schema if field.name in ("salary_min", "salary_max")}
-    schema = schemas.struct(schemas.struct(**dict.fromkeys(order, schemas.LONG)), schemas.LISTING, **bounds)
-    return conform(rows, schema, optional=("seniority", "date_posted")), order
-
-
-def in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and then by place in the file."""
-    place = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    return number_rows(scan.withColumn("_place", place), ["_place"], name).drop("_place")
+
+    def declared(stored: StructType) -> StructType:
+        bounds = {field.name: field.dataType for field in stored if field.name in ("salary_min", "salary_max")}
+        return schemas.struct(schemas.LISTING, **bounds)
+
+    return _read_ordered(spark, path, LISTING_ORDERS, declared, optional=("seniority", "date_posted"))
+
+
+def _read_ordered(
+    spark: SparkSession,
+    path: str,
+    orders: Sequence[tuple[str, ...]],
+    declared: Callable[[StructType], StructType],
+    optional: Collection[str] = (),
+) -> tuple[DataFrame, tuple[str, ...]]:
+    """A table with the first of ``orders`` that it has in front, or else the last, made from file order.
+
+    Jobs scan their input more than once, so CSV is parsed a single time and kept as Parquet.
+    """
+    parquet = is_parquet(spark, path)
+    rows = spark.read.parquet(path) if parquet else read_csv(spark, path, with_place=True)
+    if order := next((names for names in orders if set(names) <= set(rows.columns)), None):
+        schema = schemas.struct(schemas.struct(**dict.fromkeys(order, schemas.LONG)), declared(rows.schema))
+        rows = conform(rows, schema, optional)
+        return rows if parquet else materialize(rows, "landed"), order
+
+    rows = rows.withColumn(PLACE, place_in_scan()) if parquet else rows
+    schema = declared(rows.schema)
+    placed = materialize(conform(rows, StructType([*schema, rows.schema[PLACE]]), optional), "landed")
+    return _in_file_order(placed, *orders[-1]).select(*orders[-1], *schema.names), orders[-1]
+
+
+def _in_file_order(placed: DataFrame, name: str) -> DataFrame:
+    """Add a position from 1 that rises by file name and then by place in the file, without moving rows."""
+    lines = placed.withColumns({"_block": F.col(PLACE).dropFields("line"), "_line": F.col(PLACE)["line"]})
+    blocks = lines.groupBy("_block").agg(F.expr("min(_line) AS first"), F.expr("max(_line) - min(_line) + 1 AS span"))
+    # The window holds one row per file block.
+    shifts = blocks.selectExpr("_block", "sum(span) OVER (ORDER BY _block) - span - first + 1 AS _shift")
+    return lines.join(broadcast_if_small(shifts), "_block").withColumn(name, F.expr("_line + _shift"))
 
 
 def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:

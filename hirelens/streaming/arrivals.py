@@ -27,7 +27,7 @@ def read_arrivals(
     if file_format != "csv":
         raise ValueError(f"Unknown file format {file_format!r}; choose 'parquet' or 'csv'")
     as_text = schemas.struct(**dict.fromkeys(schema.names, schemas.TEXT))
-    return conform(with_nulls(reader.csv(folder, as_text, **READ_OPTIONS)), schema)
+    return conform(with_nulls(reader.csv(folder, as_text, **READ_OPTIONS), schema.names), schema)
 
 
 def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:

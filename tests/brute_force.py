@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Hashable, Iterable
+from html.parser import HTMLParser
+from xml.etree.ElementTree import Element, SubElement
 
 import numpy as np
 
@@ -34,6 +36,58 @@ def pagerank_of(weights: dict[tuple[Hashable, Hashable], int]) -> list[tuple]:
     return list(zip(nodes, (matrix > 0).sum(0).tolist(), matrix.sum(0).tolist(), scores.tolist()))
 
 
+class _Tree(HTMLParser):
+    def __init__(self, html: str):
+        super().__init__()
+        self.path, self.text_node = [Element("page")], None
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.text_node = None
+        element = SubElement(self.path[-1], tag, {name: value or "" for name, value in attrs})
+        if tag not in ("br", "img", "meta"):
+            self.path.append(element)
+
+    def handle_endtag(self, tag):
+        self.text_node = None
+        if depths := [depth for depth, element in enumerate(self.path) if element.tag == tag]:
+            del self.path[depths[-1] :]
+
+    def handle_comment(self, data):
+        self.text_node = None
+
+    def handle_data(self, data):
+        if self.path[-1].tag not in ("script", "style"):
+            if self.text_node is None:
+                self.text_node = SubElement(self.path[-1], "text")
+            self.text_node.text = (self.text_node.text or "") + data
+
+
+def cards_of(html: str) -> list[dict]:
+    """The board's cards, found by walking the tree that the standard library's parser gives."""
+    page = _Tree(html).path[0]
+
+    def classed(root: Element, tag: str, name: str) -> list[Element]:
+        return [element for element in root.findall(f".//{tag}") if name in element.get("class", "").split()]
+
+    listed = {child for outer in classed(page, "div", "jobsearch-ResultsList") for child in outer}
+    in_heading = {link for heading in classed(page, "h2", "jobTitle") for link in heading.iter("a")}
+    cards = []
+    for card in classed(page, "div", "job_seen_beacon") or [div for div in page.iter("div") if div in listed]:
+        matches = {
+            "job_title": [link for link in card.iter("a") if link in in_heading] or card.findall(".//a[@data-jk]"),
+            "company": classed(card, "span", "css-63koeb") or card.findall(".//*[@data-testid='company-name']"),
+            "location": classed(card, "div", "css-1p0sjhy") or card.findall(".//*[@data-testid='text-location']"),
+            "salary_text": classed(card, "div", "salary-snippet-container")
+            or card.findall(".//*[@data-testid='attribute_snippet_testid']"),
+            "description": classed(card, "div", "css-9446fg") or card.findall(".//ul"),
+        }
+        fields = {name: "".join(map(str.strip, found[0].itertext())) for name, found in matches.items() if found}
+        cards.append(fields | ({"href": matches["job_title"][0].get("href")} if matches["job_title"] else {}))
+    return cards
+
+
 def skills_by_job(folder: str) -> dict[int, set[str]]:
     """The names of each job id's skills that are in the dimension."""
     names = {skill["skill_id"]: skill["skill_name"] for skill in stored_records(folder, "dim_skills")}

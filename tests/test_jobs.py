@@ -83,7 +83,8 @@ def test_downloaded_csv_feeds_become_ordered_listings_and_then_jobs(spark, small
     cleaned = transform.clean_listings(spark, str(tmp_path / "raw"), str(tmp_path / "jobs"))
     assert cleaned.figures["repeats_removed"] == len(records) - cleaned.rows.count() > 0
     assert cleaned.rows.where("job_id = 1").first().url == records[0]["url"]
-    assert sum(count for (count,) in tuples(cleaned.tables["jobs_per_city"], "row_count")) == cleaned.figures["jobs"]
+    per_label = cleaned.tables["jobs_per_label"].groupBy("column_name").sum("row_count")
+    assert dict(tuples(per_label)) == dict.fromkeys(["job_category", "city", "seniority"], cleaned.figures["jobs"])
 
 
 def test_one_feed_can_be_chosen(spark, small, tmp_path):

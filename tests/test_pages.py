@@ -8,13 +8,14 @@ import pytest
 from hirelens import schemas
 from hirelens.operators import feeds
 from hirelens.plans.ingest import ingest_pages
-from hirelens.sources.pages import Selector, read_cards
+from hirelens.sources.pages import CardReader, Selector
+from tests.brute_force import cards_of
 from tests.datasets import card
-from tests.support import assert_same_rows, frame, numbered, store, tuples
+from tests.support import assert_same_rows, frame, numbered, store, stored_records, tuples
 
 
 def field(page: str, name: str = "job_title") -> list:
-    return [found.get(name) for found in read_cards(page)]
+    return [found.get(name) for found in CardReader().read(page)]
 
 
 def in_card(content: str) -> str:
@@ -76,7 +77,30 @@ def test_cards_before_unreadable_markup_are_kept():
 
 def test_another_layout_can_be_given():
     layout = {"card": [Selector("article")], "job_title": [Selector("h1")]}
-    assert read_cards("<article><h1>a</h1></article>", layout) == [{"job_title": "a", "href": None}]
+    assert CardReader(layout).read("<article><h1>a</h1></article>") == [{"job_title": "a", "href": None}]
+
+
+def test_saved_pages_read_as_they_do_from_a_parsed_tree(medium):
+    reader = CardReader()
+    for page in stored_records(medium, "result_pages"):
+        assert reader.read(page["html"] or "") == cards_of(page["html"] or "")
+
+
+def test_tag_soup_reads_as_it_does_from_a_parsed_tree():
+    pieces = [
+        '<div class="job_seen_beacon">', "<DIV class='a job_seen_beacon'/>", "<div class=jobsearch-ResultsList>", "<div>",
+        "</div>", "</DIV >", '<h2 class = "jobTitle">', "</h2>", "<a href=/x/>", '<a data-jk href="a>b&amp;c">', "</a>",
+        "<ul>", "</ul>", "<li>", "<br>", "</p>", "<span class=css-63koeb>", "</span>", "<i data-testid=text-location>",
+        "<!-- <ul> -->", "<script>a<b</script>", "<style>p{}</style>", "<styled>", " a ", "b&nbsp;", "1 < 2 > 0", "&lt;b&gt;",
+    ]
+    chance, reader = random.Random(6), CardReader()
+    for _ in range(3000):
+        page = "".join(chance.choices(pieces, k=chance.randint(1, 40)))
+        assert reader.read(page) == cards_of(page), page
+
+
+def test_a_tag_that_the_page_cuts_off_is_not_text():
+    assert field('<div class="job_seen_beacon"><a data-jk=1>a<span class="b') == ["a"]
 
 
 def test_links_numbers_and_dropped_cards(spark):
