@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import words
 from hirelens.models.features import fit_encoder, split, with_skill_tokens
-from hirelens.runtime import checkpoint
+from hirelens.runtime import checkpoint, together
 from hirelens.schemas import Star
 from hirelens.vocabulary import OTHER
 
@@ -32,7 +32,10 @@ def predict_job_category(star: Star, vocabulary_size: int = VOCABULARY_SIZE) ->
     if examples.isEmpty():
         return jobs.drop("tokens").withColumn("predicted_category", F.lit(None).cast("string"))
 
-    labels = StringIndexer(inputCol="job_category", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    model = Pipeline(stages=[fit_encoder(examples, vocabulary_size), NaiveBayes()]).fit(labels.transform(examples))
+    indexer = StringIndexer(inputCol="job_category", outputCol="label", stringOrderType="alphabetAsc")
+    labels, encoder = together(
+        jobs.sparkSession, lambda: indexer.fit(examples), lambda: fit_encoder(examples, vocabulary_size)
+    )
+    model = Pipeline(stages=[encoder, NaiveBayes()]).fit(labels.transform(examples))
     predicted = F.lit(labels.labels)[F.col("prediction").cast("int")]
     return model.transform(jobs).select("job_id", "split", "job_category", predicted.alias("predicted_category"))

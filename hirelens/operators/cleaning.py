@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens import schemas, vocabulary
@@ -27,36 +27,35 @@ def categorize_title(
 ) -> DataFrame:
     """Set ``job_category`` from keywords in the title; 'Other' without a match."""
     category = first_label(F.col("_lowered"), rules, vocabulary.OTHER)
-    return _with_labels(listings, title, job_category=category)
+    return _with_label(listings, title, "job_category", category)
 
 
-def parse_locations(
-    listings: DataFrame, cities: Rules = vocabulary.CITY_RULES, work_models: Rules = vocabulary.WORK_MODEL_RULES
-) -> DataFrame:
-    """Set ``city`` and ``work_model`` from the location.
+def extract_city(listings: DataFrame, rules: Rules = vocabulary.CITY_RULES) -> DataFrame:
+    """Set ``city`` from place names in the location; 'Other' without a match and 'Unknown' without a location."""
+    no_city = F.when(F.isnull("_lowered"), vocabulary.UNKNOWN_CITY).otherwise(vocabulary.OTHER)
+    return _with_label(listings, "location", "city", first_label(F.col("_lowered"), rules, no_city))
 
-    The city is 'Unknown' without a location and 'Other' without a match; the default model is 'On-site'.
-    """
-    location = F.col("_lowered")
-    no_city = F.when(location.isNull(), vocabulary.UNKNOWN_CITY).otherwise(vocabulary.OTHER)
-    return _with_labels(
-        listings,
-        "location",
-        city=first_label(location, cities, no_city),
-        work_model=first_label(location, work_models, vocabulary.ON_SITE),
-    )
+
+def extract_work_model(listings: DataFrame, rules: Rules = vocabulary.WORK_MODEL_RULES) -> DataFrame:
+    """Set ``work_model`` from words in the location; 'On-site' without any."""
+    return _with_label(listings, "location", "work_model", first_label(F.col("_lowered"), rules, vocabulary.ON_SITE))
+
+
+def parse_locations(listings: DataFrame, cities: Rules = vocabulary.CITY_RULES) -> DataFrame:
+    """Set both ``city`` and ``work_model``."""
+    return extract_work_model(extract_city(listings, cities))
 
 
 def infer_seniority(listings: DataFrame, rules: Rules = vocabulary.SENIORITY_RULES) -> DataFrame:
     """Fill a null, empty or absent ``seniority`` from keywords in the title. A given one is kept."""
     given = F.nullif("seniority", F.lit("")) if "seniority" in listings.columns else F.lit(None)
     inferred = first_label(F.col("_lowered"), rules, vocabulary.NO_SENIORITY)
-    return _with_labels(listings, "job_title", seniority=F.coalesce(given, inferred))
+    return _with_label(listings, "job_title", "seniority", F.coalesce(given, inferred))
 
 
-def _with_labels(rows: DataFrame, source: str, **labels) -> DataFrame:
-    """Add ``labels`` that read ``_lowered``. Its own projection lower-cases once, not once per rule."""
-    return rows.withColumn("_lowered", F.lower(source)).withColumns(labels).drop("_lowered")
+def _with_label(rows: DataFrame, source: str, name: str, label: Column) -> DataFrame:
+    """Add a ``label`` that reads ``_lowered``. Its own projection lower-cases once, not once per rule."""
+    return rows.withColumn("_lowered", F.lower(source)).withColumn(name, label).drop("_lowered")
 
 
 def normalize_salaries(listings: DataFrame) -> DataFrame:

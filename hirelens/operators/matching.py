@@ -14,7 +14,7 @@ So 'scalable' names 'scala' only by default, and 'c++ and' names 'c++' only as a
 names nothing, and an empty keyword is never found.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -23,6 +23,7 @@ from ahocorasick import Automaton
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from hirelens import schemas
 from hirelens.operators.bounded import broadcast_in_parts
@@ -34,7 +35,7 @@ SHORT_KEYWORD = 3
 KEYWORDS_PER_PASS = 200_000
 
 BY_DEFAULT, WHOLE_WORD = 1, 2
-HITS = "array<struct<dict_ord: long, skill_name: string, skill_category: string, by_default: boolean, whole_word: boolean>>"
+HITS = ArrayType(schemas.struct(schemas.SKILL_KEYWORDS, by_default=BooleanType(), whole_word=BooleanType()))
 
 
 def first_entries(dictionary: DataFrame) -> DataFrame:
@@ -70,13 +71,15 @@ class KeywordMatcher:
         return reduce(DataFrame.union, passes).groupBy(key).agg(*merged)
 
 
-def _hit_finder(part: Broadcast):
+def _hit_finder(part: Broadcast) -> Callable[[Column], Column]:
+    automaton = None
+
     @F.arrow_udf(HITS)
-    def find_keywords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        entries = part.value
-        automaton = _automaton(entries["skill_name"].to_pylist())
-        for texts in batches:
-            yield _as_arrow([_scan(automaton, text) for text in texts.to_pylist()], entries, texts.is_null())
+    def find_keywords(texts: pa.Array) -> pa.Array:
+        nonlocal automaton
+        if automaton is None:
+            automaton = _automaton(part.value["skill_name"].to_pylist())
+        return _as_arrow([_scan(automaton, text) for text in texts.to_pylist()], part.value, texts.is_null())
 
     # Without the mark, a filter on the result is pushed below the call and scans each text again.
     return find_keywords.asNondeterministic()

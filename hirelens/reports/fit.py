@@ -99,14 +99,7 @@ def skill_learning_path(
 
     path, learned = [], []
     for step in range(1, steps + 1):
-        known = F.lit(np.array(learned, np.int32))
-        openers = (
-            gaps.withColumn("lacking", F.filter("lacking", lambda skill: ~F.array_contains(known, skill)))
-            .withColumn("skill_no", F.expr("explode(if(size(lacking) > spare, array_distinct(lacking), NULL))"))
-            .where("size(array_remove(lacking, skill_no)) <= spare")
-        )
-        best = openers.groupBy("skill_no").agg(F.sum("jobs").alias("gain")).orderBy(F.desc("gain"), "skill_no").first()
-        if best is None:
+        if (best := _gains(gaps, learned).orderBy(F.desc("gain"), "skill_no").first()) is None:
             break
         learned.append(best.skill_no)
         qualified += best.gain
@@ -116,6 +109,17 @@ def skill_learning_path(
     return chosen.join(skills, "skill_no").select("step", "skill_name", "jobs_gained", "jobs_qualified").orderBy("step")
 
 
+def _gains(gaps: DataFrame, learned: list[int]) -> DataFrame:
+    """For each skill still to learn, the ``gain`` in jobs that it would open after the ``learned`` ones."""
+    known = F.lit(np.array(learned, np.int32))
+    openers = (
+        gaps.withColumn("lacking", F.filter("lacking", lambda skill: ~F.array_contains(known, skill)))
+        .withColumn("skill_no", F.expr("explode(if(size(lacking) > spare, array_distinct(lacking), NULL))"))
+        .where("size(array_remove(lacking, skill_no)) <= spare")
+    )
+    return openers.groupBy("skill_no").agg(F.sum("jobs").alias("gain"))
+
+
 def _skill_gaps(star: Star, min_coverage: float) -> DataFrame:
     """The number of ``jobs`` that are out of reach, by the skills ``lacking`` and how many may stay ``spare``."""
     per_job = (
@@ -126,6 +130,7 @@ def _skill_gaps(star: Star, min_coverage: float) -> DataFrame:
     )
     required = F.ceil(F.col("skills") * F.lit(min_coverage).cast("decimal(10,9)"))
     closed = per_job.withColumn("spare", F.col("skills") - required).where("size(lacking) > spare")
-    gaps = closed.groupBy("lacking", "spare").agg(F.count("*").alias("jobs"))
     # A gap of no jobs for each skill keeps it a choice when it opens nothing.
-    return gaps.union(star.skills.where("NOT held").selectExpr("array(skill_no)", "0", "0"))
+    choices = star.skills.where("NOT held").selectExpr("array(skill_no)", "0", "0")
+    gaps = closed.selectExpr("lacking", "spare", "1 AS jobs").union(choices)
+    return gaps.groupBy("lacking", "spare").agg(F.sum("jobs").alias("jobs"))

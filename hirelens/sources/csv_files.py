@@ -99,6 +99,7 @@ def _quoted(name: str) -> str:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite ``path`` with CSV part files. Nulls are empty fields and dates are YYYY-MM-DD."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.csv(path, mode="overwrite", emptyValue="", **DIALECT)
 
 

@@ -73,6 +73,16 @@ def require_apart(spark: SparkSession, output: str, *inputs: str | None) -> None
             raise ValueError(f"The output {output} overlaps the input {path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but an earlier job output, so that a mistyped path destroys nothing."""
+    store, target = _resolve(spark, path)
+    if not store.exists(target):
+        return
+    visible, parts = (len(store.globStatus(target.suffix(pattern)) or ()) for pattern in ("/[^_.]*", "/part-*"))
+    if store.isFile(target) or visible > parts:
+        raise ValueError(f"{path} holds files that no job wrote; choose another output")
+
+
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
 

@@ -110,5 +110,6 @@ def _typed(name: str, stored: DataType | None, declared: DataType) -> Column | s
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with ``rows`` as Parquet and return the written table."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

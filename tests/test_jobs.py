@@ -68,6 +68,15 @@ def test_a_job_refuses_to_overwrite_its_input(spark, tmp_path):
     assert Path(listings).exists()
 
 
+@pytest.mark.parametrize("output", ["notes", "notes/ideas.txt"])
+def test_a_job_refuses_to_overwrite_what_no_job_wrote(spark, tmp_path, output):
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "ideas.txt").write_text("keep")
+    with pytest.raises(ValueError, match="no job wrote"):
+        ingest.generate_listings(spark, str(tmp_path / output))
+    assert (tmp_path / "notes" / "ideas.txt").read_text() == "keep"
+
+
 def test_downloaded_csv_feeds_become_ordered_listings_and_then_jobs(spark, small, tmp_path, as_on_a_cluster):
     for name in ("postings", "posting_salaries", "salary_survey"):
         pq.read_table(f"{small}/{name}.parquet").to_pandas().iloc[:, 1:].to_csv(tmp_path / f"{name}.csv", index=False)
