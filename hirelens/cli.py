@@ -37,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job. Required arguments are positional and the others are options."""
     parser = argparse.ArgumentParser(prog="hirelens", description="Job-market analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master, such as local[*]; by default that of spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("queries", help="List the queries that can be run by name.")
     for name, job in COMMANDS.items():
@@ -66,11 +67,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     command, master = arguments.pop("command"), arguments.pop("master")
+    settings = dict(setting.partition("=")[::2] for setting in arguments.pop("conf"))
     if command == "queries":
         for name, query in QUERIES.items():
             print(f"{name}: {_summary(query)}")
         return
     try:
-        COMMANDS[command](build_session(master), **arguments).show()
+        COMMANDS[command](build_session(master, settings), **arguments).show()
     except (FileNotFoundError, ValueError, warehouse.IntegrityError) as problem:
         parser.exit(1, f"hirelens {command}: {problem}\n")

@@ -36,7 +36,9 @@ def _with_distances(members: DataFrame) -> DataFrame:
     )
     family = Window.partitionBy("cluster_id")
     # Each job has exactly one first skill, so those add up to the family's size.
-    counts = mentions.groupBy("cluster_id", "skill_id").agg(F.count("*").alias("jobs"), F.expr("count_if(place = 0) AS firsts"))
+    counts = mentions.groupBy("cluster_id", "skill_id").agg(
+        F.count("*").alias("jobs"), F.expr("count_if(place = 0) AS firsts")
+    )
     means = counts.withColumn("share", F.col("jobs") / F.sum("firsts").over(family))
     means = means.withColumn("norm", F.sum(F.col("share") ** 2).over(family))
     placed = mentions.join(broadcast_if_small(means), ["cluster_id", "skill_id"])

@@ -36,7 +36,8 @@ def suggest_skill_keywords(postings: DataFrame, dictionary: DataFrame, k: int =
     what fills them. A term spelled like a known skill has the ``kind`` 'synonym', with that
     ``similar_skill`` and its ``skill_category``; any other is a 'keyword'.
     """
-    known = broadcast_if_small(dictionary.select(F.array_join(_tokens(F.col("skill_name")), " ").alias("term")).distinct())
+    as_term = F.array_join(_tokens(F.col("skill_name")), " ")
+    known = broadcast_if_small(dictionary.select(as_term.alias("term")).distinct())
     gaps = _gaps(postings)
 
     # Only frames that known skills fill are counted in full, which leaves out almost all n-grams.
@@ -87,7 +88,8 @@ def _without_padded(candidates: DataFrame, known: DataFrame) -> DataFrame:
     spans = [(start, size) for size in range(1, MAX_TERM_WORDS) for start in range(1, MAX_TERM_WORDS - size + 2)]
     pieces = F.array(*[F.array_join(F.slice(F.split("term", " "), *span), " ") for span in spans])
     parts = candidates.select("term", "sentence_count", F.explode(pieces).alias("part"))
-    cores = candidates.selectExpr("term AS part", "sentence_count AS core_count").union(known.selectExpr("term", "NULL"))
+    cores = candidates.selectExpr("term AS part", "sentence_count AS core_count")
+    cores = cores.union(known.selectExpr("term", "NULL"))
     padded = parts.join(cores, "part").where("core_count IS NULL OR core_count > sentence_count")
     return candidates.join(padded, "term", "left_anti")
 
@@ -101,7 +103,10 @@ def _respellings(terms: DataFrame, dictionary: DataFrame) -> DataFrame:
         return rows.select("*", F.size(grams).alias(size), F.explode(grams).alias("trigram"))
 
     skills = first_entries(dictionary).selectExpr("skill_name AS similar_skill", "skill_category")
-    shared = trigrams(terms.select("term"), "term", "term_size").join(trigrams(skills, "similar_skill", "skill_size"), "trigram")
-    alike = shared.groupBy("term", *skills.columns).agg(F.expr("2 * count(*) / max(term_size + skill_size) AS similarity"))
+    of_skills = trigrams(skills, "similar_skill", "skill_size")
+    shared = trigrams(terms.select("term"), "term", "term_size").join(of_skills, "trigram")
+    alike = shared.groupBy("term", *skills.columns).agg(
+        F.expr("2 * count(*) / max(term_size + skill_size) AS similarity")
+    )
     alike = alike.where(F.col("similarity") >= MIN_SYNONYM_SIMILARITY)
     return top_per_group(alike, "term", 1, F.desc("similarity"), "similar_skill").select("term", *skills.columns)

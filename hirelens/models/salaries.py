@@ -26,7 +26,9 @@ def predict_salaries(star: Star, vocabulary_size: int = VOCABULARY_SIZE) -> Data
     on its logarithm. The normal equations take one pass over the jobs, and their size depends only
     on the vocabulary. Without any positive salary to learn from, the estimate is 1.
     """
-    tokens = F.concat(label_tokens("job_category", "seniority", "city", "work_model"), words("job_title"), "skill_tokens")
+    tokens = F.concat(
+        label_tokens("job_category", "seniority", "city", "work_model"), words("job_title"), "skill_tokens"
+    )
     jobs = checkpoint(
         with_skill_tokens(star).select(
             "job_id", split(F.isnull("salary_avg")).alias("split"), "salary_avg", tokens.alias("tokens")

@@ -83,7 +83,9 @@ def first_positions(placed: DataFrame, key: Sequence[str] = LISTING_KEY) -> Data
     return placed.groupBy(*key).agg(F.min("_position").alias("_position"))
 
 
-def dedup_postings(listings: DataFrame, key: Sequence[str] = LISTING_KEY, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+def dedup_postings(
+    listings: DataFrame, key: Sequence[str] = LISTING_KEY, order: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
     """The first row, in the unique ``order``, of each ``key``."""
     placed = with_position(listings, order)
     return placed.join(first_positions(placed, key), "_position", "left_semi").drop("_position")

@@ -7,9 +7,9 @@ bands that hold a wanted position are sorted.
 
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
-from itertools import combinations
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Bands per e-fold of the value: each is 0.4% wide, and all storable salaries fit in 18,000 of them.
@@ -28,12 +28,13 @@ def value_counts(rows: DataFrame, groups: Sequence[str], value: Column | str) ->
 
 def cube_cells(groups: Sequence[str], source: str) -> Column:
     """The cube's cells that the struct ``source`` counts for: one per subset of ``groups``, null in the others."""
-    subsets = [subset for size in range(len(groups) + 1) for subset in combinations(groups, size)]
-    cells = [", ".join(f"{f'{source}.{name}' if name in subset else 'NULL'} AS {name}" for name in groups) for subset in subsets]
-    return F.expr(f"array({', '.join(f'struct({cell})' for cell in cells)})")
+    choices = [(f"{source}.{name} AS {name}", f"NULL AS {name}") for name in groups]
+    return F.array(*[F.expr(f"struct({', '.join(fields)})") for fields in product(*choices)])
 
 
-def exact_quantiles(counts: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float], cube: bool = False) -> DataFrame:
+def exact_quantiles(
+    counts: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float], cube: bool = False
+) -> DataFrame:
     """One row per group of :func:`value_counts`, with its ``size``, ``mean`` and the named quantiles.
 
     Quantile p is the value at position p * (size - 1) of the sorted values, interpolated linearly.
@@ -46,12 +47,16 @@ def exact_quantiles(counts: DataFrame, groups: Sequence[str], quantiles: Mapping
         "value",
         "weight",
     )
-    bands = banded.groupBy("_group", "band").agg(F.expr("sum(weight) AS band_size"), F.expr("sum(value * weight) AS band_total"))
+    sums = F.sum("weight").alias("band_size"), F.expr("sum(value * weight)").alias("band_total")
+    bands = banded.groupBy("_group", "band").agg(*sums)
     positions = {name: f"({Decimal(str(p)):f}BD * (size - 1))" for name, p in quantiles.items()}
     if cube:
         members = bands.withColumn("_cell", F.explode(cube_cells(groups, "_group")))
-        merged = members.groupBy("_cell", "band").agg(*[F.sum(name).alias(name) for name in ("band_size", "band_total")])
-        needed = _bands_at(merged, positions.values()).join(members.select("_cell", "_group", "band"), ["_cell", "band"])
+        merged = members.groupBy("_cell", "band").agg(
+            F.sum("band_size").alias("band_size"), F.sum("band_total").alias("band_total")
+        )
+        sources = members.select("_cell", "_group", "band")
+        needed = _bands_at(merged, positions.values()).join(sources, ["_cell", "band"])
     else:
         needed = _bands_at(bands.withColumn("_cell", F.col("_group")), positions.values())
 

@@ -34,7 +34,9 @@ SKILL_FIT = schemas.struct(
 )
 
 
-def export_bi_tables(spark: SparkSession, warehouse_path: str, export_path: str, profile_path: str | None = None) -> Outcome:
+def export_bi_tables(
+    spark: SparkSession, warehouse_path: str, export_path: str, profile_path: str | None = None
+) -> Outcome:
     """Overwrite the five CSV exports in ``export_path``.
 
     The outcome's rows are their :func:`manifest`.
@@ -48,7 +50,9 @@ def export_bi_tables(spark: SparkSession, warehouse_path: str, export_path: str,
 
     def export_skills() -> None:
         stats = checkpoint(demand.skill_stats(star))
-        together(spark, partial(export, "dim_skills", stats), partial(export, "skill_fit", fit.skill_fit(stats, profile)))
+        together(
+            spark, partial(export, "dim_skills", stats), partial(export, "skill_fit", fit.skill_fit(stats, profile))
+        )
 
     together(
         spark,

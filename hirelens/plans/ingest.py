@@ -31,14 +31,17 @@ def ingest_postings(
     salaries_path: str | None = None,
     limit: int | None = None,
     seed: int = DEFAULT_SEED,
+    whole_descriptions: bool = False,
 ) -> Outcome:
     """Ingest the data roles of the postings feed.
 
     Missing pay is filled from the side table if there is one. With ``limit``, only a seeded random
-    sample of that many listings is written.
+    sample of that many listings is written. Descriptions are cut unless ``whole_descriptions`` is set.
     """
     files.require_apart(spark, output_path, postings_path, salaries_path)
-    postings, listings = _posting_listings(spark, postings_path, salaries_path, limit, seed)
+    length = None if whole_descriptions else feeds.DESCRIPTION_LENGTH
+    postings, salaries = _read_postings(spark, postings_path, salaries_path)
+    listings = _limited(feeds.adapt_postings(postings, salaries, description_length=length), limit, seed)
     listings, figures = measured(listings, **LISTING_FIGURES)
     written, found = together(spark, lambda: write_table(listings, output_path), feeds.filter_by_title(postings).count)
     return Outcome(written, {"postings_found": found, **figures.get})
@@ -70,7 +73,8 @@ def ingest_feeds(
     files.require_apart(spark, output_path, postings_path, salaries_path, survey_path)
     chosen = []
     if postings_path is not None:
-        chosen.append(_posting_listings(spark, postings_path, salaries_path, limit, seed)[1])
+        postings, salaries = _read_postings(spark, postings_path, salaries_path)
+        chosen.append(_limited(feeds.adapt_postings(postings, salaries), limit, seed))
     if survey_path is not None:
         chosen.append(_survey_listings(spark, survey_path))
     listings = feeds.union_sources(chosen)
@@ -119,14 +123,16 @@ def read_side_salaries(spark: SparkSession, path: str | None) -> DataFrame | Non
     return read_feed(spark, path, schemas.POSTING_SALARIES)
 
 
-def _posting_listings(
-    spark: SparkSession, postings_path: str, salaries_path: str | None, limit: int | None, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    postings, salaries = together(
-        spark, lambda: read_feed(spark, postings_path, schemas.POSTINGS), lambda: read_side_salaries(spark, salaries_path)
+def _read_postings(spark: SparkSession, postings_path: str, salaries_path: str | None) -> list[DataFrame | None]:
+    return together(
+        spark,
+        lambda: read_feed(spark, postings_path, schemas.POSTINGS),
+        lambda: read_side_salaries(spark, salaries_path),
     )
-    listings = feeds.adapt_postings(postings, salaries)
-    return postings, listings if limit is None else sample_exact(listings, limit, ["src_ord", "salary_ord"], seed)
+
+
+def _limited(listings: DataFrame, limit: int | None, seed: int) -> DataFrame:
+    return listings if limit is None else sample_exact(listings, limit, ["src_ord", "salary_ord"], seed)
 
 
 def _survey_listings(spark: SparkSession, survey_path: str) -> DataFrame:

@@ -17,7 +17,9 @@ from hirelens.sources.folders import TableFolder
 from hirelens.sources.tables import read_listings, read_table
 
 
-def upsert_listings(spark: SparkSession, listings_path: str, warehouse_path: str, output_path: str | None = None) -> Outcome:
+def upsert_listings(
+    spark: SparkSession, listings_path: str, warehouse_path: str, output_path: str | None = None
+) -> Outcome:
     """Clean a batch of raw listings and merge it into ``fact_jobs``, keeping existing job ids.
 
     The written table records each job's ``action`` in an extra column. Run :func:`retag_skills`
@@ -32,7 +34,9 @@ def upsert_listings(spark: SparkSession, listings_path: str, warehouse_path: str
     return Outcome(written["fact_jobs"], figures.get)
 
 
-def merge_staged_pairs(spark: SparkSession, staged_path: str, warehouse_path: str, output_path: str | None = None) -> Outcome:
+def merge_staged_pairs(
+    spark: SparkSession, staged_path: str, warehouse_path: str, output_path: str | None = None
+) -> Outcome:
     """Add the valid staged pairs to ``job_skills`` once, and put the refused ones in ``quarantine``.
 
     The outcome's rows are the distinct staged pairs with what became of each.

@@ -25,6 +25,9 @@ def refresh_market(
     salaries_path: str | None = None,
     dictionary_path: str | None = None,
     profile_path: str | None = None,
+    limit: int | None = None,
+    whole_descriptions: bool = False,
+    whole_word: bool = False,
     stage: str | None = None,
     resume: bool = False,
 ) -> Outcome:
@@ -32,21 +35,26 @@ def refresh_market(
 
     The outputs are ``raw_listings``, ``star``, ``warehouse`` and ``exports``. With ``stage``, only that
     one runs, from the output of the one before. With ``resume``, the stages that an earlier run with
-    the same paths finished are skipped. The outcome's rows are the ``skill_fit`` export, or those of
+    the same inputs finished are skipped. The outcome's rows are the ``skill_fit`` export, or those of
     the single ``stage``.
     """
     if stage not in (None, *STAGES):
         raise ValueError(f"Unknown stage {stage!r}; choose one of {STAGES}")
-    raw, star, warehouse, exports = (files.join(work_path, name) for name in ("raw_listings", "star", "warehouse", "exports"))
+    raw, star, warehouse, exports = (
+        files.join(work_path, name) for name in ("raw_listings", "star", "warehouse", "exports")
+    )
     cleaned = files.join(star, "fact_jobs")
     jobs = {
-        "ingest": lambda: ingest_postings(spark, postings_path, raw, salaries_path),
+        "ingest": lambda: ingest_postings(
+            spark, postings_path, raw, salaries_path, limit, whole_descriptions=whole_descriptions
+        ),
         "clean": lambda: clean_listings(spark, raw, cleaned),
-        "tag": lambda: extract_skills(spark, cleaned, star, dictionary_path),
+        "tag": lambda: extract_skills(spark, cleaned, star, dictionary_path, whole_word),
         "load": lambda: load_warehouse(spark, star, warehouse),
         "export": lambda: export_bi_tables(spark, warehouse, exports, profile_path),
     }
-    progress = _Progress(spark, work_path, [postings_path, salaries_path, dictionary_path, profile_path])
+    inputs = [postings_path, salaries_path, dictionary_path, profile_path, limit, whole_descriptions, whole_word]
+    progress = _Progress(spark, work_path, inputs)
 
     def run(name: str) -> Outcome:
         log.info("Running stage %s", name)
@@ -70,7 +78,7 @@ def refresh_market(
 class _Progress:
     """How many stages are finished for a set of inputs. A torn or foreign record counts as none."""
 
-    def __init__(self, spark: SparkSession, work_path: str, inputs: list[str | None]):
+    def __init__(self, spark: SparkSession, work_path: str, inputs: list):
         self.spark, self.path, self.inputs = spark, files.join(work_path, PROGRESS_FILE), list(map(str, inputs))
 
     def finished(self) -> int:

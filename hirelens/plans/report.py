@@ -16,7 +16,9 @@ from hirelens.sources.folders import TableFolder
 from hirelens.sources.tables import write_table
 
 
-def write_market_report(spark: SparkSession, warehouse_path: str, report_path: str, profile_path: str | None = None) -> Outcome:
+def write_market_report(
+    spark: SparkSession, warehouse_path: str, report_path: str, profile_path: str | None = None
+) -> Outcome:
     """Analyse a warehouse and overwrite the report's tables in ``report_path``.
 
     They lie in the sections ``market``, ``skills``, ``pay``, ``companies`` and ``fit``. The outcome's

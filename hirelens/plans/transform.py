@@ -50,7 +50,11 @@ def extract_skills(
 
 
 def build_star(
-    spark: SparkSession, listings_path: str, output_path: str, dictionary_path: str | None = None, whole_word: bool = False
+    spark: SparkSession,
+    listings_path: str,
+    output_path: str,
+    dictionary_path: str | None = None,
+    whole_word: bool = False,
 ) -> Outcome:
     """Clean and tag raw listings, and overwrite the star's three tables in ``output_path``.
 

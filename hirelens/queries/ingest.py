@@ -124,7 +124,8 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_job_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest saved result pages: one raw listing per job card that has a title and readable pay."""
     pages = TableFolder(spark, data_dir).locate("result_pages")
-    return ingest.ingest_pages(spark, pages, scratch_folder(spark, "raw-listings")).rows.drop("seniority", "date_posted")
+    listings = ingest.ingest_pages(spark, pages, scratch_folder(spark, "raw-listings")).rows
+    return listings.drop("seniority", "date_posted")
 
 
 PARSE_SALARY_TEXT_SQL = """

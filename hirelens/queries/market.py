@@ -37,7 +37,9 @@ def jobs_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.jobs_enriched(_jobs(spark, data_dir), TableFolder(spark, data_dir).read("job_skills"))
 
 
-JOBS_BY_CITY_SQL = "SELECT city, count(*) AS job_count, round(avg(salary_avg)) AS avg_salary FROM fact_jobs GROUP BY ALL"
+JOBS_BY_CITY_SQL = """
+SELECT city, count(*) AS job_count, round(avg(salary_avg)) AS avg_salary FROM fact_jobs GROUP BY ALL
+"""
 
 
 def jobs_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,8 @@ def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMPANY_TIERS_SQL = f"""
-SELECT tier_ord, tier, (SELECT count(*) FROM ({COMPANY_RANKING_SQL}) WHERE job_count BETWEEN low AND high) AS company_count
+SELECT tier_ord, tier,
+    (SELECT count(*) FROM ({COMPANY_RANKING_SQL}) WHERE job_count BETWEEN low AND high) AS company_count
 FROM (VALUES (1, '1 posting', 1, 1), (2, '2-3 postings', 2, 3), (3, '4-10 postings', 4, 10),
              (4, '11-50 postings', 11, 50), (5, '50+ postings', 51, 1000)) AS tiers(tier_ord, tier, low, high)
 """

@@ -70,7 +70,9 @@ def salary_box_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SALARY_DISTRIBUTION_BY_SENIORITY_SQL = f"""
 WITH salaries AS (SELECT seniority AS label, pay FROM ({SALARIED_JOBS_SQL}) WHERE label <> 'Not Specified'),
-bins AS (SELECT label, floor(pay / 10000)::BIGINT * 10000 AS bin_start, count(*) AS bin_count FROM salaries GROUP BY ALL)
+bins AS (
+    SELECT label, floor(pay / 10000)::BIGINT * 10000 AS bin_start, count(*) AS bin_count FROM salaries GROUP BY ALL
+)
 SELECT label AS seniority, bin_start, bin_count, bin_count / job_count AS bin_share, box.* EXCLUDE (label)
 FROM bins JOIN ({BOX_FIGURES_SQL}) box USING (label)
 """

@@ -40,7 +40,9 @@ def skill_fit(stats: DataFrame, profile: DataFrame) -> DataFrame:
 
 def fit_score(demand: DataFrame, profile: DataFrame) -> DataFrame:
     """One row: the percentage of the skills in a demand report that are held, each weighing the same."""
-    counts = mark_held(demand, profile).agg(F.count("*").alias("demanded_skills"), F.count_if("held").alias("held_skills"))
+    counts = mark_held(demand, profile).agg(
+        F.count("*").alias("demanded_skills"), F.count_if("held").alias("held_skills")
+    )
     return counts.withColumn("fit_score", percent("held_skills", "demanded_skills"))
 
 

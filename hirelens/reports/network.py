@@ -27,7 +27,9 @@ def skill_cooccurrence(skills: DataFrame, pairs: DataFrame, k: int = 10) -> Data
     grid = chosen.withColumn("columns", columns).select("*", F.inline("columns")).selectExpr(
         "skill_name AS skill_a", "skill_b", "least(skill_id, other_id) AS a", "greatest(skill_id, other_id) AS b"
     )
-    return grid.join(shared, ["a", "b"], "left").select("skill_a", "skill_b", F.zeroifnull("job_count").alias("job_count"))
+    return grid.join(shared, ["a", "b"], "left").select(
+        "skill_a", "skill_b", F.zeroifnull("job_count").alias("job_count")
+    )
 
 
 def skill_pair_lift(skills: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -84,9 +86,9 @@ def frequent_skill_sets(
 
     named = sets.withColumn("skill_id", F.explode("members")).join(skills, "skill_id")
     names = F.array_join(F.sort_array(F.collect_list("skill_name")), "|")
-    return named.groupBy("members", "job_count").agg(names.alias("skill_set")).select(
-        "skill_set", F.size("members").alias("set_size"), "job_count", F.try_divide("job_count", F.lit(jobs)).alias("support")
-    )
+    labelled = named.groupBy("members", "job_count").agg(names.alias("skill_set"))
+    support = F.try_divide("job_count", F.lit(jobs))
+    return labelled.select("skill_set", F.size("members").alias("set_size"), "job_count", support.alias("support"))
 
 
 def _grow_sets(baskets: DataFrame, enough: int, max_sets: int) -> DataFrame | None:

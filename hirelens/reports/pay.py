@@ -148,7 +148,9 @@ def posted_vs_survey_pay(listings: DataFrame, answers: DataFrame) -> DataFrame:
 
     Both sides are categorised by title with the same rules, so that like is compared with like.
     """
-    posted = listings.select("job_title", F.lit("posted").alias("side"), midpoint("salary_min", "salary_max").alias("pay"))
+    posted = listings.select(
+        "job_title", F.lit("posted").alias("side"), midpoint("salary_min", "salary_max").alias("pay")
+    )
     reported = answers.select("job_title", F.lit("survey"), F.col("salary_in_usd").cast("double"))
     groups = ["job_category", "side"]
     medians = exact_quantiles(value_counts(categorize_title(posted.union(reported)), groups, "pay"), groups, MEDIAN)

@@ -39,12 +39,16 @@ PLACE = "_place"
 
 def place_in_scan() -> Column:
     """Where a row of a file scan stands: its file, the offset of its block, and a rising line number."""
-    return F.expr(
-        "struct(_metadata.file_path AS file, _metadata.file_block_start AS offset, monotonically_increasing_id() AS line)"
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("line"),
     )
 
 
-def read_csv(spark: SparkSession, path: str, null_words: Sequence[str] = NULL_WORDS, with_place: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, null_words: Sequence[str] = NULL_WORDS, with_place: bool = False
+) -> DataFrame:
     """Every column of a CSV file or folder as text, with empty fields and ``null_words`` as null.
 
     All files of a folder must have the same header. One that differs fails the read, where Spark

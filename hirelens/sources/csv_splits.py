@@ -42,10 +42,14 @@ def split_records(spark: SparkSession, path: str, header: str) -> DataFrame | No
     whole = F.expr("first_line IS NOT NULL AND odd = 0")
     # Each block leaves at most two pieces of records that cross its ends.
     start = F.max(F.when(F.isnotnull("first_line"), F.col("offset")))
-    crossing = pieces.where(~whole).withColumn("start", start.over(Window.partitionBy("file").orderBy("offset", "first_line")))
+    crossing = pieces.where(~whole).withColumn(
+        "start", start.over(Window.partitionBy("file").orderBy("offset", "first_line"))
+    )
     mended = crossing.groupBy("file", "start").agg(F.max("first_line"), _joined("offset", "record"))
     records = pieces.where(whole).select("file", "offset", "first_line", "record").union(mended)
-    return records.where(~F.col("record").isin("", "\r")).selectExpr("record", "struct(file, offset, first_line AS line) AS place")
+    return records.where(~F.col("record").isin("", "\r")).selectExpr(
+        "record", "struct(file, offset, first_line AS line) AS place"
+    )
 
 
 def _odd_lines_before() -> Column:

@@ -78,7 +78,8 @@ class CardReader:
     def __init__(self, layout: Layout = BOARD_LAYOUT):
         self.layout = layout
         listed = {selector for selectors in layout.values() for selector in selectors}
-        self.selectors = listed | {outer for selector in listed for outer in (selector.child_of, selector.inside) if outer}
+        enclosing = {outer for selector in listed for outer in (selector.child_of, selector.inside) if outer}
+        self.selectors = listed | enclosing
         self.describe = lru_cache(maxsize=4096)(self._describe)
 
     def read(self, html: str) -> list[dict]:
@@ -86,13 +87,14 @@ class CardReader:
         pieces = MARKUP.split(html)
         texts, tags = pieces[0::2], pieces[1::2]
         starts, ends = self._locate(tags)
-        choices = {name: [starts[selector] for selector in self.layout.get(name, ())] for name in ("card", *CARD_FIELDS)}
+        choices = {name: [starts[selector] for selector in selectors] for name, selectors in self.layout.items()}
         cards = []
         for card in next(filter(None, choices.pop("card")), ()):
             fields = {}
             for name, candidates in choices.items():
                 if (start := _first_between(card, ends[card], candidates)) is not None:
-                    fields[name] = "".join([_decoded(text).strip() for text in texts[start + 1 : ends[start] + 1] if text])
+                    nodes = texts[start + 1 : ends[start] + 1]
+                    fields[name] = "".join([_decoded(text).strip() for text in nodes if text])
                     if name == "job_title":
                         fields["href"] = self.describe(tags[start])[-1]
             cards.append(fields)

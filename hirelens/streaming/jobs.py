@@ -43,7 +43,8 @@ def follow_arrivals(
     stream = read_arrivals(spark, arrivals_path, ARRIVING_ROWS[table], files_per_batch, file_format)
 
     if table == "raw-listings":
-        trackers.append_listings(stream, output_path, read_side_salaries(spark, salaries_path), interval).awaitTermination()
+        salaries = read_side_salaries(spark, salaries_path)
+        trackers.append_listings(stream, output_path, salaries, interval).awaitTermination()
         rows = spark.read.schema(schemas.FEED_LISTINGS).parquet(output_path)
     else:
         tracker = _tracker(spark, table, output_path, dictionary_path)

@@ -113,7 +113,12 @@ class CardSightings(Tracker):
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
-            "url", "sightings", "page_count", "first_seen", "latest.fetched_at AS last_seen", "latest.job_title AS latest_title"
+            "url",
+            "sightings",
+            "page_count",
+            "first_seen",
+            "latest.fetched_at AS last_seen",
+            "latest.job_title AS latest_title",
         )
 
 
@@ -127,9 +132,8 @@ class DailyPostings(Tracker):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
         day = struct(listed_day=DATE, job_category=TEXT)
-        self.ledger = UpsertTable(
-            spark, files.join(path, "ledger"), struct(day, job_id=TEXT, copies=LONG), [*day.names, "job_id"], {"copies": "sum"}
-        )
+        ids = struct(day, job_id=TEXT, copies=LONG)
+        self.ledger = UpsertTable(spark, files.join(path, "ledger"), ids, [*day.names, "job_id"], {"copies": "sum"})
         counts = {"row_count": "sum", "posting_count": "sum"}
         self.table = UpsertTable(spark, path, struct(day, **dict.fromkeys(counts, LONG)), day.names, counts)
 
@@ -142,7 +146,8 @@ class DailyPostings(Tracker):
         recounted = self.ledger.read().join(touched, "listed_day", "left_semi").groupBy(*self.table.key).agg(
             F.sum("copies").alias("row_count"), F.count("job_id").alias("posting_count")
         )
-        self.table.replace(self.table.read().join(touched, "listed_day", "left_anti").union(recounted).hint("rebalance"), batch_id)
+        untouched = self.table.read().join(touched, "listed_day", "left_anti")
+        self.table.replace(untouched.union(recounted).hint("rebalance"), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -22,18 +22,25 @@ PHRASES = [
     "line\r\nbreak", "🧭", "nan",
 ]
 TITLES = [
-    "Data Analyst", " Data Analyst\t", "data analyst", "Senior Data Engineer", "HTML Engineer", "Midwife", "Data\xa0Analyst",
-    "Jr.  Machine Learning Engineer", "Staff MLOps Engineer", "BI Developer　", "Head of SQL", "nan", " nan ", "", None,
+    "Data Analyst", " Data Analyst\t", "data analyst", "Senior Data Engineer", "HTML Engineer", "Midwife",
+    "Data\xa0Analyst", "Jr.  Machine Learning Engineer", "Staff MLOps Engineer", "BI Developer\u3000", "Head of SQL",
+    "nan", " nan ", "", None,
 ]
 COMPANIES = ["Hot & Co"] * 5 + ["Ärla", "ärla", 'Say "Hi", Ltd', "Zed", "～", "🧭", "N/A", "", " ", None]
 LOCATIONS = ["Dublin", "Cork or Dublin", "Hybrid - Cork", "REMOTE", "Enniscorthy\x1f", "Paris", "nan", "", None]
-WORDINGS = ["€35,000 - €45,000 a year", "€20.50 an hour", "EUR 400 a day", "€45k", "€50,000 p.a.", "5. to .5", "Free", "", None]
-BOUNDS = ["40000", " 52000.5 ", "4.8e+04", "48,000", "48000d", "NaN", "inf", "1e999", "1e20", "-1", "0", "1.0005", "", None]
+WORDINGS = [
+    "€35,000 - €45,000 a year", "€20.50 an hour", "EUR 400 a day", "€45k", "€50,000 p.a.", "5. to .5", "Free", "", None
+]
+BOUNDS = [
+    "40000", " 52000.5 ", "4.8e+04", "48,000", "48000d", "NaN", "inf", "1e999", "1e20", "-1", "0", "1.0005", "", None
+]
 AMOUNTS = [None, None, None, NAN, INFINITY, 0.0, 20.5, 2.5, 1000.0, 64000.0]
 PERIODS = ["HOURLY", "Per Month", "BIWEEKLY", "DAILY", "YEARLY", "", None]
 TIMES = [1759276800000.0, 1759363199999.0, 1759363200000.0, -1.0, 0.0, 1.7e15, -9.3e12, NAN, -INFINITY, None]
 DAYS = [date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 31), date(2025, 3, 15), None]
-SALARIES = [None] * 4 + [Decimal(text) for text in ("0", "-5000.5", "33", "49999.999", "50000", "62500.5", "70000", "1944000")]
+SALARIES = [None] * 4 + [
+    Decimal(text) for text in ("0", "-5000.5", "33", "49999.999", "50000", "62500.5", "70000", "1944000")
+]
 
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -57,13 +64,17 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return chance.sample(range(-(2**61), 2**61), count)
 
     def records(key: str, count: int, **choices) -> list[dict]:
-        return [{key: number} | {name: chance.choice(values) for name, values in choices.items()} for number in ids(count)]
+        return [
+            {key: number} | {name: chance.choice(values) for name, values in choices.items()} for number in ids(count)
+        ]
 
     texts = [" ".join(chance.choices(PHRASES, k=chance.randint(1, 6))) for _ in range(60)]
     texts += [None, "", " \n", "nan", "🧭" * 1996 + " github and python", "x" * 2100 + " sql"] * 3
     feed_ids = ["1"] * 4 + [str(number) for number in range(2, 12)] + ["", None]
     period_pay = {"min_salary": AMOUNTS, "max_salary": AMOUNTS, "med_salary": AMOUNTS, "pay_period": PERIODS}
-    listing = {"job_title": TITLES, "company": COMPANIES, "location": LOCATIONS, "description": texts, "date_posted": DAYS}
+    listing = {
+        "job_title": TITLES, "company": COMPANIES, "location": LOCATIONS, "description": texts, "date_posted": DAYS
+    }
     urls = [f"https://board.example/{number}" for number in range(150)] + ["", None] * 20
 
     jobs = records(
@@ -92,18 +103,26 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         for skill_id in {*chance.choices(skill_ids, range(len(skill_ids), 0, -1), k=chance.choice([0, 1, 3, 5, 12]))}
     ]
     typed_names = [*names, "SQL", " python", "beekeeping", None]
-    cards = [card(f"Role {number % 5}", f"/job/{number % 7}") for number in range(20)] + [card("No link"), card(" ", "/x")]
+    cards = [card(f"Role {number % 5}", f"/job/{number % 7}") for number in range(20)] + [
+        card("No link"), card(" ", "/x")
+    ]
     return {
         "postings": records(
-            "src_ord", 200, job_id=feed_ids, title=TITLES, company_name=COMPANIES, location=LOCATIONS, description=texts,
-            listed_time=TIMES, **period_pay,
+            "src_ord", 200, job_id=feed_ids, title=TITLES, company_name=COMPANIES, location=LOCATIONS,
+            description=texts, listed_time=TIMES, **period_pay,
         ),
         "posting_salaries": records(
-            "salary_ord", 24, job_id=feed_ids, compensation_type=["BASE_SALARY"] * 3 + ["base_salary", None], **period_pay
+            "salary_ord", 24, job_id=feed_ids, compensation_type=["BASE_SALARY"] * 3 + [
+                "base_salary", None
+            ], **period_pay
         ),
         "salary_survey": records(
-            "src_ord", 60, work_year=[2024, 1000, 9999, 24, 20244, None], job_title=TITLES, job_category=["100%s", None],
-            salary_in_usd=[120000, 95001, 0, -5, None], experience_level=["Senior", None], company_location=["Spain", None],
+            "src_ord", 60, work_year=[
+                2024, 1000, 9999, 24, 20244, None
+            ], job_title=TITLES, job_category=["100%s", None],
+            salary_in_usd=[
+                120000, 95001, 0, -5, None
+            ], experience_level=["Senior", None], company_location=["Spain", None],
         ),
         "result_pages": records(
             "page_id",
@@ -120,7 +139,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"dict_ord": number, "skill_name": name, "skill_category": category}
             for number, (name, category) in zip(ids(len(KEYWORDS)), KEYWORDS)
         ],
-        "profile_skills": [{"skill_name": name} for name in ("sql", "sql", "go", "unused", "Python", "beekeeping", None)],
+        "profile_skills": [
+            {"skill_name": name} for name in ("sql", "sql", "go", "unused", "Python", "beekeeping", None)
+        ],
         "candidate_skills": [{"candidate_id": 99}]
         + [{"candidate_id": chance.randrange(-4, 8), "skill_name": chance.choice(typed_names)} for _ in range(70)],
         "fact_jobs": jobs,
@@ -128,7 +149,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "job_skills": pairs,
         "staged_job_skills": chance.choices(pairs, k=10)
         + [
-            {"job_id": chance.choice([job["job_id"] for job in jobs[:6]] + [7, None]), "skill_id": chance.choice([*skill_ids[-6:], None])}
+            {
+                "job_id": chance.choice([job["job_id"] for job in jobs[:6]] + [7, None]),
+                "skill_id": chance.choice([*skill_ids[-6:], None]),
+            }
             for _ in range(80)
         ],
     }
@@ -150,9 +174,13 @@ def five_job_tables() -> dict[str, list[dict]]:
     names = list(dict.fromkeys(name for job in jobs for name in job["description"].split()))
     return {
         "fact_jobs": jobs,
-        "dim_skills": [{"skill_id": n, "skill_name": name, "skill_category": "Tools"} for n, name in enumerate(names, 1)],
+        "dim_skills": [
+            {"skill_id": n, "skill_name": name, "skill_category": "Tools"} for n, name in enumerate(names, 1)
+        ],
         "job_skills": [
-            {"job_id": job["job_id"], "skill_id": names.index(name) + 1} for job in jobs for name in job["description"].split()
+            {
+                "job_id": job["job_id"], "skill_id": names.index(name) + 1
+            } for job in jobs for name in job["description"].split()
         ],
         "profile_skills": [{"skill_name": name} for name in ("sql", "python", "excel", "docker")],
     }

@@ -73,7 +73,9 @@ def test_a_sample_has_its_size_and_ignores_partitioning(spark, population, size)
 
 
 def test_samples_are_uniform_and_differ_by_seed(spark):
-    first, second = ({row.id for row in sample_exact(spark.range(50_000), 2000, ["id"], seed).collect()} for seed in (1, 2))
+    first, second = (
+        {row.id for row in sample_exact(spark.range(50_000), 2000, ["id"], seed).collect()} for seed in (1, 2)
+    )
     assert all(140 < count < 260 for count in Counter(number // 5000 for number in first).values())
     assert len(first & second) < 150
 
@@ -83,7 +85,9 @@ def test_group_totals_are_the_same_for_hot_and_ordinary_keys(spark, as_on_a_clus
     rows = local_frame(spark, enumerate(keys), "id long, key long")
     totals = with_group_totals(rows, "key", "id", {"first": F.min("id"), "size": F.count("*")}, rows_per_lane=20)
     assert_same_rows(
-        totals.select("id", "first", "size"), [(number, keys.index(key), keys.count(key)) for number, key in enumerate(keys)]
+        totals.select("id", "first", "size"), [
+            (number, keys.index(key), keys.count(key)) for number, key in enumerate(keys)
+        ]
     )
 
 

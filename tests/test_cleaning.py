@@ -43,7 +43,9 @@ def test_own_rules_are_taken_literally(spark):
 
 
 def test_a_given_seniority_is_kept_as_it_is(spark):
-    rows = frame(spark, schemas.JOBS_RAW, [{"job_title": "Lead", "seniority": given} for given in ("Associate", " ", "")])
+    rows = frame(
+        spark, schemas.JOBS_RAW, [{"job_title": "Lead", "seniority": given} for given in ("Associate", " ", "")]
+    )
     assert tuples(cleaning.infer_seniority(rows), "seniority") == [("Associate",), (" ",), ("Senior",)]
     assert tuples(cleaning.infer_seniority(rows.drop("seniority")), "seniority") == [("Senior",)] * 3
 
@@ -81,7 +83,9 @@ def test_pay_wording_becomes_yearly_bounds(spark):
 
 
 def test_each_missing_pay_field_is_filled_on_its_own(spark):
-    posting = {"src_ord": 1, "job_id": "9", "title": "ETL", "min_salary": float("nan"), "max_salary": 90.0, "listed_time": -1.0}
+    posting = {
+        "src_ord": 1, "job_id": "9", "title": "ETL", "min_salary": float("nan"), "max_salary": 90.0, "listed_time": -1.0
+    }
     side = {"job_id": "9", "min_salary": 50.0, "max_salary": 70.0, "pay_period": "HOURLY"}
     kinds = numbered("salary_ord", "compensation_type", ["BONUS", "BASE_SALARY"])
     postings = frame(spark, schemas.POSTINGS, [posting])
@@ -121,7 +125,9 @@ def expected_clusters(folder: str) -> list[tuple]:
     firsts, links = {}, []
     for row in stored_records(folder, "jobs_raw"):
         key = tuple(None if row[n] is None or row[n].strip() == "nan" else row[n].strip() for n in schemas.LISTING_KEY)
-        links += [(row["src_ord"], firsts.setdefault(shared, row["src_ord"])) for shared in filter(None, (key, row["url"]))]
+        links += [
+            (row["src_ord"], firsts.setdefault(shared, row["src_ord"])) for shared in filter(None, (key, row["url"]))
+        ]
     clusters = components_of(links)
     sizes = Counter(clusters.values())
     return [(position, cluster, sizes[cluster]) for position, cluster in clusters.items()]
@@ -140,7 +146,9 @@ def test_generated_listings_follow_their_weights_and_seed(spark, configure):
     generated = generate_postings(spark, 4000, seed=1)
     jobs = cleaning.classify(generated).toPandas()
     shares = jobs.job_category.value_counts(normalize=True).to_dict()
-    weights = {"Data Analyst": 0.4, "Data Scientist": 0.2, "Data Engineer": 0.15, "BI Analyst": 0.15, "Business Analyst": 0.1}
+    weights = {
+        "Data Analyst": 0.4, "Data Scientist": 0.2, "Data Engineer": 0.15, "BI Analyst": 0.15, "Business Analyst": 0.1
+    }
     assert shares == pytest.approx(weights, abs=0.03)
     assert jobs.salary_avg.notna().mean() == pytest.approx(0.6, abs=0.03)
     assert (jobs.date_posted.min(), jobs.date_posted.max()) == (date(2026, 3, 1), date(2026, 3, 31))

@@ -63,8 +63,8 @@ def test_frequent_companies_of_a_feed(spark, any_data):
 
 
 def test_frequent_companies_among_far_more_names_than_counters(spark):
-    name = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id < 2250 THEN 'early' WHEN id % 170 = 1 THEN 'short' ELSE string(id) END"
-    postings = spark.range(300_000).selectExpr(f"{name} AS company_name")
+    common = "WHEN id % 3 = 0 THEN 'hot' WHEN id < 2250 THEN 'early' WHEN id % 170 = 1 THEN 'short'"
+    postings = spark.range(300_000).selectExpr(f"CASE {common} ELSE string(id) END AS company_name")
     counts = Counter(postings.toArrow()["company_name"].to_pylist())
     assert counts["early"] == 1500 and counts["short"] < 1200
     assert_frequent_companies(tuples(approx_frequent_companies(postings)), counts)
@@ -76,7 +76,9 @@ def test_every_job_gets_a_salary_and_a_category(spark, any_data):
     roles = estimates.predict_job_category(spark, any_data).toPandas()
 
     def splits(unlabelled) -> dict:
-        return {job["job_id"]: "unknown" if unlabelled(job) else "train" if job["job_id"] % 5 else "test" for job in jobs}
+        return {
+            job["job_id"]: "unknown" if unlabelled(job) else "train" if job["job_id"] % 5 else "test" for job in jobs
+        }
 
     assert len(pay) == len(roles) == len(jobs)
     assert dict(zip(pay.job_id, pay.split)) == splits(lambda job: job["salary_avg"] is None)
@@ -94,7 +96,9 @@ def test_models_cope_with_almost_nothing_to_learn_from(spark, five_jobs, keep):
 
 
 def with_test_rows_changed(star: schemas.Star, column: str, value) -> schemas.Star:
-    return star._replace(jobs=star.jobs.withColumn(column, F.when(F.col("job_id") % 5 == 0, value).otherwise(F.col(column))))
+    return star._replace(
+        jobs=star.jobs.withColumn(column, F.when(F.col("job_id") % 5 == 0, value).otherwise(F.col(column)))
+    )
 
 
 def test_salary_estimates_beat_the_median_without_seeing_test_pay(spark, medium):
@@ -154,7 +158,9 @@ def test_suggestions_tell_respellings_from_new_keywords(spark):
     texts += ["We build on trust daily."] * 50 + [None, "", "..."]
     postings = frame(spark, schemas.POSTINGS, numbered("src_ord", "description", texts))
     suggested = suggest_skill_keywords(postings, skill_dictionary(spark, {"Tools": known}))
-    assert tuples(suggested, "term", "kind", "similar_skill") == [("glint db", "keyword", None), ("power-bi", "synonym", "power bi")]
+    assert tuples(suggested, "term", "kind", "similar_skill") == [
+        ("glint db", "keyword", None), ("power-bi", "synonym", "power bi")
+    ]
 
 
 @pytest.mark.parametrize("data", ["awkward", "empty"])

@@ -85,7 +85,9 @@ def test_downloaded_csv_feeds_become_ordered_listings_and_then_jobs(spark, small
 
     records, answers = csv_records(tmp_path / "raw"), len(stored_records(small, "salary_survey"))
     assert [int(record["row_no"]) for record in records] == list(range(1, outcome.figures["listings_written"] + 1))
-    assert [record["source"] for record in records] == ["postings_feed"] * (len(records) - answers) + ["salary_survey"] * answers
+    assert [
+        record["source"] for record in records
+    ] == ["postings_feed"] * (len(records) - answers) + ["salary_survey"] * answers
     assert outcome.figures["with_salary"] == sum(record["salary_min"] != "" for record in records)
     assert dict(tuples(outcome.tables["rows_per_source"], "source", "row_count"))["salary_survey"] == answers
 
@@ -148,7 +150,10 @@ def test_exports_keep_text_intact_for_other_tools(spark, awkward, tmp_path):
     assert list(records[0]) == [*schemas.FACT_JOBS.names, "has_salary", "salary_avg_filled", "skill_count"]
     assert_same_rows(
         [tuple(record.values())[:16] for record in records],
-        [tuple("" if value is None else str(value) for value in job.values()) for job in stored_records(awkward, "fact_jobs")],
+        [
+            tuple("" if value is None else str(value) for value in job.values())
+            for job in stored_records(awkward, "fact_jobs")
+        ],
     )
     for name in ("dim_skills", "skill_fit"):
         counts = [int(record["job_count"]) for record in csv_records(tmp_path / name)]
@@ -166,7 +171,9 @@ def test_exports_can_be_loaded_as_a_warehouse(spark, five_jobs, loaded, tmp_path
 def test_the_report_writes_every_section(spark, loaded, tmp_path):
     before = contents(loaded)
     outcome = report.write_market_report(spark, loaded, str(tmp_path / "report"))
-    assert {path.name for path in (tmp_path / "report").iterdir()} == {"market", "skills", "pay", "companies", "fit", "findings"}
+    assert {path.name for path in (tmp_path / "report").iterdir()} == {
+        "market", "skills", "pay", "companies", "fit", "findings"
+    }
     assert spark.read.parquet(str(tmp_path / "report/skills/cooccurrence")).count() == 64
     assert ("top_skill", 1, "sql", 60.0) in tuples(outcome.rows)
     assert contents(loaded) == before
@@ -181,7 +188,9 @@ def test_merging_a_batch_again_changes_nothing(spark, awkward, loaded):
 
 def test_staged_pairs_are_merged_once_or_quarantined(spark, loaded, tmp_path):
     pairs = [(5, 1), (5, 1), (1, 1), (9, 99), (1, 99), (None, 1)]
-    staged = store(tmp_path / "staged.parquet", schemas.JOB_SKILLS, [dict(zip(schemas.JOB_SKILLS.names, p)) for p in pairs])
+    staged = store(
+        tmp_path / "staged.parquet", schemas.JOB_SKILLS, [dict(zip(schemas.JOB_SKILLS.names, p)) for p in pairs]
+    )
     assert [maintenance.merge_staged_pairs(spark, staged, loaded).figures["inserted"] for _ in range(2)] == [1, 0]
     folder = TableFolder(spark, loaded)
     assert folder.read("job_skills").count() == 12
@@ -230,7 +239,10 @@ def test_the_command_line_goes_from_nothing_to_an_answer(spark, tmp_path, capsys
     main(["sql", stored, "SELECT max(source) AS origin FROM fact_jobs"])
     main(["query", "top_skills", stored, "--output-path", str(tmp_path / "top")])
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("listings written: 60", "v_skill_demand", "preview", "|sample|", "rows written: 20"))
+    assert all(
+        text in printed
+        for text in ("listings written: 60", "v_skill_demand", "preview", "|sample|", "rows written: 20")
+    )
 
 
 def test_the_command_line_explains_mistakes(spark, tmp_path, capsys):

@@ -26,7 +26,7 @@ def in_card(content: str) -> str:
     "markup, text",
     [
         ("<b>Fleet</b> Analyst", "FleetAnalyst"),
-        ("\n R&amp;D&nbsp;lead&nbsp;　", "R&D\xa0lead"),
+        ("\n R&amp;D&nbsp;lead&nbsp;\u3000", "R&D\xa0lead"),
         ("a <!-- b --> c", "ac"),
         ("a < b &#8364; &euro;", "a < b € €"),
         ("a<script>let b = '<i>'</script><STYLE>i{}</STYLE>c", "ac"),
@@ -40,23 +40,28 @@ def test_text_nodes_are_decoded_stripped_and_joined(markup, text):
 
 
 def test_cards_in_comments_scripts_and_similar_classes_do_not_count():
-    page = f"<!-- {card('a')} --><script>let b = '{card('b')}'</script><div class='job_seen_beacon_ad'></div>{card('c')}"
-    assert field(page) == ["c"]
+    page = f"<!-- {card('a')} --><script>let b = '{card('b')}'</script><div class='job_seen_beacon_ad'></div>"
+    assert field(page + card("c")) == ["c"]
 
 
 def test_fallback_cards_apply_only_without_preferred_ones():
-    listed = "<DIV CLASS=jobsearch-ResultsList><div><div><A data-jk>a</A></div></div><p><div>no</div></p><div></div></DIV>"
+    listed = "<DIV CLASS=jobsearch-ResultsList><div><div><A data-jk>a</A></div></div>"
+    listed += "<p><div>no</div></p><div></div></DIV>"
     assert field(listed) == ["a", None]
     assert field(listed + card("b")) == ["b"]
 
 
 def test_the_preferred_selector_wins_even_if_later_or_empty():
-    page = in_card("<i data-testid=company-name>a</i><span class=css-63koeb></span>") + in_card("<i data-testid=company-name>b")
+    page = in_card("<i data-testid=company-name>a</i><span class=css-63koeb></span>") + in_card(
+        "<i data-testid=company-name>b"
+    )
     assert field(page, "company") == ["", "b"]
 
 
 def test_a_field_is_not_taken_from_another_card():
-    assert field(in_card("") + in_card("<ul><li>a<li>b</ul><ul><li>c</ul>") + "<ul><li>d</ul>", "description") == [None, "ab"]
+    assert field(
+        in_card("") + in_card("<ul><li>a<li>b</ul><ul><li>c</ul>") + "<ul><li>d</ul>", "description"
+    ) == [None, "ab"]
 
 
 def test_unclosed_elements_end_with_their_parent_or_the_page():
@@ -88,10 +93,11 @@ def test_saved_pages_read_as_they_do_from_a_parsed_tree(medium):
 
 def test_tag_soup_reads_as_it_does_from_a_parsed_tree():
     pieces = [
-        '<div class="job_seen_beacon">', "<DIV class='a job_seen_beacon'/>", "<div class=jobsearch-ResultsList>", "<div>",
-        "</div>", "</DIV >", '<h2 class = "jobTitle">', "</h2>", "<a href=/x/>", '<a data-jk href="a>b&amp;c">', "</a>",
+        '<div class="job_seen_beacon">', "<DIV class='a job_seen_beacon'/>", "<div class=jobsearch-ResultsList>",
+        "<div>", "</div>", "</DIV >", '<h2 class = "jobTitle">', "</h2>", "<a href=/x/>", "</a>",
+        '<a data-jk href="a>b&amp;c">', " a ", "b&nbsp;", "1 < 2 > 0", "&lt;b&gt;",
         "<ul>", "</ul>", "<li>", "<br>", "</p>", "<span class=css-63koeb>", "</span>", "<i data-testid=text-location>",
-        "<!-- <ul> -->", "<script>a<b</script>", "<style>p{}</style>", "<styled>", " a ", "b&nbsp;", "1 < 2 > 0", "&lt;b&gt;",
+        "<!-- <ul> -->", "<script>a<b</script>", "<style>p{}</style>", "<styled>",
     ]
     chance, reader = random.Random(6), CardReader()
     for _ in range(3000):

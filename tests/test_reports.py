@@ -49,7 +49,9 @@ def test_summary_covers_salaried_jobs_but_its_modes_all(star):
 
 
 def test_forty_percent_and_no_skills_both_qualify(star, profile):
-    assert_same_rows(fit.job_fit(star, profile).select("job_id", "qualifies"), enumerate([True, False, True, True, True], 1))
+    assert_same_rows(
+        fit.job_fit(star, profile).select("job_id", "qualifies"), enumerate([True, False, True, True, True], 1)
+    )
     rates = tuples(fit.qualification_rate(star, profile), "job_category", "fit_pct")
     assert rates == [("Data Engineer", 100), ("Other", 100), ("Data Analyst", 50)]
     assert tuples(fit.fit_score(demand.skill_counts(star.skills, star.pairs), profile)) == [(8, 3, 37.5)]
@@ -100,7 +102,9 @@ def test_the_learning_path_ends_when_no_skill_is_left(star, profile):
 
 
 def test_a_sample_of_all_jobs_gives_the_exact_rates(spark, awkward):
-    assert_matches_sql(fit_queries.sampled_qualification_rate(spark, awkward), fit_queries.QUALIFICATION_RATE_SQL, awkward)
+    assert_matches_sql(
+        fit_queries.sampled_qualification_rate(spark, awkward), fit_queries.QUALIFICATION_RATE_SQL, awkward
+    )
 
 
 def test_sampled_rates_are_close_to_the_exact_ones(spark, medium):
@@ -119,7 +123,9 @@ def test_a_cohort_in_several_passes_gives_the_same_results(spark, awkward, as_on
     inputs = data.star(), data.read("candidate_skills")
     rates = cohort.cohort_qualification_rate(*inputs, candidates_per_pass=5)
     assert_matches_sql(rates, fit_queries.COHORT_QUALIFICATION_RATE_SQL, awkward)
-    assert_matches_sql(cohort.cohort_best_jobs(*inputs, candidates_per_pass=5), fit_queries.COHORT_BEST_JOBS_SQL, awkward)
+    assert_matches_sql(
+        cohort.cohort_best_jobs(*inputs, candidates_per_pass=5), fit_queries.COHORT_BEST_JOBS_SQL, awkward
+    )
 
 
 def test_centrality_is_the_pagerank_of_shared_jobs(spark, any_data):
@@ -131,7 +137,9 @@ def test_centrality_is_the_pagerank_of_shared_jobs(spark, any_data):
 def test_frequent_sets_equal_a_count_of_all_subsets(spark, awkward, max_broadcast_sets):
     jobs = [sorted(skills) for skills in skills_by_job(awkward).values()]
     counts = Counter(subset for job in jobs for size in range(2, len(job) + 1) for subset in combinations(job, size))
-    expected = [("|".join(subset), len(subset), count, count / len(jobs)) for subset, count in counts.items() if count >= 3]
+    expected = [
+        ("|".join(subset), len(subset), count, count / len(jobs)) for subset, count in counts.items() if count >= 3
+    ]
     assert len(expected) > 100 and max(size for _, size, _, _ in expected) > 4
     tables = TableFolder(spark, awkward).skill_tables()
     assert_same_rows(network.frequent_skill_sets(*tables, min_jobs=3, max_broadcast_sets=max_broadcast_sets), expected)

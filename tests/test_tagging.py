@@ -31,7 +31,9 @@ def test_both_rules_with_the_default_dictionary(spark, whole_word):
         ("x" * 60_000 + " dbt", ["dbt"], ["dbt"]),
         (None, [], []),
     ]
-    matched = tagging.match_skills(postings(spark, [case[0] for case in cases]), skill_dictionary(spark), whole_word=whole_word)
+    matched = tagging.match_skills(
+        postings(spark, [case[0] for case in cases]), skill_dictionary(spark), whole_word=whole_word
+    )
     assert tuples(matched, "skill_names") == [(case[2 if whole_word else 1],) for case in cases]
 
 
