@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def periods_per_year(lowered: Column, periods: Mapping[str, int]) -> Column:
-    """The factor of the first period word in the lower-cased text; 1 if it holds none or is null."""
-    return F.coalesce(*[F.when(lowered.contains(word), factor) for word, factor in periods.items()], F.lit(1))
+def periods_per_year(text: Column, periods: Mapping[str, int]) -> Column:
+    """The factor of the first period word in ``text``; 1 if it holds none or is null."""
+    return F.coalesce(*[F.when(text.contains(word), factor) for word, factor in periods.items()], F.lit(1))
 
 
 def plain_wording(salary_text: Column | str) -> Column:

@@ -14,8 +14,10 @@ from hirelens.schemas import Star
 
 # A salary more than this many times off the median is taken for a filing error and not learned from.
 PLAUSIBLE_FACTOR = 4
-# Each token's effect is shrunk as if this many more jobs had shown none.
-PRIOR_JOBS = 3
+# Shrinks the effect of a token that few jobs have. It is divided by their number, so it fades with more.
+RIDGE = 1.0
+# Labels on this binary grid, 0.1% apart, add up exactly, so the order of the tasks cannot change the model.
+LABEL_STEPS = 1024
 VOCABULARY_SIZE = 600
 
 
@@ -43,11 +45,11 @@ def predict_salaries(star: Star, vocabulary_size: int = VOCABULARY_SIZE) -> Data
     if typical is None:
         return jobs.drop("tokens").withColumn("predicted_salary", F.lit(1.0))
 
-    low, high = (math.log(typical.median) + sign * math.log(PLAUSIBLE_FACTOR) for sign in (-1, 1))
-    examples = encoder.transform(paid).withColumn("label", F.log("salary_avg")).where(F.col("label").between(low, high))
-    model = LinearRegression(solver="normal", regParam=PRIOR_JOBS / typical.size, standardization=False).fit(examples)
+    median, reach = float(typical.median), math.log(PLAUSIBLE_FACTOR)
+    label = F.rint(F.log(F.col("salary_avg") / median) * LABEL_STEPS) / LABEL_STEPS
+    examples = encoder.transform(paid).withColumn("label", label).where(F.abs("label") <= reach)
+    model = LinearRegression(solver="normal", regParam=RIDGE / typical.size, standardization=False).fit(examples)
 
-    # Whole cents hide the last-digit noise that the order of a distributed sum leaves in the model.
-    estimate = F.ceil(F.exp(F.least(F.greatest("prediction", F.lit(low)), F.lit(high))) * 100) / 100
+    estimate = median * F.exp(F.least(F.greatest("prediction", F.lit(-reach)), F.lit(reach)))
     scored = model.transform(encoder.transform(jobs))
     return scored.select("job_id", "split", "salary_avg", estimate.alias("predicted_salary"))

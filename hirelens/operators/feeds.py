@@ -54,8 +54,8 @@ def backfill_salaries(postings: DataFrame, salaries: DataFrame | None) -> DataFr
 
 
 def annualize_salary(postings: DataFrame, periods: Mapping[str, int] = FEED_PERIODS) -> DataFrame:
-    """Add the yearly ``salary_min`` and ``salary_max``. Pay with an unknown period stays as it is."""
-    scaled = postings.withColumn("_factor", pay.periods_per_year(F.lower("pay_period"), periods))
+    """Add the yearly ``salary_min`` and ``salary_max``, scaled by the first word found in the upper-cased period."""
+    scaled = postings.withColumn("_factor", pay.periods_per_year(F.upper("pay_period"), periods))
     yearly = {f"salary_{end}": finite(F.expr(f"{end}_salary * _factor")) for end in ("min", "max")}
     return scaled.withColumns(yearly).drop("_factor")
 

@@ -13,8 +13,7 @@ from hirelens.operators.numbering import number_rows
 from hirelens.operators.skew import salted_left_join
 from hirelens.operators.tagging import build_dim_skills
 from hirelens.runtime import materialize
-from hirelens.schemas import LISTING_KEY, Star
-from hirelens.sources.tables import conform
+from hirelens.schemas import LISTING_KEY, Star, conform
 
 # Outcomes of staged pairs that would break the bridge's keys.
 REFUSED = ("null_key", "unknown_job", "unknown_skill")

@@ -13,7 +13,6 @@ from hirelens.sources import files
 from hirelens.sources.csv_files import read_csv, write_csv
 from hirelens.sources.dictionary import load_profile
 from hirelens.sources.folders import TableFolder
-from hirelens.sources.tables import conform
 
 # For each export, a figure that the BI tool can recompute to confirm that it imported every row.
 CONTROL_TOTALS = {
@@ -50,9 +49,8 @@ def export_bi_tables(
 
     def export_skills() -> None:
         stats = checkpoint(demand.skill_stats(star))
-        together(
-            spark, partial(export, "dim_skills", stats), partial(export, "skill_fit", fit.skill_fit(stats, profile))
-        )
+        marked = fit.skill_fit(stats, profile).coalesce(1).sortWithinPartitions(*demand.by_demand())
+        together(spark, partial(export, "dim_skills", stats), partial(export, "skill_fit", marked))
 
     together(
         spark,
@@ -72,7 +70,7 @@ def read_export(spark: SparkSession, export_path: str, name: str) -> DataFrame:
 
 def read_skill_fit(spark: SparkSession, export_path: str) -> DataFrame:
     """The ``skill_fit`` export with its types."""
-    return conform(read_export(spark, export_path, "skill_fit"), SKILL_FIT)
+    return schemas.conform(read_export(spark, export_path, "skill_fit"), SKILL_FIT)
 
 
 def manifest(spark: SparkSession, export_path: str) -> DataFrame:

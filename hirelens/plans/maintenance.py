@@ -4,7 +4,7 @@ Each publishes its tables as one new version: in the warehouse itself, or in ``o
 is given. Files that were read are never touched, and a stop leaves either the old state or the new.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens import schemas
@@ -30,7 +30,7 @@ def upsert_listings(
         merging.upsert_listings(TableFolder(spark, warehouse_path).read("fact_jobs"), listings, order),
         **_counts_of("action", "kept", "updated", "inserted"),
     )
-    written = TableFolder(spark, output_path or warehouse_path).publish({"fact_jobs": merged})
+    written = _publish(spark, warehouse_path, output_path, fact_jobs=merged)
     return Outcome(written["fact_jobs"], figures.get)
 
 
@@ -47,12 +47,9 @@ def merge_staged_pairs(
         **_counts_of("outcome", "inserted", "already_stored", *merging.REFUSED),
     )
     judged = checkpoint(judged)
-    TableFolder(spark, output_path or warehouse_path).publish(
-        {
-            "job_skills": star.pairs.union(judged.where("outcome = 'inserted'").select("job_id", "skill_id")),
-            "quarantine": judged.where(F.col("outcome").isin(*merging.REFUSED)).withColumnRenamed("outcome", "reason"),
-        }
-    )
+    merged = star.pairs.union(judged.where("outcome = 'inserted'").select("job_id", "skill_id"))
+    refused = judged.where(F.col("outcome").isin(*merging.REFUSED)).withColumnRenamed("outcome", "reason")
+    _publish(spark, warehouse_path, output_path, job_skills=merged, quarantine=refused)
     return Outcome(judged, figures.get)
 
 
@@ -74,11 +71,18 @@ def retag_skills(
     # Should a name be stored twice, its tags go to the first of its ids.
     ids = skills.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id"))
     changes, figures = measured(merging.tag_changes(star, tags), **_counts_of("change", "added", "removed"))
-    written = TableFolder(spark, output_path or warehouse_path).publish(
-        {"dim_skills": skills.coalesce(1), "job_skills": tagging.build_job_skills(tags, ids), "tag_changes": changes}
-    )
+    tables = {"dim_skills": skills.coalesce(1), "job_skills": tagging.build_job_skills(tags, ids)}
+    written = _publish(spark, warehouse_path, output_path, **tables, tag_changes=changes)
     return Outcome(written["tag_changes"], figures.get)
 
 
+def _publish(
+    spark: SparkSession, warehouse_path: str, output_path: str | None, **tables: DataFrame
+) -> dict[str, DataFrame]:
+    """Publish changed tables with the buckets that the warehouse has."""
+    buckets = TableFolder(spark, warehouse_path).buckets()
+    return TableFolder(spark, output_path or warehouse_path).publish(tables, buckets=buckets)
+
+
 def _counts_of(column: str, *values: str) -> dict[str, str]:
     return {value: f"count_if({column} = '{value}')" for value in values}

@@ -1,10 +1,13 @@
 """What a job hands back."""
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -17,6 +20,10 @@ class Outcome:
     figures: dict[str, int] = field(default_factory=dict)
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.figures:
+            log.info("Finished with %s", self.figures)
+
     def show(self, max_rows: int = 50) -> None:
         """Print the figures and the tables."""
         for name, value in self.figures.items():

@@ -28,6 +28,7 @@ def refresh_market(
     limit: int | None = None,
     whole_descriptions: bool = False,
     whole_word: bool = False,
+    buckets: int | None = None,
     stage: str | None = None,
     resume: bool = False,
 ) -> Outcome:
@@ -50,11 +51,11 @@ def refresh_market(
         ),
         "clean": lambda: clean_listings(spark, raw, cleaned),
         "tag": lambda: extract_skills(spark, cleaned, star, dictionary_path, whole_word),
-        "load": lambda: load_warehouse(spark, star, warehouse),
+        "load": lambda: load_warehouse(spark, star, warehouse, buckets),
         "export": lambda: export_bi_tables(spark, warehouse, exports, profile_path),
     }
-    inputs = [postings_path, salaries_path, dictionary_path, profile_path, limit, whole_descriptions, whole_word]
-    progress = _Progress(spark, work_path, inputs)
+    paths = [postings_path, salaries_path, dictionary_path, profile_path]
+    progress = _Progress(spark, work_path, [*paths, limit, whole_descriptions, whole_word, buckets])
 
     def run(name: str) -> Outcome:
         log.info("Running stage %s", name)

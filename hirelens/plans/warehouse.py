@@ -28,12 +28,15 @@ class IntegrityError(Exception):
         self.violations = violations
 
 
-def load_warehouse(spark: SparkSession, data_path: str, warehouse_path: str) -> Outcome:
+def load_warehouse(spark: SparkSession, data_path: str, warehouse_path: str, buckets: int | None = None) -> Outcome:
     """Replace the warehouse's three tables, all at once, with those in a data folder.
 
     The inputs may be Parquet or CSV, and are matched by name to the declared types. Any violation of
     a key raises :class:`IntegrityError` before anything is written. The outcome's rows are the
     :func:`inventory` of the loaded warehouse.
+
+    For a large warehouse, set ``buckets`` to about one per GB of jobs. The load then shuffles jobs and
+    pairs by job id once, and no report has to do so again.
     """
     source = TableFolder(spark, data_path)
     reads = [partial(read_table, spark, source.locate(name), schemas.TABLES[name]) for name in STAR_TABLES]
@@ -41,7 +44,7 @@ def load_warehouse(spark: SparkSession, data_path: str, warehouse_path: str) ->
     violations = dict(invalid_rows(star).collect())
     if any(violations.values()):
         raise IntegrityError(violations)
-    TableFolder(spark, warehouse_path).publish(star.tables())
+    TableFolder(spark, warehouse_path).publish(star.tables(), buckets=buckets)
 
     objects = open_warehouse(spark, warehouse_path)
     contents = inventory(objects)

@@ -1,14 +1,18 @@
 """Declared schemas of every table that crosses a job boundary. Columns are always matched by name."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
     DoubleType,
+    FractionalType,
     IntegerType,
+    IntegralType,
     LongType,
     StringType,
     StructField,
@@ -16,6 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from hirelens.functions.numbers import number_text
+
 TEXT, LONG, INT, DOUBLE = StringType(), LongType(), IntegerType(), DoubleType()
 DATE, TIMESTAMP = DateType(), TimestampType()
 MONEY = DecimalType(18, 3)
@@ -127,3 +133,27 @@ class Star(NamedTuple):
     def tables(self) -> dict[str, DataFrame]:
         """The three tables under their stored names."""
         return dict(zip(STAR_TABLES, self))
+
+
+def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+    """Pick the columns of ``schema`` by name and give them its types.
+
+    Other columns are dropped. An absent column is an error unless it is ``optional``, in which case
+    it is null. A value that does not fit its type becomes null and keeps its row.
+    """
+    stored = {field.name: field.dataType for field in rows.schema}
+    if missing := [name for name in schema.names if name not in stored and name not in optional]:
+        raise ValueError(f"Missing columns {missing}; found {list(stored)}")
+    return rows.select(*[_typed(field.name, stored.get(field.name), field.dataType) for field in schema])
+
+
+def _typed(name: str, stored: DataType | None, declared: DataType) -> Column | str:
+    if stored == declared:
+        return name
+    value = F.lit(None) if stored is None else F.col(name)
+    if stored == TEXT and isinstance(declared, FractionalType):
+        value = number_text(value)
+    elif stored == TEXT and isinstance(declared, IntegralType):
+        # Dataframe tools write an integer column that has gaps as '2024.0'.
+        value = F.regexp_replace(value, r"\.0*\s*\z", "")
+    return value.try_cast(declared).alias(name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hirelens.sources import files
-from hirelens.sources.csv_splits import split_records
+from hirelens.sources.csv_splits import read_in_splits
 
 # Field texts that stand for a missing value, besides the empty one.
 NULL_WORDS = (
@@ -33,7 +33,7 @@ DIALECT = {
 READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False}
 MAX_HEADER_BYTES = 1 << 16
 # A file above this size is shared among tasks, which takes a second pass over the input.
-SPLIT_ABOVE_BYTES = 1 << 30
+SPLIT_ABOVE_BYTES = 512 << 20
 PLACE = "_place"
 
 
@@ -54,32 +54,27 @@ def read_csv(
     All files of a folder must have the same header. One that differs fails the read, where Spark
     would otherwise bind its columns by position. ``with_place`` adds each row's ``PLACE`` in the files.
     """
-    header = files.first_bytes(spark, path, MAX_HEADER_BYTES).partition(b"\n")[0].decode("utf-8-sig")
-    names = next(csv.reader([header]))
-    # Records are split at LF alone, since Spark rewrites quoted CR LF when it splits at CR LF. In a
-    # file with such line ends, the CR then clings to each record's last field unless that is quoted.
-    crlf = header.endswith("\r")
-    stored = [*names[:-1], names[-1] + "\r"] if crlf and not header.endswith('"\r') else names
-    schema = StructType([StructField(name, StringType()) for name in stored])
-
-    records = split_records(spark, path, header) if _has_huge_file(spark, path) else None
-    if records is None:
-        rows = spark.read.csv(path, schema, **READ_OPTIONS)
-        rows = rows.withColumn(PLACE, place_in_scan()) if with_place else rows
-    else:
-        fields = F.from_csv("record", schema.toDDL(), {name: str(value) for name, value in DIALECT.items()})
-        rows = records.select(fields.alias("fields"), "place").select("fields.*", F.col("place").alias(PLACE))
-        rows = rows if with_place else rows.drop(PLACE)
-    if crlf:
-        rows = _without_carriage_returns(rows.withColumnRenamed(stored[-1], names[-1]), names)
+    header = files.first_bytes(spark, path, MAX_HEADER_BYTES).partition(b"\n")[0]
+    names = next(csv.reader([header.decode("utf-8-sig")]))
+    rows = None
+    if files.size(spark, path) > SPLIT_ABOVE_BYTES:
+        listing = spark.read.load(path, format="binaryFile").select("path", "length")
+        if not listing.where(F.col("length") > SPLIT_ABOVE_BYTES).isEmpty():
+            rows = read_in_splits(listing, header, names, PLACE)
+    if rows is None:
+        rows = _read_whole_files(spark, path, header, names, with_place)
+    rows = rows if with_place else rows.drop(PLACE)
     return with_nulls(rows, names, null_words) if null_words else rows
 
 
-def _has_huge_file(spark: SparkSession, path: str) -> bool:
-    if files.size(spark, path) <= SPLIT_ABOVE_BYTES:
-        return False
-    listing = spark.read.load(path, format="binaryFile", pathGlobFilter="*.csv").select("length")
-    return not listing.where(F.col("length") > SPLIT_ABOVE_BYTES).isEmpty()
+def _read_whole_files(spark: SparkSession, path: str, header: bytes, names: list[str], with_place: bool) -> DataFrame:
+    # Records are split at LF alone, since Spark rewrites quoted CR LF when it splits at CR LF. In a
+    # file with such line ends, the CR then clings to each record's last field unless that is quoted.
+    crlf = header.endswith(b"\r")
+    stored = [*names[:-1], names[-1] + "\r"] if crlf and not header.endswith(b'"\r') else names
+    rows = spark.read.csv(path, StructType([StructField(name, StringType()) for name in stored]), **READ_OPTIONS)
+    rows = rows.withColumn(PLACE, place_in_scan()) if with_place else rows
+    return _without_carriage_returns(rows.withColumnRenamed(stored[-1], names[-1]), names) if crlf else rows
 
 
 def _without_carriage_returns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,102 +1,125 @@
-"""Reading one huge multi-line CSV file with many tasks.
+"""Reading huge multi-line CSV files with many tasks each.
 
 Spark gives such a file to a single task, because a block of it may begin inside a quoted field. But a
-line begins inside quotes exactly if an odd number of quotes comes before it in the file. So a first pass
-counts quotes per block, and a second then knows where each block's records begin.
+byte is inside quotes exactly if an odd number of them comes before it in the file. So a first pass
+counts quotes per block, a window turns the counts into byte ranges of whole records, and a second pass
+parses the ranges. Only the small table of blocks is shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import csv
+import io
+import logging
+import math
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
+from urllib.parse import quote
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
+from pyarrow import fs as arrow_fs
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.bounded import broadcast_if_small
-from hirelens.runtime import checkpoint
+from hirelens import schemas
+from hirelens.runtime import checkpoint, ship_with_tasks
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-# A well-formed line that ends inside a quoted field, and one that begins inside and ends outside.
-OPENS_FIELD = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-CLOSES_FIELD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
+ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
-BLOCK = ["file", "offset", "length"]
+BLOCK_BYTES = 32 << 20
+QUOTE, LINE_FEED = b'"\n'
+# What may stand before an opening quote, and after a closing one. A doubled quote closes and reopens.
+BEFORE_OPENING, AFTER_CLOSING = list(b'",\n'), list(b'",\r\n')
 
+PLACE_TYPE = schemas.struct(file=schemas.TEXT, offset=schemas.LONG, line=schemas.LONG)
 
-def split_records(spark: SparkSession, path: str, header: str) -> DataFrame | None:
-    """Each ``record``, as text with its ``place``, after the ``header`` line, which every file must have.
 
-    Returns None if a stray quote, such as an inch mark in an unquoted field, makes counting unsafe.
+def read_in_splits(listing: DataFrame, header: bytes, names: Sequence[str], place: str) -> DataFrame | None:
+    """The text columns ``names`` of the files in a ``(path, length)`` listing, and each record's ``place``.
+
+    Returns None if that would not be safe: a file does not begin with the ``header`` line, has a stray
+    quote such as an inch mark in an unquoted field, or lies in a store that Arrow cannot open.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS offset",
-        "_metadata.file_block_length AS length",
-        "monotonically_increasing_id() AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
-        "value",
-    )
-    blocks = checkpoint(_block_states(lines))
-    if not blocks.where("malformed").isEmpty():
+    tasks = math.ceil(listing.agg(F.sum("length")).first()[0] / BLOCK_BYTES)
+    offsets = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(BLOCK_BYTES)))
+    blocks = listing.where("length > 0").select("path", "length", offsets.alias("offset")).repartition(tasks)
+    columns = "path string, length long, offset long, quotes long, starts array<long>, sound array<boolean>"
+    counted = blocks.mapInArrow(partial(_count_quotes, header), columns)
+
+    file = Window.partitionBy("path")
+    quoted = (F.sum("quotes").over(file.orderBy("offset")) - F.col("quotes")) % 2
+    sound = F.col("sound")[quoted] & (F.sum("quotes").over(file) % 2 == 0)
+    cuts = checkpoint(counted.select("path", "length", F.col("starts")[quoted].alias("start"), sound.alias("sound")))
+    if unsafe := cuts.where("NOT sound").first():
+        log.warning("Cannot split %s; reading each file with one task", unsafe.path)
         return None
 
-    placed = lines.join(broadcast_if_small(blocks.drop("malformed")), BLOCK, "left")
-    pieces = _pieces(placed, header)
-    whole = F.expr("first_line IS NOT NULL AND odd = 0")
-    # Each block leaves at most two pieces of records that cross its ends.
-    start = F.max(F.when(F.isnotnull("first_line"), F.col("offset")))
-    crossing = pieces.where(~whole).withColumn(
-        "start", start.over(Window.partitionBy("file").orderBy("offset", "first_line"))
-    )
-    mended = crossing.groupBy("file", "start").agg(F.max("first_line"), _joined("offset", "record"))
-    records = pieces.where(whole).select("file", "offset", "first_line", "record").union(mended)
-    return records.where(~F.col("record").isin("", "\r")).selectExpr(
-        "record", "struct(file, offset, first_line AS line) AS place"
-    )
-
-
-def _odd_lines_before() -> Column:
-    return F.sum("odd").over(_in_block()) - F.col("odd")
-
-
-def _in_block():
-    return Window.partitionBy(*BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-
-
-def _joined(order: str, text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")
-
-
-def _block_states(lines: DataFrame) -> DataFrame:
-    """For each block, whether it begins ``quoted`` (1 or 0), and whether its quotes are ``malformed``."""
-    judged = lines.select(
-        *BLOCK,
-        "line",
-        "odd",
-        (F.expr("odd = 0") | F.col("value").rlike(OPENS_FIELD)).alias("fits_outside"),
-        (F.expr("odd = 0") | F.col("value").rlike(CLOSES_FIELD)).alias("fits_inside"),
-    )
-    blocks = judged.withColumn("flipped", _odd_lines_before() % 2 == 1).groupBy(*BLOCK).agg(
-        F.sum("odd").alias("odd"),
-        F.expr("bool_and(if(flipped, fits_inside, fits_outside)) AS fits_outside"),
-        F.expr("bool_and(if(flipped, fits_outside, fits_inside)) AS fits_inside"),
-    )
-    file = Window.partitionBy("file")
-    states = blocks.withColumn("quoted", (F.sum("odd").over(file.orderBy("offset")) - F.col("odd")) % 2)
-    never_closed = F.sum("odd").over(file) % 2 == 1
-    malformed = never_closed | ~F.expr("if(quoted = 1, fits_inside, fits_outside)")
-    return states.select(*BLOCK, "quoted", malformed.alias("malformed"))
-
-
-def _pieces(lines: DataFrame, header: str) -> DataFrame:
-    """Each block's lines joined by record. The rest of an earlier block's record has no ``first_line``."""
-    quoted = F.coalesce("quoted", F.raise_error("The CSV files were split differently in two passes"))
-    begins_record = (quoted + _odd_lines_before()) % 2 == 0
-    is_header = (F.col("offset") == 0) & (F.row_number().over(_in_block()) == 1)
-    marked = lines.withColumns({"begins": begins_record, "is_header": is_header})
-    # A header becomes an empty record, and is dropped with the blank lines.
-    value = (
-        F.when(~F.col("is_header"), F.col("value"))
-        .when(F.col("value") == header, "")
-        .otherwise(F.raise_error(F.concat(F.lit("A CSV file has a different header: "), "value")))
-    )
-    first_line = F.max(F.when(F.col("begins"), F.col("line"))).over(_in_block())
-    records = marked.withColumns({"first_line": first_line, "value": value}).groupBy(*BLOCK, "first_line")
-    return records.agg(_joined("line", "value").alias("record"), F.expr("sum(odd) % 2 AS odd"))
+    end = F.coalesce(F.lead("start").over(file.orderBy("start")), "length")
+    ranges = cuts.where("start IS NOT NULL").select("path", "start", end.alias("end")).where("end > start")
+    schema = schemas.struct(**dict.fromkeys(names, schemas.TEXT), **{place: PLACE_TYPE})
+    return ranges.repartition(tasks).mapInArrow(partial(_parse_ranges, list(names), place), schema)
+
+
+def _read_bytes(uri: str, start: int, end: int) -> bytes:
+    store, path = arrow_fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
+    with store.open_input_file(path) as file:
+        return file.read_at(end - start, start)
+
+
+def _count_quotes(header: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        quotes, starts, sound = zip(*[_inspect_block(header, **block) for block in batch.to_pylist()])
+        found = [pa.array(quotes), pa.array(starts, pa.list_(pa.int64())), pa.array(sound)]
+        yield pa.record_batch([*batch.columns, *found], [*batch.column_names, "quotes", "starts", "sound"])
+
+
+def _inspect_block(header: bytes, path: str, length: int, offset: int) -> tuple[int, list[int | None], list[bool]]:
+    """A block's number of quotes, where its first record starts, and whether its quotes are well placed.
+
+    The last two are given twice: for a block that begins outside quotes, and for one that begins inside.
+    """
+    first, end = max(offset, len(header)), min(offset + BLOCK_BYTES, length)
+    try:
+        if offset == 0 and _read_bytes(path, 0, len(header) + 1).removesuffix(b"\n") != header:
+            return 0, [None, None], [False, False]
+        if first >= end:
+            return 0, [None, None], [True, True]
+        # One more byte at each end shows what stands next to a quote there.
+        padded = np.frombuffer(_read_bytes(path, first - 1, end + 1) + b"\n" * (end == length), np.uint8)
+    except (OSError, pa.ArrowException):
+        return 0, [None, None], [False, False]
+
+    quotes, line_ends = (np.flatnonzero(padded[1:-1] == byte) for byte in (QUOTE, LINE_FEED))
+    starts, sound = [], []
+    for quoted in (0, 1):
+        record_ends = line_ends[np.searchsorted(quotes, line_ends) % 2 == quoted]
+        starts.append(first + int(record_ends[0]) + 1 if len(record_ends) else None)
+        before, after = padded[quotes[quoted::2]], padded[quotes[1 - quoted :: 2] + 2]
+        sound.append(bool(np.isin(before, BEFORE_OPENING).all() and np.isin(after, AFTER_CLOSING).all()))
+    return len(quotes), starts, sound
+
+
+def _parse_ranges(names: list[str], place: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, start, end in zip(*batch.to_pydict().values()):
+            rows = _parse(_read_bytes(path, start, end), names)
+            where = [pa.repeat(path, len(rows)), pa.repeat(start, len(rows)), pa.array(np.arange(len(rows)))]
+            yield from rows.append_column(place, pa.StructArray.from_arrays(where, PLACE_TYPE.names)).to_batches()
+
+
+def _parse(records: bytes, names: list[str]) -> pa.Table:
+    schema = pa.schema(dict.fromkeys(names, pa.string()))
+    try:
+        return arrow_csv.read_csv(
+            pa.BufferReader(records),
+            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(records) + 1),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=schema, null_values=[""], strings_can_be_null=True),
+        )
+    except pa.ArrowInvalid:
+        # Spark's own reader keeps records with invalid bytes or the wrong number of fields, so this does too.
+        csv.field_size_limit(max(len(records), csv.field_size_limit()))
+        rows = csv.DictReader(io.StringIO(records.decode(errors="replace"), newline=""), names)
+        return pa.Table.from_pylist([{name: row[name] or None for name in names} for row in rows], schema)

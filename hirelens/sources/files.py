@@ -10,6 +10,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its store's scheme and without relative parts."""
+    store, target = _resolve(spark, path)
+    return store.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, which may be a glob, names a file or folder."""
     store, target = _resolve(spark, path)
@@ -66,9 +72,9 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
 
 def require_apart(spark: SparkSession, output: str, *inputs: str | None) -> None:
     """Refuse an output that is, holds or lies inside an input, before overwriting it destroys data."""
-    written = _absolute(spark, output)
+    written = join(absolute(spark, output), "")
     for path in filter(None, inputs):
-        read = _absolute(spark, path)
+        read = join(absolute(spark, path), "")
         if read.startswith(written) or written.startswith(read):
             raise ValueError(f"The output {output} overlaps the input {path}")
 
@@ -92,11 +98,6 @@ def _resolve(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
-def _absolute(spark: SparkSession, path: str) -> str:
-    store, target = _resolve(spark, path)
-    return join(store.makeQualified(target).toString(), "")
-
-
 def _data_files(store, statuses) -> Iterator:
     for status in statuses:
         if status.isDirectory():

@@ -10,12 +10,16 @@ from pyspark.sql.types import StructType
 from hirelens import schemas
 from hirelens.runtime import together
 from hirelens.sources import files
+from hirelens.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from hirelens.sources.tables import read_table, write_table
 
 COMMIT_MARK = "_COMMITTED"
 VERSION_DIGITS = 9
 ANY_VERSION = "v" + "[0-9]" * VERSION_DIGITS
 
+# The two large tables of the star, which nearly every report joins.
+BUCKETED_TABLES = ("fact_jobs", "job_skills")
+
 
 class TableFolder:
     """A data folder or a warehouse.
@@ -52,6 +56,8 @@ class TableFolder:
         path, schema = self.locate(name), schema or schemas.TABLES[name]
         if path in (files.join(self.path, name), files.join(self.path, f"{name}.csv")):
             return read_table(self.spark, path, schema)
+        if name in BUCKETED_TABLES and (buckets := bucket_count(self.spark, path)):
+            return read_bucketed(self.spark, path, schema, buckets)
         return self.spark.read.schema(schema).parquet(path)
 
     def star(self) -> schemas.Star:
@@ -81,11 +87,23 @@ class TableFolder:
         yield self._version_path(number)
         files.write_note(self.spark, files.join(self._version_path(number), COMMIT_MARK))
 
-    def publish(self, tables: Mapping[str, DataFrame], number: int | None = None) -> dict[str, DataFrame]:
-        """Replace ``tables`` all at once, and return them as written."""
+    def publish(
+        self, tables: Mapping[str, DataFrame], number: int | None = None, buckets: int | None = None
+    ) -> dict[str, DataFrame]:
+        """Replace ``tables`` all at once, and return them as written. ``buckets`` applies to jobs and pairs."""
+
+        def write(name: str, path: str) -> DataFrame:
+            if buckets and name in BUCKETED_TABLES:
+                return write_bucketed(tables[name], path, buckets)
+            return write_table(tables[name], path)
+
         with self.new_version(number) as version:
-            writes = [partial(write_table, rows, files.join(version, name)) for name, rows in tables.items()]
-            return dict(zip(tables, together(self.spark, *writes)))
+            written = together(self.spark, *[partial(write, name, files.join(version, name)) for name in tables])
+        return dict(zip(tables, written))
+
+    def buckets(self) -> int | None:
+        """The number of buckets that the stored jobs have, if any."""
+        return bucket_count(self.spark, self.locate("fact_jobs"))
 
     def superseded(self, name: str) -> list[str]:
         """The earlier states of a table. They are kept; expire them with your own retention policy."""

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
+from pyspark.sql.types import StructType
 
 from hirelens import schemas
-from hirelens.functions.numbers import number_text
 from hirelens.operators.bounded import broadcast_if_small
 from hirelens.runtime import materialize
+from hirelens.schemas import conform
 from hirelens.sources import files
 from hirelens.sources.csv_files import PLACE, place_in_scan, read_csv
 
@@ -84,30 +84,6 @@ def _in_file_order(placed: DataFrame, name: str) -> DataFrame:
     return lines.join(broadcast_if_small(shifts), "_block").withColumn(name, F.expr("_line + _shift"))
 
 
-def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """Pick the columns of ``schema`` by name and give them its types.
-
-    Other columns are dropped. An absent column is an error unless it is ``optional``, in which case
-    it is null. A value that does not fit its type becomes null and keeps its row.
-    """
-    stored = {field.name: field.dataType for field in rows.schema}
-    if missing := [name for name in schema.names if name not in stored and name not in optional]:
-        raise ValueError(f"Missing columns {missing}; found {list(stored)}")
-    return rows.select(*[_typed(field.name, stored.get(field.name), field.dataType) for field in schema])
-
-
-def _typed(name: str, stored: DataType | None, declared: DataType) -> Column | str:
-    if stored == declared:
-        return name
-    value = F.lit(None) if stored is None else F.col(name)
-    if stored == schemas.TEXT and isinstance(declared, FractionalType):
-        value = number_text(value)
-    elif stored == schemas.TEXT and isinstance(declared, IntegralType):
-        # Dataframe tools write an integer column that has gaps as '2024.0'.
-        value = F.regexp_replace(value, r"\.0*\s*\z", "")
-    return value.try_cast(declared).alias(name)
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with ``rows`` as Parquet and return the written table."""
     files.require_replaceable(rows.sparkSession, path)

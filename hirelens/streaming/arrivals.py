@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from hirelens import schemas
 from hirelens.sources import files
 from hirelens.sources.csv_files import READ_OPTIONS, with_nulls
-from hirelens.sources.tables import conform
 
 # The checkpoint lies inside the output, so that neither can be moved or reset without the other.
 CHECKPOINT_FOLDER = "_checkpoint"
@@ -27,7 +26,7 @@ def read_arrivals(
     if file_format != "csv":
         raise ValueError(f"Unknown file format {file_format!r}; choose 'parquet' or 'csv'")
     as_text = schemas.struct(**dict.fromkeys(schema.names, schemas.TEXT))
-    return conform(with_nulls(reader.csv(folder, as_text, **READ_OPTIONS), schema.names), schema)
+    return schemas.conform(with_nulls(reader.csv(folder, as_text, **READ_OPTIONS), schema.names), schema)
 
 
 def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:

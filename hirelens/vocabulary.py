@@ -44,7 +44,7 @@ ON_SITE = "On-site"
 NO_SENIORITY = "Not Specified"
 
 # Pay periods in a year, by the word that names the period. Feeds quote no daily rates; free text does.
-FEED_PERIODS = {"hour": 2080, "month": 12, "week": 52}
+FEED_PERIODS = {"HOUR": 2080, "MONTH": 12, "WEEK": 52}
 TEXT_PERIODS = {"hour": 2080, "day": 260, "month": 12, "week": 52}
 
 # The skill dictionary used when none is given: keywords by category.

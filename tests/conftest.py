@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -8,16 +9,20 @@ from tests import datasets
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tiny inputs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # Not UTC, so that a date that depends on the session's zone shows up as a failure.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    return build_session("local[*]", settings)
+    # Started elsewhere, the Python workers cannot import this package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import feeds
 from hirelens.operators.skew import salted_left_join, with_group_totals
+from hirelens.plans.maintenance import merge_staged_pairs, upsert_listings
+from hirelens.plans.warehouse import load_warehouse
 from hirelens.queries.catalog import QUERIES
+from hirelens.queries.market import JOBS_ENRICHED_SQL
 from hirelens.runtime import checkpoint, spread
 from hirelens.sources.folders import TableFolder
+from tests.support import assert_matches_sql
 
 ROW_BY_ROW = [
     "annualize_salary",
@@ -67,6 +71,20 @@ def test_pages_are_parsed_once(spark, small):
     assert len(re.findall(r"\) ArrowEvalPython", text)) == 1
 
 
+def test_a_bucketed_warehouse_is_joined_without_a_shuffle(spark, small, tmp_path, configure):
+    path = str(tmp_path / "it's a warehouse")
+    load_warehouse(spark, small, path, buckets=4)
+    assert_matches_sql(QUERIES["jobs_enriched"](spark, path), JOBS_ENRICHED_SQL, small)
+
+    inserted = upsert_listings(spark, f"{small}/jobs_raw.parquet", path).figures["inserted"]
+    merge_staged_pairs(spark, f"{small}/staged_job_skills.parquet", path)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    enriched = QUERIES["jobs_enriched"](spark, path)
+    assert "Exchange" not in plan(enriched)
+    assert enriched.count() == TableFolder(spark, small).read("fact_jobs").count() + inserted
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(rows, "id") is rows
