@@ -32,7 +32,7 @@ def upsert_listings(stored: DataFrame, listings: DataFrame, order: Sequence[str]
     key = F.struct(*LISTING_KEY).alias("_key")
     placed = cleaning.with_position(cleaning.clean_text_fields(listings), order)
     survivors = cleaning.first_positions(placed).select(key, "_position")
-    matches = salted_left_join(survivors, stored.select(key, "job_id"), "_key", "_position", "job_id")
+    matches = salted_left_join(survivors, stored.select(key, "job_id"), "_key", right_id="job_id")
     matches = materialize(matches.select("_position", "job_id"), "matches")
 
     updated = matches.where("job_id IS NOT NULL").withColumn("action", F.lit("updated"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import tidy
 from hirelens.operators.graphs import SMALL_GRAPH_EDGES, connected_components
-from hirelens.operators.skew import ROWS_PER_LANE, with_group_totals
+from hirelens.operators.skew import ROWS_PER_LANE, salted_left_join, with_group_totals
 from hirelens.runtime import checkpoint
 from hirelens.schemas import LISTING_KEY
 
@@ -26,7 +26,8 @@ def repost_clusters(
 
     links = with_group_totals(firsts.where("url != ''"), "url", "src_ord", {"b": F.min("a")}, rows_per_lane)
     components = connected_components(links, small_graph_edges).withColumnRenamed("node", "a")
-    members = firsts.join(components, "a", "left").select("src_ord", F.coalesce("component", "a").alias("component"))
+    members = salted_left_join(firsts, components, "a", left_id="src_ord", rows_per_lane=rows_per_lane)
+    members = members.select("src_ord", F.coalesce("component", "a").alias("component"))
 
     totals = {"cluster_id": F.min("src_ord"), "cluster_size": F.count("*")}
     clusters = with_group_totals(checkpoint(members), "component", "src_ord", totals, rows_per_lane)

@@ -1,27 +1,22 @@
-"""Joins and windows that stay balanced when one key holds a large share of the rows."""
+"""Joins and windows that stay balanced when one key holds a large share of the rows.
+
+A narrow count finds the hot keys first, and their rows are dealt into lanes that go to different tasks.
+Without a hot key, the plain join or window runs.
+"""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with more rows than this is dealt out to several tasks, in lanes of about this size.
-ROWS_PER_LANE = 500_000
+# A key with more rows than this is hot, and gets a lane for about every this many.
+ROWS_PER_LANE = 20_000
+MAX_LANES = 20_000
 # Bounds the broadcast list of hot keys. A key beyond it holds at most 0.01% of the rows, and is
 # processed in full like any other, only in one lane.
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_lane: int, *aggregates: Column) -> DataFrame | None:
-    """The keys that need several ``_lanes``, with their ``aggregates``, as a broadcast; None if none do."""
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"), *aggregates)
-    hot = sizes.where("_lanes > 1").orderBy(F.desc("_lanes")).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
-
-
-def _lane(row_id: str) -> Column:
-    """A row's lane. It hashes the row's id, so a retried task deals out its rows the same way."""
-    return F.coalesce(F.pmod(F.xxhash64(row_id), "_lanes"), F.lit(0))
-
-
 def with_group_totals(
     rows: DataFrame, key: str, row_id: str, totals: dict[str, Column], rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
@@ -30,37 +25,81 @@ def with_group_totals(
     Ordinary keys use a window. Hot keys would fill one task, so their totals are aggregated
     beforehand and broadcast, and their rows pass through the window in separate lanes.
     """
-    hot = hot_keys(rows, key, rows_per_lane, F.struct(*[t.alias(n) for n, t in totals.items()]).alias("_hot"))
+    known = F.struct(*[total.alias(name) for name, total in totals.items()])
+    hot = _hot_keys(rows.groupBy(key).agg(F.count("*").alias("_size"), known.alias("_known")), rows_per_lane)
     if hot is None:
         return rows.withColumns({name: total.over(Window.partitionBy(key)) for name, total in totals.items()})
     lane = Window.partitionBy(key, "_lane")
     values = {
-        name: F.when(F.isnull("_lanes"), total.over(lane)).otherwise(F.col("_hot")[name])
+        name: F.when(F.isnull("_size"), total.over(lane)).otherwise(F.col("_known")[name])
         for name, total in totals.items()
     }
-    dealt = rows.join(hot, key, "left").withColumn("_lane", _lane(row_id))
-    return dealt.withColumns(values).drop("_lanes", "_lane", "_hot")
+    dealt = rows.join(hot, key, "left").withColumn("_lane", _own_lane(row_id, _lanes("_size", rows_per_lane)))
+    return dealt.withColumns(values).drop("_size", "_known", "_lane")
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, rows_per_lane: int = ROWS_PER_LANE
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_id: str | None = None,
+    right_id: str | None = None,
+    rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
-    """A left join on ``key`` whose right side may have hot keys. The left side may be a stream.
+    """A left join on ``key``. Name a unique, never-null id column for each side on which keys can repeat.
 
-    Adaptive execution splits only the left side of a left join. Here the right rows of a hot key are
-    dealt into lanes, and its left rows visit each lane. Left rows without a key are scattered, since
-    they would otherwise all wait in one task for a match that cannot come.
+    Each row of a hot key takes one lane of its own side and visits every lane of the other, so any two
+    matching rows meet exactly once. Adaptive execution alone would not do: it never splits the right
+    side of a left join, nor a join that follows an aggregate. The left side may be a stream, whose
+    keys cannot be counted and are left to it.
     """
-    right = right.where(F.isnotnull(key))
-    hot = hot_keys(right, key, rows_per_lane)
-    scattered = F.when(F.isnull(key), F.xxhash64(left_id)).otherwise(0)
+    counted = {"_left": left if left_id and not left.isStreaming else None, "_right": right if right_id else None}
+    hot = _hot_join_keys(counted, key, rows_per_lane)
     if hot is None:
-        # The lane is not a literal, which the optimiser would take out of the join key.
-        dealt = right.withColumn("_lane", F.when(F.isnull(key), F.xxhash64(right_id)).otherwise(0))
-        return left.withColumn("_lane", scattered).join(dealt, [key, "_lane"], "left").drop("_lane")
-
-    dealt = right.join(hot, key, "left").withColumn("_lane", _lane(right_id)).drop("_lanes")
-    lanes = F.coalesce(F.sequence(F.lit(0), F.col("_lanes") - 1), F.array(scattered))
-    joined = left.join(hot, key, "left").withColumn("_lane", F.explode(lanes)).join(dealt, [key, "_lane"], "left")
-    # A hot key has matches, so a lane that hashing left empty must not add an unmatched row.
-    return joined.where(F.isnull("_lanes") | F.isnotnull(right_id)).drop("_lanes", "_lane")
+        return left.join(right, key, "left")
+
+    def dealt(rows: DataFrame, row_id: str | None, own: str, other: str) -> DataFrame:
+        # Null counts as a key here, so that left rows without one do not all wait in one task.
+        sized = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        visited = F.when(F.isnull(key), 1).otherwise(_lanes(other, rows_per_lane))
+        return sized.select(
+            *rows.columns,
+            _own_lane(row_id or key, _lanes(own, rows_per_lane)).alias(own),
+            F.explode(F.sequence(F.lit(0), visited - 1)).alias(other),
+            (visited > 1).alias(f"{own}_repeats"),
+        )
+
+    left, right = dealt(left, left_id, "_left", "_right"), dealt(right, right_id, "_right", "_left")
+    joined = left.join(right, [key, "_left", "_right"], "left")
+    if right_id:
+        # A repeated left row has matches, so a lane that hashing left empty must not add an unmatched copy.
+        joined = joined.where(~F.col("_left_repeats") | F.isnotnull(right_id))
+    return joined.drop("_left", "_right", "_left_repeats", "_right_repeats")
+
+
+def _hot_join_keys(sides: dict[str, DataFrame | None], key: str, rows_per_lane: int) -> DataFrame | None:
+    """Each ``_hot_key`` with its number of rows on each side. A side that is None is not counted."""
+    keys = [
+        rows.select(F.col(key).alias("_hot_key"), F.lit(side).alias("side")) for side, rows in sides.items() if rows
+    ]
+    if not keys:
+        return None
+    counts = [F.count_if(F.col("side") == side).alias(side) for side in sides]
+    sizes = reduce(DataFrame.union, keys).groupBy("_hot_key").agg(*counts)
+    return _hot_keys(sizes.withColumn("_size", F.greatest(*sides)), rows_per_lane)
+
+
+def _hot_keys(sizes: DataFrame, rows_per_lane: int) -> DataFrame | None:
+    """The rows of ``sizes`` whose ``_size`` needs several lanes, as a broadcast; None if there is none."""
+    hot = sizes.where(F.col("_size") > rows_per_lane).orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(sizes.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
+
+
+def _lanes(size: str, rows_per_lane: int) -> Column:
+    """The number of lanes for a key with ``size`` rows; one where that is null."""
+    return F.expr(f"least(greatest(ceil({size} / {rows_per_lane}), 1), {MAX_LANES})")
+
+
+def _own_lane(row_id: str, lanes: Column) -> Column:
+    """A row's lane. It hashes the row's id, so a retried task deals out its rows the same way."""
+    return F.pmod(F.xxhash64(row_id), lanes)

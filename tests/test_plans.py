@@ -98,22 +98,8 @@ def test_a_hot_key_is_shared_among_tasks(spark, as_on_a_cluster):
     assert largest_share(salted_left_join(keys, rows, "key", "left_id", "id", rows_per_lane=100)) < 0.2
 
 
-def test_rows_without_a_key_are_shared_among_tasks(spark, as_on_a_cluster):
-    left = spark.range(30_000).selectExpr("id AS left_id", "if(id % 2 = 0, NULL, id) AS key")
+@pytest.mark.parametrize("hot_key", ["1", "NULL"])
+def test_a_hot_or_missing_key_on_the_left_is_shared_among_tasks(spark, as_on_a_cluster, hot_key):
+    left = spark.range(30_000).selectExpr("id AS left_id", f"if(id % 2 = 0, {hot_key}, id) AS key")
     right = spark.range(100).selectExpr("id AS right_id", "nullif(id, 0) AS key")
-    assert largest_share(salted_left_join(left, right, "key", "left_id", "right_id")) < 0.2
-
-
-def test_spark_can_split_a_hot_key_on_the_left(spark, as_on_a_cluster, configure):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    left = spark.range(30_000, numPartitions=8).selectExpr("id AS left_id", "if(id % 2 = 0, 1, id) AS key")
-    right = spark.range(100).selectExpr("id AS right_id", "id % 50 AS key")
-    joined = salted_left_join(left, right, "key", "left_id", "right_id")
-    joined.toArrow()
-    assert "skew=true" in plan(joined)
+    assert largest_share(salted_left_join(left, right, "key", "left_id", "right_id", rows_per_lane=100)) < 0.2
