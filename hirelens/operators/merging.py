@@ -45,7 +45,7 @@ def upsert_listings(stored: DataFrame, listings: DataFrame, order: Sequence[str]
     return conform(kept, merged).union(conform(changed, merged))
 
 
-def judge_staged_pairs(star: Star, staged: DataFrame) -> DataFrame:
+def triage_staged_pairs(star: Star, staged: DataFrame) -> DataFrame:
     """Each distinct staged pair with its ``copies`` and its ``outcome``.
 
     That is the first of ``REFUSED`` that applies, else 'already_stored', else 'inserted'.
@@ -62,8 +62,8 @@ def judge_staged_pairs(star: Star, staged: DataFrame) -> DataFrame:
         .when(F.col("stored"), "already_stored")
         .otherwise("inserted")
     )
-    judged = looked_up.select(*pair, "copies", outcome.alias("outcome"))
-    return judged.union(distinct.where(incomplete).withColumn("outcome", F.lit("null_key")))
+    triaged = looked_up.select(*pair, "copies", outcome.alias("outcome"))
+    return triaged.union(distinct.where(incomplete).withColumn("outcome", F.lit("null_key")))
 
 
 def extend_dim_skills(skills: DataFrame, tags: DataFrame, dictionary: DataFrame) -> DataFrame:

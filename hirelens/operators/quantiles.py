@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task's memory. Here
 ties are first collapsed into counts, the counts are summed into narrow value bands, and only the
-bands that hold a wanted position are sorted.
+bands that hold a wanted position are sorted. Pay has few decimals, so the distinct values in a band
+are limited by its width and not by the number of rows.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

@@ -80,7 +80,9 @@ def salted_left_join(
 def _hot_join_keys(sides: dict[str, DataFrame | None], key: str, rows_per_lane: int) -> DataFrame | None:
     """Each ``_hot_key`` with its number of rows on each side. A side that is None is not counted."""
     keys = [
-        rows.select(F.col(key).alias("_hot_key"), F.lit(side).alias("side")) for side, rows in sides.items() if rows
+        rows.select(F.col(key).alias("_hot_key"), F.lit(side).alias("side"))
+        for side, rows in sides.items()
+        if rows is not None
     ]
     if not keys:
         return None

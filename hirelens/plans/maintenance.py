@@ -42,15 +42,15 @@ def merge_staged_pairs(
     The outcome's rows are the distinct staged pairs with what became of each.
     """
     star = TableFolder(spark, warehouse_path).star()
-    judged, figures = measured(
-        merging.judge_staged_pairs(star, read_table(spark, staged_path, schemas.JOB_SKILLS)),
+    triaged, figures = measured(
+        merging.triage_staged_pairs(star, read_table(spark, staged_path, schemas.JOB_SKILLS)),
         **_counts_of("outcome", "inserted", "already_stored", *merging.REFUSED),
     )
-    judged = checkpoint(judged)
-    merged = star.pairs.union(judged.where("outcome = 'inserted'").select("job_id", "skill_id"))
-    refused = judged.where(F.col("outcome").isin(*merging.REFUSED)).withColumnRenamed("outcome", "reason")
+    triaged = checkpoint(triaged)
+    merged = star.pairs.union(triaged.where("outcome = 'inserted'").select("job_id", "skill_id"))
+    refused = triaged.where(F.col("outcome").isin(*merging.REFUSED)).withColumnRenamed("outcome", "reason")
     _publish(spark, warehouse_path, output_path, job_skills=merged, quarantine=refused)
-    return Outcome(judged, figures.get)
+    return Outcome(triaged, figures.get)
 
 
 def retag_skills(

@@ -4,7 +4,6 @@ A profile is a table with a ``skill_name`` column. A skill is held if its name i
 null, repeated and unknown names change nothing.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,10 +112,10 @@ def skill_learning_path(
 
 def _gains(gaps: DataFrame, learned: list[int]) -> DataFrame:
     """For each skill still to learn, the ``gain`` in jobs that it would open after the ``learned`` ones."""
-    known = F.lit(np.array(learned, np.int32))
+    unlearned = " AND ".join(f"skill != {number}" for number in learned) or "true"
     openers = (
-        gaps.withColumn("lacking", F.filter("lacking", lambda skill: ~F.array_contains(known, skill)))
-        .withColumn("skill_no", F.expr("explode(if(size(lacking) > spare, array_distinct(lacking), NULL))"))
+        gaps.selectExpr(f"filter(lacking, skill -> {unlearned}) AS lacking", "spare", "jobs")
+        .selectExpr("*", "explode(if(size(lacking) > spare, array_distinct(lacking), NULL)) AS skill_no")
         .where("size(array_remove(lacking, skill_no)) <= spare")
     )
     return openers.groupBy("skill_no").agg(F.sum("jobs").alias("gain"))

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from hirelens.sources import files
 
 MAX_PARALLEL_ACTIONS = 8
+MAX_TASKS_PER_SPLIT = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,12 +61,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan with fewer splits than cores among all cores, ahead of CPU-heavy work.
+    """Share a scan that would leave half the cores idle among more of them, ahead of CPU-heavy work.
 
     A large input already has enough splits and is returned as it is, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, splits * MAX_TASKS_PER_SPLIT), key) if 0 < splits <= cores / 2 else scan
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

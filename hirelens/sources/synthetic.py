@@ -20,7 +20,7 @@ ROLES = {
 PERCENT_WITH_PAY = 60
 FIRST_DAY, DAYS = date(2026, 3, 1), 31
 
-TITLE_FORMS = ("%s", "Junior %s", "Senior %s", "Graduate %s", "%s, Payments", "%s, Logistics", "%s (Contract)")
+TITLE_FORMS = ("%s", "Junior %s", "Senior %s", "Graduate %s", "%s, Payments", "%s, Logistics", "%s (Fixed Term)")
 LOCATION_FORMS = ("%s", "%s city centre", "%s (Hybrid)", "Remote, near %s")
 SENIORITIES = ("Entry Level", "Junior", "Associate", "Mid-Level", "Graduate", None)
 # Each form takes the title, three different tools and a soft skill.

@@ -11,6 +11,8 @@ from hirelens.sources import files
 from hirelens.sources.folders import TableFolder
 
 MIN_CHANGES_TO_FOLD = 8
+# However small they are, more sets of changes than this make the table slow to list.
+MAX_CHANGES = 256
 
 
 class UpsertTable:
@@ -53,7 +55,7 @@ class UpsertTable:
             return
         rows = rows.select(*self.schema.names)
         snapshot, changes = self._live_parts()
-        if len(changes) >= self.min_changes_to_fold and 2 * self._size(changes) >= self._size(snapshot):
+        if self._should_fold(snapshot, changes):
             self.replace(self.combine(self._scan(snapshot + changes).union(rows)), batch_id)
         else:
             self.folder.publish({"changes": self.combine(rows)}, batch_id)
@@ -64,10 +66,10 @@ class UpsertTable:
             self.folder.publish({"snapshot": rows}, batch_id)
 
     def superseded(self) -> list[str]:
-        """The parts that are folded into the latest snapshot; expire them with your own retention policy."""
+        """The versions that are folded into the latest snapshot; expire them with your own retention policy."""
         _, live = self._live_parts()
         folded = [path for path in self.folder.history("changes").values() if path not in live]
-        return self.folder.superseded("snapshot") + folded
+        return sorted(path.rpartition("/")[0] for path in self.folder.superseded("snapshot") + folded)
 
     def _live_parts(self) -> tuple[list[str], list[str]]:
         """The latest snapshot, if any, and the changes since."""
@@ -80,5 +82,8 @@ class UpsertTable:
             return local_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _size(self, paths: list[str]) -> int:
-        return sum(files.size(self.spark, path) for path in paths)
+    def _should_fold(self, snapshot: list[str], changes: list[str]) -> bool:
+        if len(changes) < self.min_changes_to_fold:
+            return False
+        stored, changed = (sum(files.size(self.spark, path) for path in paths) for paths in (snapshot, changes))
+        return 2 * changed >= stored or len(changes) >= MAX_CHANGES

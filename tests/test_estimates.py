@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.models.categories import predict_job_category
+from hirelens.models.families import cluster_jobs_by_skills
 from hirelens.models.keywords import suggest_skill_keywords
 from hirelens.models.salaries import predict_salaries
 from hirelens.queries import estimates, ingest
@@ -124,10 +125,10 @@ def test_suggested_categories_beat_the_majority_without_seeing_test_labels_or_ti
     assert_same_rows(changed.select("job_id", "predicted_category"), predicted.select("job_id", "predicted_category"))
 
 
-def test_role_families_are_tight_and_their_distances_exact(spark, any_data):
-    pairs = pd.DataFrame(stored_records(any_data, "job_skills"), columns=schemas.JOB_SKILLS.names)
+def assert_sound_families(result, folder: str) -> None:
+    pairs = pd.DataFrame(stored_records(folder, "job_skills"), columns=schemas.JOB_SKILLS.names)
     vectors = pd.crosstab(pairs.job_id, pairs.skill_id)
-    families = estimates.cluster_jobs_by_skills(spark, any_data).toPandas().set_index("job_id").sort_index()
+    families = result.toPandas().set_index("job_id").sort_index()
     assert families.skill_count.to_dict() == vectors.sum(axis=1).to_dict()
     assert set(families.cluster_id) <= set(range(8))
 
@@ -140,6 +141,18 @@ def test_role_families_are_tight_and_their_distances_exact(spark, any_data):
         assert (families.distance <= distances.min(axis=1) + 1e-6).mean() >= 0.95
 
 
+def test_role_families_are_tight_and_their_distances_exact(spark, any_data):
+    assert_sound_families(estimates.cluster_jobs_by_skills(spark, any_data), any_data)
+
+
+def test_role_families_settle_from_a_poor_start_whatever_the_split(spark, medium, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("hirelens.models.families.START_SAMPLE_JOBS", 12)
+    pairs = TableFolder(spark, medium).read("job_skills")
+    families = cluster_jobs_by_skills(pairs)
+    assert_same_rows(cluster_jobs_by_skills(pairs.repartition(3, "skill_id")), families)
+    assert_sound_families(families, medium)
+
+
 def test_keywords_taken_out_of_the_dictionary_are_suggested_again(spark, medium):
     data = TableFolder(spark, medium)
     texts = [row["description"].lower() for row in stored_records(medium, "postings") if row["description"]]

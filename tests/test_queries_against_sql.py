@@ -1,15 +1,30 @@
 """Every query that has SQL gives that SQL's result, on ordinary, awkward and empty tables."""
 
 import inspect
+from functools import partial
 
 import pytest
 
 from hirelens.queries.catalog import QUERIES
+from hirelens.runtime import together
 from tests.support import assert_matches_sql
 
 SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
 
+@pytest.fixture(scope="module")
+def sessions(spark, small, medium, awkward, empty) -> dict:
+    """A session for each data folder, so that they can be queried side by side without sharing views."""
+    return {folder: spark.newSession() for folder in (small, medium, awkward, empty)}
+
+
 @pytest.mark.parametrize("name", [name for name, sql in SQL.items() if sql])
-def test_query_matches_its_sql(spark, any_data, name):
-    assert_matches_sql(QUERIES[name](spark, any_data), SQL[name], any_data)
+def test_query_matches_its_sql(spark, sessions, name):
+    def compare(folder: str) -> None:
+        try:
+            assert_matches_sql(QUERIES[name](sessions[folder], folder), SQL[name], folder)
+        except Exception as failure:
+            failure.add_note(f"on {folder}")
+            raise
+
+    together(spark, *[partial(compare, folder) for folder in sessions])
