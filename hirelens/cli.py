@@ -5,6 +5,8 @@ import inspect
 import typing
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from hirelens.plans import export, ingest, maintenance, refresh, report, transform, warehouse
 from hirelens.queries.catalog import QUERIES, run_query
 from hirelens.session import build_session
@@ -74,5 +76,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         COMMANDS[command](build_session(master, settings), **arguments).show()
-    except (FileNotFoundError, ValueError, warehouse.IntegrityError) as problem:
+    except (AnalysisException, FileNotFoundError, ValueError, warehouse.IntegrityError) as problem:
         parser.exit(1, f"hirelens {command}: {problem}\n")

@@ -11,6 +11,7 @@ from hirelens.schemas import Star
 TEST_EVERY = 5
 # A token in fewer training jobs than this would only be memorised.
 MIN_TOKEN_JOBS = 3
+SKILL_TOKEN = "skill="
 
 
 def split(unlabelled: Column) -> Column:
@@ -21,7 +22,7 @@ def split(unlabelled: Column) -> Column:
 def with_skill_tokens(star: Star) -> DataFrame:
     """Every job with ``skill_tokens``, such as 'skill=7'; empty if it has no skills."""
     baskets = skill_baskets(known_pairs(star.skills, star.pairs))
-    tokens = F.expr("coalesce(transform(basket, id -> concat('skill=', id)), array())")
+    tokens = F.expr(f"coalesce(transform(basket, id -> concat('{SKILL_TOKEN}', id)), array())")
     return star.jobs.join(baskets, "job_id", "left").withColumn("skill_tokens", tokens).drop("basket")
 
 

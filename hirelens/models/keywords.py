@@ -33,8 +33,9 @@ def suggest_skill_keywords(postings: DataFrame, dictionary: DataFrame, k: int =
 
     ``sentence_count`` is the number of distinct sentences with the term in a trusted frame, and
     ``frame_count`` the number of those frames. ``confidence`` is the mean share of known skills among
-    what fills them. A term spelled like a known skill has the ``kind`` 'synonym', with that
-    ``similar_skill`` and its ``skill_category``; any other is a 'keyword'.
+    what fills them. A term has the ``kind`` 'synonym' if it is spelled like its ``similar_skill``. Any
+    other is a 'keyword', and its ``similar_skill`` is the one used in the most similar frames. That
+    skill's ``skill_category`` is a hint for where to file the term.
     """
     as_term = F.array_join(_tokens(F.col("skill_name")), " ")
     known = broadcast_if_small(dictionary.select(as_term.alias("term")).distinct())
@@ -57,10 +58,20 @@ def suggest_skill_keywords(postings: DataFrame, dictionary: DataFrame, k: int =
     order = (F.desc("frame_count"), F.desc("sentence_count"), "term")
     best = checkpoint(top(_without_padded(candidates.where(F.col("frame_count") >= MIN_TERM_FRAMES), known), k, *order))
 
-    kind = F.when(F.isnull("similar_skill"), "keyword").otherwise("synonym").alias("kind")
-    return best.join(_respellings(best, dictionary), "term", "left").select(
-        "rank", "term", kind, "similar_skill", "skill_category", "sentence_count", "frame_count", "confidence"
-    ).orderBy("rank")
+    skills = first_entries(dictionary).select(as_term.alias("skill"), "skill_name", "skill_category")
+    relatives = _spelled_alike(best, known).union(_used_alike(best, fillers.join(trusted, "frame", "left_semi")))
+    preferred = (F.col("kind") != "synonym", F.desc("similarity"), "skill_name")
+    closest = top_per_group(relatives.join(skills, "skill"), "term", 1, *preferred).drop("rank")
+    return best.join(closest, "term").orderBy("rank").selectExpr(
+        "rank",
+        "term",
+        "kind",
+        "skill_name AS similar_skill",
+        "skill_category",
+        "sentence_count",
+        "frame_count",
+        "confidence",
+    )
 
 
 def _tokens(text: Column) -> Column:
@@ -94,19 +105,23 @@ def _without_padded(candidates: DataFrame, known: DataFrame) -> DataFrame:
     return candidates.join(padded, "term", "left_anti")
 
 
-def _respellings(terms: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """For each of ``terms`` that has one, the known skill with the most similar spelling."""
+def _spelled_alike(terms: DataFrame, known: DataFrame) -> DataFrame:
+    """Each of ``terms`` with the known skills that share most of its letter trigrams."""
 
-    def trigrams(rows: DataFrame, name: str, size: str) -> DataFrame:
-        letters = F.concat(F.lit("^"), F.regexp_replace(F.lower(name), r"[\s./-]", ""), F.lit("$"))
+    def trigrams(rows: DataFrame, name: str) -> DataFrame:
+        letters = F.concat(F.lit("^"), F.regexp_replace("term", r"[\s./-]", ""), F.lit("$"))
         grams = F.array_distinct(F.regexp_extract_all(letters, F.lit("(?=(...))"), 1))
-        return rows.select("*", F.size(grams).alias(size), F.explode(grams).alias("trigram"))
+        return rows.select("term", F.size(grams), F.explode(grams)).toDF(name, f"{name}_size", "trigram")
 
-    skills = first_entries(dictionary).selectExpr("skill_name AS similar_skill", "skill_category")
-    of_skills = trigrams(skills, "similar_skill", "skill_size")
-    shared = trigrams(terms.select("term"), "term", "term_size").join(of_skills, "trigram")
-    alike = shared.groupBy("term", *skills.columns).agg(
-        F.expr("2 * count(*) / max(term_size + skill_size) AS similarity")
-    )
-    alike = alike.where(F.col("similarity") >= MIN_SYNONYM_SIMILARITY)
-    return top_per_group(alike, "term", 1, F.desc("similarity"), "similar_skill").select("term", *skills.columns)
+    shared = trigrams(terms, "term").join(trigrams(known, "skill"), "trigram")
+    alike = shared.groupBy("term", "skill").agg(F.expr("2 * count(*) / max(term_size + skill_size) AS similarity"))
+    return alike.where(F.col("similarity") >= MIN_SYNONYM_SIMILARITY).withColumn("kind", F.lit("synonym"))
+
+
+def _used_alike(terms: DataFrame, fillers: DataFrame) -> DataFrame:
+    """Each of ``terms`` with the known skills that share a frame, and how far their uses overlap."""
+    shares = fillers.selectExpr("*", "uses / sum(uses) OVER (PARTITION BY term) AS share")
+    skills = shares.where("known").selectExpr("frame", "term AS skill", "share AS skill_share")
+    shared = shares.join(terms, "term", "left_semi").join(skills, "frame")
+    alike = shared.groupBy("term", "skill").agg(F.expr("round(sum(least(share, skill_share)), 9) AS similarity"))
+    return alike.withColumn("kind", F.lit("keyword"))

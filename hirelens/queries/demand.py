@@ -139,3 +139,23 @@ LEFT JOIN shares p ON p.skill_name = s.skill_name AND p.month_start = (s.month_s
 def monthly_skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's share of jobs month by month, to see which rise and which fade."""
     return demand.monthly_skill_trend(TableFolder(spark, data_dir).star())
+
+
+RISING_SKILLS_SQL = """
+WITH observations AS (
+    SELECT skill_id, date_diff('month', DATE '2000-01-01', date_posted) AS month,
+        EXISTS (FROM job_skills p WHERE p.job_id = j.job_id AND p.skill_id = j.skill_id)::INT AS named
+    FROM (SELECT job_id, date_posted, unnest((SELECT list(skill_id) FROM dim_skills)) AS skill_id FROM fact_jobs) j
+    WHERE date_posted IS NOT NULL
+)
+SELECT skill_name, sum(named)::BIGINT AS job_count,
+    nullif(1200 * regr_slope(named, month), 'NaN') AS points_per_year,
+    nullif(corr(named, month) * sqrt(count(*)), 'NaN') AS z_score,
+    CASE WHEN z_score >= 3 THEN 'rising' WHEN z_score <= -3 THEN 'fading' ELSE 'steady' END AS trend
+FROM observations JOIN dim_skills USING (skill_id) GROUP BY skill_id, skill_name HAVING job_count > 0
+"""
+
+
+def rising_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each skill's yearly change in its share of jobs, and whether that is more than chance."""
+    return demand.rising_skills(TableFolder(spark, data_dir).star())

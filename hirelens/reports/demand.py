@@ -151,3 +151,32 @@ def monthly_skill_trend(star: Star) -> DataFrame:
         F.when(consecutive, F.lag("pct").over(history)).alias("previous_pct"),
         F.row_number().over(Window.partitionBy("month_start").orderBy(*by_demand())).alias("month_rank"),
     )
+
+
+def rising_skills(star: Star, min_z: float = 3.0) -> DataFrame:
+    """Which skills truly gain or lose ground, and which only seem to because their counts are small.
+
+    ``points_per_year`` is the least-squares slope of a skill's percentage of dated jobs over the months.
+    ``z_score`` is the Cochran-Armitage statistic of that trend, and ``trend`` is 'rising' or 'fading'
+    from ``min_z`` on, otherwise 'steady'. Both figures are null where there is nothing to compare.
+    Sums over a skill's own jobs are enough, so the jobs without it are never listed.
+    """
+    month = F.expr("12 * (year(date_posted) - 2000) + month(date_posted) AS month")
+    dated = star.jobs.where("date_posted IS NOT NULL").select("job_id", month)
+    market = dated.selectExpr("struct(count(*) AS jobs, avg(month) AS middle, var_pop(month) * count(*) AS spread)")
+    mentions = star.pairs.join(dated, "job_id").distinct().groupBy("skill_id")
+    sums = mentions.agg(F.count("*").alias("job_count"), F.sum("month").alias("months"))
+    slopes = sums.withColumn("market", market.scalar()).withColumns(
+        {
+            "slope": F.expr("try_divide(months - job_count * market.middle, market.spread)"),
+            "share": F.expr("job_count / market.jobs"),
+        }
+    )
+    scored = slopes.join(star.skills, "skill_id").selectExpr(
+        "skill_name",
+        "job_count",
+        "1200 * slope AS points_per_year",
+        "slope * sqrt(try_divide(market.spread, share * (1 - share))) AS z_score",
+    )
+    trend = F.when(F.col("z_score") >= min_z, "rising").when(F.col("z_score") <= -min_z, "fading").otherwise("steady")
+    return scored.withColumn("trend", trend).orderBy(F.desc("z_score"), "skill_name")

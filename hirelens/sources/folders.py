@@ -45,7 +45,7 @@ class TableFolder:
     def locate(self, name: str) -> str:
         """Like :meth:`find`, but a missing table is an error."""
         if (path := self.find(name)) is None:
-            raise FileNotFoundError(f"No table {name} in {self.path}")
+            raise FileNotFoundError(f"No table {name} in {self.path}; put it there as {name}.parquet or {name}.csv")
         return path
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from hirelens import schemas
 from hirelens.models.categories import predict_job_category
 from hirelens.models.families import cluster_jobs_by_skills
 from hirelens.models.keywords import suggest_skill_keywords
-from hirelens.models.salaries import predict_salaries
+from hirelens.models.salaries import predict_salaries, skill_pay_effects
 from hirelens.queries import estimates, ingest
 from hirelens.reports.estimates import approx_frequent_companies
 from hirelens.sources.dictionary import skill_dictionary
@@ -113,6 +113,26 @@ def test_salary_estimates_beat_the_median_without_seeing_test_pay(spark, medium)
     assert_same_rows(changed.select("job_id", "predicted_salary"), predicted.select("job_id", "predicted_salary"))
 
 
+def test_a_skill_is_not_credited_with_the_pay_of_its_role(spark):
+    names = ["valued", "only common among engineers", "unused"]
+    jobs, pairs = [{"job_id": -1, "salary_avg": 33}, {"job_id": -2, "salary_avg": 0}, {"job_id": -3}], []
+    for job_id in range(900):
+        engineer, valued = job_id % 2, job_id % 3 == 0
+        pay = 50_000 * (2 if engineer else 1) * (6 if valued else 5) // 5
+        jobs.append({"job_id": job_id, "job_category": "Engineer" if engineer else "Analyst", "salary_avg": pay})
+        asked = [1] * valued + [2] * ((job_id % 5 > 0) == engineer)
+        pairs += [{"job_id": job_id, "skill_id": skill_id} for skill_id in asked]
+    tables = zip(schemas.STAR_TABLES, (jobs, numbered("skill_id", "skill_name", names), pairs))
+    star = schemas.Star(*[frame(spark, schemas.TABLES[name], records) for name, records in tables])
+    effects = tuples(skill_pay_effects(star), "skill_name", "pay_effect_pct")
+    assert effects == list(zip(names, [pytest.approx(20, abs=1), pytest.approx(0, abs=2), None]))
+
+
+def test_every_skill_has_a_row_of_pay_effects(spark, any_data):
+    names = [(skill["skill_name"],) for skill in stored_records(any_data, "dim_skills")]
+    assert_same_rows(estimates.skill_pay_effects(spark, any_data).select("skill_name"), names)
+
+
 def test_suggested_categories_beat_the_majority_without_seeing_test_labels_or_titles(spark, medium):
     star = TableFolder(spark, medium).star()
     predicted = predict_job_category(star)
@@ -168,12 +188,13 @@ def test_suggestions_tell_respellings_from_new_keywords(spark):
     known = ["sql", "python", "power bi", "excel", "c++", "kafka", "scala", "tableau", "docker", "git"]
     forms = ["We build on %s daily.", "You are fluent in %s and humble.", "Nice to have: %s!"]
     texts = [form % name for form in forms for name in [*known, "Power-BI", "Glint DB"]]
+    texts += [f"Our records live in {name} today." for name in [*known[:5], "Glint DB"]]
+    texts += [f"Most code is written in {name} here." for name in known[1:]]
     texts += ["We build on trust daily."] * 50 + [None, "", "..."]
     postings = frame(spark, schemas.POSTINGS, numbered("src_ord", "description", texts))
     suggested = suggest_skill_keywords(postings, skill_dictionary(spark, {"Tools": known}))
-    assert tuples(suggested, "term", "kind", "similar_skill") == [
-        ("glint db", "keyword", None), ("power-bi", "synonym", "power bi")
-    ]
+    expected = [("glint db", "keyword", "sql"), ("power-bi", "synonym", "power bi")]
+    assert tuples(suggested, "term", "kind", "similar_skill") == expected
 
 
 @pytest.mark.parametrize("data", ["awkward", "empty"])
