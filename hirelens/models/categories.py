@@ -36,6 +36,7 @@ def predict_job_category(star: Star, vocabulary_size: int = VOCABULARY_SIZE) ->
     labels, encoder = together(
         jobs.sparkSession, lambda: indexer.fit(examples), lambda: fit_encoder(examples, vocabulary_size)
     )
-    model = Pipeline(stages=[encoder, NaiveBayes()]).fit(labels.transform(examples))
+    classifier = NaiveBayes(rawPredictionCol="", probabilityCol="")
+    model = Pipeline(stages=[encoder, classifier]).fit(labels.transform(examples))
     predicted = F.lit(labels.labels)[F.col("prediction").cast("int")]
     return model.transform(jobs).select("job_id", "split", "job_category", predicted.alias("predicted_category"))

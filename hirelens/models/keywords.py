@@ -13,7 +13,8 @@ from hirelens.operators.matching import first_entries
 from hirelens.operators.numbering import top, top_per_group
 from hirelens.runtime import checkpoint
 
-SENTENCE_END = r"(?U)(?<=[.!?])\s+|[\r\n。]+"
+# What ends a sentence, besides a line break. Plain replacing finds these several times faster than a pattern.
+SENTENCE_ENDS = (". ", "! ", "? ", "。")
 # A word with the symbols that tool names have, as in 'c++', '.net' or 'ci/cd', or else any one mark.
 TOKEN = r"(?U)(?:(?<!\w)\.)?\w++(?:[-./]\w++)*+[+#]*+|\S"
 LONE_MARK = r"(?U)(?:^| )\W(?: |$)"
@@ -83,7 +84,11 @@ def _gaps(postings: DataFrame) -> DataFrame:
 
     A sentence counts once however often it is posted, so boilerplate and reposts add no evidence.
     """
-    sentences = postings.select(F.explode(F.split("description", SENTENCE_END)).alias("sentence")).distinct()
+    lines = F.col("description")
+    for end in SENTENCE_ENDS:
+        lines = F.replace(lines, F.lit(end), F.lit(end + "\n"))
+    sentences = postings.select(F.explode(F.split(lines, "\n")).alias("line"))
+    sentences = sentences.select(F.trim("line").alias("sentence")).distinct()
     padded = F.concat(F.lit(["", ""]), _tokens(F.col("sentence")), F.lit([""]))
     sentences = checkpoint(sentences.select(padded.alias("tokens")))
     runs = sentences.where("size(tokens) > 3").selectExpr("tokens", "explode(sequence(2, size(tokens) - 2)) AS at")

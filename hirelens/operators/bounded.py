@@ -18,6 +18,13 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return head.combine_chunks() if head.num_rows <= max_rows else None
 
 
+def planner_broadcasts(rows: DataFrame) -> bool:
+    """Whether ``rows`` pass Spark's own size check, so that it broadcasts them in a join. This runs no job."""
+    query = rows._jdf.queryExecution()
+    threshold = query.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(query.optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A join side that is broadcast if it has at most ``max_rows``, and shuffled otherwise.
 

@@ -42,9 +42,10 @@ def exact_quantiles(
     Decimal values give exact decimal quantiles. With ``cube``, there is also a row for each
     combination of fewer ``groups``, with null for all. Only the bands are fanned out for that.
     """
+    # A band that cannot be null gets no null filter, so every branch below shares one shuffle of the counts.
     banded = counts.selectExpr(
         f"struct({', '.join(groups) or 0}) AS _group",
-        f"int(signum(value) * floor(log1p(abs(value)) * {BANDS_PER_FOLD})) AS band",
+        f"coalesce(int(signum(value) * floor(log1p(abs(value)) * {BANDS_PER_FOLD})), 0) AS band",
         "value",
         "weight",
     )

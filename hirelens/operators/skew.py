@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.operators.bounded import planner_broadcasts
+
 # A key with more rows than this is hot, and gets a lane for about every this many.
 ROWS_PER_LANE = 20_000
 MAX_LANES = 20_000
@@ -54,7 +56,8 @@ def salted_left_join(
     keys cannot be counted and are left to it.
     """
     counted = {"_left": left if left_id and not left.isStreaming else None, "_right": right if right_id else None}
-    hot = _hot_join_keys(counted, key, rows_per_lane)
+    # A broadcast join moves no left row, so there is nothing to balance.
+    hot = None if planner_broadcasts(right) else _hot_join_keys(counted, key, rows_per_lane)
     if hot is None:
         return left.join(right, key, "left")
 

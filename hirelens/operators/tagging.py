@@ -71,10 +71,10 @@ def whole_word_skill_audit(postings: DataFrame, dictionary: DataFrame) -> DataFr
 def truncation_skill_loss(postings: DataFrame, dictionary: DataFrame, length: int = DESCRIPTION_LENGTH) -> DataFrame:
     """Per keyword, the postings that name it in full, once cut to ``length``, and only in full.
 
-    Only the descriptions that the cut shortens are scanned a second time.
+    Only the descriptions that the cut may shorten are scanned a second time.
     """
     description = F.col("description")
-    shortened = F.when(F.length(description) > length, description.substr(1, length))
+    shortened = F.when(F.octet_length(description) > length, description.substr(1, length))
     found = KeywordMatcher(dictionary).search(postings, "src_ord", whole=description, cut=shortened)
     whole, cut = (under_rule(hits)["skill_name"] for hits in ("whole", "cut"))
     names = found.select(whole.alias("whole"), F.coalesce(cut, whole).alias("cut"))

@@ -62,7 +62,8 @@ def top_skill_coverage(demand: DataFrame, profile: DataFrame, k: int = 25) -> Da
 
 def job_fit(star: Star, profile: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Every job with its number of skills, how many are held, and whether the candidate ``qualifies``."""
-    counts = star.pairs.join(mark_held(star.skills, profile), "skill_id").groupBy("job_id").agg(
+    skills = broadcast_if_small(mark_held(star.skills, profile).select("skill_id", "held"))
+    counts = star.pairs.join(skills, "skill_id").groupBy("job_id").agg(
         F.count("*").alias("skill_count"), F.count_if("held").alias("matched_count")
     )
     jobs = star.jobs.select("job_id", "job_category").join(counts, "job_id", "left")
@@ -94,7 +95,7 @@ def skill_learning_path(
     """
     # Numbering the dimension by name lets one integer both identify a skill and break ties.
     by_name = F.row_number().over(Window.orderBy("skill_name", "skill_id"))
-    skills = mark_held(star.skills, profile).withColumn("skill_no", by_name)
+    skills = broadcast_if_small(mark_held(star.skills, profile).withColumn("skill_no", by_name))
     gaps = checkpoint(_skill_gaps(star._replace(skills=skills), min_coverage))
     qualified = star.jobs.count() - (gaps.agg(F.sum("jobs")).first()[0] or 0)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import percent
-from hirelens.operators.bounded import broadcast_if_small, broadcast_in_parts
+from hirelens.operators.bounded import broadcast_if_small, broadcast_in_parts, planner_broadcasts
 from hirelens.operators.graphs import connected_components, pagerank
 from hirelens.operators.membership import flag_members
 from hirelens.operators.numbering import number_rows
@@ -105,6 +105,11 @@ def test_membership_ignores_repeats_and_nulls(spark):
     assert_same_rows(flag_members(rows, others, "name", "known"), [("a", True), ("b", False), (None, False)])
 
 
+def test_the_planners_size_check_follows_its_setting(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    assert [planner_broadcasts(spark.range(count)) for count in (100, 1000, 10**18)] == [True, False, False]
+
+
 def test_only_small_tables_are_broadcast_whole(spark):
     rows = spark.range(10)
     assert broadcast_if_small(rows, 9) is rows
