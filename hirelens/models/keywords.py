@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.bounded import broadcast_if_small
 from hirelens.operators.matching import first_entries
+from hirelens.operators.membership import flag_members
 from hirelens.operators.numbering import top, top_per_group
 from hirelens.runtime import checkpoint
 
@@ -27,6 +28,8 @@ MIN_FRAME_PRECISION = 0.5
 MIN_TERM_FRAMES = 3
 # A candidate that shares this much of its letter trigrams with a known skill is another spelling of it.
 MIN_SYNONYM_SIMILARITY = 0.55
+# A frame is a 64-bit hash, so many fit into a broadcast.
+MAX_BROADCAST_FRAMES = 2_000_000
 
 
 def suggest_skill_keywords(postings: DataFrame, dictionary: DataFrame, k: int = 100) -> DataFrame:
@@ -40,18 +43,10 @@ def suggest_skill_keywords(postings: DataFrame, dictionary: DataFrame, k: int =
     """
     as_term = F.array_join(_tokens(F.col("skill_name")), " ")
     known = broadcast_if_small(dictionary.select(as_term.alias("term")).distinct())
-    gaps = _gaps(postings)
+    fillers = _trusted_fillers(_gaps(postings), known)
 
-    # Only frames that known skills fill are counted in full, which leaves out almost all n-grams.
-    seeded = gaps.join(known, "term", "left_semi").groupBy("frame").agg(F.count_distinct("term").alias("skills"))
-    frames = broadcast_if_small(seeded.where(F.col("skills") >= MIN_FRAME_SKILLS).select("frame"))
-    fillers = gaps.join(frames, "frame", "left_semi").groupBy("frame", "term").agg(F.count("*").alias("uses"))
-    fillers = checkpoint(fillers.join(known.withColumn("known", F.lit(True)), "term", "left"))
-
-    precision = fillers.groupBy("frame").agg(F.expr("sum(if(known, uses, 0)) / sum(uses) AS precision"))
-    trusted = broadcast_if_small(precision.where(F.col("precision") >= MIN_FRAME_PRECISION))
-    unknown = fillers.where(F.isnull("known") & ~F.col("term").rlike(LONE_MARK))
-    candidates = unknown.join(trusted, "frame").groupBy("term").agg(
+    unknown = fillers.where(~F.col("known") & ~F.col("term").rlike(LONE_MARK))
+    candidates = unknown.groupBy("term").agg(
         F.sum("uses").alias("sentence_count"),
         F.count("*").alias("frame_count"),
         F.expr("sum(uses * precision) / sum(uses) AS confidence"),
@@ -60,7 +55,7 @@ def suggest_skill_keywords(postings: DataFrame, dictionary: DataFrame, k: int =
     best = checkpoint(top(_without_padded(candidates.where(F.col("frame_count") >= MIN_TERM_FRAMES), known), k, *order))
 
     skills = first_entries(dictionary).select(as_term.alias("skill"), "skill_name", "skill_category")
-    relatives = _spelled_alike(best, known).union(_used_alike(best, fillers.join(trusted, "frame", "left_semi")))
+    relatives = _spelled_alike(best, known).union(_used_alike(best, fillers))
     preferred = (F.col("kind") != "synonym", F.desc("similarity"), "skill_name")
     closest = top_per_group(relatives.join(skills, "skill"), "term", 1, *preferred).drop("rank")
     return best.join(closest, "term").orderBy("rank").selectExpr(
@@ -99,6 +94,19 @@ def _gaps(postings: DataFrame) -> DataFrame:
     )
 
 
+def _trusted_fillers(gaps: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``uses`` of each ``term`` in each trusted ``frame``, its flag ``known`` and the frame's ``precision``."""
+    seeded = gaps.join(known, "term", "left_semi").groupBy("frame").agg(F.count_distinct("term").alias("skills"))
+    frames = broadcast_if_small(seeded.where(F.col("skills") >= MIN_FRAME_SKILLS).select("frame"), MAX_BROADCAST_FRAMES)
+    # Spark moves a broadcast filter below the count, which leaves out almost all n-grams. Too many
+    # frames to broadcast are joined after the count instead, where a common phrase is a single row.
+    uses = gaps.groupBy("frame", "term").agg(F.count("*").alias("uses")).join(frames, "frame", "left_semi")
+    fillers = checkpoint(flag_members(uses, known, "term", "known"))
+    precision = fillers.groupBy("frame").agg(F.expr("sum(if(known, uses, 0)) / sum(uses) AS precision"))
+    trusted = precision.where(F.col("precision") >= MIN_FRAME_PRECISION)
+    return fillers.join(broadcast_if_small(trusted, MAX_BROADCAST_FRAMES), "frame")
+
+
 def _without_padded(candidates: DataFrame, known: DataFrame) -> DataFrame:
     """Drop each term that is only a known skill or a more common candidate with words around it."""
     spans = [(start, size) for size in range(1, MAX_TERM_WORDS) for start in range(1, MAX_TERM_WORDS - size + 2)]

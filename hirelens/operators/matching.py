@@ -79,7 +79,8 @@ def _hit_finder(part: Broadcast) -> Callable[[Column], Column]:
         nonlocal automaton
         if automaton is None:
             automaton = _automaton(part.value["skill_name"].to_pylist())
-        return _as_arrow([_scan(automaton, text) for text in texts.to_pylist()], part.value, texts.is_null())
+        scans = [_scan(automaton, text) for text in texts.to_numpy(zero_copy_only=False)]
+        return _as_arrow(scans, part.value, texts.is_null())
 
     # Without the mark, a filter on the result is pushed below the call and scans each text again.
     return find_keywords.asNondeterministic()

@@ -28,12 +28,13 @@ class TableFolder:
     ``v000000002/NAME``. A version holds only the tables that one job wrote, and counts once its
     commit mark exists; the newest version that has a table is that table's current state. So a job
     that stops midway changes nothing, and running readers never lose their files. Only one job may
-    write to a folder at a time.
+    write to a folder at a time. With ``as_of``, later versions are ignored.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, as_of: int | None = None):
         self.spark = spark
         self.path = str(path)
+        self.as_of = as_of
 
     def find(self, name: str) -> str | None:
         """Where the current state of a table lies, or None if the folder does not have it."""
@@ -61,17 +62,18 @@ class TableFolder:
         return self.spark.read.schema(schema).parquet(path)
 
     def star(self) -> schemas.Star:
-        """The three tables of the star schema."""
-        return schemas.Star(*map(self.read, schemas.STAR_TABLES))
+        """The three tables of the star schema, all as of one version."""
+        return schemas.Star(*map(self._pinned().read, schemas.STAR_TABLES))
 
     def skill_tables(self) -> tuple[DataFrame, DataFrame]:
         """The skill dimension and the bridge, for analyses that need no job attributes."""
-        return self.read("dim_skills"), self.read("job_skills")
+        pinned = self._pinned()
+        return pinned.read("dim_skills"), pinned.read("job_skills")
 
     def history(self, name: str) -> dict[int, str]:
         """The path of a table in each committed version that has it, by version number."""
         written = self._versions_with(name)
-        committed = self._versions_with(COMMIT_MARK) if written else {}
+        committed = self._committed() if written else ()
         return {number: path for number, path in written.items() if number in committed}
 
     def is_committed(self, number: int) -> bool:
@@ -109,6 +111,13 @@ class TableFolder:
         """The earlier states of a table. They are kept; expire them with your own retention policy."""
         return list(self.history(name).values())[:-1]
 
+    def _committed(self) -> set[int]:
+        return {number for number in self._versions_with(COMMIT_MARK) if self.as_of is None or number <= self.as_of}
+
+    def _pinned(self) -> "TableFolder":
+        """This folder as it is now, so that a commit between two reads cannot mix old and new tables."""
+        return TableFolder(self.spark, self.path, max(self._committed(), default=-1))
+
     def _version_path(self, number: int) -> str:
         return files.join(self.path, f"v{number:0{VERSION_DIGITS}d}")
 

@@ -108,21 +108,32 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     ]
     return {
         "postings": records(
-            "src_ord", 200, job_id=feed_ids, title=TITLES, company_name=COMPANIES, location=LOCATIONS,
-            description=texts, listed_time=TIMES, **period_pay,
+            "src_ord",
+            200,
+            job_id=feed_ids,
+            title=TITLES,
+            company_name=COMPANIES,
+            location=LOCATIONS,
+            description=texts,
+            listed_time=TIMES,
+            **period_pay,
         ),
         "posting_salaries": records(
-            "salary_ord", 24, job_id=feed_ids, compensation_type=["BASE_SALARY"] * 3 + [
-                "base_salary", None
-            ], **period_pay
+            "salary_ord",
+            24,
+            job_id=feed_ids,
+            compensation_type=["BASE_SALARY"] * 3 + ["base_salary", None],
+            **period_pay,
         ),
         "salary_survey": records(
-            "src_ord", 60, work_year=[
-                2024, 1000, 9999, 24, 20244, None
-            ], job_title=TITLES, job_category=["100%s", None],
-            salary_in_usd=[
-                120000, 95001, 0, -5, None
-            ], experience_level=["Senior", None], company_location=["Spain", None],
+            "src_ord",
+            60,
+            work_year=[2024, 1000, 9999, 24, 20244, None],
+            job_title=TITLES,
+            job_category=["100%s", None],
+            salary_in_usd=[120000, 95001, 0, -5, None],
+            experience_level=["Senior", None],
+            company_location=["Spain", None],
         ),
         "result_pages": records(
             "page_id",
@@ -178,9 +189,9 @@ def five_job_tables() -> dict[str, list[dict]]:
             {"skill_id": n, "skill_name": name, "skill_category": "Tools"} for n, name in enumerate(names, 1)
         ],
         "job_skills": [
-            {
-                "job_id": job["job_id"], "skill_id": names.index(name) + 1
-            } for job in jobs for name in job["description"].split()
+            {"job_id": job["job_id"], "skill_id": names.index(name) + 1}
+            for job in jobs
+            for name in job["description"].split()
         ],
         "profile_skills": [{"skill_name": name} for name in ("sql", "python", "excel", "docker")],
     }

@@ -22,6 +22,7 @@ def test_each_table_is_read_from_its_newest_version(spark, tmp_path):
     assert [folder.read(name, IDS).count() for name in "ab"] == [1, 3]
     assert [path.split("/")[-2:] for path in folder.superseded("b")] == [["v000000001", "b"]]
     assert folder.superseded("a") == []
+    assert TableFolder(spark, tmp_path, as_of=1).read("b", IDS).count() == 2
 
 
 def test_a_failed_publish_changes_no_table(spark, tmp_path):

@@ -85,9 +85,8 @@ def test_downloaded_csv_feeds_become_ordered_listings_and_then_jobs(spark, small
 
     records, answers = csv_records(tmp_path / "raw"), len(stored_records(small, "salary_survey"))
     assert [int(record["row_no"]) for record in records] == list(range(1, outcome.figures["listings_written"] + 1))
-    assert [
-        record["source"] for record in records
-    ] == ["postings_feed"] * (len(records) - answers) + ["salary_survey"] * answers
+    sources = [record["source"] for record in records]
+    assert sources == ["postings_feed"] * (len(records) - answers) + ["salary_survey"] * answers
     assert outcome.figures["with_salary"] == sum(record["salary_min"] != "" for record in records)
     assert dict(tuples(outcome.tables["rows_per_source"], "source", "row_count"))["salary_survey"] == answers
 

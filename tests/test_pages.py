@@ -59,9 +59,8 @@ def test_the_preferred_selector_wins_even_if_later_or_empty():
 
 
 def test_a_field_is_not_taken_from_another_card():
-    assert field(
-        in_card("") + in_card("<ul><li>a<li>b</ul><ul><li>c</ul>") + "<ul><li>d</ul>", "description"
-    ) == [None, "ab"]
+    page = in_card("") + in_card("<ul><li>a<li>b</ul><ul><li>c</ul>") + "<ul><li>d</ul>"
+    assert field(page, "description") == [None, "ab"]
 
 
 def test_unclosed_elements_end_with_their_parent_or_the_page():

@@ -57,9 +57,8 @@ def daily_postings(data: TableFolder):
 
 def card_sightings(data: TableFolder):
     long_ago = datetime(1, 1, 1, tzinfo=UTC)
-    for key, rows in grouped(
-        feeds.extract_job_cards(data.read("result_pages")).where("url IS NOT NULL"), "url"
-    ).items():
+    cards = feeds.extract_job_cards(data.read("result_pages")).where("url IS NOT NULL")
+    for key, rows in grouped(cards, "url").items():
         latest = max(rows, key=lambda row: (row["fetched_at"] or long_ago, row["page_id"], row["card_no"]))
         yield *key, len(rows), len({row["page_id"] for row in rows}), *span(rows, "fetched_at"), latest["job_title"]
 
@@ -83,9 +82,8 @@ def test_a_restart_neither_loses_nor_repeats_input(spark, awkward, tmp_path, tab
         for part in parts:
             store(tmp_path / "in" / f"{part}.parquet", schemas.TABLES[source], records[part::3])
         side_tables = f"{awkward}/posting_salaries.parquet", f"{awkward}/skill_keywords.parquet"
-        return follow_arrivals(
-            spark, table, str(tmp_path / "in"), str(tmp_path / "out"), *side_tables, files_per_batch=1
-        ).rows
+        folders = str(tmp_path / "in"), str(tmp_path / "out")
+        return follow_arrivals(spark, table, *folders, *side_tables, files_per_batch=1).rows
 
     assert follow().isEmpty()
     follow(2, 0)
