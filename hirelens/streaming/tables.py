@@ -56,9 +56,11 @@ class UpsertTable:
         rows = rows.select(*self.schema.names)
         snapshot, changes = self._live_parts()
         if self._should_fold(snapshot, changes):
-            self.replace(self.combine(self._scan(snapshot + changes).union(rows)), batch_id)
+            part, rows = "snapshot", self._scan(snapshot + changes).union(rows)
         else:
-            self.folder.publish({"changes": self.combine(rows)}, batch_id)
+            part = "changes"
+        # Sorted files let a reader that filters by key skip most of them.
+        self.folder.publish({part: self.combine(rows).sortWithinPartitions(*self.key)}, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of a batch. For tables that stay small."""

@@ -16,7 +16,7 @@ from hirelens.functions.numbers import percent
 from hirelens.operators.cleaning import categorize_title, clean_text_fields
 from hirelens.operators.feeds import adapt_postings, extract_job_cards
 from hirelens.operators.matching import KeywordMatcher, under_rule
-from hirelens.runtime import spread
+from hirelens.runtime import spread, together
 from hirelens.schemas import DATE, DOUBLE, INT, LISTING_KEY, LONG, TEXT, TIMESTAMP, struct
 from hirelens.sources import files
 from hirelens.streaming import arrivals
@@ -139,14 +139,20 @@ class DailyPostings(Tracker):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumns({"listed_day": utc_day(F.col("listed_time")), "copies": F.lit(1).cast("long")})
-        self.ledger.upsert(categorize_title(dated, title="title"), batch_id)
-
         # The days are bounded by the range that utc_day accepts, whatever the size of the batch.
-        touched = F.broadcast(dated.select("listed_day").distinct())
-        recounted = self.ledger.read().join(touched, "listed_day", "left_semi").groupBy(*self.table.key).agg(
+        _, days = together(
+            batch.sparkSession,
+            lambda: self.ledger.upsert(categorize_title(dated, title="title"), batch_id),
+            dated.select("listed_day").dropna().distinct().collect,
+        )
+        if not days:
+            return
+        # As a literal filter they reach the Parquet scan, which skips the ledger's other days.
+        touched = F.expr("listed_day IN ({})".format(", ".join(f"DATE '{day}'" for (day,) in days)))
+        recounted = self.ledger.read().where(touched).groupBy(*self.table.key).agg(
             F.sum("copies").alias("row_count"), F.count("job_id").alias("posting_count")
         )
-        untouched = self.table.read().join(touched, "listed_day", "left_anti")
+        untouched = self.table.read().where(~touched)
         self.table.replace(untouched.union(recounted).hint("rebalance"), batch_id)
 
     def read(self) -> DataFrame:
