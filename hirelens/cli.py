@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 import typing
 from collections.abc import Sequence
 
@@ -61,7 +62,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif kind is bool:
         command.add_argument(option, action="store_true")
     else:
-        command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+        hint = None if parameter.default is None else "default: %(default)s"
+        command.add_argument(option, type=kind, default=parameter.default, help=hint)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -71,8 +73,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, master = arguments.pop("command"), arguments.pop("master")
     settings = dict(setting.partition("=")[::2] for setting in arguments.pop("conf"))
     if command == "queries":
-        for name, query in QUERIES.items():
-            print(f"{name}: {_summary(query)}")
+        sys.stdout.write("".join(f"{name}: {_summary(query)}\n" for name, query in QUERIES.items()))
         return
     try:
         COMMANDS[command](build_session(master, settings), **arguments).show()

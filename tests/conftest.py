@@ -7,6 +7,8 @@ import pytest
 from hirelens.session import build_session
 from tests import datasets
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +24,7 @@ def spark(tmp_path_factory):
     }
     # Started elsewhere, the Python workers cannot import this package, just as on a cluster.
     with chdir(tmp_path_factory.mktemp("spark")):
-        return build_session("local[*]", settings)
+        return build_session(f"local[*,{TASK_ATTEMPTS}]", settings)
 
 
 @pytest.fixture(scope="session")
