@@ -1,8 +1,8 @@
 """What jobs need from the cluster: shared scratch space, reliable checkpoints and parallel actions."""
 
 import sys
-import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -20,18 +20,18 @@ MAX_TASKS_PER_SPLIT = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
+    """The folder that every executor can reach, which the session names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; its ``hadoop.tmp.dir`` then applies.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    local = spark.sparkContext.master.partition("[")[0] == "local"
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if local:
+        return folder or files.temporary_root(spark)
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="hirelens-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    if files.absolute(spark, folder).startswith("file:"):
+        warnings.warn(f"{folder} is on the local file system, so every machine must mount it.", stacklevel=1)
     return folder
 
 
@@ -42,7 +42,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
     return rows.checkpoint()
 
 

@@ -60,6 +60,11 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def temporary_root(spark: SparkSession) -> str:
+    """The folder that the session's Hadoop settings name for temporary files."""
+    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make a folder that did not exist before, and have it removed when the application ends."""
     path = join(parent, name)
