@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.bounded import planner_broadcasts
 
-# A key with more rows than this is hot, and gets a lane for about every this many.
-ROWS_PER_LANE = 20_000
-MAX_LANES = 20_000
-# Bounds the broadcast list of hot keys. A key beyond it holds at most 0.01% of the rows, and is
-# processed in full like any other, only in one lane.
-MAX_HOT_KEYS = 10_000
+# A lane holds this many rows at least, however small the table.
+ROWS_PER_LANE = 500
+# A key is hot if it overfills one lane, which is this part of a task's even share of the rows. So there are
+# never more hot keys than this many for each shuffle partition, and their list can always be broadcast.
+LANES_PER_TASK = 8
 
 
 def with_group_totals(
@@ -28,6 +27,7 @@ def with_group_totals(
     beforehand and broadcast, and their rows pass through the window in separate lanes.
     """
     known = F.struct(*[total.alias(name) for name, total in totals.items()])
+    rows_per_lane = _lane_rows([rows], rows_per_lane)
     hot = _hot_keys(rows.groupBy(key).agg(F.count("*").alias("_size"), known.alias("_known")), rows_per_lane)
     if hot is None:
         return rows.withColumns({name: total.over(Window.partitionBy(key)) for name, total in totals.items()})
@@ -52,13 +52,15 @@ def salted_left_join(
 
     Each row of a hot key takes one lane of its own side and visits every lane of the other, so any two
     matching rows meet exactly once. Adaptive execution alone would not do: it never splits the right
-    side of a left join, nor a join that follows an aggregate. The left side may be a stream, whose
-    keys cannot be counted and are left to it.
+    side of a left join, nor a join that follows an aggregate. A stream's keys cannot be counted.
     """
-    counted = {"_left": left if left_id and not left.isStreaming else None, "_right": right if right_id else None}
+    sides = (("_left", left, left_id), ("_right", right, right_id))
+    counted = {side: rows for side, rows, row_id in sides if row_id and not rows.isStreaming}
     # A broadcast join moves no left row, so there is nothing to balance.
-    hot = None if planner_broadcasts(right) else _hot_join_keys(counted, key, rows_per_lane)
-    if hot is None:
+    if not counted or planner_broadcasts(right):
+        return left.join(right, key, "left")
+    rows_per_lane = _lane_rows(list(counted.values()), rows_per_lane)
+    if (hot := _hot_keys(_join_key_sizes(counted, key), rows_per_lane)) is None:
         return left.join(right, key, "left")
 
     def dealt(rows: DataFrame, row_id: str | None, own: str, other: str) -> DataFrame:
@@ -80,29 +82,29 @@ def salted_left_join(
     return joined.drop("_left", "_right", "_left_repeats", "_right_repeats")
 
 
-def _hot_join_keys(sides: dict[str, DataFrame | None], key: str, rows_per_lane: int) -> DataFrame | None:
-    """Each ``_hot_key`` with its number of rows on each side. A side that is None is not counted."""
-    keys = [
-        rows.select(F.col(key).alias("_hot_key"), F.lit(side).alias("side"))
-        for side, rows in sides.items()
-        if rows is not None
-    ]
-    if not keys:
-        return None
-    counts = [F.count_if(F.col("side") == side).alias(side) for side in sides]
+def _lane_rows(tables: list[DataFrame], least: int) -> int:
+    """How many rows a lane holds when ``tables`` are shuffled together."""
+    lanes = LANES_PER_TASK * int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, sum(rows.count() for rows in tables) // lanes)
+
+
+def _join_key_sizes(sides: dict[str, DataFrame], key: str) -> DataFrame:
+    """Each ``_hot_key`` with its number of rows on each side, and the greater of the two as ``_size``."""
+    keys = [rows.select(F.col(key).alias("_hot_key"), F.lit(side).alias("side")) for side, rows in sides.items()]
+    counts = [F.count_if(F.col("side") == side).alias(side) for side in ("_left", "_right")]
     sizes = reduce(DataFrame.union, keys).groupBy("_hot_key").agg(*counts)
-    return _hot_keys(sizes.withColumn("_size", F.greatest(*sides)), rows_per_lane)
+    return sizes.withColumn("_size", F.greatest("_left", "_right"))
 
 
 def _hot_keys(sizes: DataFrame, rows_per_lane: int) -> DataFrame | None:
     """The rows of ``sizes`` whose ``_size`` needs several lanes, as a broadcast; None if there is none."""
-    hot = sizes.where(F.col("_size") > rows_per_lane).orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).toArrow()
+    hot = sizes.where(F.col("_size") > rows_per_lane).toArrow()
     return F.broadcast(sizes.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
 
 
 def _lanes(size: str, rows_per_lane: int) -> Column:
     """The number of lanes for a key with ``size`` rows; one where that is null."""
-    return F.expr(f"least(greatest(ceil({size} / {rows_per_lane}), 1), {MAX_LANES})")
+    return F.expr(f"greatest(ceil({size} / {rows_per_lane}), 1)")
 
 
 def _own_lane(row_id: str, lanes: Column) -> Column:
