@@ -1,6 +1,7 @@
 """Connected components and PageRank, over edge tables with the node columns ``a`` and ``b``."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.bounded import collect_if_small
-from hirelens.runtime import checkpoint, ship_with_tasks
+from hirelens.operators.skew import salted_left_join
+from hirelens.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A graph with at most this many edges, about 24 MB, is solved in memory instead of by more shuffles.
+# A task contracts about this many edges at a time, which takes some 100 MB.
+EDGES_PER_SLICE = 1_000_000
+# PageRank of a graph with at most this many edges, about 24 MB, is computed in memory.
 SMALL_GRAPH_EDGES = 1_000_000
 
 DAMPING = 0.85
@@ -20,49 +24,57 @@ DAMPING = 0.85
 SETTLED = 1e-12
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_slice: int = EDGES_PER_SLICE) -> DataFrame:
     """Each linked ``node`` with a ``component`` id, which is one of that component's nodes.
 
-    A large graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): every node
-    moves to the neighbour, or itself, with the lowest hash. Each step removes a fixed share of the
-    nodes, so even a long chain takes few of them, and a hub costs only a map-side minimum. Once
-    the rest is small it is solved in one task, and the moves are traced back.
+    The graph is contracted until no edge is left. In each step, every task moves the nodes that a slice
+    of its edges connects to one of them, drawn at random. A node that several slices moved links their
+    centres, and those links are the next graph. Random centres shorten even a chain by a fixed share
+    in each step, and a hub costs one row per slice. At the end the moves are traced back.
     """
     steps = []
-    edges = checkpoint(_simple(edges))
-    while edges.count() > small_graph_edges:
-        ticket = len(steps)
-        lower = F.expr(f"if(xxhash64({ticket}, a) < xxhash64({ticket}, b), a, b)")
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("target"))
-        moves = checkpoint(ends.groupBy("node").agg(F.expr(f"min_by(target, xxhash64({ticket}, target)) AS target")))
-        edges = checkpoint(_simple(_moved(_moved(edges, "a", moves).distinct(), "b", moves)))
-        steps.append(moves)
-
-    labels = edges.coalesce(1).mapInArrow(_label_components, "node long, component long")
+    edges = edges.select("a", "b").where("a != b")
+    while not steps or not edges.isEmpty():
+        # Sorted, so that a task that runs again cuts the same slices.
+        dealt = edges.hint("rebalance", "a").sortWithinPartitions("a", "b")
+        stars = dealt.mapInArrow(partial(_contract_slices, edges_per_slice, len(steps)), "node long, centre long")
+        moves = materialize(stars.groupBy("node").agg(F.expr("sort_array(collect_set(centre)) AS centres")), "moves")
+        edges = moves.selectExpr("centres[0] AS a", "explode(slice(centres, 2, size(centres))) AS b")
+        steps.append(moves.selectExpr("node", "centres[0] AS centre"))
+
+    labels = steps.pop().withColumnRenamed("centre", "component")
     for moves in reversed(steps):
-        traced = moves.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = checkpoint(traced.select("node", F.coalesce("component", "target").alias("component")))
+        traced = salted_left_join(moves, labels.withColumnRenamed("node", "centre"), "centre", left_id="node")
+        labels = materialize(traced.select("node", F.coalesce("component", "centre").alias("component")), "labels")
     return labels
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _moved(edges: DataFrame, end: str, moves: DataFrame) -> DataFrame:
-    return edges.join(moves.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("target", end)
-
-
-def _label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    nodes, a, b = _compact(pa.Table.from_batches(batches))
+def _contract_slices(edges_per_slice: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= edges_per_slice:
+            yield _contract(pa.Table.from_batches(held), seed)
+            held, size = [], 0
+    if size:
+        yield _contract(pa.Table.from_batches(held), seed)
+
+
+def _contract(edges: pa.Table, seed: int) -> pa.RecordBatch:
+    """Each node with the centre of its part of ``edges``: the node with the lowest ticket, a seeded hash."""
+    nodes, a, b = _compact(edges)
+    first, second = np.random.default_rng(seed).integers(2**64, size=2, dtype=np.uint64) | 1
+    tickets = nodes.astype(np.uint64) * first
+    by_ticket = np.argsort((tickets ^ tickets >> 32) * second)
+    place = np.argsort(by_ticket)
+    nodes, a, b = nodes[by_ticket], place[a], place[b]
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return pa.record_batch({"node": nodes, "centre": nodes[root]})
 
 
 def _compact(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +92,7 @@ def pagerank(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES, settl
     if (table := collect_if_small(arcs, 2 * small_graph_edges)) is not None:
         return edges.sparkSession.createDataFrame(_rank_in_memory(table, settled))
 
-    arcs = checkpoint(arcs)
+    arcs = materialize(arcs, "arcs")
     nodes = arcs.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"), F.sum("weight").alias("weight"))
     size = nodes.count()
     scores, moved = nodes.withColumn("score", F.lit(1 / size)), 1.0
@@ -88,7 +100,7 @@ def pagerank(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES, settl
         shares = scores.selectExpr("node AS a", "score / weight AS share")
         inflow = arcs.join(shares, "a").groupBy(F.col("b").alias("node")).agg(F.expr("sum(share * weight) AS inflow"))
         stepped = scores.withColumnRenamed("score", "before").join(inflow, "node")
-        stepped = checkpoint(stepped.withColumn("score", (1 - DAMPING) / size + DAMPING * F.col("inflow")))
+        stepped = materialize(stepped.withColumn("score", (1 - DAMPING) / size + DAMPING * F.col("inflow")), "scores")
         scores, moved = stepped.drop("before", "inflow"), stepped.selectExpr("sum(abs(score - before))").first()[0]
     return scores
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import tidy
-from hirelens.operators.graphs import SMALL_GRAPH_EDGES, connected_components
+from hirelens.operators.graphs import EDGES_PER_SLICE, connected_components
 from hirelens.operators.skew import ROWS_PER_LANE, salted_left_join, with_group_totals
 from hirelens.runtime import checkpoint
 from hirelens.schemas import LISTING_KEY
 
 
 def repost_clusters(
-    listings: DataFrame, rows_per_lane: int = ROWS_PER_LANE, small_graph_edges: int = SMALL_GRAPH_EDGES
+    listings: DataFrame, rows_per_lane: int = ROWS_PER_LANE, edges_per_slice: int = EDGES_PER_SLICE
 ) -> DataFrame:
     """Each listing's ``src_ord`` with its ``cluster_id``, the least one in its cluster, and ``cluster_size``.
 
@@ -25,7 +25,7 @@ def repost_clusters(
     firsts = checkpoint(firsts.drop("key"))
 
     links = with_group_totals(firsts.where("url != ''"), "url", "src_ord", {"b": F.min("a")}, rows_per_lane)
-    components = connected_components(links, small_graph_edges).withColumnRenamed("node", "a")
+    components = connected_components(links, edges_per_slice).withColumnRenamed("node", "a")
     members = salted_left_join(firsts, components, "a", left_id="src_ord", rows_per_lane=rows_per_lane)
     members = members.select("src_ord", F.coalesce("component", "a").alias("component"))
 

@@ -118,12 +118,12 @@ def test_only_small_tables_are_broadcast_whole(spark):
     assert parts == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
 
 
-@pytest.mark.parametrize("small_graph_edges", [20, 10_000])
-def test_components_follow_long_chains_and_hubs(spark, small_graph_edges):
+@pytest.mark.parametrize("edges_per_slice", [20, 10_000])
+def test_components_follow_long_chains_and_hubs(spark, as_on_a_cluster, edges_per_slice):
     chance = random.Random(4)
     edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(1, 200)]
     edges += [(chance.randrange(1000, 1400), chance.randrange(1000, 1400)) for _ in range(180)]
-    found = dict(tuples(connected_components(local_frame(spark, edges, "a long, b long"), small_graph_edges)))
+    found = dict(tuples(connected_components(local_frame(spark, edges, "a long, b long"), edges_per_slice)))
     expected = components_of((a, b) for a, b in edges if a != b)
     assert {node: expected[component] for node, component in found.items()} == expected
     assert len(set(found.values())) == len(set(expected.values()))

@@ -139,7 +139,7 @@ def test_repost_clusters_equal_a_graph_search(spark, any_data):
 
 def test_repost_clusters_with_hot_keys_and_a_large_graph(spark, awkward, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    clusters = repost_clusters(TableFolder(spark, awkward).read("jobs_raw"), rows_per_lane=2, small_graph_edges=5)
+    clusters = repost_clusters(TableFolder(spark, awkward).read("jobs_raw"), rows_per_lane=2, edges_per_slice=5)
     assert_same_rows(clusters, expected_clusters(awkward))
 
 
