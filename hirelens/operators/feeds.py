@@ -21,6 +21,7 @@ BOARD_URL = "https://board.example"
 
 # A listing stores this many characters of a posting's description.
 DESCRIPTION_LENGTH = 2000
+FILLED_FROM_SIDE = ("min_salary", "max_salary", "pay_period")
 
 # An answer's pay range around its single figure, and the description made from its fields.
 SURVEY_RANGE = (0.9, 1.1)
@@ -28,29 +29,45 @@ SURVEY_DESCRIPTION = "%s position. Category: %s. %s role, %s setting. Company si
 SURVEY_DESCRIPTION_FIELDS = ("job_title", "job_category", "employment_type", "work_setting", "company_size")
 
 
+def is_data_role(keywords: Sequence[str] = DATA_ROLE_KEYWORDS) -> Column:
+    """Whether a posting's lower-cased title holds one of the ``keywords``."""
+    return contains_any(F.lower("title"), keywords)
+
+
 def filter_by_title(postings: DataFrame, keywords: Sequence[str] = DATA_ROLE_KEYWORDS) -> DataFrame:
-    """The postings whose lower-cased title holds one of the ``keywords``."""
-    return postings.where(contains_any(F.lower("title"), keywords))
+    """The postings that are data roles."""
+    return postings.where(is_data_role(keywords))
 
 
-def backfill_salaries(postings: DataFrame, salaries: DataFrame | None) -> DataFrame:
-    """Fill a posting's missing pay bounds and period, each on its own, from the side table.
+def base_salaries(salaries: DataFrame) -> DataFrame:
+    """The rows of the side table that can fill a posting's pay."""
+    return salaries.where("compensation_type = 'BASE_SALARY' AND job_id IS NOT NULL")
+
 
-    A posting comes once for each base-salary row of its ``job_id``, with that row's ``salary_ord``,
-    or once with a null ``salary_ord`` if there is none. NaN and infinite bounds count as missing.
+def with_side_pay(postings: DataFrame, salaries: DataFrame) -> DataFrame:
+    """A posting once for each base-salary row of its ``job_id``, with that row's ``salary_ord`` and pay as ``side``.
+
+    Both are null if there is no such row. NaN and infinite bounds become null.
     """
-    bounds = {name: finite(name) for name in ("min_salary", "max_salary")}
-    postings = postings.withColumns(bounds)
+    side = F.struct(*FILLED_FROM_SIDE, "med_salary", "currency").alias("side")
+    base_pay = _with_finite_bounds(base_salaries(salaries)).select("job_id", "salary_ord", side)
+    return salted_left_join(_with_finite_bounds(postings), base_pay, "job_id", "src_ord", "salary_ord")
+
+
+def filled_from_side(joined: DataFrame) -> DataFrame:
+    """Fill the missing pay bounds and period of :func:`with_side_pay`, each on its own."""
+    return joined.withColumns({name: F.coalesce(name, f"side.{name}") for name in FILLED_FROM_SIDE})
+
+
+def backfill_salaries(postings: DataFrame, salaries: DataFrame | None) -> DataFrame:
+    """Postings with their missing pay filled from the side table, if there is one. See :func:`with_side_pay`."""
     if salaries is None:
-        return postings.withColumn("salary_ord", F.lit(None).cast("long"))
-    filled = (*bounds, "pay_period")
-    base_pay = (
-        salaries.where("compensation_type = 'BASE_SALARY'")
-        .withColumns(bounds)
-        .select("job_id", "salary_ord", F.struct(*filled).alias("side"))
-    )
-    joined = salted_left_join(postings, base_pay, "job_id", "src_ord", "salary_ord")
-    return joined.withColumns({name: F.coalesce(name, f"side.{name}") for name in filled}).drop("side")
+        return _with_finite_bounds(postings).withColumn("salary_ord", F.lit(None).cast("long"))
+    return filled_from_side(with_side_pay(postings, salaries)).drop("side")
+
+
+def _with_finite_bounds(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: finite(name) for name in ("min_salary", "max_salary")})
 
 
 def annualize_salary(postings: DataFrame, periods: Mapping[str, int] = FEED_PERIODS) -> DataFrame:

@@ -33,6 +33,11 @@ def struct(*parts: StructType, **columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+def pick(schema: StructType, *names: str) -> StructType:
+    """Some of the fields of ``schema``."""
+    return StructType([schema[name] for name in names])
+
+
 _PERIOD_PAY = struct(max_salary=DOUBLE, min_salary=DOUBLE, med_salary=DOUBLE, pay_period=TEXT)
 
 POSTINGS = struct(
@@ -74,6 +79,7 @@ LISTING = struct(
 )
 FEED_LISTINGS = struct(struct(src_ord=LONG, salary_ord=LONG), LISTING)
 JOBS_RAW = struct(struct(src_ord=LONG), LISTING, salary_min=TEXT, salary_max=TEXT)
+TYPED_LISTINGS = struct(JOBS_RAW, salary_min=MONEY, salary_max=MONEY)
 
 # Two listings with equal values in these columns are the same job.
 LISTING_KEY = ("job_title", "company", "location")
@@ -144,14 +150,17 @@ def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ())
     stored = {field.name: field.dataType for field in rows.schema}
     if missing := [name for name in schema.names if name not in stored and name not in optional]:
         raise ValueError(f"Missing columns {missing}; found {list(stored)}")
-    return rows.select(*[_typed(field.name, stored.get(field.name), field.dataType) for field in schema])
+    columns = [(field.name, stored.get(field.name), field.dataType) for field in schema]
+    return rows.select(*[name if given == wanted else typed(name, given, wanted) for name, given, wanted in columns])
 
 
-def _typed(name: str, stored: DataType | None, declared: DataType) -> Column | str:
-    if stored == declared:
-        return name
+def typed(name: str, stored: DataType | None, declared: DataType) -> Column:
+    """A column of the ``stored`` type, or an absent one, in the ``declared`` type; null where it does not fit."""
     value = F.lit(None) if stored is None else F.col(name)
-    if stored == TEXT and isinstance(declared, FractionalType):
+    if stored == TEXT and isinstance(declared, DecimalType):
+        # The cast refuses a zero with a vast exponent, and stalls on a number that is all but zero.
+        value = F.when(number_text(value).try_cast(DOUBLE) == 0, "0").otherwise(number_text(value))
+    elif stored == TEXT and isinstance(declared, FractionalType):
         value = number_text(value)
     elif stored == TEXT and isinstance(declared, IntegralType):
         # Dataframe tools write an integer column that has gaps as '2024.0'.

@@ -2,6 +2,7 @@
 
 Quotes are doubled, a backslash is an ordinary character, and a quoted field may span lines. Spark's
 defaults differ on all three and also trim values, so every read and write goes through this module.
+Because of the line breaks, each file is read by one task; deliver a large feed as many files.
 """
 
 import csv
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hirelens.runtime import scratch_folder
 from hirelens.sources import files
-from hirelens.sources.csv_splits import read_in_splits
 
 # Field texts that stand for a missing value, besides the empty one.
 NULL_WORDS = (
@@ -32,8 +33,6 @@ DIALECT = {
 }
 READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False}
 MAX_HEADER_BYTES = 1 << 16
-# A file above this size is shared among tasks, which takes a second pass over the input.
-SPLIT_ABOVE_BYTES = 512 << 20
 PLACE = "_place"
 
 
@@ -46,33 +45,34 @@ def place_in_scan() -> Column:
     )
 
 
+def header_line(spark: SparkSession, path: str) -> bytes:
+    """The first line of the first file in ``path``, without its LF."""
+    start = files.first_bytes(spark, path, MAX_HEADER_BYTES)
+    if len(start) == MAX_HEADER_BYTES and b"\n" not in start:
+        raise ValueError(f"The header of {path} does not end within {MAX_HEADER_BYTES} bytes")
+    return start.partition(b"\n")[0]
+
+
 def read_csv(
-    spark: SparkSession, path: str, null_words: Sequence[str] = NULL_WORDS, with_place: bool = False
+    spark: SparkSession, *paths: str, null_words: Sequence[str] = NULL_WORDS, with_place: bool = False
 ) -> DataFrame:
-    """Every column of a CSV file or folder as text, with empty fields and ``null_words`` as null.
+    """Every column of CSV files or folders as text, with empty fields and ``null_words`` as null.
 
-    All files of a folder must have the same header. One that differs fails the read, where Spark
-    would otherwise bind its columns by position. ``with_place`` adds each row's ``PLACE`` in the files.
+    All files must have the same header. One that differs fails the read, where Spark would otherwise
+    bind its columns by position. ``with_place`` adds each row's ``PLACE`` in the files.
     """
-    header = files.first_bytes(spark, path, MAX_HEADER_BYTES).partition(b"\n")[0]
+    header = header_line(spark, paths[0])
     names = next(csv.reader([header.decode("utf-8-sig")]))
-    rows = None
-    if files.size(spark, path) > SPLIT_ABOVE_BYTES:
-        listing = spark.read.load(path, format="binaryFile").select("path", "length")
-        if not listing.where(F.col("length") > SPLIT_ABOVE_BYTES).isEmpty():
-            rows = read_in_splits(listing, header, names, PLACE)
-    if rows is None:
-        rows = _read_whole_files(spark, path, header, names, with_place)
-    rows = rows if with_place else rows.drop(PLACE)
+    rows = _scan(spark, list(paths), header, names, with_place)
     return with_nulls(rows, names, null_words) if null_words else rows
 
 
-def _read_whole_files(spark: SparkSession, path: str, header: bytes, names: list[str], with_place: bool) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], header: bytes, names: list[str], with_place: bool) -> DataFrame:
     # Records are split at LF alone, since Spark rewrites quoted CR LF when it splits at CR LF. In a
     # file with such line ends, the CR then clings to each record's last field unless that is quoted.
     crlf = header.endswith(b"\r")
     stored = [*names[:-1], names[-1] + "\r"] if crlf and not header.endswith(b'"\r') else names
-    rows = spark.read.csv(path, StructType([StructField(name, StringType()) for name in stored]), **READ_OPTIONS)
+    rows = spark.read.csv(paths, StructType([StructField(name, StringType()) for name in stored]), **READ_OPTIONS)
     rows = rows.withColumn(PLACE, place_in_scan()) if with_place else rows
     return _without_carriage_returns(rows.withColumnRenamed(stored[-1], names[-1]), names) if crlf else rows
 
@@ -102,6 +102,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, mode="overwrite", emptyValue="", **DIALECT)
 
 
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Write a table that is known to be small as the one CSV file ``path``."""
+    parts = scratch_folder(rows.sparkSession, "csv")
+    write_csv(rows.coalesce(1), parts)
+    files.copy_only_file(rows.sparkSession, parts, path)
+
+
 def write_stage(rows: DataFrame, folder: str, name: str | None = None) -> str | None:
     """Overwrite the CSV stage ``name`` in ``folder`` and return its path.
 

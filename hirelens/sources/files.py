@@ -1,5 +1,7 @@
 """File operations through Hadoop, so that they work on every store that Spark can read."""
 
+import hashlib
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -10,6 +12,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def escape_glob(path: str) -> str:
+    """The glob that matches exactly ``path``, whatever characters that holds."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its store's scheme and without relative parts."""
     store, target = _resolve(spark, path)
@@ -34,16 +41,28 @@ def size(spark: SparkSession, path: str) -> int:
     return sum(store.getContentSummary(status.getPath()).getLength() for status in store.globStatus(target) or ())
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the data files in ``path``."""
+    store, target = _resolve(spark, path)
+    found = _data_files(store, store.globStatus(target) or ())
+    entries = sorted((file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in found)
+    return hashlib.sha256(repr(entries).encode()).hexdigest()
+
+
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """The start of the first non-empty data file in ``path``, decompressed."""
-    store, target = _resolve(spark, path)
-    file = next(_data_files(store, store.globStatus(target) or ()), None)
-    if file is None:
-        raise FileNotFoundError(f"No data found at {path}")
+    store, file = _first_file(spark, path)
     codec = _java_class(spark, "io.compress.CompressionCodecFactory")(store.getConf()).getCodec(file)
     return _drain(codec.createInputStream(store.open(file)) if codec else store.open(file), count)
 
 
+def copy_only_file(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the content of the one data file in ``folder`` to the file ``path``."""
+    store, file = _first_file(spark, folder)
+    target_store, target = _resolve(spark, path)
+    _java_class(spark, "io.IOUtils").copyBytes(store.open(file), target_store.create(target, True), 1 << 16, True)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small bookkeeping file; empty if there is none."""
     store, target = _resolve(spark, path)
@@ -103,6 +122,13 @@ def _resolve(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def _first_file(spark: SparkSession, path: str):
+    store, target = _resolve(spark, path)
+    if (status := next(_data_files(store, store.globStatus(target) or ()), None)) is None:
+        raise FileNotFoundError(f"No data found at {path}")
+    return store, status.getPath()
+
+
 def _data_files(store, statuses) -> Iterator:
     for status in statuses:
         if status.isDirectory():
@@ -110,7 +136,7 @@ def _data_files(store, statuses) -> Iterator:
             visible = (child for child in children if not child.getPath().getName().startswith(("_", ".")))
             yield from _data_files(store, visible)
         elif status.getLen():
-            yield status.getPath()
+            yield status
 
 
 def _drain(stream, count: int) -> bytes:

@@ -1,17 +1,19 @@
 """Reading Parquet or CSV against a declared schema, and writing Parquet."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelens import schemas
 from hirelens.operators.bounded import broadcast_if_small
-from hirelens.runtime import materialize
+from hirelens.runtime import local_frame, materialize
 from hirelens.schemas import conform
 from hirelens.sources import files
-from hirelens.sources.csv_files import PLACE, place_in_scan, read_csv
+from hirelens.sources.csv_files import PLACE, header_line, place_in_scan, read_csv
 
 PARQUET_MAGIC = b"PAR1"
 
@@ -24,18 +26,31 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return files.first_bytes(spark, path, len(PARQUET_MAGIC)) == PARQUET_MAGIC
 
 
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with its own types, or a CSV table as text."""
+    return spark.read.parquet(path) if is_parquet(spark, path) else read_csv(spark, path)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet or CSV table with exactly the columns of ``schema``. See :func:`conform`."""
-    return conform(spark.read.parquet(path) if is_parquet(spark, path) else read_csv(spark, path), schema)
+    return conform(read_as_stored(spark, path), schema)
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_feed(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keep: Column | None = None,
+    shorten: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Like :func:`read_table`, for a feed whose first declared column is its row position.
 
-    Files that lack the column, as third-party downloads do, get positions in file order.
+    Files that lack the column, as third-party downloads do, get positions in file order. Only the rows to
+    ``keep`` are returned, with the columns in ``shorten`` replaced. Both apply before anything is stored,
+    and neither changes a position.
     """
-    position, *fields = schema.fields
-    return _read_ordered(spark, path, [(position.name,)], lambda _: StructType(fields))[0]
+    rows, parquet = _scan(spark, path)
+    return _ordered(rows, parquet, schema.names[:1], StructType(schema.fields[1:]), keep=keep, shorten=shorten)
 
 
 def read_listings(spark: SparkSession, path: str) -> tuple[DataFrame, tuple[str, ...]]:
@@ -43,36 +58,63 @@ def read_listings(spark: SparkSession, path: str) -> tuple[DataFrame, tuple[str,
 
     ``seniority`` and ``date_posted`` may be absent. Salary bounds stay as stored, text or numbers.
     """
-
-    def declared(stored: StructType) -> StructType:
-        bounds = {field.name: field.dataType for field in stored if field.name in ("salary_min", "salary_max")}
-        return schemas.struct(schemas.LISTING, **bounds)
-
-    return _read_ordered(spark, path, LISTING_ORDERS, declared, optional=("seniority", "date_posted"))
-
-
-def _read_ordered(
-    spark: SparkSession,
-    path: str,
-    orders: Sequence[tuple[str, ...]],
-    declared: Callable[[StructType], StructType],
+    rows, parquet = _scan(spark, path)
+    order = next((names for names in LISTING_ORDERS if set(names) <= set(rows.columns)), LISTING_ORDERS[-1])
+    bounds = {field.name: field.dataType for field in rows.schema if field.name in ("salary_min", "salary_max")}
+    schema = schemas.struct(schemas.LISTING, **bounds)
+    return _ordered(rows, parquet, order, schema, optional=("seniority", "date_posted")), order
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], schema: StructType, positions_after: int) -> DataFrame:
+    """Like :func:`read_feed`, for single CSV files whose headers may differ. Empty files hold no rows."""
+    by_header = defaultdict(list)
+    for path in paths:
+        if files.size(spark, path):
+            by_header[header_line(spark, path)].append(path)
+    position, feeds, unnumbered = schema.names[0], [local_frame(spark, [], schema)], []
+    for alike in by_header.values():
+        rows = read_csv(spark, *alike, with_place=True)
+        if position in rows.columns:
+            feeds.append(conform(rows, schema))
+        else:
+            unnumbered.append(conform(rows, StructType([*schema.fields[1:], rows.schema[PLACE]])))
+    if unnumbered:
+        numbered = _ordered(reduce(DataFrame.union, unnumbered), False, [position], StructType(schema.fields[1:]))
+        feeds.append(numbered.withColumn(position, F.col(position) + positions_after))
+    return reduce(DataFrame.union, feeds)
+
+
+def _scan(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
+    """A table as stored, with each row's ``PLACE``, and whether it is Parquet."""
+    if is_parquet(spark, path):
+        return spark.read.parquet(path).withColumn(PLACE, place_in_scan()), True
+    return read_csv(spark, path, with_place=True), False
+
+
+def _ordered(
+    rows: DataFrame,
+    parquet: bool,
+    order: Sequence[str],
+    schema: StructType,
     optional: Collection[str] = (),
-) -> tuple[DataFrame, tuple[str, ...]]:
-    """A table with the first of ``orders`` that it has in front, or else the last, made from file order.
+    keep: Column | None = None,
+    shorten: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """``rows`` in ``schema`` behind their ``order`` columns, or behind one of that name made from file order.
 
     Jobs scan their input more than once, so CSV is parsed a single time and kept as Parquet.
     """
-    parquet = is_parquet(spark, path)
-    rows = spark.read.parquet(path) if parquet else read_csv(spark, path, with_place=True)
-    if order := next((names for names in orders if set(names) <= set(rows.columns)), None):
-        schema = schemas.struct(schemas.struct(**dict.fromkeys(order, schemas.LONG)), declared(rows.schema))
-        rows = conform(rows, schema, optional)
-        return rows if parquet else materialize(rows, "landed"), order
-
-    rows = rows.withColumn(PLACE, place_in_scan()) if parquet else rows
-    schema = declared(rows.schema)
-    placed = materialize(conform(rows, StructType([*schema, rows.schema[PLACE]]), optional), "landed")
-    return _in_file_order(placed, *orders[-1]).select(*orders[-1], *schema.names), orders[-1]
+    keep = F.lit(True) if keep is None else keep
+    if set(order) <= set(rows.columns):
+        rows = conform(rows, schemas.struct(schemas.struct(**dict.fromkeys(order, schemas.LONG)), schema), optional)
+        rows = rows.where(keep).withColumns(dict(shorten or {}))
+        return rows if parquet else materialize(rows, "landed")
+
+    # Of a row that is not kept, only the place is stored, as it counts for the positions of later ones.
+    rows = conform(rows, StructType([*schema, rows.schema[PLACE]]), optional).withColumn("_kept", keep)
+    content = F.when(F.col("_kept"), F.struct(*schema.names))
+    rows = rows.withColumns(dict(shorten or {})).select(PLACE, content.alias("row"))
+    return _in_file_order(materialize(rows, "landed"), *order).where("row IS NOT NULL").select(*order, "row.*")
 
 
 def _in_file_order(placed: DataFrame, name: str) -> DataFrame:
