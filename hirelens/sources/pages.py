@@ -103,25 +103,29 @@ class CardReader:
     def _locate(self, tags: list[str]) -> tuple[dict[Selector, list[int]], list[int]]:
         """The places of the start tags that fit each selector, and the place where each element ends."""
         starts, ends = defaultdict(list), [len(tags)] * len(tags)
-        stack, open_by_name = [], defaultdict(int)
+        stack, open_by_name, open_by_selector = [], defaultdict(int), defaultdict(int)
         for place, (name, closes, childless, fits, _) in enumerate(map(self.describe, tags)):
             if closes:
                 closed = None
                 while closed != name and open_by_name[name]:
-                    start, closed, _ = stack.pop()
+                    start, closed, fitted = stack.pop()
                     ends[start] = place
                     open_by_name[closed] -= 1
+                    for selector in fitted:
+                        open_by_selector[selector] -= 1
                 continue
             for selector in fits:
                 if selector.child_of and not (stack and selector.child_of in stack[-1][2]):
                     continue
-                if not selector.inside or any(selector.inside in outer for _, _, outer in reversed(stack)):
+                if not selector.inside or open_by_selector[selector.inside]:
                     starts[selector].append(place)
             if childless:
                 ends[place] = place
             else:
                 stack.append((place, name, fits))
                 open_by_name[name] += 1
+                for selector in fits:
+                    open_by_selector[selector] += 1
         return starts, ends
 
     def _describe(self, markup: str) -> tuple[str, bool, bool, list[Selector], str | None]:

@@ -1,5 +1,6 @@
 """Job cards in saved pages. The pages, including the broken ones, are made up."""
 
+import time
 import html
 import random
 
@@ -75,6 +76,12 @@ def test_deep_nesting_is_no_problem():
     assert field(card("<b>" * 20_000 + "a")) == ["a"]
 
 
+def test_unclosed_links_take_linear_time():
+    started = time.process_time()
+    assert field("<a>" * 50_000 + card("a")) == ["a"]
+    assert time.process_time() - started < 1
+
+
 def test_cards_before_unreadable_markup_are_kept():
     assert field(card("a") + "&#" + "9" * 5000 + ";<![bogus[<")[0] == "a"
 
