@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hirelens.operators.numbering import number_rows
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -26,13 +27,15 @@ def planner_broadcasts(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A join side that is broadcast if it has at most ``max_rows``, and shuffled otherwise.
+    """A join side that is broadcast if it has at most ``max_rows`` and few bytes, and shuffled otherwise.
 
     Use it for aggregates. The planner cannot tell that they are small, and would shuffle the large
     side by a skewed key before it finds out. Stored tables need no help, as it knows their size.
     """
     table = collect_if_small(rows, max_rows)
-    return rows if table is None else F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+    if table is None or table.nbytes > MAX_BROADCAST_BYTES:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
 def broadcast_in_parts(rows: DataFrame, key: str, max_rows: int) -> Iterator[Broadcast]:

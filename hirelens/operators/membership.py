@@ -1,8 +1,11 @@
-"""Flagging rows by whether another table has their key."""
+"""Flagging or filtering rows by whether another table has their key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most 2**22 cells of 64 bits, however many keys it holds, so it can always be broadcast.
+FILTER_CELL_BITS = 22
+
 
 def flag_members(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
     """Add the never-null flag ``name``: whether ``others`` has the row's ``key``.
@@ -12,3 +15,14 @@ def flag_members(rows: DataFrame, others: DataFrame, key: str, name: str) -> Dat
     # Both sides need their alias: a bare name resolves to the inner table even when marked as outer.
     matches = others.alias("others").where(F.col(f"others.{key}") == F.col(f"flagged.{key}").outer())
     return rows.alias("flagged").withColumn(name, matches.exists())
+
+
+def bloom_filtered(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key``, a 64-bit hash, is in ``others``, and a few more. They are not shuffled.
+
+    Put it before a join that few rows survive. A key's high bits pick a cell, and its low ones three bits in it.
+    """
+    cell = F.shiftrightunsigned(key, 64 - FILTER_CELL_BITS).alias("_cell")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (0, 6, 12))
+    cells = others.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS _set"))
+    return rows.select("*", cell).join(F.broadcast(cells), "_cell").where(f"({bits}) & ~_set = 0").drop("_cell", "_set")

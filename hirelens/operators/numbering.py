@@ -1,4 +1,4 @@
-"""Row numbers and ranks."""
+"""Row numbers, running totals and ranks."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.runtime import checkpoint
+from hirelens.runtime import checkpoint, local_frame, materialize
 
 # monotonically_increasing_id() keeps the row's place in this many low bits and its partition above.
 PLACE_BITS = 33
@@ -29,6 +29,27 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.select((F.col("_slot") + F.lit(shifts)[partition]).alias(name), "*").drop("_slot")
 
 
+def running_totals(rows: DataFrame, order: Sequence[str], *weights: str) -> tuple[DataFrame, dict[str, int]]:
+    """``rows`` with ``<weight>_before``, its sum over the earlier rows in the unique ``order``, and the grand totals.
+
+    Rows are dealt into ranges and summed within each. Only one sum per range is gathered. The ranges are
+    stored first: they come from sampling, so dealing them again could move rows.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "ranges")
+    totals, offsets = dict.fromkeys(weights, 0), []
+    for number, *sums in sorted(ranged.groupBy("range").sum(*weights).collect()):
+        offsets.append((number, list(totals.values())))
+        totals = {name: totals[name] + value for name, value in zip(weights, sums)}
+
+    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {
+        f"{name}_before": F.col("offsets")[place] + F.sum(name).over(so_far) - F.col(name)
+        for place, name in enumerate(weights)
+    }
+    starts = F.broadcast(local_frame(rows.sparkSession, offsets, "range int, offsets array<long>"))
+    return ranged.join(starts, "range").withColumns(before).drop("range", "offsets"), totals
+
+
 def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first ``k`` rows in ``order``, with their ``rank`` from 1 as the first column.
 

@@ -15,10 +15,13 @@ def sample_exact(rows: DataFrame, size: int, key: Sequence[str], seed: int = DEF
     Each row's ticket is a seeded hash of its unique ``key`` and the lowest tickets win, so the draw
     does not depend on row order, partitioning or retries. Tickets far above the expected cut are
     discarded at the scan; otherwise every task would send ``size`` rows to the final merge. The
-    margin is so wide that the chance of discarding a winner is below 1e-30.
+    margin is so wide that the chance of discarding a winner is below 1e-30. Only tickets and keys are
+    merged, to find the last winner. Whole rows then pass a filter where they lie.
     """
     ticket = F.xxhash64(F.lit(seed), *key)
     share = (size + 20 * math.sqrt(size) + 200) / max(rows.count(), 1)
     if share < 1:
         rows = rows.where(ticket <= int(share * 2**64) - 2**63)
-    return rows.orderBy(ticket, *key).limit(size)
+    places = rows.select(F.struct(ticket.alias("_ticket"), *key).alias("place"))
+    last = places.orderBy("place").limit(size).select(F.max("place")).scalar()
+    return rows.where(F.struct(ticket.alias("_ticket"), *key) <= last)

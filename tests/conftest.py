@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # Not UTC, so that a date that depends on the session's zone shows up as a failure.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,13 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in rows.columns)))
 
 
+def plan(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Sequence[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows in any order. Floats may differ in their last few digits."""
     actual, expected = (

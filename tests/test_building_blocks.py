@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hirelens.functions.numbers import percent
 from hirelens.operators.bounded import broadcast_if_small, broadcast_in_parts, planner_broadcasts
 from hirelens.operators.graphs import connected_components, pagerank
-from hirelens.operators.membership import flag_members
-from hirelens.operators.numbering import number_rows
+from hirelens.operators.membership import bloom_filtered, flag_members
+from hirelens.operators.numbering import number_rows, running_totals
 from hirelens.operators.quantiles import QUARTILES, exact_quantiles, value_counts
 from hirelens.operators.sampling import sample_exact
 from hirelens.operators.skew import salted_left_join, with_group_totals
@@ -30,6 +30,13 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, as_on_a_cluster
     assert count < 100 or numbered.rdd.getNumPartitions() > 1
 
 
+def test_running_totals_cross_partitions(spark, as_on_a_cluster):
+    weights = random.Random(1).choices(range(50), k=500)
+    summed, totals = running_totals(local_frame(spark, enumerate(weights), "n long, w long"), ["n"], "w")
+    assert totals == {"w": sum(weights)}
+    assert_same_rows(summed.select("n", "w_before"), [(n, sum(weights[:n])) for n in range(500)])
+
+
 def test_percentages_round_exact_halves_as_asked(spark):
     ratios = [(part, whole) for whole in (7, 16, 80, 400, 2000) for part in range(whole + 1)]
     rows = local_frame(spark, ratios, "part long, whole long")
@@ -105,6 +112,12 @@ def test_membership_ignores_repeats_and_nulls(spark):
     assert_same_rows(flag_members(rows, others, "name", "known"), [("a", True), ("b", False), (None, False)])
 
 
+def test_a_bloom_filter_keeps_every_member_and_few_others(spark):
+    rows = spark.range(100_000).select("id", F.xxhash64("id").alias("hash"))
+    passed = {number for number, _ in tuples(bloom_filtered(rows, rows.where("id < 20000"), "hash"))}
+    assert passed >= set(range(20_000)) and len(passed) < 20_010
+
+
 def test_the_planners_size_check_follows_its_setting(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     assert [planner_broadcasts(spark.range(count)) for count in (100, 1000, 10**18)] == [True, False, False]

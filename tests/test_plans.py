@@ -1,8 +1,6 @@
 """Physical plans keep the properties that large inputs depend on."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,7 +14,7 @@ from hirelens.queries.catalog import QUERIES
 from hirelens.queries.market import JOBS_ENRICHED_SQL
 from hirelens.runtime import checkpoint, spread
 from hirelens.sources.folders import TableFolder
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan
 
 ROW_BY_ROW = [
     "annualize_salary",
@@ -31,12 +29,6 @@ ROW_BY_ROW = [
 REPORTS = [name for name, query in QUERIES.items() if query.__module__.endswith((".demand", ".market", ".pay"))]
 
 
-def plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
 def largest_share(rows: DataFrame) -> float:
     sizes = [row["count"] for row in checkpoint(rows).groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
