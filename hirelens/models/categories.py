@@ -6,23 +6,22 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import words
-from hirelens.models.features import fit_encoder, split, with_skill_tokens
+from hirelens.models.features import fit_encoder, split, with_skill_tokens, word_tokens
 from hirelens.runtime import checkpoint, together
 from hirelens.schemas import Star
 from hirelens.vocabulary import OTHER
 
-VOCABULARY_SIZE = 20_000
+WORD_BUCKETS = 1 << 16
 
 
-def predict_job_category(star: Star, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+def predict_job_category(star: Star) -> DataFrame:
     """Every job's ``split`` and ``job_category``, with a ``predicted_category`` learned from the train split.
 
     The model is naive Bayes over the description's words and the job's skills, which trains in one
     pass of counting. The title is left out, as the labels were made from it. The prediction is null
     only if there is no job to learn from.
     """
-    tokens = F.concat(words("description"), "skill_tokens")
+    tokens = F.concat(word_tokens("description", WORD_BUCKETS), "skill_tokens")
     jobs = checkpoint(
         with_skill_tokens(star).select(
             "job_id", split(F.col("job_category") == OTHER).alias("split"), "job_category", tokens.alias("tokens")
@@ -33,9 +32,7 @@ def predict_job_category(star: Star, vocabulary_size: int = VOCABULARY_SIZE) ->
         return jobs.drop("tokens").withColumn("predicted_category", F.lit(None).cast("string"))
 
     indexer = StringIndexer(inputCol="job_category", outputCol="label", stringOrderType="alphabetAsc")
-    labels, encoder = together(
-        jobs.sparkSession, lambda: indexer.fit(examples), lambda: fit_encoder(examples, vocabulary_size)
-    )
+    labels, encoder = together(jobs.sparkSession, lambda: indexer.fit(examples), lambda: fit_encoder(examples))
     classifier = NaiveBayes(rawPredictionCol="", probabilityCol="")
     model = Pipeline(stages=[encoder, classifier]).fit(labels.transform(examples))
     predicted = F.lit(labels.labels)[F.col("prediction").cast("int")]

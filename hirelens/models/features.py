@@ -4,13 +4,12 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.text import words
 from hirelens.operators.baskets import known_pairs, skill_baskets
 from hirelens.schemas import Star
 
 # Every job whose id is a multiple of this is held out, so a job keeps its split as the table grows.
 TEST_EVERY = 5
-# A token in fewer training jobs than this would only be memorised.
-MIN_TOKEN_JOBS = 3
 SKILL_TOKEN = "skill="
 
 
@@ -31,13 +30,17 @@ def label_tokens(*columns: str) -> Column:
     return F.array(*[F.concat_ws("=", F.lit(name), F.lower(name)) for name in columns])
 
 
-def fit_encoder(examples: DataFrame, size: int) -> CountVectorizerModel:
-    """An encoder from ``tokens`` to 0/1 ``features``, over the ``size`` most common tokens.
+def word_tokens(text: str, buckets: int) -> Column:
+    """A token such as 'word=17' for each word of a text. Words are hashed, so any number of them has a place."""
+    return F.transform(words(text), lambda word: F.concat(F.lit("word="), F.pmod(F.xxhash64(word), F.lit(buckets))))
 
-    Ties go by name, which MLlib's own fit leaves open, so the same examples give the same model.
+
+def fit_encoder(examples: DataFrame) -> CountVectorizerModel:
+    """An encoder from ``tokens`` to 0/1 ``features``, with a feature for every token of the examples.
+
+    Tokens are skills, labels and word buckets, so their number does not grow with the jobs.
     """
-    counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    common = counts.where(F.col("count") >= MIN_TOKEN_JOBS).orderBy(F.desc("count"), "token").limit(size)
+    tokens = examples.select(F.explode("tokens")).distinct()
     # An encoder needs at least one token, and no job has the empty one.
-    vocabulary = [row.token for row in common.collect()] or [""]
+    vocabulary = sorted(token for (token,) in tokens.collect()) or [""]
     return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)

@@ -1,7 +1,7 @@
 """Learning pay from the jobs that state it.
 
 Role, level, place and skills scale pay rather than add to it, so the model is a ridge regression on its
-logarithm. The normal equations take one pass over the jobs, and their size depends only on the vocabulary.
+logarithm. Every skill and label has a feature of its own, and title words share hashed ones.
 """
 
 import math
@@ -12,8 +12,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import words
-from hirelens.models.features import SKILL_TOKEN, fit_encoder, label_tokens, split, with_skill_tokens
+from hirelens.models.features import SKILL_TOKEN, fit_encoder, label_tokens, split, with_skill_tokens, word_tokens
 from hirelens.operators.quantiles import MEDIAN, exact_quantiles, value_counts
 from hirelens.runtime import checkpoint, local_frame, together
 from hirelens.schemas import Star
@@ -24,7 +23,7 @@ MAX_LOG_RATIO = math.log(4)
 RIDGE = 1.0
 # Labels on this binary grid, 0.1% apart, add up exactly, so the order of the tasks cannot change the model.
 LABEL_STEPS = 1024
-VOCABULARY_SIZE = 600
+TITLE_WORD_BUCKETS = 1024
 
 
 class PayModel(NamedTuple):
@@ -35,27 +34,27 @@ class PayModel(NamedTuple):
     regression: LinearRegressionModel
 
 
-def predict_salaries(star: Star, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+def predict_salaries(star: Star) -> DataFrame:
     """Every job's ``split`` and ``salary_avg``, with a ``predicted_salary`` learned from the train split.
 
     Without any positive salary to learn from, the estimate is 1.
     """
     jobs = _described(star).withColumn("split", split(F.isnull("salary_avg")))
     estimate = F.lit(1.0)
-    if model := _fit(jobs.where("split = 'train'"), vocabulary_size):
+    if model := _fit(jobs.where("split = 'train'")):
         jobs = model.regression.transform(model.encoder.transform(jobs))
         plausible = F.least(F.greatest("prediction", F.lit(-MAX_LOG_RATIO)), F.lit(MAX_LOG_RATIO))
         estimate = model.median * F.exp(plausible)
     return jobs.select("job_id", "split", "salary_avg", estimate.alias("predicted_salary"))
 
 
-def skill_pay_effects(star: Star, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+def skill_pay_effects(star: Star) -> DataFrame:
     """By how many percent each skill changes pay, between jobs that are otherwise alike.
 
     A plain mean credits a skill with the pay of the roles, levels and other skills that come with it;
-    the regression holds those fixed. ``pay_effect_pct`` is null for a skill too rare to be in the model.
+    the regression holds those fixed. ``pay_effect_pct`` is null for a skill that no job with pay has.
     """
-    model = _fit(_described(star._replace(jobs=star.jobs.where("salary_avg > 0"))), vocabulary_size)
+    model = _fit(_described(star._replace(jobs=star.jobs.where("salary_avg > 0"))))
     weights = zip(model.encoder.vocabulary, model.regression.coefficients) if model else ()
     effects = local_frame(star.jobs.sparkSession, weights, "token string, weight double")
     named = star.skills.withColumn("token", F.concat(F.lit(SKILL_TOKEN), "skill_id")).join(effects, "token", "left")
@@ -66,22 +65,22 @@ def skill_pay_effects(star: Star, vocabulary_size: int = VOCABULARY_SIZE) -> Dat
 def _described(star: Star) -> DataFrame:
     """Each job's id and pay, with the ``tokens`` that the model may see."""
     labels = label_tokens("job_category", "seniority", "city", "work_model")
-    tokens = F.concat(labels, words("job_title"), "skill_tokens")
+    tokens = F.concat(labels, word_tokens("job_title", TITLE_WORD_BUCKETS), "skill_tokens")
     return checkpoint(with_skill_tokens(star).select("job_id", "salary_avg", tokens.alias("tokens")))
 
 
-def _fit(jobs: DataFrame, vocabulary_size: int) -> PayModel | None:
+def _fit(jobs: DataFrame) -> PayModel | None:
     """A model of the ``jobs`` with positive pay; None if there is none."""
     paid = jobs.where("salary_avg > 0")
     typical, encoder = together(
         jobs.sparkSession,
         lambda: exact_quantiles(value_counts(paid, [], "salary_avg"), [], MEDIAN).first(),
-        lambda: fit_encoder(paid, vocabulary_size),
+        lambda: fit_encoder(paid),
     )
     if typical is None:
         return None
     median = float(typical.median)
     label = F.rint(F.log(F.col("salary_avg") / median) * LABEL_STEPS) / LABEL_STEPS
     examples = encoder.transform(paid).withColumn("label", label).where(F.abs("label") <= MAX_LOG_RATIO)
-    regression = LinearRegression(solver="normal", regParam=RIDGE / typical.size, standardization=False)
+    regression = LinearRegression(regParam=RIDGE / typical.size, standardization=False)
     return PayModel(median, encoder, regression.fit(examples))
