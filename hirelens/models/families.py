@@ -1,79 +1,68 @@
 """Discovering role families from the skills that jobs ask for, whatever their titles.
 
-Jobs are 0/1 vectors over skills, grouped by k-means. On such vectors the result depends heavily on the
-first centres, and MLlib offers one random start per full run. Here many starts compete on a small
-sample, and the winner is refined by passes over all jobs, of which it then needs only a few.
+Jobs are 0/1 vectors over skills, grouped by k-means. Jobs with the same skills are one weighted point.
+On such vectors the result depends heavily on the first centres, so several starts compete.
 """
 
-from typing import NamedTuple
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.models.features import fit_encoder
 from hirelens.operators.baskets import skill_baskets
 from hirelens.operators.bounded import broadcast_if_small
-from hirelens.operators.sampling import DEFAULT_SEED, sample_exact
-from hirelens.runtime import checkpoint, ship_with_tasks
+from hirelens.operators.sampling import DEFAULT_SEED
+from hirelens.runtime import checkpoint, together
 
-ship_with_tasks(__name__)
+STARTS = 4
+MAX_PASSES = 200
+# A start has settled once no centre moves further than this in a pass.
+SETTLED_DISTANCE = 0.02
+JOBS_PER_TASK = 100_000
 
-START_SAMPLE_JOBS = 2000
-STARTS = 8
-MAX_PASSES = 30
-# The grouping is final once no more than this share of jobs is nearer to another family's mean.
-SETTLED_SHARE = 0.005
-# Bounds the broadcast centres. Only their rarest skills are left out, and not from the reported distances.
-MAX_CENTRE_CELLS = 500_000
 
-
-class Centres(NamedTuple):
-    """A column per family, with a row for each of ``skills`` and a last row of zeros for all others."""
-
-    skills: pa.Array
-    shares: np.ndarray
-
-    def distances(self, baskets: pa.ListArray) -> np.ndarray:
-        """For a 0/1 vector x and a centre m, the squared distance is |m|² plus 1 - 2m for each skill in x."""
-        rows = pc.index_in(baskets.flatten(), self.skills).fill_null(len(self.skills)).to_numpy()
-        offsets = baskets.offsets.to_numpy()
-        return (self.shares**2).sum(axis=0) + np.add.reduceat((1 - 2 * self.shares)[rows], offsets[:-1] - offsets[0])
-
-
-def cluster_jobs_by_skills(pairs: DataFrame, k: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_jobs_by_skills(
+    pairs: DataFrame, k: int = 8, seed: int = DEFAULT_SEED, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Each job that has skills with its ``skill_count``, its ``cluster_id`` below ``k`` and a ``distance``.
 
     The distance is the squared one to the mean of the job's family as returned, so it shows how typical
-    the job is. The same pairs and seed give the same families, however they are partitioned.
+    the job is. The same pairs and seed give the same families, however they are partitioned. It is an
+    error if no start settles within ``max_passes``.
     """
     columns = "job_id", "bigint(size(basket)) AS skill_count", "array_distinct(basket) AS basket"
     baskets = checkpoint(skill_baskets(pairs).selectExpr(*columns))
-    sample = sample_exact(baskets, START_SAMPLE_JOBS, ["job_id"], seed).toArrow()["basket"].combine_chunks()
-    family = _nearest(_best_start(sample, k, np.random.default_rng(seed))) if len(sample) else F.lit(0)
-
-    for _ in range(MAX_PASSES):
-        members = baskets.withColumn("cluster_id", family)
-        means = checkpoint(_family_means(members))
-        family = _nearest(_as_centres(means))
-        moving = members.select(F.avg((family != F.col("cluster_id")).cast("int"))).first()[0]
-        if (moving or 0) <= SETTLED_SHARE:
-            break
+    baskets = baskets.withColumn("tokens", F.col("basket").cast("array<string>"))
+    if jobs := baskets.count():
+        encoder = fit_encoder(baskets)
+        model = _tightest(_weighted_points(baskets, encoder, jobs), k, seed, max_passes)
+        members = model.transform(encoder.transform(baskets))
+    else:
+        members = baskets.withColumn("cluster_id", F.lit(0))
 
     mentions = members.withColumn("skill_id", F.explode("basket"))
-    placed = mentions.join(broadcast_if_small(means), ["cluster_id", "skill_id"])
+    placed = mentions.join(broadcast_if_small(_family_means(members)), ["cluster_id", "skill_id"])
+    # For a 0/1 vector x and a mean m, the squared distance is |m|² plus 1 - 2m for each skill in x.
     distance = F.expr("greatest(max(norm) + sum(1 - 2 * share), 0) AS distance")
     return placed.groupBy("job_id", "skill_count", "cluster_id").agg(distance)
 
 
-def _nearest(centres: Centres) -> Column:
-    @F.arrow_udf("int")
-    def nearest_family(baskets: pa.Array) -> pa.Array:
-        return pa.array(centres.distances(baskets).argmin(axis=1), pa.int32())
+def _weighted_points(baskets: DataFrame, encoder: CountVectorizerModel, jobs: int) -> DataFrame:
+    """The distinct baskets in a layout that depends on them alone, since the starts are drawn by position."""
+    distinct = baskets.groupBy("tokens").count().repartition(-(-jobs // JOBS_PER_TASK), "tokens")
+    return checkpoint(encoder.transform(distinct.sortWithinPartitions("tokens")).select("features", "count"))
+
 
-    # A nullable result would get a null check before the join, which calls the function a second time.
-    return F.coalesce(nearest_family("basket"), F.lit(0))
+def _tightest(points: DataFrame, k: int, seed: int, max_passes: int) -> KMeansModel:
+    kmeans = partial(KMeans, k=k, weightCol="count", predictionCol="cluster_id", tol=SETTLED_DISTANCE)
+    starts = [partial(kmeans(maxIter=max_passes + 1, seed=seed + start).fit, points) for start in range(STARTS)]
+    settled = [model for model in together(points.sparkSession, *starts) if model.summary.numIter <= max_passes]
+    if not settled:
+        raise RuntimeError(f"The role families did not settle within {max_passes} passes")
+    return min(settled, key=lambda model: model.summary.trainingCost)
 
 
 def _family_means(members: DataFrame) -> DataFrame:
@@ -85,36 +74,3 @@ def _family_means(members: DataFrame) -> DataFrame:
     )
     means = counts.selectExpr("cluster_id", "skill_id", "jobs / sum(firsts) OVER (PARTITION BY cluster_id) AS share")
     return means.selectExpr("*", "sum(share * share) OVER (PARTITION BY cluster_id) AS norm")
-
-
-def _as_centres(means: DataFrame) -> Centres:
-    cells = means.orderBy(F.desc("share"), "cluster_id", "skill_id").limit(MAX_CENTRE_CELLS).toArrow()
-    skills, rows = np.unique(cells["skill_id"].to_numpy(), return_inverse=True)
-    families, columns = np.unique(cells["cluster_id"].to_numpy(), return_inverse=True)
-    shares = np.zeros((len(skills) + 1, len(families)))
-    shares[rows, columns] = cells["share"].to_numpy()
-    return Centres(pa.array(skills), shares)
-
-
-def _best_start(sample: pa.ListArray, k: int, chance: np.random.Generator) -> Centres:
-    """The tightest result of several k-means++ runs on a sample of baskets."""
-    mentions = pc.dictionary_encode(sample.flatten())
-    skills, rows, jobs = mentions.dictionary, mentions.indices.to_numpy(), pc.list_parent_indices(sample).to_numpy()
-
-    def means_of(groups: list[np.ndarray]) -> Centres:
-        shares = [np.bincount(rows, group[jobs], len(skills) + 1) / group.sum() for group in groups]
-        return Centres(skills, np.column_stack(shares))
-
-    def run() -> Centres:
-        firsts, odds = [], np.ones(len(sample))
-        while len(firsts) < k and odds.any():
-            firsts.append(np.arange(len(sample)) == chance.choice(len(sample), p=odds / odds.sum()))
-            odds = means_of(firsts).distances(sample).min(axis=1)
-        centres, before = means_of(firsts), None
-        for _ in range(MAX_PASSES):
-            if np.array_equal(nearest := centres.distances(sample).argmin(axis=1), before):
-                break
-            centres, before = means_of([nearest == family for family in np.unique(nearest)]), nearest
-        return centres
-
-    return min((run() for _ in range(STARTS)), key=lambda centres: centres.distances(sample).min(axis=1).sum())

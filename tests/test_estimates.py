@@ -128,6 +128,23 @@ def test_a_skill_is_not_credited_with_the_pay_of_its_role(spark):
     assert effects == list(zip(names, [pytest.approx(20, abs=1), pytest.approx(0, abs=2), None]))
 
 
+def test_common_title_words_do_not_crowd_out_a_rarer_skill(spark):
+    # Each of 5,000 title words is in about 240 jobs, and the skill in 200.
+    title = "array_join(transform(sequence(1, 100), n -> concat('w', pmod(xxhash64(id, n), 5000))), ' ')"
+    jobs = spark.range(12_000).selectExpr(
+        "id AS job_id",
+        f"{title} AS job_title",
+        "if(id % 2 = 0, 'Analyst', 'Engineer') AS job_category",
+        "if(id < 200, 75e3, 5e4) * (1 + id % 2) AS salary_avg",
+    )
+    star = schemas.Star(
+        schemas.conform(jobs, schemas.FACT_JOBS, optional=schemas.FACT_JOBS.names),
+        frame(spark, schemas.DIM_SKILLS, [{"skill_id": 1, "skill_name": "rare"}]),
+        spark.range(200).selectExpr("id AS job_id", "1L AS skill_id"),
+    )
+    assert tuples(skill_pay_effects(star), "pay_effect_pct") == [(pytest.approx(50, abs=4),)]
+
+
 def test_every_skill_has_a_row_of_pay_effects(spark, any_data):
     names = [(skill["skill_name"],) for skill in stored_records(any_data, "dim_skills")]
     assert_same_rows(estimates.skill_pay_effects(spark, any_data).select("skill_name"), names)
@@ -165,8 +182,13 @@ def test_role_families_are_tight_and_their_distances_exact(spark, any_data):
     assert_sound_families(estimates.cluster_jobs_by_skills(spark, any_data), any_data)
 
 
-def test_role_families_settle_from_a_poor_start_whatever_the_split(spark, medium, as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr("hirelens.models.families.START_SAMPLE_JOBS", 12)
+def test_role_families_that_have_not_settled_are_an_error(spark, medium):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_jobs_by_skills(TableFolder(spark, medium).read("job_skills"), max_passes=1)
+
+
+def test_role_families_are_the_same_whatever_the_split(spark, medium, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr("hirelens.models.families.JOBS_PER_TASK", 500)
     pairs = TableFolder(spark, medium).read("job_skills")
     families = cluster_jobs_by_skills(pairs)
     assert_same_rows(cluster_jobs_by_skills(pairs.repartition(3, "skill_id")), families)
