@@ -1,8 +1,8 @@
 """Counting the skills that jobs ask for together.
 
 A basket is the array of one job's skill ids, so it is no longer than the skill dimension. Its
-combinations are never expanded into rows. Each task turns a block of baskets into one bitmap of jobs
-per skill and counts a combination by intersecting bitmaps, and only those counts are shuffled.
+pairs are never expanded into rows. Each task turns a block of baskets into one bitmap of jobs
+per skill and counts a pair by intersecting bitmaps, and only those counts are shuffled.
 """
 
 from collections.abc import Iterator
@@ -37,30 +37,10 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for skills, bitmaps in _bitmap_blocks(batches):
-            yield _count_extensions(skills, bitmaps, labels=skills, sets=skills[:, None])
+            yield _count_pairs(skills, bitmaps)
 
-    return _summed(baskets, count).toDF("a", "b", "job_count")
-
-
-def extension_counts(baskets: DataFrame, sets: np.ndarray) -> DataFrame:
-    """The ``job_count`` of each of ``sets`` plus one greater ``skill_id``, where it is above zero.
-
-    ``sets`` has one ascending row of skill ids per set, and ``set_no`` is the number of that row.
-    It is broadcast, so the caller must bound it.
-    """
-    shared = baskets.sparkSession.sparkContext.broadcast(sets)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for skills, bitmaps in _bitmap_blocks(batches):
-            present = np.flatnonzero(np.isin(shared.value, skills).all(axis=1))
-            yield _count_extensions(skills, bitmaps, labels=present, sets=shared.value[present])
-
-    return _summed(baskets, count)
-
-
-def _summed(baskets: DataFrame, count) -> DataFrame:
-    parts = baskets.select("basket").mapInArrow(count, "set_no long, skill_id long, job_count long")
-    return parts.groupBy("set_no", "skill_id").agg(F.sum("job_count").alias("job_count"))
+    parts = baskets.select("basket").mapInArrow(count, "a long, b long, job_count long")
+    return parts.groupBy("a", "b").agg(F.sum("job_count").alias("job_count"))
 
 
 def _bitmap_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -89,12 +69,11 @@ def _bitmaps(baskets: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield skills, bitmaps.reshape(len(skills), width)
 
 
-def _count_extensions(skills: np.ndarray, bitmaps: np.ndarray, labels: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
+def _count_pairs(skills: np.ndarray, bitmaps: np.ndarray) -> pa.RecordBatch:
     found = [np.empty((3, 0), np.int64)]
-    for label, members in zip(labels, np.searchsorted(skills, sets)):
-        jobs = np.bitwise_and.reduce(bitmaps[members])
-        words, later = np.flatnonzero(jobs), members[-1] + 1
+    for later, (skill, jobs) in enumerate(zip(skills, bitmaps), 1):
+        words = np.flatnonzero(jobs)
         counts = np.bitwise_count(bitmaps[later:].take(words, axis=1) & jobs[words]).sum(axis=1, dtype=np.int64)
         shared = np.flatnonzero(counts)
-        found.append(np.stack([np.full(len(shared), label), skills[later + shared], counts[shared]]))
-    return pa.record_batch(list(np.concatenate(found, axis=1)), ["set_no", "skill_id", "job_count"])
+        found.append(np.stack([np.full(len(shared), skill), skills[later + shared], counts[shared]]))
+    return pa.record_batch(list(np.concatenate(found, axis=1)), ["a", "b", "job_count"])

@@ -3,21 +3,17 @@
 import math
 from fractions import Fraction
 
-import numpy as np
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import row_total
-from hirelens.operators.baskets import extension_counts, known_pairs, pair_counts, skill_baskets
-from hirelens.operators.bounded import broadcast_if_small, collect_if_small
+from hirelens.operators.baskets import known_pairs, pair_counts, skill_baskets
+from hirelens.operators.bounded import broadcast_if_small
 from hirelens.operators.graphs import pagerank
 from hirelens.reports.demand import most_demanded, skill_counts
 from hirelens.runtime import checkpoint, local_frame
 
-# The most frequent sets that are gathered and broadcast while larger ones are searched for.
-MAX_BROADCAST_SETS = 200_000
-
 
 def skill_cooccurrence(skills: DataFrame, pairs: DataFrame, k: int = 10) -> DataFrame:
     """A symmetric ``k`` by ``k`` matrix: the jobs that name each two of the top skills, zero on the diagonal."""
@@ -64,24 +60,17 @@ def skill_centrality(skills: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def frequent_skill_sets(
-    skills: DataFrame,
-    pairs: DataFrame,
-    min_support: float = 0.005,
-    min_jobs: int = 10,
-    max_broadcast_sets: int = MAX_BROADCAST_SETS,
+    skills: DataFrame, pairs: DataFrame, min_support: float = 0.005, min_jobs: int = 10
 ) -> DataFrame:
-    """Every set of two or more skills that at least ``min_jobs``, and ``min_support`` of tagged jobs, name.
-
-    Sets grow by one skill per pass over the baskets, in memory that depends on the number of frequent
-    sets and not on the number of jobs. If there are too many sets to broadcast, FP-growth finds them.
-    """
-    baskets = checkpoint(skill_baskets(known_pairs(skills, pairs)).select("basket"))
+    """Every set of two or more skills that at least ``min_jobs``, and ``min_support`` of tagged jobs, name."""
+    baskets = checkpoint(skill_baskets(known_pairs(skills, pairs)).select(F.array_distinct("basket").alias("items")))
     jobs = baskets.count()
     enough = max(math.ceil(Fraction(str(min_support)) * jobs), min_jobs, 1)
-    sets = _grow_sets(baskets, enough, max_broadcast_sets)
-    if sets is None:
+    if enough > jobs:
+        sets = local_frame(pairs.sparkSession, [], "members array<long>, job_count long")
+    else:
         # Half a job less keeps the threshold exact when FP-growth multiplies it back and takes the ceiling.
-        model = FPGrowth(itemsCol="basket", minSupport=(enough - 0.5) / jobs).fit(baskets)
+        model = FPGrowth(minSupport=(enough - 0.5) / jobs).fit(baskets)
         sets = model.freqItemsets.toDF("members", "job_count").where("size(members) > 1")
 
     named = sets.withColumn("skill_id", F.explode("members")).join(skills, "skill_id")
@@ -89,27 +78,3 @@ def frequent_skill_sets(
     labelled = named.groupBy("members", "job_count").agg(names.alias("skill_set"))
     support = F.try_divide("job_count", F.lit(jobs))
     return labelled.select("skill_set", F.size("members").alias("set_size"), "job_count", support.alias("support"))
-
-
-def _grow_sets(baskets: DataFrame, enough: int, max_sets: int) -> DataFrame | None:
-    """The ``members`` and ``job_count`` of all frequent sets; None if there are more than ``max_sets``."""
-    found, sets = [], None
-    while sets is None or len(sets):
-        if sets is None:
-            counts = pair_counts(baskets)
-        else:
-            counts = extension_counts(baskets.where(F.size("basket") > sets.shape[1]), sets)
-        level = collect_if_small(counts.where(F.col("job_count") >= enough), max_sets - len(found))
-        if level is None:
-            return None
-        start, added, job_counts = (column.to_numpy() for column in level.columns)
-        grown = np.column_stack([start if sets is None else sets[start], added])
-        found += zip(grown.tolist(), job_counts.tolist())
-        sets = _extendable(grown)
-    return local_frame(baskets.sparkSession, found, "members array<long>, job_count long")
-
-
-def _extendable(sets: np.ndarray) -> np.ndarray:
-    """The frequent sets that can grow: those with a frequent sibling that ends in a greater skill."""
-    ordered = sets[np.lexsort(sets.T[::-1])]
-    return ordered[:-1][(ordered[:-1, :-1] == ordered[1:, :-1]).all(axis=1)]

@@ -133,16 +133,15 @@ def test_centrality_is_the_pagerank_of_shared_jobs(spark, any_data):
     assert_same_rows(network_queries.skill_centrality(spark, any_data), pagerank_of(weights))
 
 
-@pytest.mark.parametrize("max_broadcast_sets", [100, 100_000])
-def test_frequent_sets_equal_a_count_of_all_subsets(spark, awkward, max_broadcast_sets):
+def test_frequent_sets_equal_a_count_of_all_subsets_even_with_repeated_pairs(spark, awkward):
     jobs = [sorted(skills) for skills in skills_by_job(awkward).values()]
     counts = Counter(subset for job in jobs for size in range(2, len(job) + 1) for subset in combinations(job, size))
     expected = [
         ("|".join(subset), len(subset), count, count / len(jobs)) for subset, count in counts.items() if count >= 3
     ]
     assert len(expected) > 100 and max(size for _, size, _, _ in expected) > 4
-    tables = TableFolder(spark, awkward).skill_tables()
-    assert_same_rows(network.frequent_skill_sets(*tables, min_jobs=3, max_broadcast_sets=max_broadcast_sets), expected)
+    skills, pairs = TableFolder(spark, awkward).skill_tables()
+    assert_same_rows(network.frequent_skill_sets(skills, pairs.union(pairs), min_jobs=3), expected)
 
 
 def test_pair_counts_add_up_across_blocks(spark, medium, configure, monkeypatch):
