@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.bounded import broadcast_if_small
 from hirelens.operators.matching import first_entries
-from hirelens.operators.membership import flag_members
+from hirelens.operators.membership import bloom_filtered, flag_members
 from hirelens.operators.numbering import top, top_per_group
-from hirelens.runtime import checkpoint
+from hirelens.runtime import checkpoint, materialize
 
 # What ends a sentence, besides a line break. Plain replacing finds these several times faster than a pattern.
 SENTENCE_ENDS = (". ", "! ", "? ", "。")
@@ -20,6 +20,8 @@ SENTENCE_ENDS = (". ", "! ", "? ", "。")
 TOKEN = r"(?U)(?:(?<!\w)\.)?\w++(?:[-./]\w++)*+[+#]*+|\S"
 LONE_MARK = r"(?U)(?:^| )\W(?: |$)"
 MAX_TERM_WORDS = 3
+# The frame of a gap of some ``words`` from the token ``at``: a hash of the two tokens before and the one after.
+FRAME = "xxhash64(tokens[at - 2], tokens[at - 1], get(tokens, at + words)) AS frame"
 
 # A frame is trusted if this many different known skills fill it, and they are this share of its fillers.
 MIN_FRAME_SKILLS = 5
@@ -28,8 +30,6 @@ MIN_FRAME_PRECISION = 0.5
 MIN_TERM_FRAMES = 3
 # A candidate that shares this much of its letter trigrams with a known skill is another spelling of it.
 MIN_SYNONYM_SIMILARITY = 0.55
-# A frame is a 64-bit hash, so many fit into a broadcast.
-MAX_BROADCAST_FRAMES = 2_000_000
 
 
 def suggest_skill_keywords(postings: DataFrame, dictionary: DataFrame, k: int = 100) -> DataFrame:
@@ -43,7 +43,7 @@ def suggest_skill_keywords(postings: DataFrame, dictionary: DataFrame, k: int =
     """
     as_term = F.array_join(_tokens(F.col("skill_name")), " ")
     known = broadcast_if_small(dictionary.select(as_term.alias("term")).distinct())
-    fillers = _trusted_fillers(_gaps(postings), known)
+    fillers = _trusted_fillers(_sentences(postings), known)
 
     unknown = fillers.where(~F.col("known") & ~F.col("term").rlike(LONE_MARK))
     candidates = unknown.groupBy("term").agg(
@@ -74,8 +74,8 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
 
 
-def _gaps(postings: DataFrame) -> DataFrame:
-    """Each run of up to three words as a ``term``, with a hash of the two tokens before and the one after.
+def _sentences(postings: DataFrame) -> DataFrame:
+    """The ``tokens`` of each sentence, with two empty ones in front and one behind.
 
     A sentence counts once however often it is posted, so boilerplate and reposts add no evidence.
     """
@@ -85,26 +85,30 @@ def _gaps(postings: DataFrame) -> DataFrame:
     sentences = postings.select(F.explode(F.split(lines, "\n")).alias("line"))
     sentences = sentences.select(F.trim("line").alias("sentence")).distinct()
     padded = F.concat(F.lit(["", ""]), _tokens(F.col("sentence")), F.lit([""]))
-    sentences = checkpoint(sentences.select(padded.alias("tokens")))
-    runs = sentences.where("size(tokens) > 3").selectExpr("tokens", "explode(sequence(2, size(tokens) - 2)) AS at")
-    runs = runs.withColumn("words", F.expr(f"explode(sequence(1, least({MAX_TERM_WORDS}, size(tokens) - 1 - at)))"))
-    return runs.selectExpr(
-        "xxhash64(tokens[at - 2], tokens[at - 1], tokens[at + words]) AS frame",
-        "array_join(slice(tokens, at + 1, words), ' ') AS term",
-    )
+    return materialize(sentences.select(padded.alias("tokens")), "sentences").where("size(tokens) > 3")
+
+
+def _seeded_frames(places: DataFrame, known: DataFrame) -> DataFrame:
+    """The frames that enough known skills fill. Only places where a skill's first word stands are looked at."""
+    skills = known.selectExpr("split(term, ' ') AS skill").selectExpr("skill", "size(skill) AS words")
+    begun = places.join(skills.where(F.col("words") <= MAX_TERM_WORDS), F.expr("tokens[at] = skill[0]"))
+    seeds = begun.where("slice(tokens, at + 1, words) = skill").selectExpr(FRAME, "skill")
+    counts = seeds.groupBy("frame").agg(F.count_distinct("skill").alias("skills"))
+    return materialize(counts.where(F.col("skills") >= MIN_FRAME_SKILLS).select("frame"), "frames")
 
 
-def _trusted_fillers(gaps: DataFrame, known: DataFrame) -> DataFrame:
+def _trusted_fillers(sentences: DataFrame, known: DataFrame) -> DataFrame:
     """The ``uses`` of each ``term`` in each trusted ``frame``, its flag ``known`` and the frame's ``precision``."""
-    seeded = gaps.join(known, "term", "left_semi").groupBy("frame").agg(F.count_distinct("term").alias("skills"))
-    frames = broadcast_if_small(seeded.where(F.col("skills") >= MIN_FRAME_SKILLS).select("frame"), MAX_BROADCAST_FRAMES)
-    # Spark moves a broadcast filter below the count, which leaves out almost all n-grams. Too many
-    # frames to broadcast are joined after the count instead, where a common phrase is a single row.
-    uses = gaps.groupBy("frame", "term").agg(F.count("*").alias("uses")).join(frames, "frame", "left_semi")
-    fillers = checkpoint(flag_members(uses, known, "term", "known"))
+    places = sentences.selectExpr("tokens", "explode(sequence(2, size(tokens) - 2)) AS at")
+    gaps = places.withColumn("words", F.expr(f"explode(sequence(1, least({MAX_TERM_WORDS}, size(tokens) - 1 - at)))"))
+    frames = _seeded_frames(places, known)
+    # Nearly all gaps are stopped by their frame's hash, before their words are put together.
+    framed = bloom_filtered(gaps.selectExpr("*", FRAME), frames, "frame")
+    uses = framed.groupBy("frame", F.expr("array_join(slice(tokens, at + 1, words), ' ') AS term"))
+    uses = uses.agg(F.count("*").alias("uses")).join(frames, "frame", "left_semi")
+    fillers = materialize(flag_members(uses, known, "term", "known"), "fillers")
     precision = fillers.groupBy("frame").agg(F.expr("sum(if(known, uses, 0)) / sum(uses) AS precision"))
-    trusted = precision.where(F.col("precision") >= MIN_FRAME_PRECISION)
-    return fillers.join(broadcast_if_small(trusted, MAX_BROADCAST_FRAMES), "frame")
+    return fillers.join(broadcast_if_small(precision.where(F.col("precision") >= MIN_FRAME_PRECISION)), "frame")
 
 
 def _without_padded(candidates: DataFrame, known: DataFrame) -> DataFrame:

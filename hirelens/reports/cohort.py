@@ -36,15 +36,19 @@ Summary = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
 def cohort_qualification_rate(
     star: Star, cohort: DataFrame, min_coverage: float = MIN_COVERAGE, candidates_per_pass: int = CANDIDATES_PER_PASS
 ) -> DataFrame:
-    """For each candidate and job category, the number and share of jobs that they qualify for."""
+    """For each candidate and job category, the number and share of jobs that they qualify for.
+
+    Jobs of one category with the same skills are scored once.
+    """
 
     def count_by_category(jobs: pa.RecordBatch, candidates: np.ndarray, matched: np.ndarray) -> pa.RecordBatch:
         sizes = _basket_sizes(jobs)[:, None]
         qualifies = (matched / np.maximum(sizes, 1) >= min_coverage) | (sizes == 0)
         categories = pc.dictionary_encode(jobs["job_category"], null_encoding="encode")
         codes = categories.indices.to_numpy()
-        totals = np.bincount(codes)
-        counts = _sum_runs(qualifies[np.argsort(codes)], totals)
+        # Floats make the product fast, and hold these whole numbers exactly.
+        weights = np.eye(len(categories.dictionary))[:, codes] * jobs["count"].to_numpy()
+        totals, counts = weights.sum(axis=1).astype(np.int64), weights @ qualifies
         category, candidate = np.indices(counts.shape).reshape(2, -1)
         return pa.record_batch(
             {
@@ -56,7 +60,7 @@ def cohort_qualification_rate(
         )
 
     baskets = skill_baskets(known_pairs(star.skills, star.pairs))
-    jobs = star.jobs.join(baskets, "job_id", "left").select("job_category", "basket")
+    jobs = star.jobs.join(baskets, "job_id", "left").groupBy("job_category", "basket").count()
     schema = "candidate_id long, job_category string, total long, qualifies long"
     parts = _score(jobs, _held_skills(cohort, star.skills), count_by_category, schema, candidates_per_pass)
     counts = parts.groupBy("candidate_id", "job_category").agg(
