@@ -52,10 +52,10 @@ def salted_left_join(
 
     Each row of a hot key takes one lane of its own side and visits every lane of the other, so any two
     matching rows meet exactly once. Adaptive execution alone would not do: it never splits the right
-    side of a left join, nor a join that follows an aggregate. A stream's keys cannot be counted.
+    side of a left join, nor a join that follows an aggregate.
     """
     sides = (("_left", left, left_id), ("_right", right, right_id))
-    counted = {side: rows for side, rows, row_id in sides if row_id and not rows.isStreaming}
+    counted = {side: rows for side, rows, row_id in sides if row_id}
     # A broadcast join moves no left row, so there is nothing to balance.
     if not counted or planner_broadcasts(right):
         return left.join(right, key, "left")

@@ -21,6 +21,18 @@ ANY_VERSION = "v" + "[0-9]" * VERSION_DIGITS
 BUCKETED_TABLES = ("fact_jobs", "job_skills")
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str, buckets: int | None = None) -> dict[str, DataFrame]:
+    """Write ``tables`` side by side into ``folder``, and return them as written."""
+
+    def write(name: str) -> DataFrame:
+        if buckets and name in BUCKETED_TABLES:
+            return write_bucketed(tables[name], files.join(folder, name), buckets)
+        return write_table(tables[name], files.join(folder, name))
+
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, together(spark, *[partial(write, name) for name in tables])))
+
+
 class TableFolder:
     """A data folder or a warehouse.
 
@@ -76,9 +88,13 @@ class TableFolder:
         committed = self._committed() if written else ()
         return {number: path for number, path in written.items() if number in committed}
 
+    def version_path(self, number: int) -> str:
+        """The folder of a version, whether or not it exists."""
+        return files.join(self.path, f"v{number:0{VERSION_DIGITS}d}")
+
     def is_committed(self, number: int) -> bool:
         """Whether a version has been completed."""
-        return files.exists(self.spark, files.join(self._version_path(number), COMMIT_MARK))
+        return files.exists(self.spark, files.join(self.version_path(number), COMMIT_MARK))
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
@@ -86,22 +102,15 @@ class TableFolder:
         if number is None:
             started = files.matching(self.spark, files.join(self.path, ANY_VERSION))
             number = int(started[-1][-VERSION_DIGITS:]) + 1 if started else 1
-        yield self._version_path(number)
-        files.write_note(self.spark, files.join(self._version_path(number), COMMIT_MARK))
+        yield self.version_path(number)
+        files.write_note(self.spark, files.join(self.version_path(number), COMMIT_MARK))
 
     def publish(
         self, tables: Mapping[str, DataFrame], number: int | None = None, buckets: int | None = None
     ) -> dict[str, DataFrame]:
         """Replace ``tables`` all at once, and return them as written. ``buckets`` applies to jobs and pairs."""
-
-        def write(name: str, path: str) -> DataFrame:
-            if buckets and name in BUCKETED_TABLES:
-                return write_bucketed(tables[name], path, buckets)
-            return write_table(tables[name], path)
-
         with self.new_version(number) as version:
-            written = together(self.spark, *[partial(write, name, files.join(version, name)) for name in tables])
-        return dict(zip(tables, written))
+            return write_tables(tables, version, buckets)
 
     def buckets(self) -> int | None:
         """The number of buckets that the stored jobs have, if any."""
@@ -118,9 +127,6 @@ class TableFolder:
         """This folder as it is now, so that a commit between two reads cannot mix old and new tables."""
         return TableFolder(self.spark, self.path, max(self._committed(), default=-1))
 
-    def _version_path(self, number: int) -> str:
-        return files.join(self.path, f"v{number:0{VERSION_DIGITS}d}")
-
     def _versions_with(self, name: str) -> dict[int, str]:
         paths = files.matching(self.spark, files.join(self.path, ANY_VERSION, name))
         return {int(path.split("/")[-2][1:]): path for path in paths}

@@ -1,39 +1,60 @@
-"""Reading arriving files as a stream, and starting streams so that they can be restarted."""
+"""Following a folder of arriving files, in batches that survive a restart."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hirelens import schemas
 from hirelens.sources import files
-from hirelens.sources.csv_files import READ_OPTIONS, with_nulls
+from hirelens.sources.tables import read_csv_files
 
 # The checkpoint lies inside the output, so that neither can be moved or reset without the other.
 CHECKPOINT_FOLDER = "_checkpoint"
+# By default Spark silently skips a file dated a week before the newest, as a backfill's files are.
+MAX_FILE_AGE = "36500d"
+FILE_FORMATS = ("parquet", "csv")
+POSITIONS_PER_BATCH = 1 << 38
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000, file_format: str = "parquet"
-) -> DataFrame:
-    """The rows of the Parquet or CSV files that appear in ``folder``, oldest file first.
+@dataclass(frozen=True)
+class Arrivals:
+    """The Parquet or CSV files that appear in ``folder``, oldest first and however old, as rows of ``schema``.
 
-    CSV files need LF line ends and a header with the declared columns in order; any other header
-    stops the stream.
+    CSV files are read as the batch jobs read them: by the names in each file's own header. Those that lack the
+    schema's first column, the position, are numbered in their order of arrival. A Parquet file's name must hold
+    no glob characters such as brackets, which make Spark read the other files of its batch twice.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    if file_format == "parquet":
-        return reader.schema(schema).parquet(folder)
-    if file_format != "csv":
-        raise ValueError(f"Unknown file format {file_format!r}; choose 'parquet' or 'csv'")
-    as_text = schemas.struct(**dict.fromkeys(schema.names, schemas.TEXT))
-    return schemas.conform(with_nulls(reader.csv(folder, as_text, **READ_OPTIONS), schema.names), schema)
-
 
-def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:
-    """Start a stream that goes on from its checkpoint.
-
-    With an ``interval`` such as '5 minutes' it keeps running. Without one, it ends when it has
-    processed the files that are there now.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", files.join(output_path, CHECKPOINT_FOLDER)).trigger(**trigger).start()
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    files_per_batch: int = 1000
+    file_format: str = "parquet"
+
+    def __post_init__(self):
+        if self.file_format not in FILE_FORMATS:
+            raise ValueError(f"Unknown file format {self.file_format!r}; choose one of {FILE_FORMATS}")
+
+    def follow(
+        self, take: Callable[[DataFrame, int], None], output_path: str, interval: str | None = None
+    ) -> StreamingQuery:
+        """Hand each batch's rows and id to ``take``, going on from the checkpoint in ``output_path``.
+
+        With an ``interval`` such as '5 minutes' the stream keeps running. Without one, it ends when it has
+        processed the files that are there now. After a stop, the last batch may come again with the same id.
+        """
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=MAX_FILE_AGE)
+        if self.file_format == "parquet":
+            writer = reader.schema(self.schema).parquet(self.folder).writeStream.foreachBatch(take)
+        else:
+            listing = reader.load(self.folder, "binaryFile", FILE_LISTING).select("path")
+            writer = listing.writeStream.foreachBatch(lambda batch, number: take(self._parsed(batch, number), number))
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return writer.trigger(**trigger).start(checkpointLocation=files.join(output_path, CHECKPOINT_FOLDER))
+
+    def _parsed(self, listing: DataFrame, batch_id: int) -> DataFrame:
+        paths = sorted({files.escape_glob(path) for (path,) in listing.collect()})
+        return read_csv_files(self.spark, paths, self.schema, batch_id * POSITIONS_PER_BATCH)

@@ -8,14 +8,14 @@ from hirelens.plans.outcome import Outcome
 from hirelens.sources import files
 from hirelens.sources.dictionary import load_skill_dictionary
 from hirelens.streaming import trackers
-from hirelens.streaming.arrivals import read_arrivals
+from hirelens.streaming.arrivals import Arrivals
 
-# The tables that a stream can maintain, and the rows that arrive for each.
+# The tables that a stream can maintain, and the columns that each needs of the arriving rows.
 ARRIVING_ROWS = {
     "raw-listings": schemas.POSTINGS,
     "current-listings": schemas.JOBS_RAW,
-    "skill-demand": schemas.POSTINGS,
-    "daily-postings": schemas.POSTINGS,
+    "skill-demand": schemas.pick(schemas.POSTINGS, "src_ord", "description"),
+    "daily-postings": schemas.pick(schemas.POSTINGS, "src_ord", "job_id", "title", "listed_time"),
     "card-sightings": schemas.RESULT_PAGES,
 }
 
@@ -40,26 +40,18 @@ def follow_arrivals(
     if table not in ARRIVING_ROWS:
         raise ValueError(f"Unknown table {table!r}; choose one of {list(ARRIVING_ROWS)}")
     files.require_apart(spark, output_path, arrivals_path)
-    stream = read_arrivals(spark, arrivals_path, ARRIVING_ROWS[table], files_per_batch, file_format)
-
-    if table == "raw-listings":
-        salaries = read_side_salaries(spark, salaries_path)
-        trackers.append_listings(stream, output_path, salaries, interval).awaitTermination()
-        rows = spark.read.schema(schemas.FEED_LISTINGS).parquet(output_path)
-    else:
-        tracker = _tracker(spark, table, output_path, dictionary_path)
-        tracker.start(stream, interval).awaitTermination()
-        rows = tracker.read()
-    return Outcome(rows, tables={table: rows})
-
-
-def _tracker(spark: SparkSession, table: str, path: str, dictionary_path: str | None) -> trackers.Tracker:
+    arrivals = Arrivals(spark, arrivals_path, ARRIVING_ROWS[table], files_per_batch, file_format)
     match table:
+        case "raw-listings":
+            tracker = trackers.RawListings(spark, output_path, read_side_salaries(spark, salaries_path))
         case "current-listings":
-            return trackers.CurrentListings(spark, path)
+            tracker = trackers.CurrentListings(spark, output_path)
         case "skill-demand":
-            return trackers.SkillDemand(spark, path, load_skill_dictionary(spark, dictionary_path))
+            tracker = trackers.SkillDemand(spark, output_path, load_skill_dictionary(spark, dictionary_path))
         case "daily-postings":
-            return trackers.DailyPostings(spark, path)
+            tracker = trackers.DailyPostings(spark, output_path)
         case _:
-            return trackers.CardSightings(spark, path)
+            tracker = trackers.CardSightings(spark, output_path)
+    arrivals.follow(tracker.update, output_path, interval).awaitTermination()
+    rows = tracker.read()
+    return Outcome(rows, tables={table: rows})

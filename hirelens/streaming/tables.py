@@ -1,5 +1,6 @@
 """A keyed Parquet table that a stream upserts into, exactly once per batch."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from hirelens.sources.folders import TableFolder
 MIN_CHANGES_TO_FOLD = 8
 # However small they are, more sets of changes than this make the table slow to list.
 MAX_CHANGES = 256
+SNAPSHOT_NOTE = "_LATEST_SNAPSHOT"
 
 
 class UpsertTable:
@@ -23,7 +25,8 @@ class UpsertTable:
     are several and they reach half its size, which keeps the average cost of an upsert proportional
     to the batch.
 
-    Each batch commits as the version with its id, and one that is replayed after a stop is skipped.
+    Each batch commits as the version with its id, and one that is replayed after a stop is skipped. Ids
+    have no gaps, so the live versions are found by counting up from a note of the latest snapshot.
     """
 
     def __init__(
@@ -45,6 +48,11 @@ class UpsertTable:
         rows = self._scan(snapshot + changes)
         return self.combine(rows) if len(snapshot + changes) > 1 else rows
 
+    def stored_before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches, unmerged, so that a key may come more than once."""
+        snapshot, changes = self._live_parts(batch_id)
+        return self._scan(snapshot + changes)
+
     def combine(self, rows: DataFrame) -> DataFrame:
         """One row per key of ``rows``. The aggregates combine on the map side, so hot keys are cheap."""
         return rows.groupBy(*self.key).agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in self.merge.items()])
@@ -60,24 +68,39 @@ class UpsertTable:
         else:
             part = "changes"
         # Sorted files let a reader that filters by key skip most of them.
-        self.folder.publish({part: self.combine(rows).sortWithinPartitions(*self.key)}, batch_id)
+        self._publish(part, self.combine(rows).sortWithinPartitions(*self.key), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of a batch. For tables that stay small."""
         if not self.folder.is_committed(batch_id):
-            self.folder.publish({"snapshot": rows}, batch_id)
+            self._publish("snapshot", rows, batch_id)
 
     def superseded(self) -> list[str]:
         """The versions that are folded into the latest snapshot; expire them with your own retention policy."""
-        _, live = self._live_parts()
-        folded = [path for path in self.folder.history("changes").values() if path not in live]
+        folded_at = max(self.folder.history("snapshot"), default=-1)
+        folded = [path for number, path in self.folder.history("changes").items() if number < folded_at]
         return sorted(path.rpartition("/")[0] for path in self.folder.superseded("snapshot") + folded)
 
-    def _live_parts(self) -> tuple[list[str], list[str]]:
-        """The latest snapshot, if any, and the changes since."""
-        changes, snapshots = self.folder.history("changes"), self.folder.history("snapshot")
-        folded_at = max(snapshots, default=-1)
-        return list(snapshots.values())[-1:], [path for number, path in changes.items() if number > folded_at]
+    def _publish(self, part: str, rows: DataFrame, batch_id: int) -> None:
+        self.folder.publish({part: rows}, batch_id)
+        if part == "snapshot":
+            files.write_note(self.spark, files.join(self.folder.path, SNAPSHOT_NOTE), str(batch_id))
+
+    def _live_parts(self, before: float = math.inf) -> tuple[list[str], list[str]]:
+        """The latest snapshot, if any, and the changes since, among the versions ``before`` a batch."""
+        noted = files.read_note(self.spark, files.join(self.folder.path, SNAPSHOT_NOTE))
+        if noted and int(noted) < before and self.folder.is_committed(int(noted)):
+            number = int(noted)
+        else:
+            number = max((own for own in self.folder.history("snapshot") if own < before), default=0)
+        snapshot, changes = [], []
+        while number < before and self.folder.is_committed(number):
+            if files.exists(self.spark, path := files.join(self.folder.version_path(number), "snapshot")):
+                snapshot, changes = [path], []
+            else:
+                changes.append(files.join(self.folder.version_path(number), "changes"))
+            number += 1
+        return snapshot, changes
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:

@@ -9,45 +9,62 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from hirelens.functions.dates import utc_day
 from hirelens.functions.numbers import percent
+from hirelens.operators.bounded import planner_broadcasts
 from hirelens.operators.cleaning import categorize_title, clean_text_fields
-from hirelens.operators.feeds import adapt_postings, extract_job_cards
+from hirelens.operators.feeds import adapt_postings, base_salaries, extract_job_cards
 from hirelens.operators.matching import KeywordMatcher, under_rule
-from hirelens.runtime import spread, together
-from hirelens.schemas import DATE, DOUBLE, INT, LISTING_KEY, LONG, TEXT, TIMESTAMP, struct
+from hirelens.runtime import local_frame, scratch_folder, spread, together
+from hirelens.schemas import DATE, DOUBLE, FEED_LISTINGS, INT, LISTING_KEY, LONG, TEXT, TIMESTAMP, struct
 from hirelens.sources import files
-from hirelens.streaming import arrivals
+from hirelens.sources.buckets import write_bucketed
+from hirelens.sources.tables import write_table
 from hirelens.streaming.tables import UpsertTable
 
 
-def append_listings(
-    postings: DataFrame, output_path: str, salaries: DataFrame | None = None, interval: str | None = None
-) -> StreamingQuery:
-    """Append the raw listings of a stream of postings to a Parquet folder, each exactly once."""
-    writer = adapt_postings(postings, salaries).writeStream.format("parquet").option("path", output_path)
-    return arrivals.start(writer, output_path, interval)
-
-
 class Tracker(ABC):
-    """A stored table at ``path`` and the stream that maintains it."""
-
-    def __init__(self, path: str):
-        self.path = str(path)
+    """A stored table that is maintained batch by batch."""
 
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch. Repeating the latest batch changes nothing."""
+        """Take in the next batch. Repeating the latest batch changes nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the latest finished batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Feed ``stream`` into the table, going on from where an earlier run stopped."""
-        return arrivals.start(stream.writeStream.foreachBatch(self.update), self.path, interval)
+
+class RawListings(Tracker):
+    """From postings: their raw listings, each exactly once, in a Parquet folder with one partition per batch.
+
+    A side table of ``salaries`` that is too large to broadcast is stored by job id once, so that no batch has
+    to shuffle it. Postings without an id then go around the join, where they would all meet in one task.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, salaries: DataFrame | None = None):
+        self.spark, self.path, self.salaries = spark, str(path), salaries
+        self.bucketed = salaries is not None and not planner_broadcasts(salaries)
+        if self.bucketed:
+            folder = files.join(scratch_folder(spark, "base-salaries"), "rows")
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self.salaries = write_bucketed(base_salaries(salaries), folder, buckets)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        folder = files.join(self.path, f"batch={batch_id}")
+        if files.exists(self.spark, files.join(folder, "_SUCCESS")):
+            return
+        if self.bucketed:
+            listings = adapt_postings(batch.where("job_id IS NOT NULL"), self.salaries)
+            write_table(listings.union(adapt_postings(batch.where("job_id IS NULL"))), folder)
+        else:
+            write_table(adapt_postings(batch, self.salaries), folder)
+
+    def read(self) -> DataFrame:
+        if not files.exists(self.spark, files.join(self.path, "batch=*")):
+            return local_frame(self.spark, [], FEED_LISTINGS)
+        return self.spark.read.schema(FEED_LISTINGS).parquet(self.path).drop("batch")
 
 
 class CurrentListings(Tracker):
@@ -57,7 +74,6 @@ class CurrentListings(Tracker):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
         schema = struct(
             **dict.fromkeys(LISTING_KEY, TEXT),
             earliest=struct(src_ord=LONG, url=TEXT, source=TEXT),
@@ -94,7 +110,6 @@ class CardSightings(Tracker):
     """From saved result pages: per listing url, when it was first and last on the board, and its latest title."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
         latest = struct(fetched_at=TIMESTAMP, page_id=LONG, card_no=INT, job_title=TEXT)
         schema = struct(url=TEXT, sightings=LONG, page_count=LONG, first_seen=TIMESTAMP, latest=latest)
         merge = {"sightings": "sum", "page_count": "sum", "first_seen": "min", "latest": "max"}
@@ -125,12 +140,12 @@ class CardSightings(Tracker):
 class DailyPostings(Tracker):
     """From postings: rows and exact distinct ids per listing day and job category.
 
-    A ledger remembers the ids of each day. A batch recounts only the days that it has rows for. Rows
-    without a usable time are set aside in the ledger under a null day.
+    A ledger remembers the ids of each day. A batch adds its rows, and those of its ids that the ledger
+    lacks; nothing stored is counted again. Rows without a usable time are set aside in the ledger under a
+    null day.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(path)
         day = struct(listed_day=DATE, job_category=TEXT)
         ids = struct(day, job_id=TEXT, copies=LONG)
         self.ledger = UpsertTable(spark, files.join(path, "ledger"), ids, [*day.names, "job_id"], {"copies": "sum"})
@@ -139,21 +154,27 @@ class DailyPostings(Tracker):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumns({"listed_day": utc_day(F.col("listed_time")), "copies": F.lit(1).cast("long")})
-        # The days are bounded by the range that utc_day accepts, whatever the size of the batch.
-        _, days = together(
+        rows = categorize_title(dated, title="title").select(*self.ledger.schema.names)
+        earlier = self.ledger.stored_before(batch_id)
+        together(
             batch.sparkSession,
-            lambda: self.ledger.upsert(categorize_title(dated, title="title"), batch_id),
-            dated.select("listed_day").dropna().distinct().collect,
+            lambda: self.ledger.upsert(rows, batch_id),
+            lambda: self.table.upsert(self._additions(rows.where("listed_day IS NOT NULL"), earlier), batch_id),
         )
-        if not days:
-            return
-        # As a literal filter they reach the Parquet scan, which skips the ledger's other days.
-        touched = F.expr("listed_day IN ({})".format(", ".join(f"DATE '{day}'" for (day,) in days)))
-        recounted = self.ledger.read().where(touched).groupBy(*self.table.key).agg(
-            F.sum("copies").alias("row_count"), F.count("job_id").alias("posting_count")
+
+    def _additions(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        """What each id of a batch adds to its day's counts."""
+        # The days are bounded by the calendar. As literals they reach the scan, which skips the ledger's other
+        # days and, since a feed's ids rise, most of its earlier files.
+        days, least, greatest = rows.agg(F.collect_set("listed_day"), F.min("job_id"), F.max("job_id")).first()
+        touched = F.expr("listed_day IN ({})".format(", ".join(f"DATE '{day}'" for day in days) or "NULL"))
+        nearby = earlier.where(touched & F.col("job_id").between(least, greatest))
+        ids = self.ledger.combine(rows)
+        # The ledger is on the left, so a batch small enough to broadcast filters it without a shuffle.
+        seen = nearby.join(ids, self.ledger.key, "left_semi").select(*self.ledger.key, F.lit(True).alias("seen"))
+        return ids.join(seen.distinct(), self.ledger.key, "left").selectExpr(
+            *self.table.key, "copies AS row_count", "bigint(job_id IS NOT NULL AND seen IS NULL) AS posting_count"
         )
-        untouched = self.table.read().where(~touched)
-        self.table.replace(untouched.union(recounted).hint("rebalance"), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -167,7 +188,6 @@ class SkillDemand(Tracker):
     """From postings: per skill, the descriptions that name it, also as a share of all postings read."""
 
     def __init__(self, spark: SparkSession, path: str, dictionary: DataFrame):
-        super().__init__(path)
         self.matcher = KeywordMatcher(dictionary)
         schema = struct(skill_name=TEXT, skill_category=TEXT, posting_count=LONG, pct_of_postings=DOUBLE)
         self.table = UpsertTable(spark, path, schema, ["skill_name", "skill_category"], {"posting_count": "sum"})

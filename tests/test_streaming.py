@@ -1,5 +1,6 @@
 """The streaming jobs give the batch answer, whatever the batches and however often they are restarted."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
 
@@ -8,12 +9,13 @@ import pytest
 from hirelens import schemas
 from hirelens.operators import cleaning, feeds, tagging
 from hirelens.runtime import local_frame
+from hirelens.sources import files
 from hirelens.sources.csv_files import write_csv
 from hirelens.sources.folders import TableFolder
 from hirelens.streaming.jobs import follow_arrivals
-from hirelens.streaming.tables import UpsertTable
-from hirelens.streaming.trackers import DailyPostings
-from tests.support import assert_same_rows, frame, store, stored_records, tuples
+from hirelens.streaming.tables import SNAPSHOT_NOTE, UpsertTable
+from hirelens.streaming.trackers import DailyPostings, RawListings
+from tests.support import arrow_table, assert_same_rows, frame, plan, store, stored_records, tuples
 
 
 def grouped(rows, *key: str) -> dict[tuple, list[dict]]:
@@ -73,14 +75,15 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("table", STREAMS)
-def test_a_restart_neither_loses_nor_repeats_input(spark, awkward, tmp_path, table):
+def test_a_restart_neither_loses_nor_repeats_input_however_old(spark, awkward, tmp_path, table):
     source, batch_answer = STREAMS[table]
     records = stored_records(awkward, source)
     (tmp_path / "in").mkdir()
 
-    def follow(*parts: int):
+    def follow(*parts: int, days_old: int = 0):
         for part in parts:
-            store(tmp_path / "in" / f"{part}.parquet", schemas.TABLES[source], records[part::3])
+            path = store(tmp_path / "in" / f"{part}.parquet", schemas.TABLES[source], records[part::3])
+            os.utime(path, ((datetime.now(UTC) - timedelta(days_old)).timestamp(),) * 2)
         side_tables = f"{awkward}/posting_salaries.parquet", f"{awkward}/skill_keywords.parquet"
         folders = str(tmp_path / "in"), str(tmp_path / "out")
         return follow_arrivals(spark, table, *folders, *side_tables, files_per_batch=1).rows
@@ -90,7 +93,7 @@ def test_a_restart_neither_loses_nor_repeats_input(spark, awkward, tmp_path, tab
     # As if the job had stopped after storing its second batch but before Spark noted that.
     for note in (tmp_path / "out" / "_checkpoint" / "commits").glob("*1*"):
         note.unlink()
-    assert_same_rows(follow(1), batch_answer(TableFolder(spark, awkward)))
+    assert_same_rows(follow(1, days_old=30), batch_answer(TableFolder(spark, awkward)))
 
 
 def test_csv_files_can_arrive_and_undated_rows_are_set_aside(spark, tmp_path):
@@ -101,6 +104,36 @@ def test_csv_files_can_arrive_and_undated_rows_are_set_aside(spark, tmp_path):
     assert tuples(DailyPostings(spark, str(tmp_path / "out")).set_aside()) == [("Other", "1", 1)]
 
 
+def test_arriving_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    def deliver(name: str, title: str, columns: list[str], line_end: str) -> None:
+        feed = arrow_table(schemas.POSTINGS, [{"src_ord": -len(name), "title": title, "location": "Cork"}] * 2)
+        feed.to_pandas()[columns].to_csv(tmp_path / "in" / name, index=False, lineterminator=line_end)
+
+    def follow():
+        return follow_arrivals(spark, "raw-listings", f"{tmp_path}/in", f"{tmp_path}/out", file_format="csv").rows
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "empty.csv").touch()
+    names = schemas.POSTINGS.names
+    deliver("100% [new].csv", "Data reversed", names[::-1], "\r\n")
+    deliver("b.csv", "Data unnumbered", names[1:], "\n")
+    deliver("c.csv", "Data both", names[:0:-1], "\r\n")
+    follow()
+    deliver("a.csv", "Data later", names[1:], "\n")
+    rows = sorted(tuples(follow(), "src_ord", "job_title", "location"))
+    arrived = ("reversed", "unnumbered", "both", "later")
+    assert [row[1:] for row in rows] == [(f"Data {name}", "Cork") for name in arrived for _ in range(2)]
+    assert len({row[0] for row in rows[2:]}) == 6
+
+
+def test_a_large_side_table_is_bucketed_once_and_gives_the_same_listings(spark, awkward, tmp_path, as_on_a_cluster):
+    data = TableFolder(spark, awkward)
+    tracker = RawListings(spark, str(tmp_path), data.read("posting_salaries"))
+    tracker.update(data.read("postings"), 0)
+    assert_same_rows(tracker.read(), raw_listings(data))
+    assert plan(feeds.adapt_postings(data.read("postings"), tracker.salaries)).count(") Exchange") == 1
+
+
 def test_folding_changes_into_a_snapshot_keeps_the_rows(spark, tmp_path):
     schema = schemas.struct(name=schemas.TEXT, total=schemas.LONG)
     table = UpsertTable(spark, str(tmp_path), schema, ["name"], {"total": "sum"}, min_changes_to_fold=2)
@@ -113,3 +146,6 @@ def test_folding_changes_into_a_snapshot_keeps_the_rows(spark, tmp_path):
         assert_same_rows(table.read(), expected.items())
     assert len(table.superseded()) == 5
     assert not any(path.split(":")[-1] in file for path in table.superseded() for file in table.read().inputFiles())
+    # As if the job had stopped while noting its latest snapshot.
+    files.write_note(spark, str(tmp_path / SNAPSHOT_NOTE), "")
+    assert_same_rows(table.read(), expected.items())
