@@ -1,12 +1,14 @@
-"""Who is hiring. Jobs without a company are left out, and names are compared exactly."""
+"""Who is hiring. Jobs without a company are left out, and stored names are compared exactly."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.numbers import mean
+from hirelens.functions.text import squeeze
 from hirelens.operators.numbering import top, top_per_group
 from hirelens.reports.demand import by_demand
 from hirelens.schemas import Star
+from hirelens.sources.csv_files import NULL_WORDS
 
 # Tiers of companies, with the least and the greatest number of jobs in each.
 COMPANY_TIERS = {
@@ -57,3 +59,25 @@ def company_skill_profile(star: Star, k: int = 5) -> DataFrame:
     return leading.join(sizes, "company").selectExpr(
         "company", "rank", "skill_name", "job_count", "company_jobs", "job_count / company_jobs AS share"
     )
+
+
+def resolve_companies(postings: DataFrame) -> DataFrame:
+    """Every spelling of an employer in a feed, with the one ``canonical_name`` to count it under.
+
+    Spellings that differ only in case and white space share a ``company_key``. Its name is the tidied spelling
+    with most rows, and the earliest among ties. Words for a missing value name no employer.
+    """
+    spellings = postings.groupBy("company_name").agg(F.count("*").alias("rows"), F.min("src_ord").alias("first"))
+    spellings = spellings.withColumn("form", squeeze("company_name")).withColumn("company_key", F.lower("form"))
+    forms = spellings.groupBy("company_key", "form").agg(
+        F.sum("rows").alias("rows"), F.min("first").alias("first"), F.count("*").alias("spellings")
+    )
+    named = ~F.col("form").isin("", *NULL_WORDS)
+    employers = forms.where(named).groupBy("company_key").agg(
+        F.expr("min_by(form, struct(-rows, first)) AS canonical_name"),
+        F.sum("rows").alias("company_rows"),
+        F.sum("spellings").alias("spelling_count"),
+    )
+    return spellings.where(named).join(employers, "company_key").selectExpr(
+        "company_name", "company_key", "canonical_name", "rows AS spelling_rows", "company_rows", "spelling_count"
+    )
