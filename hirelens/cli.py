@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
+from hirelens.operators.integrity import IntegrityError
 from hirelens.plans import export, ingest, maintenance, refresh, report, transform, warehouse
 from hirelens.queries.catalog import QUERIES, run_query
 from hirelens.session import build_session
@@ -23,11 +24,15 @@ COMMANDS = {
     "tag": transform.extract_skills,
     "build-star": transform.build_star,
     "load": warehouse.load_warehouse,
+    "load-typed": warehouse.load_typed_listings,
     "describe": warehouse.describe_warehouse,
     "sql": warehouse.query_warehouse,
     "export": export.export_bi_tables,
     "report": report.write_market_report,
     "refresh": refresh.refresh_market,
+    "refresh-batch": refresh.refresh_from_batch,
+    "trace": ingest.trace_feed,
+    "history": transform.write_listing_history,
     "upsert": maintenance.upsert_listings,
     "merge-pairs": maintenance.merge_staged_pairs,
     "retag": maintenance.retag_skills,
@@ -76,6 +81,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         sys.stdout.write("".join(f"{name}: {_summary(query)}\n" for name, query in QUERIES.items()))
         return
     try:
-        COMMANDS[command](build_session(master, settings), **arguments).show()
-    except (AnalysisException, FileNotFoundError, ValueError, warehouse.IntegrityError) as problem:
+        outcome = COMMANDS[command](build_session(master, settings), **arguments)
+        outcome.show()
+    except (AnalysisException, FileNotFoundError, ValueError, IntegrityError) as problem:
         parser.exit(1, f"hirelens {command}: {problem}\n")
+    if outcome.refused:
+        parser.exit(1, f"hirelens {command}: the input was refused, and nothing was written\n")

@@ -9,6 +9,21 @@ from hirelens.operators.membership import flag_members
 from hirelens.schemas import Star
 
 
+class IntegrityError(Exception):
+    """A load was refused. ``violations`` has the number of offending rows of each table."""
+
+    def __init__(self, violations: dict[str, int]):
+        super().__init__(f"Nothing was loaded; rows with a null, repeated or unknown key: {violations}")
+        self.violations = violations
+
+
+def require_valid(star: Star) -> None:
+    """Raise :class:`IntegrityError` if any row breaks a key."""
+    violations = dict(invalid_rows(star).collect())
+    if any(violations.values()):
+        raise IntegrityError(violations)
+
+
 def mark_known(pairs: DataFrame, star: Star) -> DataFrame:
     """Add the flags ``known_job`` and ``known_skill``: whether the star has each id of a pair."""
     by_skill = flag_members(pairs, star.skills, "skill_id", "known_skill")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators import cleaning
+from hirelens.operators.baskets import known_pairs
+from hirelens.operators.bounded import broadcast_if_small
 from hirelens.operators.integrity import key_copies, mark_known
 from hirelens.operators.matching import first_entries
 from hirelens.operators.numbering import number_rows
 from hirelens.operators.skew import salted_left_join
-from hirelens.operators.tagging import build_dim_skills
-from hirelens.runtime import materialize
+from hirelens.operators.tagging import build_dim_skills, build_job_skills, tag_jobs
+from hirelens.runtime import materialize, spread
 from hirelens.schemas import LISTING_KEY, Star, conform
 
 # Outcomes of staged pairs that would break the bridge's keys.
@@ -45,6 +47,20 @@ def upsert_listings(stored: DataFrame, listings: DataFrame, order: Sequence[str]
     return conform(kept, merged).union(conform(changed, merged))
 
 
+def tag_upserted(star: Star, dictionary: DataFrame, whole_word: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The skills to add and the whole new bridge, for a star whose jobs come from :func:`upsert_listings`.
+
+    A kept job keeps its pairs with stored skills, once each. Any other gets exactly the skills that its texts
+    name now, so only those texts are read.
+    """
+    changed = spread(star.jobs.where("action != 'kept'"), "job_id")
+    tags = materialize(tag_jobs(changed, dictionary, whole_word), "tags")
+    added = broadcast_if_small(new_skills(star.skills, tags))
+    kept = known_pairs(star.skills, star.pairs).join(star.jobs.where("action = 'kept'"), "job_id", "left_semi")
+    fresh = build_job_skills(tags, ids_by_name(star.skills.union(added)))
+    return added, kept.select("job_id", "skill_id").distinct().union(fresh)
+
+
 def triage_staged_pairs(star: Star, staged: DataFrame) -> DataFrame:
     """Each distinct staged pair with its ``copies`` and its ``outcome``.
 
@@ -76,8 +92,18 @@ def extend_dim_skills(skills: DataFrame, tags: DataFrame, dictionary: DataFrame)
     kept = skills.join(listed, "skill_name", "left").select(
         "skill_id", "skill_name", F.coalesce("listed_as", "skill_category").alias("skill_category")
     )
+    return kept.union(new_skills(skills, tags))
+
+
+def new_skills(skills: DataFrame, tags: DataFrame) -> DataFrame:
+    """The skills that ``tags`` name and ``skills`` lack, with the next ids in order of first appearance."""
     new = build_dim_skills(tags.join(skills, "skill_name", "left_anti"))
-    return kept.union(new.withColumn("skill_id", F.col("skill_id") + _greatest(skills, "skill_id")))
+    return new.withColumn("skill_id", F.col("skill_id") + _greatest(skills, "skill_id"))
+
+
+def ids_by_name(skills: DataFrame) -> DataFrame:
+    """Each ``skill_name`` with its ``skill_id``; the first, should a name be stored twice."""
+    return broadcast_if_small(skills.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id")))
 
 
 def tag_changes(star: Star, tags: DataFrame) -> DataFrame:

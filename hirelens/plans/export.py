@@ -10,7 +10,7 @@ from hirelens.plans.outcome import Outcome
 from hirelens.reports import demand, fit, market
 from hirelens.runtime import checkpoint, together
 from hirelens.sources import files
-from hirelens.sources.csv_files import read_csv, write_csv
+from hirelens.sources.csv_files import read_csv, write_csv, write_csv_file
 from hirelens.sources.dictionary import load_profile
 from hirelens.sources.folders import TableFolder
 
@@ -23,6 +23,8 @@ CONTROL_TOTALS = {
     "skill_fit": "sum(bigint(job_count)) FILTER (WHERE you_have = 'Yes')",
 }
 
+SINGLE_FILES = ("dim_skills", "summary_stats", "skill_fit")
+
 SKILL_FIT = schemas.struct(
     schemas.DIM_SKILLS,
     job_count=schemas.LONG,
@@ -38,14 +40,16 @@ def export_bi_tables(
 ) -> Outcome:
     """Overwrite the five CSV exports in ``export_path``.
 
-    The outcome's rows are their :func:`manifest`.
+    Jobs and pairs are folders of part files. The other three have at most one row per skill, and are single
+    files such as ``skill_fit.csv``, so that a dashboard can point at them. The outcome's rows are the
+    :func:`manifest`.
     """
     warehouse = TableFolder(spark, warehouse_path)
     files.require_apart(spark, export_path, *map(warehouse.locate, schemas.STAR_TABLES), profile_path)
     star, profile = warehouse.star(), load_profile(spark, profile_path)
 
     def export(name: str, rows: DataFrame) -> None:
-        write_csv(rows, files.join(export_path, name))
+        (write_csv_file if name in SINGLE_FILES else write_csv)(rows, _location(export_path, name))
 
     def export_skills() -> None:
         stats = checkpoint(demand.skill_stats(star))
@@ -65,7 +69,7 @@ def export_bi_tables(
 
 def read_export(spark: SparkSession, export_path: str, name: str) -> DataFrame:
     """One export's columns as text. Only an empty field is null."""
-    return read_csv(spark, files.join(export_path, name), null_words=())
+    return read_csv(spark, _location(export_path, name), null_words=())
 
 
 def read_skill_fit(spark: SparkSession, export_path: str) -> DataFrame:
@@ -86,3 +90,7 @@ def manifest(spark: SparkSession, export_path: str) -> DataFrame:
         )
 
     return reduce(DataFrame.union, map(describe, CONTROL_TOTALS))
+
+
+def _location(export_path: str, name: str) -> str:
+    return files.join(export_path, f"{name}.csv" if name in SINGLE_FILES else name)

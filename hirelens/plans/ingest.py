@@ -3,9 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens import schemas
-from hirelens.operators import feeds
+from hirelens.operators import audits, feeds
 from hirelens.operators.sampling import DEFAULT_SEED, sample_exact
 from hirelens.plans.outcome import Outcome, measured
 from hirelens.reports.market import top_values
@@ -40,10 +41,10 @@ def ingest_postings(
     """
     files.require_apart(spark, output_path, postings_path, salaries_path)
     length = None if whole_descriptions else feeds.DESCRIPTION_LENGTH
-    postings, salaries = _read_postings(spark, postings_path, salaries_path)
+    postings, salaries = _read_data_roles(spark, postings_path, salaries_path, length)
     listings = _limited(feeds.adapt_postings(postings, salaries, description_length=length), limit, seed)
     listings, figures = measured(listings, **LISTING_FIGURES)
-    written, found = together(spark, lambda: write_table(listings, output_path), feeds.filter_by_title(postings).count)
+    written, found = together(spark, lambda: write_table(listings, output_path), postings.count)
     return Outcome(written, {"postings_found": found, **figures.get})
 
 
@@ -73,7 +74,7 @@ def ingest_feeds(
     files.require_apart(spark, output_path, postings_path, salaries_path, survey_path)
     chosen = []
     if postings_path is not None:
-        postings, salaries = _read_postings(spark, postings_path, salaries_path)
+        postings, salaries = _read_data_roles(spark, postings_path, salaries_path, feeds.DESCRIPTION_LENGTH)
         chosen.append(_limited(feeds.adapt_postings(postings, salaries), limit, seed))
     if survey_path is not None:
         chosen.append(_survey_listings(spark, survey_path))
@@ -113,6 +114,20 @@ def generate_listings(spark: SparkSession, output_path: str, size: int = 800, se
     return Outcome(write_table(listings, output_path), figures.get)
 
 
+def trace_feed(spark: SparkSession, postings_path: str, output_path: str, salaries_path: str | None = None) -> Outcome:
+    """Write where a full refresh puts each posting of a feed, and report the funnel from postings to jobs."""
+    files.require_apart(spark, output_path, postings_path, salaries_path)
+    postings = read_feed(spark, postings_path, schemas.POSTINGS, shorten={"description": F.lit("")})
+    traced, funnel = measured(
+        audits.trace_postings(postings, read_side_salaries(spark, salaries_path)),
+        postings="count(*)",
+        data_roles="count(job_id)",
+        raw_listings="coalesce(sum(listing_count), 0)",
+        cleaned_jobs="count_if(outcome = 'stored')",
+    )
+    return Outcome(write_table(traced, output_path), funnel.get)
+
+
 def read_side_salaries(spark: SparkSession, path: str | None) -> DataFrame | None:
     """The feed's side table of pay, or None if it is not given or does not exist."""
     if path is None:
@@ -123,10 +138,14 @@ def read_side_salaries(spark: SparkSession, path: str | None) -> DataFrame | Non
     return read_feed(spark, path, schemas.POSTING_SALARIES)
 
 
-def _read_postings(spark: SparkSession, postings_path: str, salaries_path: str | None) -> list[DataFrame | None]:
+def _read_data_roles(
+    spark: SparkSession, postings_path: str, salaries_path: str | None, description_length: int | None
+) -> list[DataFrame | None]:
+    """The feed's data roles and its side table. Other postings, and text that ingest cuts, are never stored."""
+    shorten = {"description": F.substring("description", 1, description_length)} if description_length else {}
     return together(
         spark,
-        lambda: read_feed(spark, postings_path, schemas.POSTINGS),
+        lambda: read_feed(spark, postings_path, schemas.POSTINGS, feeds.is_data_role(), shorten),
         lambda: read_side_salaries(spark, salaries_path),
     )
 

@@ -10,28 +10,46 @@ from pyspark.sql import functions as F
 from hirelens import schemas
 from hirelens.operators import merging, tagging
 from hirelens.operators.bounded import broadcast_if_small
+from hirelens.operators.integrity import require_valid
 from hirelens.plans.outcome import Outcome, measured
 from hirelens.runtime import checkpoint, materialize, spread
 from hirelens.sources.dictionary import load_skill_dictionary
-from hirelens.sources.folders import TableFolder
+from hirelens.sources.folders import TableFolder, write_tables
 from hirelens.sources.tables import read_listings, read_table
 
 
 def upsert_listings(
-    spark: SparkSession, listings_path: str, warehouse_path: str, output_path: str | None = None
+    spark: SparkSession,
+    listings_path: str,
+    warehouse_path: str,
+    output_path: str | None = None,
+    dictionary_path: str | None = None,
+    whole_word: bool = False,
+    jobs_only: bool = False,
 ) -> Outcome:
-    """Clean a batch of raw listings and merge it into ``fact_jobs``, keeping existing job ids.
+    """Clean a batch of raw listings and merge it into the warehouse, keeping existing job ids.
 
-    The written table records each job's ``action`` in an extra column. Run :func:`retag_skills`
-    afterwards to tag the new and changed texts.
+    New and changed jobs are tagged, and the three tables are checked and published together. ``fact_jobs``
+    records each job's ``action`` in an extra column. With ``jobs_only``, that table alone is written; reports
+    then take new jobs to have no skills until :func:`retag_skills` has run.
     """
     listings, order = read_listings(spark, listings_path)
+    star = TableFolder(spark, warehouse_path).star()
     merged, figures = measured(
-        merging.upsert_listings(TableFolder(spark, warehouse_path).read("fact_jobs"), listings, order),
-        **_counts_of("action", "kept", "updated", "inserted"),
+        merging.upsert_listings(star.jobs, listings, order), **_counts_of("action", "kept", "updated", "inserted")
     )
-    written = _publish(spark, warehouse_path, output_path, fact_jobs=merged)
-    return Outcome(written["fact_jobs"], figures.get)
+    if jobs_only:
+        return Outcome(_publish(spark, warehouse_path, output_path, fact_jobs=merged)["fact_jobs"], figures.get)
+
+    buckets = TableFolder(spark, warehouse_path).buckets()
+    dictionary = load_skill_dictionary(spark, dictionary_path)
+    # The tables are checked where they are written. If that fails, their version is never committed.
+    with TableFolder(spark, output_path or warehouse_path).new_version() as version:
+        (jobs,) = write_tables({"fact_jobs": merged}, version, buckets).values()
+        added, pairs = merging.tag_upserted(star._replace(jobs=jobs), dictionary, whole_word)
+        tables = {"dim_skills": star.skills.union(added).coalesce(1), "job_skills": pairs}
+        require_valid(schemas.Star(jobs, *write_tables(tables, version, buckets).values()))
+    return Outcome(jobs, {**figures.get, "skills_added": added.count()})
 
 
 def merge_staged_pairs(
@@ -39,7 +57,8 @@ def merge_staged_pairs(
 ) -> Outcome:
     """Add the valid staged pairs to ``job_skills`` once, and put the refused ones in ``quarantine``.
 
-    The outcome's rows are the distinct staged pairs with what became of each.
+    Pairs that earlier merges refused stay there until they are staged again. The outcome's rows are the
+    distinct staged pairs with what became of each.
     """
     star = TableFolder(spark, warehouse_path).star()
     triaged, figures = measured(
@@ -49,6 +68,10 @@ def merge_staged_pairs(
     triaged = checkpoint(triaged)
     merged = star.pairs.union(triaged.where("outcome = 'inserted'").select("job_id", "skill_id"))
     refused = triaged.where(F.col("outcome").isin(*merging.REFUSED)).withColumnRenamed("outcome", "reason")
+    if earlier := TableFolder(spark, warehouse_path).find("quarantine"):
+        pair = F.struct("job_id", "skill_id").alias("pair")
+        waiting = spark.read.parquet(earlier).select(pair, "*").join(triaged.select(pair), "pair", "left_anti")
+        refused = refused.unionByName(waiting.drop("pair"))
     _publish(spark, warehouse_path, output_path, job_skills=merged, quarantine=refused)
     return Outcome(triaged, figures.get)
 
@@ -68,8 +91,7 @@ def retag_skills(
     dictionary = load_skill_dictionary(spark, dictionary_path)
     tags = materialize(tagging.tag_jobs(spread(star.jobs, "job_id"), dictionary, whole_word), "tags")
     skills = broadcast_if_small(merging.extend_dim_skills(star.skills, tags, dictionary))
-    # Should a name be stored twice, its tags go to the first of its ids.
-    ids = skills.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id"))
+    ids = merging.ids_by_name(skills)
     changes, figures = measured(merging.tag_changes(star, tags), **_counts_of("change", "added", "removed"))
     tables = {"dim_skills": skills.coalesce(1), "job_skills": tagging.build_job_skills(tags, ids)}
     written = _publish(spark, warehouse_path, output_path, **tables, tag_changes=changes)

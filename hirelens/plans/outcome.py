@@ -13,12 +13,14 @@ log = logging.getLogger(__name__)
 class Outcome:
     """A job's main ``rows`` as written, the ``figures`` it measured, and breakdown ``tables``.
 
-    The tables read the job's output and run only when they are shown or used.
+    The tables read the job's output and run only when they are shown or used. A job that
+    ``refused`` its input wrote nothing, and its rows say why.
     """
 
     rows: DataFrame
     figures: dict[str, int] = field(default_factory=dict)
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    refused: bool = False
 
     def __post_init__(self) -> None:
         if self.figures:

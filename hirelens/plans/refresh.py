@@ -1,4 +1,4 @@
-"""The full refresh: every stage from the postings feed to the BI exports."""
+"""Refreshing the warehouse and its BI exports: in full from the postings feed, or by one batch of listings."""
 
 import json
 import logging
@@ -7,10 +7,12 @@ from pyspark.sql import SparkSession
 
 from hirelens.plans.export import export_bi_tables, read_skill_fit
 from hirelens.plans.ingest import ingest_postings
+from hirelens.plans.maintenance import upsert_listings
 from hirelens.plans.outcome import Outcome
 from hirelens.plans.transform import clean_listings, extract_skills
 from hirelens.plans.warehouse import load_warehouse
 from hirelens.sources import files
+from hirelens.sources.folders import TableFolder
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +37,9 @@ def refresh_market(
     """Ingest, clean, tag, load and export, keeping each stage's output in ``work_path``.
 
     The outputs are ``raw_listings``, ``star``, ``warehouse`` and ``exports``. With ``stage``, only that
-    one runs, from the output of the one before. With ``resume``, the stages that an earlier run with
-    the same inputs finished are skipped. The outcome's rows are the ``skill_fit`` export, or those of
-    the single ``stage``.
+    one runs, from the output of the one before. With ``resume``, the stages that an earlier run
+    finished are skipped, unless an option or an input file's name, size or modification time has changed.
+    The outcome's rows are the ``skill_fit`` export, or those of the single ``stage``.
     """
     if stage not in (None, *STAGES):
         raise ValueError(f"Unknown stage {stage!r}; choose one of {STAGES}")
@@ -55,7 +57,8 @@ def refresh_market(
         "export": lambda: export_bi_tables(spark, warehouse, exports, profile_path),
     }
     paths = [postings_path, salaries_path, dictionary_path, profile_path]
-    progress = _Progress(spark, work_path, [*paths, limit, whole_descriptions, whole_word, buckets])
+    inputs = [path and files.fingerprint(spark, path) for path in paths]
+    progress = _Progress(spark, work_path, [*inputs, limit, whole_descriptions, whole_word, buckets])
 
     def run(name: str) -> Outcome:
         log.info("Running stage %s", name)
@@ -76,6 +79,27 @@ def refresh_market(
     return Outcome(read_skill_fit(spark, exports), figures, tables)
 
 
+def refresh_from_batch(
+    spark: SparkSession,
+    listings_path: str,
+    warehouse_path: str,
+    export_path: str,
+    dictionary_path: str | None = None,
+    profile_path: str | None = None,
+    output_path: str | None = None,
+    whole_word: bool = False,
+) -> Outcome:
+    """Merge and tag one batch of raw listings, and export the resulting warehouse.
+
+    The warehouse gets a new version, or is left alone if ``output_path`` names another. The outcome's rows
+    are its jobs with their ``action``, once per skill, or once with a null skill if they have none.
+    """
+    merged = upsert_listings(spark, listings_path, warehouse_path, output_path, dictionary_path, whole_word)
+    exported = export_bi_tables(spark, output_path or warehouse_path, export_path, profile_path)
+    skills, pairs = TableFolder(spark, output_path or warehouse_path).skill_tables()
+    return Outcome(merged.rows.join(pairs.join(skills, "skill_id"), "job_id", "left"), merged.figures, exported.tables)
+
+
 class _Progress:
     """How many stages are finished for a set of inputs. A torn or foreign record counts as none."""
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens import schemas
 from hirelens.operators.cleaning import clean_postings
+from hirelens.operators.history import listing_history
 from hirelens.operators.tagging import extract_skill_tables
 from hirelens.plans.outcome import Outcome, measured
 from hirelens.reports import demand, market
 from hirelens.runtime import spread, together
 from hirelens.sources import files
 from hirelens.sources.dictionary import load_skill_dictionary
-from hirelens.sources.tables import read_listings, read_table, write_table
+from hirelens.sources.tables import read_feed, read_listings, read_table, write_table
 
 
 def clean_listings(spark: SparkSession, listings_path: str, output_path: str) -> Outcome:
@@ -69,6 +70,17 @@ def build_star(
     return Outcome(flat, cleaned.figures | tagged.figures, cleaned.tables | tagged.tables)
 
 
+def write_listing_history(spark: SparkSession, listings_path: str, output_path: str) -> Outcome:
+    """Overwrite ``output_path`` with every version of each listing's title, employer, place and pay."""
+    files.require_apart(spark, output_path, listings_path)
+    history, figures = measured(
+        listing_history(read_feed(spark, listings_path, schemas.JOBS_RAW)),
+        listings="count_if(version = 1)",
+        edits="count_if(version > 1)",
+    )
+    return Outcome(write_table(history, output_path), figures.get)
+
+
 def _write_skill_tables(jobs: DataFrame, dictionary: DataFrame, output_path: str, whole_word: bool) -> Outcome:
     star = extract_skill_tables(spread(jobs, "job_id"), dictionary, whole_word)
     new_skills, skill_figures = measured(star.skills, skills="count(*)")

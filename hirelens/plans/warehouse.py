@@ -3,15 +3,19 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens import schemas
-from hirelens.operators.integrity import invalid_rows
-from hirelens.plans.outcome import Outcome
+from hirelens.operators.bounded import broadcast_if_small
+from hirelens.operators.integrity import require_valid
+from hirelens.operators.typing_faults import FAULT_COLUMNS, needs_conversion, type_faults
+from hirelens.plans.outcome import Outcome, measured
 from hirelens.reports import demand, market, pay
 from hirelens.runtime import together
 from hirelens.schemas import STAR_TABLES, Star
+from hirelens.sources import files
 from hirelens.sources.folders import TableFolder
-from hirelens.sources.tables import read_table
+from hirelens.sources.tables import read_as_stored, write_table
 
 VIEWS = {
     "v_skill_demand": lambda star: demand.skill_demand(star.skills, star.pairs),
@@ -20,37 +24,44 @@ VIEWS = {
 }
 
 
-class IntegrityError(Exception):
-    """A load was refused. ``violations`` has the number of offending rows of each table."""
-
-    def __init__(self, violations: dict[str, int]):
-        super().__init__(f"Nothing was loaded; rows with a null, repeated or unknown key: {violations}")
-        self.violations = violations
-
-
-def load_warehouse(spark: SparkSession, data_path: str, warehouse_path: str, buckets: int | None = None) -> Outcome:
+def load_warehouse(
+    spark: SparkSession, data_path: str, warehouse_path: str, buckets: int | None = None, strict: bool = False
+) -> Outcome:
     """Replace the warehouse's three tables, all at once, with those in a data folder.
 
     The inputs may be Parquet or CSV, and are matched by name to the declared types. Any violation of
-    a key raises :class:`IntegrityError` before anything is written. The outcome's rows are the
-    :func:`inventory` of the loaded warehouse.
+    a key raises :class:`IntegrityError` before anything is written. A value that does not fit its type
+    is stored as null and reported. With ``strict`` it refuses the load instead, and the faults are the
+    outcome's rows. Otherwise those are the :func:`inventory` of the loaded warehouse.
 
     For a large warehouse, set ``buckets`` to about one per GB of jobs. The load then shuffles jobs and
     pairs by job id once, and no report has to do so again.
     """
     source = TableFolder(spark, data_path)
-    reads = [partial(read_table, spark, source.locate(name), schemas.TABLES[name]) for name in STAR_TABLES]
-    star = Star(*together(spark, *reads))
-    violations = dict(invalid_rows(star).collect())
-    if any(violations.values()):
-        raise IntegrityError(violations)
+    given = together(spark, *[partial(read_as_stored, spark, source.locate(name)) for name in STAR_TABLES])
+    given = dict(zip(STAR_TABLES, given))
+    star = Star(*[schemas.conform(rows, schemas.TABLES[name]) for name, rows in given.items()])
+    converted = [
+        type_faults(rows, schemas.TABLES[name]).toDF("row_id", *FAULT_COLUMNS).withColumn("table_name", F.lit(name))
+        for name, rows in given.items()
+        if needs_conversion(rows, schemas.TABLES[name])
+    ]
+    figures, tables = {"faulty_values": 0}, {}
+    if converted:
+        faults = _fault_report(reduce(DataFrame.union, converted), "table_name", "column_name")
+        if strict and faults.refused:
+            return faults
+        figures, tables = faults.figures, faults.tables
+    require_valid(star)
     TableFolder(spark, warehouse_path).publish(star.tables(), buckets=buckets)
 
     objects = open_warehouse(spark, warehouse_path)
     contents = inventory(objects)
     return Outcome(
         contents,
-        tables={
+        figures,
+        {
+            **tables,
             "row_counts": contents,
             "jobs_per_category": market.value_distribution(objects["fact_jobs"], ["job_category"]),
             "pay_per_category": objects["v_salary_by_category"],
@@ -60,6 +71,30 @@ def load_warehouse(spark: SparkSession, data_path: str, warehouse_path: str, buc
     )
 
 
+def load_typed_listings(spark: SparkSession, listings_path: str, output_path: str) -> Outcome:
+    """Store raw listings with exact decimal salaries, unless any value does not fit its type.
+
+    One fault refuses the whole load and leaves ``output_path`` as it was. The outcome's rows list every
+    fault with the ``fault_count`` of its column, so they are empty after a load.
+    """
+    files.require_apart(spark, output_path, listings_path)
+    given = read_as_stored(spark, listings_path)
+    typed = schemas.conform(given, schemas.TYPED_LISTINGS)
+    report = _fault_report(type_faults(given, schemas.TYPED_LISTINGS), "column_name")
+    if not report.refused:
+        write_table(typed, output_path)
+    return report
+
+
+def _fault_report(faults: DataFrame, *column: str) -> Outcome:
+    """The ``faults`` with the count of their ``column``. There are only a few columns and reasons to gather."""
+    counts = broadcast_if_small(faults.groupBy(*column, "reason").agg(F.count("*").alias("faults")))
+    per_column = F.broadcast(counts.groupBy(*column).agg(F.sum("faults").alias("fault_count")))
+    total = sum(row.faults for row in counts.collect())
+    listed = faults.join(per_column, list(column)).select(*faults.columns, "fault_count")
+    return Outcome(listed, {"faulty_values": total}, {"faults_per_column": counts}, refused=total > 0)
+
+
 def open_warehouse(spark: SparkSession, warehouse_path: str) -> dict[str, DataFrame]:
     """Make the warehouse's current tables and views readable by name in ``spark.sql``, and return them."""
     star = TableFolder(spark, warehouse_path).star()
@@ -90,8 +125,14 @@ def describe_warehouse(spark: SparkSession, warehouse_path: str) -> Outcome:
     return Outcome(profile, tables={"profile": profile, "preview": market.preview(star.jobs)})
 
 
-def query_warehouse(spark: SparkSession, warehouse_path: str, statement: str) -> Outcome:
-    """Run a SQL statement over a warehouse's tables and views."""
+def query_warehouse(
+    spark: SparkSession, warehouse_path: str, statement: str, output_path: str | None = None
+) -> Outcome:
+    """Run a SQL statement over a warehouse's tables and views, and preview the result or write it all as Parquet."""
     open_warehouse(spark, warehouse_path)
-    result = spark.sql(statement)
-    return Outcome(result, tables={"result": result})
+    if output_path is None:
+        result = spark.sql(statement)
+        return Outcome(result, tables={"result": result})
+    files.require_apart(spark, output_path, warehouse_path)
+    result, figures = measured(spark.sql(statement), rows_written="count(*)")
+    return Outcome(write_table(result, output_path), figures.get)

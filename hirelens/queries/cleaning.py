@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.operators import cleaning, reposts
-from hirelens.plans.transform import clean_listings
+from hirelens.plans.transform import clean_listings, write_listing_history
 from hirelens.runtime import scratch_folder
 from hirelens.schemas import LISTING_KEY
 from hirelens.sources.folders import TableFolder
@@ -173,3 +173,33 @@ def uncategorized_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancy that each listing belongs to, following chains of reposts and edits."""
     return reposts.repost_clusters(_listings(spark, data_dir))
+
+
+LISTING_HISTORY_SQL = f"""
+WITH states AS (
+    SELECT url, src_ord, date_posted,
+        struct_pack(t.job_title, t.company, t.location, r.salary_text, n.salary_min, n.salary_max) AS state,
+        lag(state) OVER (PARTITION BY url ORDER BY src_ord) AS earlier
+    FROM jobs_raw r JOIN ({CLEAN_TEXT_FIELDS_SQL}) t USING (src_ord) JOIN ({NORMALIZE_SALARIES_SQL}) n USING (src_ord)
+    WHERE url <> ''
+), versions AS (
+    SELECT url, version, state, min(src_ord) AS from_ord, count(*) AS times_seen, min(date_posted) AS first_posted,
+        first(coalesce(earlier, state) ORDER BY src_ord) AS old
+    FROM (
+        SELECT *, (count_if(state IS DISTINCT FROM earlier) OVER (PARTITION BY url ORDER BY src_ord))::INT AS version
+        FROM states
+    )
+    GROUP BY url, version, state
+)
+SELECT url, version, state.*, from_ord, lead(from_ord) OVER (PARTITION BY url ORDER BY version) AS to_ord,
+    times_seen, first_posted,
+    list_filter(['company', 'job_title', 'location', 'salary_max', 'salary_min', 'salary_text'],
+        lambda name: (to_json(state) ->> name) IS DISTINCT FROM (to_json(old) ->> name)) AS changed_fields
+FROM versions
+"""
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each listing's title, employer, place and pay, with what changed from the one before."""
+    listings = TableFolder(spark, data_dir).locate("jobs_raw")
+    return write_listing_history(spark, listings, scratch_folder(spark, "history")).rows

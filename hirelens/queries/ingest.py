@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens import schemas
-from hirelens.operators import feeds, sampling
+from hirelens.operators import audits, feeds, sampling
 from hirelens.plans import ingest
+from hirelens.queries.cleaning import CLEAN_TEXT_FIELDS_SQL
 from hirelens.runtime import scratch_folder
 from hirelens.sources.csv_files import NULL_WORDS, write_stage
 from hirelens.sources.folders import TableFolder
@@ -85,6 +86,57 @@ def adapt_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_postings(spark, data.locate("postings"), output, data.find("posting_salaries")).rows
 
 
+TRACE_POSTINGS_SQL = f"""
+WITH listings AS (SELECT *, coalesce(salary_min, salary_max) IS NOT NULL AS paid FROM ({ADAPT_POSTINGS_SQL})),
+jobs_raw AS (SELECT DISTINCT src_ord, job_title, company, location FROM listings),
+traced AS (
+    SELECT src_ord, paid, first(src_ord) OVER job AS kept_src_ord, first(paid) OVER job AS kept_paid
+    FROM listings JOIN ({CLEAN_TEXT_FIELDS_SQL}) t USING (src_ord)
+    WINDOW job AS (PARTITION BY t.job_title, t.company, t.location ORDER BY src_ord, salary_ord)
+)
+SELECT src_ord,
+    CASE WHEN kept_src_ord IS NULL THEN 'filtered' WHEN kept_src_ord = src_ord THEN 'stored' ELSE 'repeat' END outcome,
+    count(paid) AS listing_count, number AS job_id, kept_src_ord,
+    coalesce(bool_or(paid AND NOT kept_paid), false) AS pay_lost
+FROM postings LEFT JOIN (SELECT *, dense_rank() OVER (ORDER BY kept_src_ord) AS number FROM traced) USING (src_ord)
+GROUP BY src_ord, number, kept_src_ord
+"""
+
+
+def trace_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every posting whether a refresh filters it out, drops it as a repeat or stores it, and as which job."""
+    data, output = TableFolder(spark, data_dir), scratch_folder(spark, "trace")
+    return ingest.trace_feed(spark, data.locate("postings"), output, data.find("posting_salaries")).rows
+
+
+PAY_CONVERSION_AUDIT_SQL = f"""
+WITH listings AS (
+    SELECT l.src_ord, l.salary_ord, b.pay_period, s.currency, l.salary_min, l.salary_max,
+        coalesce(l.salary_min, l.salary_max) IS NOT NULL AS paid,
+        isfinite(p.min_salary) IS NOT TRUE AND isfinite(s.min_salary)
+            OR isfinite(p.max_salary) IS NOT TRUE AND isfinite(s.max_salary) AS filled,
+        unnest([
+            if(paid AND regexp_matches(upper(b.pay_period), 'BIWEEK|DAILY|DAY'), 'period_misread', NULL),
+            if(filled AND s.pay_period IS NOT NULL AND s.factor <> b.factor, 'period_conflict', NULL),
+            if(filled AND s.currency <> 'USD', 'foreign_currency', NULL),
+            if(NOT paid AND (isfinite(p.med_salary) OR isfinite(s.med_salary)), 'median_only', NULL)
+        ]) AS issue
+    FROM ({ADAPT_POSTINGS_SQL}) l
+    JOIN postings p ON p.src_ord = l.src_ord
+    JOIN (SELECT *, {PERIODS_PER_YEAR_SQL} AS factor FROM ({BACKFILL_SALARIES_SQL})) b
+        ON b.src_ord = l.src_ord AND b.salary_ord IS NOT DISTINCT FROM l.salary_ord
+    LEFT JOIN (SELECT *, {PERIODS_PER_YEAR_SQL} AS factor FROM posting_salaries) s ON s.salary_ord = l.salary_ord
+)
+SELECT src_ord, salary_ord, issue, pay_period, currency, salary_min, salary_max FROM listings WHERE issue IS NOT NULL
+"""
+
+
+def pay_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings whose pay ingest distorts or loses: misread or mixed periods, currencies and dropped medians."""
+    data = TableFolder(spark, data_dir)
+    return audits.pay_conversion_audit(data.read("postings"), data.read("posting_salaries"))
+
+
 ADAPT_SALARY_SURVEY_SQL = """
 SELECT src_ord, job_title, NULL::VARCHAR AS company, company_location AS location,
     '$' || format('{:,}', salary_in_usd) || '/year (USD)' AS salary_text,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.plans.warehouse import describe_warehouse
 from hirelens.reports import companies, market
+from hirelens.sources.csv_files import NULL_WORDS
 from hirelens.sources.folders import TableFolder
 
 
@@ -157,3 +158,24 @@ GROUP BY company, company_jobs, skill_id, skill_name QUALIFY rank <= 5
 def company_skill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five skills that each company asks for most."""
     return companies.company_skill_profile(TableFolder(spark, data_dir).star())
+
+
+RESOLVE_COMPANIES_SQL = rf"""
+WITH named AS (
+    SELECT *, lower(form) AS company_key, count(*) OVER (PARTITION BY form) AS form_rows
+    FROM (SELECT src_ord, company_name, trim(regexp_replace(company_name, '[\t-\r\x85\pZ]+', ' ', 'g')) AS form
+          FROM postings)
+    WHERE form NOT IN {("", *NULL_WORDS)}
+), employers AS (
+    SELECT company_key, first(form ORDER BY form_rows DESC, src_ord) AS canonical_name, count(*) AS company_rows,
+        count(DISTINCT company_name) AS spelling_count
+    FROM named GROUP BY company_key
+)
+SELECT company_name, company_key, canonical_name, count(*) AS spelling_rows, company_rows, spelling_count
+FROM named JOIN employers USING (company_key) GROUP BY ALL
+"""
+
+
+def resolve_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of an employer in the feed, with the one name to count it under."""
+    return companies.resolve_companies(TableFolder(spark, data_dir).read("postings"))

@@ -6,7 +6,7 @@ from hirelens.operators.feeds import adapt_postings
 from hirelens.queries.cleaning import JOB_CATEGORY_SQL
 from hirelens.queries.demand import JOB_SKILL_DETAILS_SQL
 from hirelens.queries.ingest import ADAPT_POSTINGS_SQL
-from hirelens.reports import pay
+from hirelens.reports import careers, pay
 from hirelens.sources.folders import TableFolder
 
 
@@ -147,3 +147,29 @@ def posted_vs_survey_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TableFolder(spark, data_dir)
     listings = adapt_postings(data.read("postings"), data.read("posting_salaries"))
     return pay.posted_vs_survey_pay(listings, data.read("salary_survey"))
+
+
+CAREER_MOVES_SQL = """
+WITH roles AS (
+    SELECT job_category, count(*) AS jobs, avg(salary_avg) AS salary
+    FROM fact_jobs WHERE job_category <> 'Other' GROUP BY job_category
+), demand AS (
+    SELECT job_category, skill_id, skill_name, count(DISTINCT job_id) AS jobs
+    FROM fact_jobs JOIN job_skills USING (job_id) JOIN dim_skills USING (skill_id) GROUP BY ALL
+), rises AS (
+    SELECT a.job_category AS from_category, b.job_category AS to_category, a.salary AS from_salary,
+        b.salary AS to_salary, wanted.skill_name, wanted.jobs * a.jobs - coalesce(held.jobs, 0) * b.jobs AS rise
+    FROM roles a JOIN roles b ON a.job_category <> b.job_category
+    LEFT JOIN demand wanted ON wanted.job_category = b.job_category
+    LEFT JOIN demand held ON held.job_category = a.job_category AND held.skill_id = wanted.skill_id
+)
+SELECT from_category, to_category, from_salary, to_salary, to_salary - from_salary AS pay_gain,
+    100 * pay_gain / nullif(from_salary, 0) AS pay_gain_pct,
+    coalesce((list(skill_name ORDER BY rise DESC, skill_name) FILTER (rise > 0))[:5], []) AS skills_to_learn
+FROM rises GROUP BY from_category, to_category, from_salary, to_salary
+"""
+
+
+def career_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every move from one job category to another, the change in mean pay and the five skills to learn."""
+    return careers.career_moves(TableFolder(spark, data_dir).star())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import integrity
 from hirelens.plans import export, maintenance, refresh, report, warehouse
-from hirelens.queries.cleaning import CLEAN_POSTINGS_SQL
+from hirelens.queries.cleaning import CLEAN_POSTINGS_SQL, NORMALIZE_SALARIES_SQL
 from hirelens.queries.demand import JOB_SKILL_DETAILS_SQL, SKILL_DEMAND_SQL, TOP_SKILLS_SQL
 from hirelens.queries.fit import FIT_SCORE_SQL, SKILL_FIT_SQL, SKILL_GAP_SQL
 from hirelens.queries.ingest import ADAPT_POSTINGS_SQL
@@ -13,6 +13,7 @@ from hirelens.queries.market import JOBS_BY_CITY_SQL, JOBS_ENRICHED_SQL, TOP_COM
 from hirelens.queries.pay import SALARY_BY_CATEGORY_SQL, SALARY_SUMMARY_SQL
 from hirelens.queries.tagging import JOB_TAGS_SQL
 from hirelens.runtime import local_frame, scratch_folder
+from hirelens.sources.csv_files import NULL_WORDS
 from hirelens.sources.folders import TableFolder
 
 CHECK_INTEGRITY_SQL = """
@@ -65,7 +66,7 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star into a new warehouse and list its tables and views; a refused load has no counts."""
     try:
         loaded = warehouse.load_warehouse(spark, data_dir, scratch_folder(spark, "warehouse"))
-    except warehouse.IntegrityError as refusal:
+    except integrity.IntegrityError as refusal:
         tables = [(name, "table", None, None, count) for name, count in refusal.violations.items()]
         views = [(name, "view", None, None, 0) for name in warehouse.VIEWS]
         columns = "object_name string, object_kind string, row_count long, job_count_sum long, violations long"
@@ -73,6 +74,25 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.rows.withColumn("violations", F.lit(0).cast("long"))
 
 
+STRICT_TYPED_LOAD_SQL = f"""
+WITH given AS (
+    SELECT src_ord, unnest(['salary_min', 'salary_max']) AS column_name,
+        unnest([r.salary_min, r.salary_max]) AS given_text, unnest([n.salary_min, n.salary_max]) AS number
+    FROM jobs_raw r JOIN ({NORMALIZE_SALARIES_SQL}) n USING (src_ord)
+)
+SELECT src_ord, column_name, given_text, if(number IS NULL, 'not_a_number', 'too_large') AS reason,
+    count(*) OVER (PARTITION BY column_name) AS fault_count
+FROM given
+WHERE given_text NOT IN {("", *NULL_WORDS)} AND (number IS NULL OR try_cast(given_text AS DECIMAL(18, 3)) IS NULL)
+"""
+
+
+def strict_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw listings with decimal salaries, or list every value that does not fit and load nothing."""
+    listings = TableFolder(spark, data_dir).locate("jobs_raw")
+    return warehouse.load_typed_listings(spark, listings, scratch_folder(spark, "typed-listings")).rows
+
+
 OPEN_WAREHOUSE_SQL = f"""
 SELECT 'fact_jobs' AS object_name, 'table' AS object_kind, count(*) AS row_count FROM fact_jobs
 UNION ALL SELECT 'dim_skills', 'table', count(*) FROM dim_skills
@@ -193,8 +213,43 @@ FROM batch ANTI JOIN matches ON job_id = batch_id
 
 def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned raw listings into the stored jobs: every job as kept, updated or inserted."""
-    listings = TableFolder(spark, data_dir).locate("jobs_raw")
-    return maintenance.upsert_listings(spark, listings, data_dir, scratch_folder(spark, "merged-jobs")).rows
+    listings, output = TableFolder(spark, data_dir).locate("jobs_raw"), scratch_folder(spark, "merged-jobs")
+    return maintenance.upsert_listings(spark, listings, data_dir, output, jobs_only=True).rows
+
+
+INCREMENTAL_MARKET_REFRESH_SQL = f"""
+WITH merged AS ({UPSERT_LISTINGS_SQL}), jobs AS (FROM merged WHERE action <> 'kept'), tagged AS ({JOB_TAGS_SQL}),
+skills AS (
+    FROM dim_skills
+    UNION ALL
+    SELECT (SELECT coalesce(max(skill_id), 0) FROM dim_skills) + row_number() OVER (ORDER BY skill_id),
+        skill_name, skill_category
+    FROM (SELECT DISTINCT skill_id, skill_name, skill_category FROM tagged ANTI JOIN dim_skills USING (skill_name))
+), pairs AS (
+    SELECT DISTINCT job_id, skill_id FROM job_skills SEMI JOIN dim_skills USING (skill_id) ANTI JOIN jobs USING (job_id)
+    UNION ALL
+    SELECT job_id, min(skills.skill_id) FROM tagged JOIN skills USING (skill_name) GROUP BY job_id, skill_name
+)
+SELECT job_id, skill_id, action, job_category, salary_avg, skill_name, skill_category
+FROM merged LEFT JOIN pairs USING (job_id) LEFT JOIN skills USING (skill_id)
+"""
+
+
+def incremental_market_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the warehouse and its exports up to date from the raw listings: every job with its action and skills."""
+    data = TableFolder(spark, data_dir)
+    refreshed = refresh.refresh_from_batch(
+        spark,
+        data.locate("jobs_raw"),
+        data_dir,
+        scratch_folder(spark, "exports"),
+        dictionary_path=data.locate("skill_keywords"),
+        profile_path=data.locate("profile_skills"),
+        output_path=scratch_folder(spark, "warehouse"),
+    )
+    return refreshed.rows.select(
+        "job_id", "skill_id", "action", "job_category", "salary_avg", "skill_name", "skill_category"
+    )
 
 
 MERGE_STAGED_PAIRS_SQL = """

@@ -1,6 +1,7 @@
 """The batch jobs, from paths to paths."""
 
 import csv
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,20 +9,21 @@ import pytest
 
 from hirelens import schemas
 from hirelens.cli import COMMANDS, build_parser, main
-from hirelens.operators.integrity import check_integrity
+from hirelens.operators.integrity import IntegrityError, check_integrity
 from hirelens.plans import export, ingest, maintenance, refresh, report, transform, warehouse
 from hirelens.queries.ingest import ADAPT_POSTINGS_SQL
 from hirelens.queries.warehouse import FULL_MARKET_REFRESH_SQL
 from hirelens.reports import demand
+from hirelens.sources import tables
 from hirelens.sources.folders import TableFolder
 from tests import datasets
-from tests.support import assert_matches_sql, assert_same_rows, store, stored_records, tuples
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, numbered, store, stored_records, tuples
 
 
 def csv_records(folder: Path) -> list[dict]:
-    """The records of a CSV folder's part files in name order, as another tool reads them."""
+    """The records of a CSV file, or of a folder's part files in name order, as another tool reads them."""
     records = []
-    for part in sorted(folder.glob("*.csv")):
+    for part in [folder] if folder.is_file() else sorted(folder.glob("*.csv")):
         with open(part, newline="", encoding="utf-8") as file:
             records += csv.DictReader(file)
     return records
@@ -97,6 +99,31 @@ def test_downloaded_csv_feeds_become_ordered_listings_and_then_jobs(spark, small
     assert dict(tuples(per_label)) == dict.fromkeys(["job_category", "city", "seniority"], cleaned.figures["jobs"])
 
 
+@pytest.mark.parametrize("numbered_feed", [True, False])
+def test_only_the_data_roles_of_a_csv_feed_are_landed(spark, tmp_path, monkeypatch, numbered_feed):
+    titles = ["Chef", "Data Analyst", "Welder", "Welder", "Data Engineer"]
+    postings = [row | {"description": "x" * 3000} for row in numbered("src_ord", "title", titles)]
+    feed = arrow_table(schemas.POSTINGS, postings).to_pandas()
+    (feed if numbered_feed else feed.drop(columns="src_ord")).to_csv(tmp_path / "feed.csv", index=False)
+    landed, land = [], tables.materialize
+    monkeypatch.setattr(tables, "materialize", lambda rows, purpose: landed.append(rows) or land(rows, purpose))
+    outcome = ingest.ingest_postings(spark, str(tmp_path / "feed.csv"), str(tmp_path / "raw"))
+    assert_same_rows(outcome.rows.select("src_ord", "job_title"), [(2, "Data Analyst"), (5, "Data Engineer")])
+    (stored,) = map(str, map(tuples, landed))
+    assert "Data Analyst" in stored and not any(text in stored for text in ("Chef", "Welder", "x" * 2001))
+
+
+def test_the_trace_reports_the_funnel_of_a_refresh(spark, awkward, tmp_path):
+    feed, salaries = f"{awkward}/postings.parquet", f"{awkward}/posting_salaries.parquet"
+    ingested = ingest.ingest_postings(spark, feed, str(tmp_path / "raw"), salaries).figures
+    assert ingest.trace_feed(spark, feed, str(tmp_path / "trace"), salaries).figures == {
+        "postings": 200,
+        "data_roles": ingested["postings_found"],
+        "raw_listings": ingested["listings_written"],
+        "cleaned_jobs": transform.clean_listings(spark, str(tmp_path / "raw"), str(tmp_path / "jobs")).figures["jobs"],
+    }
+
+
 def test_one_feed_can_be_chosen(spark, small, tmp_path):
     outcome = ingest.ingest_feeds(spark, str(tmp_path), survey_path=f"{small}/salary_survey.parquet")
     assert tuples(outcome.tables["rows_per_source"], "source") == [("salary_survey",)]
@@ -128,12 +155,12 @@ def test_a_load_replaces_the_tables_and_another_session_can_open_them(spark, sma
 
 
 def test_a_load_with_broken_keys_is_refused_and_changes_nothing(spark, loaded, tmp_path):
-    tables = datasets.five_job_tables()
-    tables["fact_jobs"] += [{"job_id": 1}, {}]
-    tables["dim_skills"] += [{"skill_name": "nameless"}]
-    tables["job_skills"] += [{"job_id": 9, "skill_id": 99}, {"job_id": 1}, {"job_id": 1, "skill_id": 1}]
-    broken, before = datasets.write(tmp_path / "broken", tables), contents(loaded)
-    with pytest.raises(warehouse.IntegrityError) as refusal:
+    records = datasets.five_job_tables()
+    records["fact_jobs"] += [{"job_id": 1}, {}]
+    records["dim_skills"] += [{"skill_name": "nameless"}]
+    records["job_skills"] += [{"job_id": 9, "skill_id": 99}, {"job_id": 1}, {"job_id": 1, "skill_id": 1}]
+    broken, before = datasets.write(tmp_path / "broken", records), contents(loaded)
+    with pytest.raises(IntegrityError) as refusal:
         warehouse.load_warehouse(spark, broken, loaded)
     assert refusal.value.violations == {"fact_jobs": 3, "dim_skills": 1, "job_skills": 4}
     assert contents(loaded) == before
@@ -141,6 +168,40 @@ def test_a_load_with_broken_keys_is_refused_and_changes_nothing(spark, loaded, t
     assert checks.pop("skill_repeated_key") == 0 and list(checks.values()) == [1] * 7
 
 
+def test_values_of_the_wrong_type_are_reported_or_refuse_a_strict_load(spark, loaded, tmp_path):
+    # Made-up faulty values.
+    jobs = [{"job_id": "1", "date_posted": "2025-02-30", "salary_avg": "1e15"}, {"job_id": "2.0", "salary_avg": "NaN"}]
+    as_text = schemas.struct(**dict.fromkeys(schemas.FACT_JOBS.names, schemas.TEXT))
+    source, before = datasets.write(tmp_path / "source", {}), contents(loaded)
+    store(Path(source, "fact_jobs.parquet"), as_text, [*jobs, {"job_id": "2.5"}, {"job_id": "x"}, {"job_id": "9" * 20}])
+    refusal = warehouse.load_warehouse(spark, source, loaded, strict=True)
+    assert refusal.refused and contents(loaded) == before
+    assert_same_rows(
+        refusal.rows.select("row_id", "column_name", "reason"),
+        [(1, "date_posted", "not_a_date"), (1, "salary_avg", "too_large")]
+        + [(None, "job_id", reason) for reason in ("not_whole", "not_a_number", "too_large")],
+    )
+    store(Path(source, "fact_jobs.parquet"), as_text, jobs)
+    assert warehouse.load_warehouse(spark, source, loaded).figures == {"faulty_values": 2}
+    assert TableFolder(spark, loaded).read("fact_jobs").count() == 2
+
+
+def test_listings_are_typed_only_if_every_salary_fits(spark, tmp_path):
+    def load(*bounds: str | None):
+        listings = store(tmp_path / "raw.parquet", schemas.JOBS_RAW, numbered("src_ord", "salary_max", bounds))
+        return warehouse.load_typed_listings(spark, listings, str(tmp_path / "typed"))
+
+    fitting = {"999999999999999.9994": "999999999999999.999", "\t-1.0005 ": "-1.001", "0e99": "0", "1e-999999999": "0"}
+    assert load(*fitting, "N/A", "", None).rows.isEmpty()
+    refusal = load("1", "999999999999999.9995", "1e999", " ")
+    assert_same_rows(
+        refusal.rows.select("src_ord", "reason", "fault_count"),
+        [(2, "too_large", 3), (3, "not_a_number", 3), (4, "not_a_number", 3)],
+    )
+    stored = spark.read.parquet(str(tmp_path / "typed")).orderBy("src_ord")
+    assert tuples(stored, "salary_max") == [*zip(map(Decimal, fitting.values())), (None,), (None,), (None,)]
+
+
 def test_exports_keep_text_intact_for_other_tools(spark, awkward, tmp_path):
     before = contents(awkward)
     for _ in range(2):
@@ -154,9 +215,10 @@ def test_exports_keep_text_intact_for_other_tools(spark, awkward, tmp_path):
             for job in stored_records(awkward, "fact_jobs")
         ],
     )
-    for name in ("dim_skills", "skill_fit"):
+    assert all((tmp_path / name).is_file() for name in ("dim_skills.csv", "summary_stats.csv", "skill_fit.csv"))
+    for name in ("dim_skills.csv", "skill_fit.csv"):
         counts = [int(record["job_count"]) for record in csv_records(tmp_path / name)]
-        assert counts == sorted(counts, reverse=True)
+        assert counts and counts == sorted(counts, reverse=True)
     assert contents(awkward) == before
 
 
@@ -178,19 +240,47 @@ def test_the_report_writes_every_section(spark, loaded, tmp_path):
     assert contents(loaded) == before
 
 
-def test_merging_a_batch_again_changes_nothing(spark, awkward, loaded):
-    first = maintenance.upsert_listings(spark, f"{awkward}/jobs_raw.parquet", loaded)
-    second = maintenance.upsert_listings(spark, f"{awkward}/jobs_raw.parquet", loaded)
-    assert second.figures == {"kept": 5, "updated": first.figures["inserted"], "inserted": 0}
-    assert_same_rows(TableFolder(spark, loaded).read("fact_jobs"), first.rows.drop("action"))
+def test_a_batch_is_tagged_in_the_same_version_and_merging_it_again_changes_nothing(spark, awkward, loaded):
+    def merge():
+        dictionary = f"{awkward}/skill_keywords.parquet"
+        return maintenance.upsert_listings(spark, f"{awkward}/jobs_raw.parquet", loaded, dictionary_path=dictionary)
+
+    folder = TableFolder(spark, loaded)
+    first, once = merge().figures, folder.star()
+    assert [list(folder.history(name)) for name in schemas.STAR_TABLES] == [[1, 2]] * 3
+    assert first["skills_added"] == once.skills.count() - 8 > 0
+    assert once.pairs.where("job_id <= 5").count() == 11 < once.pairs.count()
+    assert merge().figures == {"kept": 5, "updated": first["inserted"], "inserted": 0, "skills_added": 0}
+    for again, before in zip(folder.star(), once):
+        assert_same_rows(again, before)
+
+
+def test_a_batch_refresh_into_another_folder_gives_a_whole_warehouse_and_its_exports(spark, loaded, tmp_path):
+    batch = store(tmp_path / "batch.parquet", schemas.JOBS_RAW, [{"src_ord": 1, "job_title": "SQL and Docker"}])
+    before, copy = contents(loaded), str(tmp_path / "copy")
+    outcome = refresh.refresh_from_batch(spark, batch, loaded, str(tmp_path / "exports"), output_path=copy)
+    assert outcome.figures == {"kept": 5, "updated": 0, "inserted": 1, "skills_added": 1}
+    assert_same_rows(outcome.rows.where("job_id = 6").select("skill_id", "skill_name"), [(1, "sql"), (9, "docker")])
+    assert tuples(warehouse.open_warehouse(spark, copy)["v_skill_demand"], "skill_name", "job_count")[0] == ("sql", 4)
+    assert len(csv_records(tmp_path / "exports" / "skill_fit.csv")) == 9
+    assert contents(loaded) == before
+
+
+def test_a_merge_that_fails_its_check_leaves_the_old_warehouse(spark, awkward, loaded, monkeypatch):
+    orphans = spark.sql("SELECT 404L AS job_id, 404L AS skill_id")
+    monkeypatch.setattr(maintenance.merging, "tag_upserted", lambda star, *_: (star.skills.limit(0), orphans))
+    with pytest.raises(IntegrityError):
+        maintenance.upsert_listings(spark, f"{awkward}/jobs_raw.parquet", loaded)
+    assert [table.count() for table in TableFolder(spark, loaded).star()] == [5, 8, 11]
 
 
-def test_staged_pairs_are_merged_once_or_quarantined(spark, loaded, tmp_path):
+def test_staged_pairs_are_merged_once_or_stay_in_quarantine(spark, loaded, tmp_path):
     pairs = [(5, 1), (5, 1), (1, 1), (9, 99), (1, 99), (None, 1)]
     staged = store(
         tmp_path / "staged.parquet", schemas.JOB_SKILLS, [dict(zip(schemas.JOB_SKILLS.names, p)) for p in pairs]
     )
     assert [maintenance.merge_staged_pairs(spark, staged, loaded).figures["inserted"] for _ in range(2)] == [1, 0]
+    maintenance.merge_staged_pairs(spark, store(tmp_path / "none.parquet", schemas.JOB_SKILLS, []), loaded)
     folder = TableFolder(spark, loaded)
     assert folder.read("job_skills").count() == 12
     assert_same_rows(
@@ -229,6 +319,23 @@ def test_a_stopped_refresh_goes_on_from_its_last_finished_stage(spark, small, tm
     assert len(TableFolder(spark, tmp_path / "warehouse").history("job_skills")) == 2
 
 
+def test_resuming_ingests_a_replaced_feed_again(spark, tmp_path):
+    def deliver(description: str) -> str:
+        postings = [{"src_ord": 1, "title": "Data Analyst", "description": description}]
+        return store(tmp_path / "feed.parquet", schemas.POSTINGS, postings)
+
+    refresh.refresh_market(spark, deliver("python"), str(tmp_path / "work"), stage="ingest")
+    resumed = refresh.refresh_market(spark, deliver("docker"), str(tmp_path / "work"), resume=True)
+    assert tuples(resumed.rows, "skill_name") == [("docker",)]
+
+
+def test_sql_can_write_its_whole_result(spark, small, tmp_path):
+    outcome = warehouse.query_warehouse(spark, small, "SELECT description FROM fact_jobs", str(tmp_path))
+    expected = [(job["description"],) for job in stored_records(small, "fact_jobs")]
+    assert outcome.figures == {"rows_written": len(expected)}
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+
+
 def test_the_command_line_goes_from_nothing_to_an_answer(spark, tmp_path, capsys):
     raw, star, stored = (str(tmp_path / name) for name in ("raw", "star", "warehouse"))
     main(["generate", raw, "--size", "60"])
