@@ -6,11 +6,12 @@ from datetime import date
 import pytest
 
 from hirelens import schemas
-from hirelens.operators import cleaning, feeds
+from hirelens.operators import cleaning, feeds, graphs
 from hirelens.operators.reposts import repost_clusters
 from hirelens.queries import cleaning as queries
 from hirelens.sources.folders import TableFolder
 from hirelens.sources.synthetic import generate_postings
+from tests import datasets
 from tests.brute_force import components_of
 from tests.support import assert_same_rows, frame, numbered, stored_records, tuples
 
@@ -143,6 +144,17 @@ def test_repost_clusters_with_hot_keys_and_a_large_graph(spark, awkward, configu
     assert_same_rows(clusters, expected_clusters(awkward))
 
 
+def test_a_long_chain_of_reposts_and_a_hub_take_many_contraction_steps(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    chain = [{"job_title": f"title {n // 2}", "url": f"url {(n + 1) // 2}"} for n in range(6000)]
+    hub = [{"job_title": f"spoke {n % 900}", "url": "hub" if n < 900 else f"own {n}"} for n in range(1800)]
+    listings = [{"src_ord": number, **row} for number, row in enumerate(chain + hub)]
+    folder, stored, store = datasets.write(tmp_path, {"jobs_raw": listings}), [], graphs.materialize
+    monkeypatch.setattr(graphs, "materialize", lambda rows, purpose: stored.append(purpose) or store(rows, purpose))
+    clusters = repost_clusters(TableFolder(spark, folder).read("jobs_raw"), edges_per_slice=1)
+    assert_same_rows(clusters, expected_clusters(folder))
+    assert stored.count("moves") >= 8
+
+
 def test_generated_listings_follow_their_weights_and_seed(spark, configure):
     generated = generate_postings(spark, 4000, seed=1)
     jobs = cleaning.classify(generated).toPandas()
