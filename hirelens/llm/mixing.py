@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.documents import identity, keyed, repeated, word_count
-from hirelens.llm.totals import running_totals
 from hirelens.operators.bounded import collect_if_small
+from hirelens.operators.numbering import running_totals
 from hirelens.runtime import materialize
 
 # Every node of the tree holds a number for each source.

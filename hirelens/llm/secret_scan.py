@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.spans import find_all, let
+from hirelens.llm.spans import find_all, let, record
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,9 @@ class AllowList:
     contexts: Sequence[str]
 
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = (
-    Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Pattern("assign", ASSIGNMENT, group=2, min_length=6),
     Pattern("access", "AKIA[A-Z0-9]{16,}"),
     Pattern("hex", "[0-9a-f]{24,}"),
 )
@@ -90,16 +91,11 @@ def with_secrets(
     found += [(own.kind, _random_runs(text, own, classes[:place], allowed)) for place, own in enumerate(classes)]
 
     def ranked(rank: int, matches: Column) -> Column:
-        return F.transform(
-            matches, lambda match: F.struct(match["start"].alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"))
-        )
+        return F.transform(matches, lambda match: record(start=match["start"], rank=F.lit(rank), end=match["end"]))
 
     kinds = F.lit([kind for kind, _ in found])
     ordered = F.sort_array(F.concat(*[ranked(rank, matches) for rank, (_, matches) in enumerate(found)]))
-    spans = F.transform(
-        ordered,
-        lambda span: F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-    )
+    spans = F.transform(ordered, lambda span: record(kind=kinds[span["rank"]], start=span["start"], end=span["end"]))
     return docs.withColumn("secrets", spans)
 
 
@@ -113,9 +109,6 @@ def peak_entropy(run: Column, characters: str, window: int) -> Column:
     masses = [count * math.log2(count or 1) for count in range(window + 2)]
     gain = F.lit([after - before for before, after in zip(masses, masses[1:])])
 
-    def state(counts: Column, mass: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
-
     def changed(counts: Column, at: Column, by: int) -> Column:
         return F.concat(F.slice(counts, 1, at), F.array(counts[at] + by), F.slice(counts, at + 2, len(characters)))
 
@@ -124,13 +117,13 @@ def peak_entropy(run: Column, characters: str, window: int) -> Column:
             def entered(counts: Column) -> Column:
                 mass = before["mass"] - gain[counts[leaving]] + gain[counts[codes[at]]]
                 least = F.least(before["least"], F.when(at >= window - 1, mass))
-                return state(changed(counts, codes[at], 1), mass, least)
+                return record(counts=changed(counts, codes[at], 1), mass=mass, least=least)
 
             leaving = F.coalesce(F.get(codes, at - window), F.lit(0))
             return let(changed(before["counts"], leaving, -1), entered)
 
         full = F.lit(masses[window])
-        start = state(F.array_prepend(F.array_repeat(F.lit(0), len(characters)), window), full, full)
+        start = record(counts=F.array_prepend(F.array_repeat(F.lit(0), len(characters)), window), mass=full, least=full)
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step)["least"]
 
     codes = F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(characters)))
@@ -151,6 +144,6 @@ def _random_runs(text: Column, own: CharacterClass, narrower: Sequence[Character
     def is_secret(match: Column) -> Column:
         harmless = matches_any(match["text"], [*allowed.candidates, *(f"^{other.run}$" for other in narrower)])
         harmless |= matches_any(match["before"], allowed.contexts)
-        return F.when(harmless, False).otherwise(peak_entropy(match["text"], own.characters, own.window) >= own.min_bits)
+        return ~harmless & (peak_entropy(match["text"], own.characters, own.window) >= own.min_bits)
 
     return F.filter(find_all(text, own.run), is_secret)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelens.llm.totals import running_totals
+from hirelens.operators.numbering import running_totals
 from hirelens.sources import files
 
 RECORD_OVERHEAD_BYTES = 16
@@ -55,9 +55,8 @@ def write_shards(
     dealt = docs.select(position, F.struct("*").alias("doc")).withColumn("run", _run_at(cuts, "position"))
     dealt = dealt.select("position", "doc", "run.*").repartitionById(max(cuts.num_rows, 1), "file_no")
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("file_no").orderBy("position")) - 1
-    placed = dealt.withColumn("slot", slot)
-    placed = placed.select(F.col("doc").withField("shard", F.col("shard")).withField("slot", F.col("slot")).alias("doc"))
-    placed.select("doc.*").write.parquet(files.join(path, "rows"))
+    placed = F.col("doc").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    dealt.withColumn("slot", slot).withColumn("doc", placed).select("doc.*").write.parquet(files.join(path, "rows"))
     return _write_manifest(docs.sparkSession, path, dimensions)
 
 

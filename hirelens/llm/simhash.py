@@ -74,7 +74,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each group: its leader. If that repeats, the other columns pick the row."""
     counted = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("key", "leader").count()
-    surplus = materialize(counted.where("key != leader OR count > 1").selectExpr("key", "key = leader AS leads"), "surplus")
+    surplus = counted.where("key != leader OR count > 1").selectExpr("key", "key = leader AS leads")
+    surplus = materialize(surplus, "surplus")
     kept, repeated_leaders = without(docs, surplus), surplus.where("leads")
     if repeated_leaders.isEmpty():
         return kept
@@ -83,7 +84,9 @@ def drop_near_duplicates(
     return kept.union(copies.where("copy = 1").select("doc.*"))
 
 
-def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_home_size: int = MAX_HOME_SIZE) -> DataFrame:
+def close_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_home_size: int = MAX_HOME_SIZE
+) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints that connect exactly what all close pairs would.
 
     Nothing is dropped for skew. Those who meet at a crowded home agree on its segment, so the search starts
@@ -117,7 +120,7 @@ def _segments(width: int, segments: int) -> Column:
 
     edges = [width * number // segments for number in range(segments + 1)]
     parts = [
-        f"struct({number} AS number, {bits(low, high)} AS segment, {bits(high, width)} << {low} | {bits(0, low)} AS rest)"
+        f"struct({number} number, {bits(low, high)} segment, {bits(high, width)} << {low} | {bits(0, low)} rest)"
         for number, (low, high) in enumerate(zip(edges, edges[1:]))
     ]
     return F.expr(f"array({', '.join(parts)})")

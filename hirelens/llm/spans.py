@@ -15,6 +15,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def record(**fields: Column) -> Column:
+    """A struct of named fields."""
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of an array of numbers from 0 up, by doubling, so in n log n steps."""
 
@@ -36,8 +41,8 @@ def find_all(text: Column, pattern: str) -> Column:
 
     def located(found: Column, gaps: Column) -> Column:
         def match(end: Column, at: Column) -> Column:
-            start, before = end - F.length(found[at]), F.right(gaps[at], F.lit(CONTEXT_CHARS))
-            return F.struct(start.alias("start"), end.alias("end"), found[at].alias("text"), before.alias("before"))
+            before = F.right(gaps[at], F.lit(CONTEXT_CHARS))
+            return record(start=end - F.length(found[at]), end=end, text=found[at], before=before)
 
         steps = F.transform(found, lambda own, at: F.length(gaps[at]) + F.length(own))
         return F.transform(running(steps, operator.add), match)
@@ -55,7 +60,8 @@ def of_kinds(spans: Column | str, kinds: Sequence[str]) -> Column:
 
 def listed(spans: Column | str) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")
 
 
 def redacted(text: Column | str, spans: Column | str) -> Column:

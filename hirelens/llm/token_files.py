@@ -106,8 +106,9 @@ class TokenSequences:
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     # Hadoop does not escape local paths as a URI would.
-    local = path.startswith("file:") or "://" not in path
-    return (LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")) if local else FileSystem.from_uri(path)
+    if path.startswith("file:") or "://" not in path:
+        return LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
+    return FileSystem.from_uri(path)
 
 
 def _open(path: str) -> pa.NativeFile:

@@ -1,20 +1,22 @@
 """Small corpora for the tests. Every word, name and credential in them is made up."""
 
+import hashlib
 import random
 import re
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.runtime import local_frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-VOCABULARY = [first + second + third for first in "bdfgklmnprst" for second in "aeiouö" for third in ("l", "n", "ra", "sk")]
+VOCABULARY = list(map("".join, product("bdfgklmnprst", "aeiouö", ("l", "n", "ra", "sk"))))
 
 # Names that the operators use for working columns of their own.
 CLASHING_NAMES = (
     "key", "doc", "position", "bytes", "file", "unit", "size", "count", "words", "seed", "at", "toxic", "fingerprint",
-    "leader", "site", "hash", "line", "removed", "chars", "turn", "range", "item_id", "page", "host", "odd.name",
+    "leader", "site", "hash", "lines", "removed", "chars", "turn", "range", "item_id", "page", "host", "odd.name",
 )
 
 ODD_TEXTS = [
@@ -35,6 +37,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def prose(chance: random.Random, length: int) -> str:
     return " ".join(chance.choices(VOCABULARY, k=length))
 

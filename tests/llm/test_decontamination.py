@@ -9,8 +9,7 @@ import pytest
 from hirelens.llm.decontamination import Tolerance, decontaminate, find_overlaps, screen
 from hirelens.runtime import local_frame
 from tests.llm.corpora import documents, prose
-from tests.support import assert_same_rows, tuples
-from tests.test_plans import plan
+from tests.support import assert_same_rows, plan, tuples
 
 
 def benchmark(spark, texts):
@@ -21,7 +20,7 @@ def matched_places(text: str, item: str) -> set[int]:
     own, other = (re.findall(r"[^\W_]+", value.lower()) for value in (text, item))
     places = set()
     for shift in range(-len(other), len(own)) if len(other) >= 5 else ():
-        agreeing = [at + shift for at, word in enumerate(other) if 0 <= at + shift < len(own) and own[at + shift] == word]
+        agreeing = [at for at, word in enumerate(other, shift) if 0 <= at < len(own) and own[at] == word]
         for first in agreeing:
             if len(window := [at for at in agreeing if first <= at < first + 13]) >= min(11, len(other)):
                 places.update(window)
@@ -35,7 +34,8 @@ def test_overlaps_equal_those_of_every_alignment(spark, as_on_a_cluster, max_bro
     for item in items * 12:
         rate = chance.choice((0, 0.1, 0.2, 0.4))
         copy = [word.upper() + "," if chance.random() > rate else "other" for word in item.split()]
-        parts = [prose(chance, chance.choice((0, 3, 40))), *copy[chance.choice((0, 0, 2)) :], prose(chance, chance.choice((0, 9)))]
+        parts = [prose(chance, chance.choice((0, 3, 40))), *copy[chance.choice((0, 0, 2)) :]]
+        parts.append(prose(chance, chance.choice((0, 9))))
         texts.append(" ".join(parts * chance.choice((1, 2))))
     expected = [
         (doc_id, item_id, len(places), min(places), max(places))

@@ -1,6 +1,5 @@
 """Patterns, belief propagation and the tagger. Every person, address and number here is made up."""
 
-import hashlib
 import random
 import re
 from dataclasses import replace
@@ -16,10 +15,10 @@ from hirelens.llm.personal_data import PATTERN_KINDS, pattern_spans, train_tagge
 from hirelens.llm.personal_examples import planted_examples
 from hirelens.llm.skip_chain import Field, TokenGraph
 from hirelens.llm.spans import redacted
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import digest, documents, prose
 from tests.support import assert_same_rows, stored_records, tuples
 
-FRAGMENTS = ["a", "b.c", "@", ".", "-", "_", " ", "+", "(", "1", "25", "256", "0000", "1.2", "4111 1111 ", "1111", "é", "٣"]
+FRAGMENTS = [*"a@.-_ +(1é٣", "b.c", "25", "256", "0000", "1.2", "4111 1111 ", "1111"]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -35,7 +34,7 @@ def plain_spans(text: str) -> list[tuple]:
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(found)),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *own.span()) for kind, pattern, valid in rules for own in re.finditer(pattern, text) if valid(own[0])]
+    return [(kind, *own.span()) for kind, regex, valid in rules for own in re.finditer(regex, text) if valid(own[0])]
 
 
 def found_in(tagger, text: str) -> list[tuple[str, str]]:
@@ -88,9 +87,10 @@ def test_a_distant_mention_is_found_only_through_its_skip_edge(tagger):
 
 
 def test_a_letter_is_redacted(spark, tagger):
-    text = "ask Ilo Brandvik at ilo.brandvik@example.org.\nAddress: 12 Harrow Lane\nSSN: 000-12-3456\nOrder 55512345 has shipped."
+    letter = "ask {} at {}.\nAddress: {}\nSSN: {}\nOrder 55512345 has shipped."
+    text = letter.format("Ilo Brandvik", "ilo.brandvik@example.org", "12 Harrow Lane", "000-12-3456")
     found = with_personal_data(documents(spark, [text]), tagger).select(redacted("text", "personal_data"))
-    assert tuples(found) == [("ask [name] at [email].\nAddress: [address]\nSSN: [number]\nOrder 55512345 has shipped.",)]
+    assert tuples(found) == [(letter.format("[name]", "[email]", "[address]", "[number]"),)]
 
 
 def test_unseen_planted_spans_are_found(tagger, small):
@@ -112,7 +112,7 @@ def test_the_report_digests_the_patterns_and_leaves_plain_prose_alone(spark, med
     rows = queries.personal_data_spans(spark, medium).collect()
     assert_same_rows(
         [row[:-1] for row in rows],
-        [(key, *map(own.count, PATTERN_KINDS), hashlib.sha256(own.encode()).hexdigest()) for key, own in expected.items()],
+        [(key, *map(own.count, PATTERN_KINDS), digest(own)) for key, own in expected.items()],
     )
     assert all(row.spans.startswith(expected[row.doc_id]) for row in rows)
     assert sum(row.spans != expected[row.doc_id] for row in rows) < 0.01 * len(rows)

@@ -1,6 +1,5 @@
 """Secrets against Python's regexes and recounted windows. Every key and password here is made up."""
 
-import hashlib
 import math
 import random
 import re
@@ -13,9 +12,8 @@ from hirelens.llm import queries
 from hirelens.llm.secret_scan import peak_entropy, with_secrets
 from hirelens.llm.spans import SPANS, listed, redacted
 from hirelens.runtime import local_frame
-from tests.llm.corpora import documents
-from tests.support import assert_same_rows, stored_records, tuples
-from tests.test_plans import plan
+from tests.llm.corpora import digest, documents
+from tests.support import assert_same_rows, plan, stored_records, tuples
 
 PLAIN_RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -42,7 +40,7 @@ def entropy_finds(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
 
 def test_pattern_spans_equal_those_of_plain_regexes(spark):
     chance = random.Random(1)
-    parts = ["Token", "secret", "API_KEY", "to\u212aen", ": ", "=", '"', " ", "\n", "😀", "AKIA", "ABCD1234", "0a1b2c3d4e5f", "x"]
+    parts = ["Token", "secret", "API_KEY", "to\u212aen", ": ", "AKIA", "ABCD1234", "0a1b2c3d4e5f", *'=" \n😀x']
     texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(400)]
     texts += ["secret: token: abcdefgh", "token=abcdef " * 20_000]
     found = with_secrets(documents(spark, texts), classes=()).select("doc_id", listed("secrets"))
@@ -85,7 +83,8 @@ def test_the_allow_list_suppresses_harmless_strings(spark):
 
 
 def test_overlapping_spans_are_redacted_as_one(spark):
-    rows = [("a😀cdefgh", [("late", 6, 8), ("wide", 1, 4), ("inner", 2, 3), ("tail", 3, 5)]), ("plain", []), (None, [])]
+    overlapping = [("late", 6, 8), ("wide", 1, 4), ("inner", 2, 3), ("tail", 3, 5)]
+    rows = [("a😀cdefgh", overlapping), ("plain", []), (None, [])]
     texts = local_frame(spark, rows, f"text string, spans {SPANS}").select(redacted("text", "spans"))
     assert tuples(texts) == [("a[wide]f[late]",), ("plain",), (None,)]
 
@@ -95,7 +94,7 @@ def test_the_report_digests_the_pattern_spans_without_python(spark, medium):
     expected = {row["doc_id"]: plain_spans(row["text"]) for row in stored_records(medium, "documents")}
     assert_same_rows(
         report.drop("spans"),
-        [(doc_id, *map(own.count, PLAIN_RULES), hashlib.sha256(own.encode()).hexdigest()) for doc_id, own in expected.items()],
+        [(doc_id, *map(own.count, PLAIN_RULES), digest(own)) for doc_id, own in expected.items()],
     )
     assert not re.search("Python|Arrow", plan(report))
 

@@ -1,6 +1,5 @@
 """The Hilbert curve, the laws of the shards, and file pruning."""
 
-import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import product
@@ -10,8 +9,6 @@ import pytest
 
 from hirelens.llm import queries
 from hirelens.llm.sharding import hilbert_index, read_shards, write_shards
-from hirelens.llm.totals import running_totals
-from hirelens.runtime import local_frame
 from tests.support import assert_same_rows, stored_records, tuples
 
 
@@ -30,13 +27,6 @@ def test_the_curve_visits_every_cell_once_in_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_running_totals_cross_partitions(spark, as_on_a_cluster):
-    weights = random.Random(1).choices(range(50), k=500)
-    summed, totals = running_totals(local_frame(spark, enumerate(weights), "n long, w long"), ["n"], "w")
-    assert totals == {"w": sum(weights)}
-    assert_same_rows(summed.select("n", "w_before"), [(n, sum(weights[:n])) for n in range(500)])
-
-
 def test_shards_have_equal_bytes_and_hold_every_text(spark, medium):
     rows = queries.hilbert_shards(spark, medium).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in stored_records(medium, "documents")}

@@ -11,9 +11,9 @@ from hirelens.llm import queries
 from hirelens.llm.urls import MINED_RULES, Mining, judge_urls, mine_rules, url_tokens
 from hirelens.runtime import local_frame
 from tests.llm.corpora import VOCABULARY
-from tests.support import assert_same_rows, stored_records, tuples
-from tests.test_plans import plan
+from tests.support import assert_same_rows, plan, stored_records, tuples
 
+HOST_RULES = "host string, path string, verdict string"
 # All URLs here are made up.
 CASES = [
     ("http://a.net/x", "a.net", "/x", "net/", "block"),
@@ -34,27 +34,29 @@ CASES = [
 
 @pytest.fixture
 def host_rules(spark):
-    return local_frame(spark, queries.HOST_RULES, "host string, path string, verdict string")
+    return local_frame(spark, queries.HOST_RULES, HOST_RULES)
 
 
 def labelled_urls(chance: random.Random, count: int) -> list[tuple[str, bool]]:
     """A casino is bad, and so are free pills, though neither word is on its own."""
     rows = []
     for number in range(count):
-        host, words = chance.choice(("casino", "free", "news", "shop", "wiki")), chance.sample(("pills", "a", "b", "c"), 2)
-        rows.append((f"https://{host}.test/{'/'.join(words)}/{number}", host == "casino" or host == "free" and "pills" in words))
+        host = chance.choice(("casino", "free", "news", "shop", "wiki"))
+        path = "/".join(chance.sample(("pills", "a", "b", "c"), 2))
+        rows.append((f"https://{host}.test/{path}/{number}", host == "casino" or host == "free" and "pills" in path))
     return rows
 
 
 @pytest.mark.parametrize("cases", [CASES * 2, []], ids=["repeated", "empty"])
 def test_the_longest_fitting_rule_decides(spark, host_rules, as_on_a_cluster, cases):
-    pages = local_frame(spark, [(None, case[0], "x", "y") for case in cases], "page_id long, url string, host string, page string")
+    columns = "page_id long, url string, host string, page string"
+    pages = local_frame(spark, [(None, case[0], "x", "y") for case in cases], columns)
     mined = mine_rules(pages.selectExpr("*", "boolean(NULL) AS bad"))
     assert_same_rows(judge_urls(pages, host_rules, mined), [(None, *case[1:], None) for case in cases])
 
 
 def test_block_wins_a_tie(spark):
-    rules = local_frame(spark, [("a.test", "/", "allow"), ("A.test", "/", "block")], "host string, path string, verdict string")
+    rules = local_frame(spark, [("a.test", "/", "allow"), ("A.test", "/", "block")], HOST_RULES)
     pages = local_frame(spark, [(1, "http://a.test/")], "page_id long, url string")
     assert tuples(judge_urls(pages, rules, local_frame(spark, [], MINED_RULES)), "verdict") == [("block",)]
 
@@ -80,7 +82,8 @@ def test_mined_rules_equal_those_of_counting_all_combinations(spark, as_on_a_clu
 
 def test_mined_rules_judge_unseen_urls_unless_a_host_rule_fits(spark, host_rules):
     chance = random.Random(2)
-    mined = mine_rules(local_frame(spark, labelled_urls(chance, 500), "url string, bad boolean"), Mining(min_confidence=0.95))
+    labelled = local_frame(spark, labelled_urls(chance, 500), "url string, bad boolean")
+    mined = mine_rules(labelled, Mining(min_confidence=0.95))
     assert sorted(tuples(mined, "tokens")) == [(["host:casino"],), (["host:free", "path:pills"],)]
     unseen = [*labelled_urls(chance, 200), ("http://casino.org/fr/", False)]
     pages = local_frame(spark, enumerate(url for url, _ in unseen), "page_id long, url string")
