@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from hirelens.llm.documents import slices
+from hirelens.llm.documents import identity, slices
 from hirelens.llm.personal_examples import Example, Span, planted_examples
 from hirelens.llm.skip_chain import Field, TokenGraph
 from hirelens.llm.spans import SPANS
@@ -105,9 +105,11 @@ def train_tagger(docs: DataFrame, examples: int = TRAINING_EXAMPLES, seed: int =
     capitals are ordinary in this corpus. With annotated texts at hand, use :meth:`Tagger.fit` instead.
     """
     excerpt = F.expr(f"substring(text, int(pmod(xxhash64({seed}, text), greatest(length(text) - 300, 1))) + 1, 300)")
-    sample = sample_exact(docs.select("doc_id", "text"), examples, ["doc_id", "text"], seed).select(excerpt)
+    # A repeated row is drawn with all its copies.
+    sample = sample_exact(docs.select(identity(), "text"), examples, ["key"], seed).select(excerpt).distinct()
     lines = sorted(line for (text,) in sample.collect() for line in (text or "").splitlines())
-    return Tagger.fit(planted_examples(lines, examples, seed))
+    # The lines count as impersonal, which one with a long number may well not be.
+    return Tagger.fit(planted_examples([line for line in lines if not re.search("[0-9]{5}", line)], examples, seed))
 
 
 def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -157,7 +159,7 @@ def _tokens(text: str, fixed: Sequence[Span]) -> Iterator[tuple[int, int, str |
         word = match[0]
         form = word.lower().replace("-", "")
         numeric = not word.isalpha() and bool(DIGIT.search(word))
-        shape = (min(len(form), 12), word.count("-")) if numeric else (word.isupper(), len(word) > 2)
+        shape = (len(form), word.count("-"), form.isdigit()) if numeric else (word.isupper(), len(word) > 2)
         before = text[max(start - CONTEXT_CHARS, 0) : start].rpartition("\n")[2].lower().rsplit(None, 2)[-2:]
         after = text[end : end + CONTEXT_CHARS].lower().split(None, 1)[:1]
         ordinary = not numeric and form in plain

@@ -6,7 +6,6 @@ tagger can tell them apart only by carrying the cue's evidence across the text.
 """
 
 import random
-import re
 from collections.abc import Sequence
 
 Span = tuple[str, int, int]
@@ -39,7 +38,9 @@ HARMLESS_CUES = {
 }
 BARE_MENTIONS = ("{} was there.", "We heard about {} again.", "Nothing is known of {}.", "Then {} came up.", "{}")
 STREET_WORDS = ("Street", "Road", "Avenue", "Lane", "Drive", "Square")
-NUMBER_FORMS = ("###-##-####", "###-####", "###-###-####", "########", "X#######", "####-##-##", "XX##################")
+NUMBER_FORMS = ("###-##-####", "###-####", "###-###-####", "########", "X#######", "####-##-##")
+# Card and bank account numbers are personal without a cue, even where a typing error spoils their checksum.
+ACCOUNT_FORMS = ("################", "####-####-####-####", "XX####################")
 SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
 LINES_PER_EXAMPLE = 2
 
@@ -53,6 +54,9 @@ def planted_examples(lines: Sequence[str], count: int, seed: int) -> list[Exampl
 def _example(chance: random.Random, lines: Sequence[str]) -> Example:
     """Each sentence is the text before a value, the value, the text after it, and its kind if it is personal."""
     sentences = [(line, "", "", None) for line in chance.choices(lines, k=LINES_PER_EXAMPLE)]
+    if chance.random() < 0.3:
+        before, after = _bare(chance, lines)
+        sentences.append((before, _number(chance, ACCOUNT_FORMS), after, "number"))
     for kind in chance.choices(list(CUES), weights=(4, 1, 2), k=4):
         personal = chance.random() < 0.45
         value = _invent(chance, kind, personal)
@@ -90,11 +94,13 @@ def _invent(chance: random.Random, kind: str, personal: bool) -> str:
     def word() -> str:
         return "".join(chance.choices(SYLLABLES, k=3)).capitalize()
 
-    def digit_or_letter(place: re.Match) -> str:
-        return chance.choice("0123456789" if place[0] == "#" else "ABCDEFGH")
-
     if kind == "name":
         return " ".join(word() for _ in range(chance.choice((1, 2, 2, 2, 3))))
     if kind == "address":
         return f"{chance.randrange(1, 300)} {word()} {chance.choice(STREET_WORDS) if personal else word()}"
-    return re.sub("[#X]", digit_or_letter, chance.choice(NUMBER_FORMS))
+    return _number(chance, NUMBER_FORMS + ACCOUNT_FORMS if personal else NUMBER_FORMS)
+
+
+def _number(chance: random.Random, forms: Sequence[str]) -> str:
+    choices = {"#": "0123456789", "X": "ABCDEFGH"}
+    return "".join(chance.choice(choices.get(place, place)) for place in chance.choice(forms))

@@ -93,6 +93,10 @@ def test_a_letter_is_redacted(spark, tagger):
     assert tuples(found) == [(letter.format("[name]", "[email]", "[address]", "[number]"),)]
 
 
+def test_a_mistyped_card_number_is_found_by_its_shape(tagger):
+    assert found_in(tagger, "paid with 4111111111111112 in 2026") == [("number", "4111111111111112")]
+
+
 def test_unseen_planted_spans_are_found(tagger, small):
     lines = [line for row in stored_records(small, "documents") for line in row["text"].splitlines()]
     texts, planted = zip(*planted_examples(lines, 300, seed=99))
@@ -115,7 +119,9 @@ def test_the_report_digests_the_patterns_and_leaves_plain_prose_alone(spark, med
         [(key, *map(own.count, PATTERN_KINDS), digest(own)) for key, own in expected.items()],
     )
     assert all(row.spans.startswith(expected[row.doc_id]) for row in rows)
-    assert sum(row.spans != expected[row.doc_id] for row in rows) < 0.01 * len(rows)
+    assert sum("name" in row.spans or "address" in row.spans for row in rows) < 0.005 * len(rows)
+    numbered = {row["doc_id"] for row in stored_records(medium, "documents") if re.search(r"\d{16}", row["text"])}
+    assert set() < {row.doc_id for row in rows if "number" in row.spans} <= numbered
 
 
 def test_odd_rows_hold_no_personal_data(hard_docs):
