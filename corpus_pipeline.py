@@ -5,14 +5,18 @@ that its predecessor kept. All but the last return unchanged rows with the colum
 An empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.llm import decontamination, queries, simhash, toxicity
 from hirelens.runtime import materialize, spread
+from hirelens.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a model of the folder's labelled documents scores below one half. A null text scores as an empty one."""
+    """Keep what a model of the folder's labelled documents scores below one half. Null scores as an empty text."""
     return toxicity.drop_toxic(spread(docs, "doc_id"), queries.toxicity_model(spark, sf_dir))
 
 
@@ -31,9 +35,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.planned_mix(docs).rows(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every row, repeats included, to token files, and return each one's place, length and checksum."""
-    return queries.encoded(docs)
+    return queries.encoded(docs, output_dir)
 
 
 STAGES = [
@@ -45,9 +49,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again.
+
+    The token files go to the new folder ``output_dir``. Without one, they last only as long as the application.
+    """
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        options = {"output_dir": output_dir} if stage is write_tokens else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the token files")
+    arguments = parser.parse_args(argv)
+    written = run(build_session(), arguments.data_dir, arguments.output_dir)
+    documents, tokens = written.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"Wrote {tokens:,} tokens of {documents:,} documents to {arguments.output_dir}")
+
+
+if __name__ == "__main__":
+    main()

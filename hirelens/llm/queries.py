@@ -37,6 +37,8 @@ MAX_EPOCHS = 2
 FOLDS = 5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+# Words of gambling, adult, pill-selling and advertising hosts.
+UNWANTED_HOST_WORDS = ("casino", "poker", "bets", "adult", "porn", "xxx", "pills", "viagra", "ads", "spam")
 HOST_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -65,10 +67,10 @@ def planned_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))), MIX_SHARE, MAX_EPOCHS)
 
 
-def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write ``docs`` as token files and digest them. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
-    folder = scratch_folder(docs.sparkSession, "tokens")
+    folder = folder or scratch_folder(docs.sparkSession, "tokens")
     token_files.write_token_files(docs, folder, tokenizer, token_files.Layout(END_ID))
     return token_files.digest_token_files(docs.sparkSession, folder)
 
@@ -137,13 +139,15 @@ def arrow_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each page's URL, by the host rules and otherwise by the mined ones.
 
-    A page is labelled through the last number in its path, the id of the document that it shows. It is bad if
-    that document is toxic or of low quality.
+    The rules are mined from two kinds of labels. A page is bad if it shows a document labelled toxic or of low
+    quality, whose id is the last number in its path. It is also bad if its host has a word of an unwanted trade.
     """
     pages = read(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(urls.path_of("url"), r"(?<![0-9])([0-9]++)[^0-9]*+$", 1).try_cast("long")
     labels = read(spark, data_dir, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS bad")
-    mined = urls.mine_rules(pages.select("url", shown.alias("doc_id")).distinct().join(labels, "doc_id"))
+    by_content = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id").select("url", "bad")
+    unwanted = F.arrays_overlap(urls.url_tokens("url"), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
+    mined = urls.mine_rules(by_content.union(pages.where(unwanted).select("url", F.lit(True))))
     return urls.judge_urls(pages, local_frame(spark, HOST_RULES, "host string, path string, verdict string"), mined)
 
 

@@ -129,6 +129,7 @@ def _write_file(
     entry |= {"sequences": 0, "batch_rows": layout.sequences_per_batch, "offsets": []}
 
     store, inner = _locate(folder)
+    store.create_dir(inner)
     with store.open_output_stream(f"{inner}/{entry['file']}") as sink, pa.ipc.new_stream(sink, first.schema) as writer:
         for batch in chain([first], packed):
             # The writer holds the schema back until the first batch.

@@ -33,7 +33,7 @@ class Mining:
     max_tokens: int = 3
     min_count: int = 8
     min_support: float = 0.0005
-    min_confidence: float = 0.8
+    min_confidence: float = 0.9
 
 
 def host_of(url: Column | str) -> Column:

@@ -75,7 +75,7 @@ def test_mined_rules_equal_those_of_counting_all_combinations(spark, as_on_a_clu
     strong = {subset for subset, count in in_bad.items() if count >= 8 and count / seen[subset] >= 0.8}
     smallest = [own for own in strong if not any(strong & set(combinations(own, size)) for size in range(1, len(own)))]
     assert_same_rows(
-        mine_rules(labelled.union(labelled)).drop("anchor"),
+        mine_rules(labelled.union(labelled), Mining(min_confidence=0.8)).drop("anchor"),
         [(list(own), in_bad[own], in_bad[own] / seen[own]) for own in smallest],
     )
 
@@ -91,7 +91,9 @@ def test_mined_rules_judge_unseen_urls_unless_a_host_rule_fits(spark, host_rules
     assert_same_rows(verdicts, [(number, "block" if bad else "allow") for number, (_, bad) in enumerate(unseen)])
 
 
-def test_every_page_is_judged_in_the_jvm(spark, medium):
-    judged = queries.url_rules(spark, medium)
-    assert_same_rows(judged.select("page_id"), [(row["page_id"],) for row in stored_records(medium, "pages")])
+def test_every_page_is_judged_in_the_jvm(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    judged = queries.url_rules(spark, folder)
+    assert_same_rows(judged.select("page_id"), [(row["page_id"],) for row in stored_records(folder, "pages")])
+    assert not judged.where("rule IS NULL AND verdict = 'block'").isEmpty()
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan(judged))
