@@ -147,19 +147,19 @@ def _bloom_filtered(probes: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _verified(hits: DataFrame, margin: int, window: int) -> DataFrame:
-    """Each hit with ``matched``: a bit for every word around it that agrees, in a window where enough do."""
-    agree = " | ".join(f"if(around[{place}] = expected[{place}], {1 << place}L, 0L)" for place in range(margin + window))
+    """For each hit and ``chunk`` of its document, the ``bits`` of the words that agree in a window where enough do."""
+    agree = " | ".join(f"if(around[{at}] = expected[{at}], {1 << at}L, 0L)" for at in range(margin + window))
     windows = [f"agree & {(1 << window) - 1 << shift}L" for shift in range(margin + 1)]
     matched = " | ".join(f"if(bit_count({bits}) >= needed, {bits}, 0L)" for bits in windows)
-    return hits.withColumn("agree", F.expr(agree)).selectExpr("key", "item_id", "at", f"{matched} AS matched")
+    # A hit can reach into two chunks. Expanding them first gives the comparison a generated method of its own.
+    # Inlined into the loop over all seeds, it makes that too long for the JVM to compile.
+    halves = hits.withColumn("half", F.explode(F.lit([0, 1]))).withColumn("agree", F.expr(agree))
+    bits = f"shiftleft({matched}, at % {CHUNK}) >> half * {CHUNK} & {(1 << CHUNK) - 1}"
+    return halves.selectExpr("key", "item_id", f"at div {CHUNK} + half AS chunk", f"{bits} AS bits")
 
 
-def _per_item(verified: DataFrame, margin: int) -> DataFrame:
+def _per_item(halves: DataFrame, margin: int) -> DataFrame:
     """Merge the hits' bits into a bitmap of the document's words, so that each word counts once."""
-    aligned = verified.selectExpr("*", f"shiftleft(matched, at % {CHUNK}) AS wide", f"at div {CHUNK} AS low")
-    halves = aligned.selectExpr(
-        "key", "item_id", f"stack(2, low, wide & {(1 << CHUNK) - 1}, low + 1, wide >> {CHUNK}) AS (chunk, bits)"
-    )
     bitmap = halves.groupBy("key", "item_id", "chunk").agg(F.bit_or("bits").alias("bits")).where("bits != 0")
     return bitmap.withColumn("start", F.col("chunk") * CHUNK - margin).groupBy("key", "item_id").agg(
         F.expr("sum(bit_count(bits)) AS matched_words"),
