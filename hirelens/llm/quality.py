@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.documents import identity, per_text
+from hirelens.llm.spans import let
 from hirelens.operators.skew import salted_left_join
 from hirelens.runtime import materialize, together
 
@@ -56,28 +57,33 @@ def with_signals(docs: DataFrame) -> DataFrame:
     return docs.withColumn("signals", per_text(text_signals, SIGNALS, "text"))
 
 
-def strip_frequent_lines(docs: DataFrame, host: Column | str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
-    """Add ``cleaned`` to every row: its ``text`` without boilerplate, what was removed, and whether it is ``depleted``.
+def strip_frequent_lines(
+    docs: DataFrame, host: Column | str = "source", limits: LineLimits = LineLimits()
+) -> DataFrame:
+    """Add each row's ``clean_text`` without boilerplate, ``removed_lines``, ``removed_chars`` and ``depleted``.
 
     Lines are compared by their letters in lower case, so dates, counters and punctuation do not hide a template.
     A line without letters is compared as it is, and a blank one always stays. Equal texts count as one document,
     so that copies do not erase each other. A null host is a host. A null text stays null and is depleted.
 
-    Only hashes are counted, and each task sums its own first, so a hot host or line is no burden.
+    Only hashes are counted, and each task sums its own first, so a hot host or line is no burden. The verdict
+    needs no text, so texts join their removed lines only if ``clean_text`` is used.
     """
-    site = F.xxhash64(host).alias("site")
-    lines = docs.select(site, identity(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    key = identity().withField("site", F.xxhash64(host)).withField("chars", F.nvl(F.length("text"), F.lit(0)))
+    lines = docs.select(key.alias("key"), "text")
+    lines = lines.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     letters = F.nullif(F.lower(F.regexp_replace("line", r"[^\p{L}\p{M}]+", "")), F.lit(""))
-    lines = lines.where(F.col("line").rlike(r"\S")).select(
-        "site", "key", "line_no", F.length("line").alias("chars"), F.xxhash64("site", F.nvl(letters, "line")).alias("hash")
-    )
-    lines = materialize(lines, "lines")
+    line_hash = F.xxhash64("key.site", F.nvl(letters, "line")).alias("hash")
+    lines = lines.where(F.col("line").rlike(r"\S")).select("key", "line_no", F.length("line").alias("chars"), line_hash)
+    lines = materialize(lines, "lines").withColumn("site", F.col("key.site"))
 
     marked = salted_left_join(lines, _frequent_lines(lines, limits), "hash", left_id="key").where("frequent")
-    removed = marked.groupBy("site", "key").agg(F.expr("collect_set(struct(line_no, chars)) AS removed"))
-    rows = docs.select(site, identity(), F.struct("*").alias("doc"), F.nvl(F.length("text"), F.lit(0)).alias("chars"))
-    rows = rows.join(materialize(removed, "removed-lines"), ["site", "key"], "left")
-    return rows.select(F.col("doc").withField("cleaned", _cleaned(limits)).alias("doc")).select("doc.*")
+    # A result column holds the key during the join, so that no other name is taken from the input.
+    removed = marked.groupBy(F.col("key").alias("depleted")).agg(F.expr("collect_set(struct(line_no, chars)) AS lines"))
+    removed = materialize(removed, "removed-lines")
+    rows = docs.withColumn("depleted", key)
+    rows = rows.join(removed, rows.depleted == removed.depleted, "left").drop(removed.depleted)
+    return rows.withColumns(_cleaned(removed.lines, F.col("depleted.chars"), limits)).drop(removed.lines)
 
 
 def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
@@ -95,18 +101,19 @@ def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
     return materialize(frequent.select("hash", F.lit(True).alias("frequent")), "frequent-lines")
 
 
-def _cleaned(limits: LineLimits) -> Column:
-    # The lines are bound once, and the numbers of those that stay are found by hashing.
-    kept = r"""transform(array(split(doc.text, '\n')), lines ->
-        transform(array_except(sequence(0, size(lines) - 1), removed.line_no), line_no -> lines[line_no]))[0]"""
-    lost = F.expr("least(chars, coalesce(aggregate(removed, 0, (total, line) -> total + line.chars + 1), 0))")
-    least = F.greatest(F.lit(limits.min_kept_chars), limits.min_kept_share * F.col("chars"))
-    return F.struct(
-        F.expr(rf"if(removed IS NULL, doc.text, array_join({kept}, '\n')) AS text"),
-        F.expr("bigint(coalesce(array_size(removed), 0)) AS removed_lines"),
-        lost.cast("long").alias("removed_chars"),
-        (F.col("chars") - lost < least).alias("depleted"),
-    )
+def _cleaned(removed: Column, chars: Column, limits: LineLimits) -> dict[str, Column]:
+    def kept(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed["line_no"])
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    lost = F.aggregate(removed, F.lit(0), lambda total, line: total + line["chars"] + 1)
+    lost = F.least(chars, F.nvl(lost, F.lit(0)))
+    return {
+        "clean_text": F.when(removed.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), kept)),
+        "removed_lines": F.nvl(F.array_size(removed), F.lit(0)).cast("long"),
+        "removed_chars": lost.cast("long"),
+        "depleted": chars - lost < F.greatest(F.lit(limits.min_kept_chars), limits.min_kept_share * chars),
+    }
 
 
 def _repeated_words(words: list[bytes]) -> int:

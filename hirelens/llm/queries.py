@@ -123,11 +123,7 @@ def line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it is kept once its source's boilerplate is removed."""
     judged = quality.strip_frequent_lines(quality.with_signals(_documents(spark, data_dir)))
     return judged.selectExpr(
-        "doc_id",
-        "signals.*",
-        "NOT (signals.base_failed OR cleaned.depleted) AS kept",
-        "cleaned.removed_lines",
-        "cleaned.removed_chars",
+        "doc_id", "signals.*", "NOT (signals.base_failed OR depleted) AS kept", "removed_lines", "removed_chars"
     )
 
 

@@ -1,6 +1,7 @@
 """Text signals and the removal of boilerplate lines, against plain counting."""
 
 import random
+import re
 from collections import Counter
 
 from hypothesis import given
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from hirelens.llm import queries
 from hirelens.llm.quality import LineLimits, strip_frequent_lines, text_signals, with_signals
 from tests.llm.corpora import documents, prose, words_of
-from tests.support import assert_same_rows, stored_records, tuples
+from tests.support import assert_same_rows, plan, stored_records, tuples
 
 
 def plain_signals(text: str | None) -> tuple:
@@ -27,7 +28,7 @@ def plain_signals(text: str | None) -> tuple:
 
 
 def cleaned(docs, **limits) -> list:
-    return strip_frequent_lines(docs, limits=LineLimits(**limits)).orderBy("doc_id").select("cleaned.*").collect()
+    return strip_frequent_lines(docs, limits=LineLimits(**limits)).orderBy("doc_id").collect()
 
 
 @given(st.lists(st.sampled_from(["a ", "b ", "é#", "\n", "\r\n", "\u00a0", "\x1c", "😀 ", "\x0b"])).map("".join))
@@ -43,6 +44,12 @@ def test_sound_documents_are_kept(spark, medium):
     assert sum(row.kept for row in rows) > 0.98 * sum(not row.base_failed for row in rows)
 
 
+def test_the_verdict_shuffles_no_text(spark, small, as_on_a_cluster):
+    verdicts = strip_frequent_lines(queries.read(spark, small, "documents")).select("doc_id", "depleted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan(verdicts))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_a_template_goes_only_from_the_host_where_it_is_frequent(spark, as_on_a_cluster):
     chance = random.Random(1)
     bodies = [f"{prose(chance, 30)}\n\n{prose(chance, 30)}" for _ in range(9)]
@@ -50,9 +57,9 @@ def test_a_template_goes_only_from_the_host_where_it_is_frequent(spark, as_on_a_
     texts = [f"{footer}\n{body}\n{footer}" for body, footer in zip(bodies, footers)]
     # The null host has five of the documents, one more than the limit, and the other has four.
     found = cleaned(documents(spark, texts, (None, "other")))
-    assert [row.text for row in found] == [(bodies, texts)[number % 2][number] for number in range(9)]
+    assert [row.clean_text for row in found] == [(bodies, texts)[number % 2][number] for number in range(9)]
     assert [row.removed_lines for row in found] == [2, 0] * 4 + [2]
-    assert [row.removed_chars for row in found] == [len(text) - len(row.text) for text, row in zip(texts, found)]
+    assert [row.removed_chars for row in found] == [len(text) - len(row.clean_text) for text, row in zip(texts, found)]
     assert not any(row.depleted for row in found)
 
 
@@ -67,14 +74,14 @@ def test_a_large_host_allows_a_share_up_to_the_absolute_limit(spark, as_on_a_clu
     chance = random.Random(3)
     texts = [f"{prose(chance, 20)}\neverywhere" + "\nin ten" * (n < 10) + "\nin eleven" * (n < 11) for n in range(1000)]
     docs = documents(spark, texts, ("one",))
-    assert cleaned(docs)[0].text.split("\n")[1:] == ["in ten"]
-    assert cleaned(docs, max_docs=9)[0].text.split("\n")[1:] == []
+    assert cleaned(docs)[0].clean_text.split("\n")[1:] == ["in ten"]
+    assert cleaned(docs, max_docs=9)[0].clean_text.split("\n")[1:] == []
 
 
 def test_odd_rows_keep_their_texts(hard_docs, hard_rows):
     judged = strip_frequent_lines(with_signals(hard_docs))
-    assert_same_rows(judged.drop("signals", "cleaned"), hard_docs)
+    assert_same_rows(judged.drop("signals", "clean_text", "removed_lines", "removed_chars", "depleted"), hard_docs)
     assert_same_rows(
-        tuples(judged, "cleaned.text", "cleaned.depleted", "signals.*"),
+        tuples(judged, "clean_text", "depleted", "signals.*"),
         [(text, len(text or "") < 80, *plain_signals(text)) for _, text, *_ in hard_rows],
     )
