@@ -20,11 +20,11 @@ MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def value_counts(rows: DataFrame, groups: Sequence[str], value: Column | str) -> DataFrame:
-    """Each group's distinct non-null values as ``value``, with their number of rows as ``weight``."""
+def value_counts(rows: DataFrame, groups: Sequence[str], value: Column | str, weight: str | None = None) -> DataFrame:
+    """Each group's distinct non-null values as ``value``, with their number of rows, or summed ``weight``."""
     value = F.col(value) if isinstance(value, str) else value
-    present = rows.select(*groups, value.alias("value")).where("value IS NOT NULL")
-    return present.groupBy(*groups, "value").agg(F.count("*").alias("weight"))
+    present = rows.where(value.isNotNull()).groupBy(*groups, value.alias("value"))
+    return present.agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
 
 
 def cube_cells(groups: Sequence[str], source: str) -> Column:

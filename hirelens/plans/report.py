@@ -1,7 +1,9 @@
 """The market report: the tables behind each of its sections, and its headline findings."""
 
+from collections import ChainMap
 from collections.abc import Callable
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,7 @@ from hirelens import schemas
 from hirelens.plans.outcome import Outcome
 from hirelens.reports import companies, demand, fit, market, network, pay
 from hirelens.reports.findings import key_findings
-from hirelens.runtime import together
+from hirelens.runtime import checkpoint, together
 from hirelens.sources import files
 from hirelens.sources.dictionary import load_profile
 from hirelens.sources.folders import TableFolder
@@ -28,41 +30,44 @@ def write_market_report(
     files.require_apart(spark, report_path, *map(warehouse.locate, schemas.STAR_TABLES), profile_path)
     star, profile = warehouse.star(), load_profile(spark, profile_path)
 
-    def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return write_table(build(), files.join(report_path, name))
+    def write_all(source: Callable[[], Any], tables: dict[str, Callable[[Any], DataFrame]]) -> dict[str, DataFrame]:
+        shared = source()
+        writes = [lambda name=name: write_table(tables[name](shared), files.join(report_path, name)) for name in tables]
+        return dict(zip(tables, together(spark, *writes)))
 
-    def write_all(tables: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        return dict(zip(tables, together(spark, *[partial(write, *table) for table in tables.items()])))
-
-    written = write_all(
-        {
-            "skills/by_job_category": lambda: demand.skill_category_matrix(star),
-            "skills/cooccurrence": lambda: network.skill_cooccurrence(star.skills, star.pairs),
-            "skills/demand": lambda: demand.skill_demand_all_jobs(star),
-            "pay/summary": lambda: pay.salary_summary(star.jobs),
-            "pay/box_by_category": lambda: pay.salary_box_by_category(star.jobs),
-            "pay/by_seniority": lambda: pay.salary_distribution_by_seniority(star.jobs),
-            "pay/top_paying_skills": lambda: pay.top_paying_skills(star),
-            "market/overview": lambda: market.market_overview(star.jobs),
-            "market/labels": lambda: market.label_distribution(star.jobs, star.skills),
-            "companies/top": lambda: companies.top_companies(star.jobs),
-            "companies/tiers": lambda: companies.company_tiers(star.jobs),
-            "fit/qualification_rate": lambda: fit.qualification_rate(star, profile),
-        }
-    )
-    # These need only the demand table, so the bridge is not counted again for each.
-    counts = written["skills/demand"]
-    written |= write_all(
-        {
-            "skills/top": lambda: demand.top_skills(counts),
-            "skills/category_totals": lambda: demand.skill_category_totals(counts),
-            "skills/hierarchy": lambda: demand.skill_hierarchy(counts),
-            "fit/score": lambda: fit.fit_score(counts, profile),
-            "fit/top_owned": lambda: fit.top_owned_skills(counts, profile),
-            "fit/gaps": lambda: fit.skill_gap(counts, profile),
-            "fit/coverage": lambda: fit.top_skill_coverage(counts, profile),
-        }
+    # Most tables need only counts of skills, salaries or companies, each of which is made once.
+    of_demand = {
+        "skills/demand": lambda counts: counts,
+        "skills/top": demand.top_skills,
+        "skills/category_totals": demand.skill_category_totals,
+        "skills/hierarchy": demand.skill_hierarchy,
+        "fit/score": partial(fit.fit_score, profile=profile),
+        "fit/top_owned": partial(fit.top_owned_skills, profile=profile),
+        "fit/gaps": partial(fit.skill_gap, profile=profile),
+        "fit/coverage": partial(fit.top_skill_coverage, profile=profile),
+    }
+    of_salaries = {
+        "pay/summary": pay.salary_summary,
+        "pay/box_by_category": pay.salary_box_by_category,
+        "pay/by_seniority": pay.salary_distribution_by_seniority,
+    }
+    of_companies = {"companies/top": companies.top_companies, "companies/tiers": companies.company_tiers}
+    of_star = {
+        "skills/by_job_category": demand.skill_category_matrix,
+        "skills/cooccurrence": lambda star: network.skill_cooccurrence(star.skills, star.pairs),
+        "pay/top_paying_skills": pay.top_paying_skills,
+        "market/overview": lambda star: market.market_overview(star.jobs),
+        "market/labels": lambda star: market.label_distribution(star.jobs, star.skills),
+        "fit/qualification_rate": partial(fit.qualification_rate, profile=profile),
+    }
+    sections = together(
+        spark,
+        partial(write_all, lambda: checkpoint(demand.skill_demand_all_jobs(star)), of_demand),
+        partial(write_all, lambda: checkpoint(pay.salary_counts(star.jobs)), of_salaries),
+        partial(write_all, lambda: checkpoint(companies.company_sizes(star.jobs)), of_companies),
+        partial(write_all, lambda: star, of_star),
     )
+    written = ChainMap(*sections)
     findings = key_findings(
         overview=written["market/overview"],
         labels=written["market/labels"],

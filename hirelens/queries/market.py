@@ -130,7 +130,7 @@ TOP_COMPANIES_SQL = f"FROM ({COMPANY_RANKING_SQL}) WHERE rank <= 20"
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty companies with most jobs, and their mean pay."""
-    return companies.top_companies(_jobs(spark, data_dir))
+    return companies.top_companies(companies.company_sizes(_jobs(spark, data_dir)))
 
 
 COMPANY_TIERS_SQL = f"""
@@ -143,7 +143,7 @@ FROM (VALUES (1, '1 posting', 1, 1), (2, '2-3 postings', 2, 3), (3, '4-10 postin
 
 def company_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies counted in five tiers by how many jobs they posted."""
-    return companies.company_tiers(_jobs(spark, data_dir))
+    return companies.company_tiers(companies.company_sizes(_jobs(spark, data_dir)))
 
 
 COMPANY_SKILL_PROFILE_SQL = f"""

@@ -26,13 +26,13 @@ def company_sizes(jobs: DataFrame) -> DataFrame:
     return companies.agg(F.count("*").alias("job_count"), mean("salary_avg").alias("avg_salary"))
 
 
-def top_companies(jobs: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` companies with most jobs, ranked."""
-    return top(company_sizes(jobs), k, F.desc("job_count"), "company")
+def top_companies(sizes: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` companies of :func:`company_sizes` with most jobs, ranked."""
+    return top(sizes, k, F.desc("job_count"), "company")
 
 
-def company_tiers(jobs: DataFrame, open_top: bool = False) -> DataFrame:
-    """The number of companies in each tier. Those above the last tier count only with ``open_top``."""
+def company_tiers(sizes: DataFrame, open_top: bool = False) -> DataFrame:
+    """The companies of :func:`company_sizes` in each tier. Those above the last count only with ``open_top``."""
     size = F.col("job_count")
     if open_top:
         size = F.least(size, F.lit(max(most for _, most in COMPANY_TIERS.values())))
@@ -44,7 +44,7 @@ def company_tiers(jobs: DataFrame, open_top: bool = False) -> DataFrame:
         )
         for number, (tier, bounds) in enumerate(COMPANY_TIERS.items(), 1)
     ]
-    return company_sizes(jobs).agg(F.array(*tiers).alias("tiers")).select(F.inline("tiers"))
+    return sizes.agg(F.array(*tiers).alias("tiers")).select(F.inline("tiers"))
 
 
 def company_skill_profile(star: Star, k: int = 5) -> DataFrame:

@@ -21,8 +21,21 @@ def salaried(jobs: DataFrame) -> DataFrame:
     return jobs.where("salary_avg IS NOT NULL")
 
 
-def _quantiles_by(jobs: DataFrame, group: str, quantiles: dict[str, float]) -> DataFrame:
-    return exact_quantiles(value_counts(jobs, [group], "salary_avg"), [group], quantiles).select(group, *quantiles)
+def salary_counts(jobs: DataFrame) -> DataFrame:
+    """The number of ``jobs`` of each category, seniority and salary.
+
+    The summary, the box plot and the violin plot accept this in place of the jobs, so that they can share one scan.
+    """
+    return salaried(jobs).groupBy("job_category", "seniority", "salary_avg").agg(F.count("*").alias("jobs"))
+
+
+def _counted(jobs: DataFrame) -> DataFrame:
+    """Salaries with the number of ``jobs`` that each row stands for."""
+    return jobs if "jobs" in jobs.columns else salaried(jobs).withColumn("jobs", F.lit(1))
+
+
+def _quantiles_by(salaries: DataFrame, group: str, quantiles: dict[str, float]) -> DataFrame:
+    return exact_quantiles(value_counts(salaries, [group], "salary_avg", "jobs"), [group], quantiles)
 
 
 def salary_by_category(jobs: DataFrame) -> DataFrame:
@@ -38,32 +51,33 @@ def salary_by_category(jobs: DataFrame) -> DataFrame:
 
 def salary_summary(jobs: DataFrame) -> DataFrame:
     """Per job category: mean, median, range and sample standard deviation of pay."""
-    moments = salaried(jobs).groupBy("job_category").agg(
-        F.count("*").alias("job_count"),
-        mean("salary_avg").alias("mean"),
+    salaries = _counted(jobs)
+    centred = salaries.join(broadcast_if_small(_quantiles_by(salaries, "job_category", MEDIAN)), "job_category")
+    summary = centred.groupBy("job_category", "mean", "median").agg(
+        F.sum("jobs").alias("job_count"),
         F.min("salary_avg").alias("min"),
         F.max("salary_avg").alias("max"),
-        F.stddev_samp("salary_avg").alias("std"),
+        F.expr("sqrt(try_divide(sum(jobs * pow(salary_avg - mean, 2)), sum(jobs) - 1)) AS std"),
     )
     amounts = [whole_amount(name).alias(f"{name}_salary") for name in ("mean", "median", "min", "max", "std")]
-    summary = moments.join(_quantiles_by(jobs, "job_category", MEDIAN), "job_category")
     return summary.select("job_category", "job_count", *amounts).orderBy(F.desc("median_salary"), "job_category")
 
 
 def _against_fences(jobs: DataFrame, group: str) -> DataFrame:
     """Each salary with its group's quartiles, and again as ``inlier`` if within 1.5 IQR of them."""
-    placed = salaried(jobs).join(broadcast_if_small(_quantiles_by(jobs, group, QUARTILES)), group)
+    salaries = _counted(jobs)
+    quartiles = _quantiles_by(salaries, group, QUARTILES).select(group, *QUARTILES)
     within = F.expr("salary_avg BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)")
-    return placed.withColumn("inlier", F.when(within, F.col("salary_avg")))
+    return salaries.join(broadcast_if_small(quartiles), group).withColumn("inlier", F.when(within, F.col("salary_avg")))
 
 
 def _box() -> list[Column]:
     return [
-        F.count("*").alias("job_count"),
+        F.sum("jobs").alias("job_count"),
         *[F.first(name).cast("double").alias(name) for name in QUARTILES],
         F.min("inlier").cast("double").alias("whisker_low"),
         F.max("inlier").cast("double").alias("whisker_high"),
-        F.count_if(F.isnull("inlier")).alias("outlier_count"),
+        F.expr("sum(if(inlier IS NULL, jobs, 0)) AS outlier_count"),
     ]
 
 
@@ -99,7 +113,8 @@ def salary_outlier_screen(jobs: DataFrame, factor: int = 4) -> DataFrame:
     Pay is 'low' or 'high' when more than ``factor`` times off its category's median, and 'swapped'
     when the lower bound exceeds the upper.
     """
-    placed = salaried(jobs).join(broadcast_if_small(_quantiles_by(jobs, "job_category", MEDIAN)), "job_category")
+    medians = _quantiles_by(_counted(jobs), "job_category", MEDIAN).select("job_category", *MEDIAN)
+    placed = salaried(jobs).join(broadcast_if_small(medians), "job_category")
     salary, median = F.col("salary_avg"), F.col("median")
     reason = (
         F.when(salary * factor < median, "low")

@@ -11,6 +11,7 @@ from hirelens import schemas
 from hirelens.cli import COMMANDS, build_parser, main
 from hirelens.operators.integrity import IntegrityError, check_integrity
 from hirelens.plans import export, ingest, maintenance, refresh, report, transform, warehouse
+from hirelens.queries import pay
 from hirelens.queries.ingest import ADAPT_POSTINGS_SQL
 from hirelens.queries.warehouse import FULL_MARKET_REFRESH_SQL
 from hirelens.reports import demand
@@ -240,6 +241,16 @@ def test_the_report_writes_every_section(spark, loaded, tmp_path):
     assert contents(loaded) == before
 
 
+def test_the_reports_pay_tables_are_the_same_from_shared_counts(spark, awkward, tmp_path):
+    report.write_market_report(spark, awkward, str(tmp_path))
+    for table, sql in (
+        ("summary", pay.SALARY_SUMMARY_SQL),
+        ("box_by_category", pay.SALARY_BOX_BY_CATEGORY_SQL),
+        ("by_seniority", pay.SALARY_DISTRIBUTION_BY_SENIORITY_SQL),
+    ):
+        assert_matches_sql(spark.read.parquet(str(tmp_path / "pay" / table)), sql, awkward)
+
+
 def test_a_batch_is_tagged_in_the_same_version_and_merging_it_again_changes_nothing(spark, awkward, loaded):
     def merge():
         dictionary = f"{awkward}/skill_keywords.parquet"

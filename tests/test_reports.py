@@ -66,7 +66,7 @@ def test_the_wide_matrix_has_a_column_per_category(star):
 @pytest.mark.parametrize("open_top, largest", [(False, 2), (True, 3)])
 def test_tier_bounds_are_inclusive(spark, open_top, largest):
     jobs = [{"company": str(size)} for size in (1, 3, 4, 50, 51, 1000, 1001) for _ in range(size)] + [{}]
-    tiers = companies.company_tiers(frame(spark, schemas.FACT_JOBS, jobs), open_top)
+    tiers = companies.company_tiers(companies.company_sizes(frame(spark, schemas.FACT_JOBS, jobs)), open_top)
     assert tuples(tiers, "company_count") == [(1,), (1,), (1,), (1,), (largest,)]
 
 
