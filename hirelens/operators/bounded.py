@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.numbering import number_rows
+from hirelens.runtime import estimated_bytes
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -21,9 +22,7 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
 
 def planner_broadcasts(rows: DataFrame) -> bool:
     """Whether ``rows`` pass Spark's own size check, so that it broadcasts them in a join. This runs no job."""
-    query = rows._jdf.queryExecution()
-    threshold = query.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(query.optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

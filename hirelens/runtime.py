@@ -17,6 +17,8 @@ from hirelens.sources import files
 
 MAX_PARALLEL_ACTIONS = 8
 MAX_TASKS_PER_SPLIT = 8
+# By default, Spark cuts no file into smaller splits than this.
+MIN_SPLIT_BYTES = 4 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,13 +64,20 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(table, struct)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``. This runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a scan that would leave half the cores idle among more of them, ahead of CPU-heavy work.
 
     A large input already has enough splits and is returned as it is, without a shuffle.
     """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    return scan.repartition(min(cores, splits * MAX_TASKS_PER_SPLIT), key) if 0 < splits <= cores / 2 else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, -(-estimated_bytes(scan) // MIN_SPLIT_BYTES)
+    if splits > cores / 2 or len(scan.inputFiles()) > cores / 2:
+        return scan
+    return scan.repartition(min(cores, max(splits, 1) * MAX_TASKS_PER_SPLIT), key)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

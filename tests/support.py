@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hirelens import schemas
-
 
 def arrow_table(schema: StructType, records: Iterable[Mapping]) -> pa.Table:
     """A table of ``schema`` in which the columns that a record leaves out are null."""
@@ -69,8 +67,8 @@ def assert_same_rows(actual: DataFrame | Sequence[tuple], expected: DataFrame |
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """``result`` has the columns, types and rows that DuckDB gives for ``sql`` over the folder's tables."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         expected = connection.sql(sql).to_arrow_table()
     columns, expected_columns = result.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
     assert columns == expected_columns, f"{columns} instead of {expected_columns}"

@@ -77,9 +77,10 @@ def test_a_bucketed_warehouse_is_joined_without_a_shuffle(spark, small, tmp_path
     assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
-def test_a_scan_with_enough_splits_is_not_shuffled(spark):
-    rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(rows, "id") is rows
+def test_a_scan_with_enough_splits_is_not_shuffled(spark, tmp_path):
+    spark.range(100, numPartitions=spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "parts"))
+    for rows in (spark.range(10**12), spark.read.parquet(str(tmp_path / "parts"))):
+        assert spread(rows, "id") is rows
 
 
 def test_a_hot_key_is_shared_among_tasks(spark, as_on_a_cluster):
