@@ -26,12 +26,13 @@ from hirelens.runtime import materialize
 
 WORD = re.compile(r"\w+")
 MAX_EXAMPLES = 50_000
-MAX_LEXICON_WORDS = 200_000
 # The Dirichlet prior adds this many sightings of each word, shared between the classes by their sizes.
 PRIOR_SIGHTINGS = 2.0
-# A word marks toxic texts if it is this much likelier in them, and a G-test passes at about p = 0.002.
+# A word marks toxic texts if its log-odds reach this. Few words do, so they count only as far as a G-test
+# rules out chance: by half at the second figure. A word that then scores below the third is left out.
 MIN_LOG_ODDS = 1.5
-MIN_G_STATISTIC = 9.5
+EVEN_G_STATISTIC = 12.0
+MIN_WORD_SCORE = 0.3
 # A word said again within this many words is no new evidence.
 ECHO_WORDS = 50
 SIGNIFICANCE = 0.05
@@ -207,8 +208,8 @@ def _fit_lexicons(examples: DataFrame) -> list[Lexicon]:
         "less_clean": _log_odds(toxic, F.greatest(clean - 1, F.lit(0)), share),
         "less_toxic": _log_odds(toxic - 1, clean, share),
     }
-    marking = counts.withColumns(views).where("less_clean IS NOT NULL").orderBy(toxic.desc(), "word")
-    words = marking.limit(MAX_LEXICON_WORDS).toArrow().to_pylist()
+    # These are some of the words of the bounded sample.
+    words = counts.withColumns(views).where("less_clean IS NOT NULL").toArrow().to_pylist()
     rest_toxic, rest_clean = (
         1 - sum(word[name] for word in words if word["all"]) / total
         for name, total in (("toxic", in_toxic), ("clean", in_clean))
@@ -218,13 +219,14 @@ def _fit_lexicons(examples: DataFrame) -> list[Lexicon]:
 
 
 def _log_odds(toxic: Column, clean: Column, share: float) -> Column:
-    """A word's log-odds under the prior, or null unless it marks toxic texts. ``share`` of all sightings are toxic."""
+    """A word's weighted log-odds, or null unless it marks toxic texts. ``share`` of all sightings are toxic."""
     classes = ((toxic, share), (clean, 1 - share))
     in_toxic, in_clean = (F.log(seen / part + PRIOR_SIGHTINGS) for seen, part in classes)
     g_statistic = 2 * sum(
         F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * part))).otherwise(0.0) for seen, part in classes
     )
-    return F.when((in_toxic - in_clean >= MIN_LOG_ODDS) & (g_statistic >= MIN_G_STATISTIC), in_toxic - in_clean)
+    score = (in_toxic - in_clean) / (1 + F.exp((EVEN_G_STATISTIC - g_statistic) / 2))
+    return F.when((in_toxic - in_clean >= MIN_LOG_ODDS) & (score >= MIN_WORD_SCORE), score)
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
