@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.documents import identity, without
+from hirelens.operators.membership import bloom_filtered
+from hirelens.operators.skew import salted_left_join
 from hirelens.runtime import materialize
 
 # Words are compared in lower case, without punctuation.
 PLAIN_WORD = r"[\p{L}\p{N}\p{M}]+"
-# The filter in front of the join has at most 2**22 cells of 64 bits, however large the benchmark is.
-FILTER_CELL_BITS = 22
-# Benchmark seeds take about 200 bytes each. More than this many are joined by a shuffle.
+# Benchmark seeds take about 200 bytes each. More than this many are joined by a salted shuffle.
 MAX_BROADCAST_SEEDS = 250_000
 # The words around a hit are compared as the bits of half a long.
 CHUNK = 32
@@ -81,10 +81,11 @@ def find_overlaps(
     known = _seeds(items, masks, margin, tolerance.window, filler=0).where("inside")
     known = materialize(known.groupBy("seed", "around", "needed").agg(F.min("item_id").alias("item_id")), "seeds")
     probes = _seeds(docs.select(identity(), _word_hashes().alias("words")), masks, margin, tolerance.window, filler=1)
-    partners = known.withColumnRenamed("around", "expected")
+    probes, partners = bloom_filtered(probes, known, "seed"), known.withColumnRenamed("around", "expected")
     if (item_words or 0) * len(masks) <= max_broadcast_seeds:
-        partners = F.broadcast(partners)
-    hits = _bloom_filtered(probes, known).join(partners, "seed")
+        hits = probes.join(F.broadcast(partners), "seed")
+    else:
+        hits = salted_left_join(materialize(probes, "hits"), partners, "seed", left_id="key").where("needed > 0")
     return _per_item(_verified(hits, margin, tolerance.window), margin)
 
 
@@ -138,14 +139,6 @@ def _seeds(texts: DataFrame, masks: tuple[str, ...], margin: int, window: int, f
     )
 
 
-def _bloom_filtered(probes: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``probes`` whose seed may be in ``known``. A seed's high bits pick a cell, and its low ones bits in it."""
-    cell = F.shiftrightunsigned("seed", 64 - FILTER_CELL_BITS).alias("cell")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12))
-    cells = known.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS set_bits"))
-    return probes.select("*", cell).join(F.broadcast(cells), "cell").where(f"({bits}) & ~set_bits = 0")
-
-
 def _verified(hits: DataFrame, margin: int, window: int) -> DataFrame:
     """For each hit and ``chunk`` of its document, the ``bits`` of the words that agree in a window where enough do."""
     agree = " | ".join(f"if(around[{at}] = expected[{at}], {1 << at}L, 0L)" for at in range(margin + window))
