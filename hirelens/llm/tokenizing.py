@@ -2,6 +2,7 @@
 
 import json
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,16 @@ MAX_REMEMBERED_PIECES = 800_000
 MAX_REMEMBERED_BYTES = 64
 PIECES_PER_CALL = 256
 # In UTF-8, one of these is the last byte but one of every white-space character outside ASCII.
-BEFORE_WIDE_SPACE = (0xC2, 0x80, 0x81, 0x9A)
+BEFORE_WIDE_SPACE = b"\xc2\x80\x81\x9a"
 SPACE = 0x20
+# A piece may start at one of these gaps after any word, and at one of these marks after a letter.
+GAPS, MARKS = b" \n", b".,;:!?"
 
 
 class Encoder:
     """Encodes whole texts, exactly as the tokenizer does, and never truncates or pads them.
 
-    A plain byte-level tokenizer never joins a word with the space after it. Texts are then cut at those spaces,
+    A plain byte-level tokenizer never joins a word with the gap or mark after it. Texts are then cut there,
     and each distinct piece is encoded only once, which is several times faster. Other tokenizers get whole texts.
     """
 
@@ -30,7 +33,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.remembered: dict[bytes, bytes] = {}
         settings, vocabulary = json.loads(tokenizer_json), self.tokenizer.get_vocab()
-        self.cuts_at_spaces = _cuts_at_spaces(settings) and vocabulary.keys() >= set(ByteLevel.alphabet())
+        self.cuts_into_pieces = _cuts_into_pieces(settings) and vocabulary.keys() >= set(ByteLevel.alphabet())
         # A byte-level token is spelled with one character for each of its bytes.
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -38,7 +41,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and where each text's ids end. A null text has none."""
         texts = texts.fill_null("")
-        if not self.cuts_at_spaces:
+        if not self.cuts_into_pieces:
             ids = [found.ids for found in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             return np.fromiter(chain.from_iterable(ids), np.uint32), np.cumsum(list(map(len, ids)), dtype=np.int64)
 
@@ -70,7 +73,7 @@ class Encoder:
         return packed
 
 
-def _cuts_at_spaces(settings: dict) -> bool:
+def _cuts_into_pieces(settings: dict) -> bool:
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         not settings.get("normalizer")
@@ -80,21 +83,30 @@ def _cuts_at_spaces(settings: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(
-            token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+            token["content"].isascii()
+            and set(token["content"].encode()).isdisjoint(GAPS + MARKS)
+            and not any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in settings.get("added_tokens", ())
         )
     )
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """``texts`` cut before each space that surely follows a word, and the number of pieces up to each text's end."""
+    """``texts`` cut into pieces, and the number of pieces up to each text's end."""
     _, offsets, buffer = pa.concat_arrays([texts.cast(pa.large_binary())]).buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
     data = np.frombuffer(buffer, np.uint8, offsets[-1])
-    spaces = np.flatnonzero((data[2:] == SPACE) & (data[1:-1] > SPACE)) + 2
+    places = np.flatnonzero(_among(GAPS + MARKS)[data[2:]]) + 2
+    after_word = (data[places - 1] > SPACE) & ~_among(BEFORE_WIDE_SPACE)[data[places - 2]]
+    after_letter = _among(ascii_letters.encode())[data[places - 1]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~np.isin(data[spaces - 2], BEFORE_WIDE_SPACE)]] = True
+    is_cut[places] = after_letter | after_word & _among(GAPS)[data[places]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), buffer])
     return pieces, np.searchsorted(cuts, offsets[1:])
+
+
+def _among(members: bytes) -> np.ndarray:
+    """For each byte, whether it is one of ``members``."""
+    return np.isin(np.arange(256), list(members))

@@ -18,8 +18,8 @@ from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, stored_records
 
 FRAGMENTS = [
-    " ", " ", "\n", "\t", "a", "word", "'s", "'", "1", "#", "é", "à", "😀", "日", "<|endoftext|>", "\x00", "\x1c", "\x85",
-    "\u00a0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000",
+    " ", " ", "\n", "\t", "a", "word", "'s", "'", ".", ",", "1", "#", "é", "à", "😀", "日", "<|endoftext|>", "\x00",
+    "\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000",
 ]
 
 
@@ -31,7 +31,7 @@ def byte_level(tokenizer_dir) -> str:
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoder(request, tokenizer_dir) -> Encoder:
     made = Encoder((tokenizer_dir / request.param).read_text())
-    assert made.cuts_at_spaces == request.param.startswith("byte")
+    assert made.cuts_into_pieces == request.param.startswith("byte")
     return made
 
 
