@@ -8,6 +8,7 @@ An empty table stays empty.
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.llm import decontamination, queries, simhash, toxicity
@@ -36,8 +37,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every row, repeats included, to token files, and return each one's place, length and checksum."""
-    return queries.encoded(docs, output_dir)
+    """Write every row, repeats included, to token files, and return each one's place, length and checksum.
+
+    Stored rows keep their order, so the mix's shuffle reaches the trainer. Other rows go by id.
+    """
+    try:
+        order = [docs.metadataColumn("_metadata")[name] for name in ("file_name", "row_index")]
+        docs.select(*order)
+    except AnalysisException:
+        order = ["doc_id"]
+    return queries.encoded(docs, order, output_dir)
 
 
 STAGES = [

@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``. An operator that
-writes files sends them to a scratch folder, and its result is read back from there.
+writes files sends them to a scratch folder, and its result is read back from there. Where SQL can state a
+result, a ``*_SQL`` constant beside the function does so in DuckDB's dialect, and the tests compare the two.
 """
 
 import os
@@ -25,7 +26,7 @@ from hirelens.llm import (
     toxicity,
     urls,
 )
-from hirelens.runtime import local_frame, scratch_folder, spread
+from hirelens.runtime import scratch_folder, spread
 from hirelens.sources import files
 
 SHARDS = 40
@@ -67,11 +68,16 @@ def planned_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))), MIX_SHARE, MAX_EPOCHS)
 
 
-def encoded(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def encoded(
+    docs: DataFrame,
+    order: Sequence[Column | str] = ("doc_id",),
+    folder: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
     """Write ``docs`` as token files and digest them. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
     folder = folder or scratch_folder(docs.sparkSession, "tokens")
-    token_files.write_token_files(docs, folder, tokenizer, token_files.Layout(END_ID))
+    token_files.write_token_files(docs, folder, tokenizer, token_files.Layout(END_ID), order)
     return token_files.digest_token_files(docs.sparkSession, folder)
 
 
@@ -119,6 +125,37 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LINE_FREQUENCY_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
+        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^ \t-\r]')) AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, place, [word, lead(word) OVER onward, lead(word, 2) OVER onward] AS three
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+), repeats AS (
+    SELECT doc_id, list_unique(flatten(list([place, place + 1, place + 2])))::BIGINT AS repeated
+    FROM (FROM windows WHERE three[3] IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1)
+    GROUP BY doc_id
+), counted AS (
+    SELECT doc_id, line, count(DISTINCT md5(body)) OVER (PARTITION BY source) AS source_docs,
+        count(DISTINCT md5(body)) OVER (PARTITION BY source, coalesce(nullif(letters, ''), line)) AS docs
+    FROM (SELECT *, unnest(lines) AS line FROM texts),
+        LATERAL (SELECT lower(regexp_replace(line, '[^\pL\pM]', '', 'g')) AS letters)
+), removed AS (
+    SELECT doc_id, count(*) AS lost_lines, sum(length(line) + 1)::BIGINT AS lost_chars
+    FROM counted WHERE docs > 100 OR docs > greatest(4, 0.01 * source_docs) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, (len(lines) - list_unique(lines))::BIGINT AS n_dup_lines,
+    coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+    NOT base_failed AND length(body) - coalesce(lost_chars, 0) >= greatest(80, length(body) / 2) AS kept,
+    coalesce(lost_lines, 0) AS removed_lines, least(coalesce(lost_chars, 0), length(body)) AS removed_chars
+FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN removed USING (doc_id)
+"""
+
+
 def line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it is kept once its source's boilerplate is removed."""
     judged = quality.strip_frequent_lines(quality.with_signals(_documents(spark, data_dir)))
@@ -144,7 +181,8 @@ def url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     by_content = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id").select("url", "bad")
     unwanted = F.arrays_overlap(urls.url_tokens("url"), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
     mined = urls.mine_rules(by_content.union(pages.where(unwanted).select("url", F.lit(True))))
-    return urls.judge_urls(pages, local_frame(spark, HOST_RULES, "host string, path string, verdict string"), mined)
+    listed = spark.tvf.inline(F.array(*[F.struct(*map(F.lit, rule)) for rule in HOST_RULES]))
+    return urls.judge_urls(pages, listed.toDF("host", "path", "verdict"), mined)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

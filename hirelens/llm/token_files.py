@@ -12,7 +12,7 @@ executor left behind is never read, and a folder without a manifest is unfinishe
 import uuid
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, chain
@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.documents import slices
@@ -45,19 +45,24 @@ class Layout:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_json: str, layout: Layout, text_bytes_per_file: int = TEXT_BYTES_PER_FILE
+    docs: DataFrame,
+    path: str,
+    tokenizer_json: str,
+    layout: Layout,
+    order: Sequence[Column | str] = ("doc_id",),
+    text_bytes_per_file: int = TEXT_BYTES_PER_FILE,
 ) -> DataFrame:
-    """Encode every text into the new folder ``path``, in ascending order of ``doc_id``, and return the manifest.
+    """Encode every text into the new folder ``path``, in ascending ``order``, and return the manifest.
 
-    A null or empty text is just its end id. Null ids come first, equal ids go by their texts, and a repeated row
-    is written each time. Ids take 16 bits if the vocabulary allows, and 32 otherwise. Texts are shuffled once,
-    and each task streams its range into one file. ``path`` must be on a store that Arrow can open, too.
+    A null or empty text is just its end id. Nulls come first, ties go by their texts' checksums, and a repeated
+    row is written each time. Ids take 16 bits if the vocabulary allows, and 32 otherwise. Texts are shuffled
+    once, and each task streams its range into one file. Arrow, too, must be able to open ``path``.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.struct(*order, F.crc32("text")).alias("place"))
     size = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()[0] or 0
     parts = max(spark.sparkContext.defaultParallelism, -(-size // text_bytes_per_file))
-    ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts.repartitionByRange(parts, "place").sortWithinPartitions("place", "doc_id", "text").drop("place")
     write = partial(_write_file, files.absolute(spark, path), tokenizer_json, layout)
     ordered.mapInArrow(write, MANIFEST).write.parquet(files.join(path, "manifest"))
     return spark.read.parquet(files.join(path, "manifest"))

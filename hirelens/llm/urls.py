@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.documents import repeated
 from hirelens.operators.skew import salted_left_join
-from hirelens.runtime import local_frame, materialize
+from hirelens.runtime import materialize
 
 # After the first "://": the host, the path and the query.
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -74,7 +74,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     baskets = frequent.groupBy("url").agg(F.expr("sort_array(collect_list(struct(urls, token))) AS items"))
     baskets = materialize(_short_baskets(baskets, mining.max_tokens), "url-baskets")
     if (size := baskets.count()) < least:
-        return local_frame(labelled.sparkSession, [], MINED_RULES)
+        return baskets.limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{MINED_RULES}>>")))
     proposed = FPGrowth(minSupport=(least - 0.5) / size).fit(baskets).freqItemsets
     proposed = proposed.where(F.size("items") <= mining.max_tokens)
     proposed = proposed.selectExpr("sort_array(items.token) AS tokens", "array_min(items).token AS anchor")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hirelens.llm import queries
 from hirelens.llm.quality import LineLimits, strip_frequent_lines, text_signals, with_signals
 from tests.llm.corpora import documents, prose, words_of
-from tests.support import assert_same_rows, plan, stored_records, tuples
+from tests.support import assert_matches_sql, assert_same_rows, plan, stored_records, tuples
 
 
 def plain_signals(text: str | None) -> tuple:
@@ -44,6 +44,10 @@ def test_sound_documents_are_kept(spark, medium):
     assert sum(row.kept for row in rows) > 0.98 * sum(not row.base_failed for row in rows)
 
 
+def test_the_query_matches_its_sql(spark, medium):
+    assert_matches_sql(queries.line_frequency(spark, medium), queries.LINE_FREQUENCY_SQL, medium)
+
+
 def test_the_verdict_shuffles_no_text(spark, small, as_on_a_cluster):
     verdicts = strip_frequent_lines(queries.read(spark, small, "documents")).select("doc_id", "depleted")
     shuffled = re.findall(r"\) Exchange\nInput.*", plan(verdicts))

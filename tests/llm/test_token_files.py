@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from hirelens.llm import queries
+from hirelens.llm import queries, token_files
 from hirelens.llm.token_files import Layout, TokenSequences, digest_token_files, write_token_files
 from hirelens.llm.tokenizing import Encoder
 from tests.llm.corpora import documents, prose
@@ -40,8 +41,11 @@ def plain_ids(tokenizer_json: str, texts, end_id: int = 2) -> list[list[int]]:
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 
+def by_id(rows: list[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, zlib.crc32((row[1] or "").encode())))
+
+
 def plain_digests(tokenizer_json: str, rows: list[tuple], end_id: int = 2) -> list[tuple]:
-    rows = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
     ids = plain_ids(tokenizer_json, [row[1] for row in rows], end_id)
     starts = accumulate(map(len, ids), initial=0)
     return [(row[0], start, len(own), zlib.crc32(np.array(own, "<u4"))) for row, own, start in zip(rows, ids, starts)]
@@ -57,14 +61,29 @@ def test_batches_are_encoded_as_whole_texts_are(encoder, texts):
 
 def test_the_files_read_back_as_the_documents_in_order(spark, medium, byte_level):
     rows = [(row["doc_id"], row["text"]) for row in stored_records(medium, "documents")]
-    assert_same_rows(queries.arrow_token_files(spark, medium), plain_digests(byte_level, rows))
+    assert_same_rows(queries.arrow_token_files(spark, medium), plain_digests(byte_level, by_id(rows)))
 
 
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_odd_rows_survive_the_round_trip(spark, hard_docs, hard_rows, byte_level, tmp_path, as_on_a_cluster, end_id):
     folder = str(tmp_path / "100% tokens")
     write_token_files(hard_docs, folder, byte_level, Layout(end_id, 64, 3))
-    assert_same_rows(digest_token_files(spark, folder), plain_digests(byte_level, hard_rows, end_id))
+    assert_same_rows(digest_token_files(spark, folder), plain_digests(byte_level, by_id(hard_rows), end_id))
+
+
+def test_a_task_that_fails_after_writing_its_file_is_not_read_twice(spark, byte_level, tmp_path, monkeypatch):
+    sequences = token_files._sequences
+
+    def failing_at_the_end(ids, ends, doc_ids, layout):
+        if len(ids) < layout.sequence_length and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return sequences(ids, ends, doc_ids, layout)
+
+    monkeypatch.setattr(token_files, "_sequences", failing_at_the_end)
+    texts = [prose(random.Random(number), 50) for number in range(40)]
+    manifest = write_token_files(documents(spark, texts), str(tmp_path), byte_level, Layout(2, 64, 1))
+    assert len(list(tmp_path.glob("*.arrows"))) > manifest.count()
+    assert_same_rows(digest_token_files(spark, str(tmp_path)), plain_digests(byte_level, list(enumerate(texts))))
 
 
 def test_any_sequence_is_read_without_copying_and_leftovers_are_ignored(spark, byte_level, tmp_path):
