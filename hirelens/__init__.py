@@ -5,4 +5,4 @@ and loaded into a star schema, which answers questions about skill demand, pay,
 well a candidate fits the market.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
