@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.documents import identity, keyed, per_text, without
 from hirelens.operators.graphs import connected_components
-from hirelens.operators.skew import salted_left_join, with_group_totals
+from hirelens.operators.skew import salted_left_join
 from hirelens.runtime import materialize
 
 BITS = 64
@@ -61,10 +61,10 @@ def near_duplicate_groups(
     distinct = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("rows")), "distinct")
 
     components = connected_components(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    shared = distinct.join(components, "fingerprint", "left").where("rows > 1 OR component IS NOT NULL")
-    shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")), "shared")
-    leaders = with_group_totals(shared, "component", "fingerprint", {"leader": F.min("first")})
-    leaders = leaders.select("fingerprint", F.col("leader.key").alias("leader"))
+    heads = distinct.join(components, "fingerprint").groupBy("component").agg(F.min("first").alias("head"))
+    linked = salted_left_join(components, materialize(heads, "heads"), "component", left_id="fingerprint")
+    shared = distinct.join(linked, "fingerprint", "left").where("rows > 1 OR head IS NOT NULL")
+    leaders = materialize(shared.selectExpr("fingerprint", "coalesce(head, first).key AS leader"), "leaders")
     grouped = salted_left_join(prints, leaders, "fingerprint", left_id="key")
     return grouped.select("key", "fingerprint", F.coalesce("leader", "key").alias("leader"))
 
@@ -146,6 +146,7 @@ def _verified_links(homes: DataFrame, visits: DataFrame, max_distance: int) -> D
     stand_in = f"array_min(filter(residents, other -> {close('own', 'other')}))"
     rosters = homes.groupBy("signature").agg(F.collect_list("fingerprint").alias("residents"))
     rosters = rosters.selectExpr("signature", f"transform(residents, own -> struct(own, {stand_in} AS hub)) AS roster")
-    met = visits.join(rosters, "signature").where("size(roster) > 1 OR roster[0].own != fingerprint")
+    # The planner does not see that variants multiply rows, and might broadcast them.
+    met = visits.join(rosters.hint("merge"), "signature").where("size(roster) > 1 OR roster[0].own != fingerprint")
     hubs = f"array_distinct(filter(roster, resident -> {close('resident.own', 'fingerprint')}).hub)"
     return met.selectExpr("fingerprint AS b", f"explode({hubs}) AS a").where("a != b").select("a", "b")
