@@ -93,7 +93,8 @@ def plan_mix(
         "*", "explode(sequence(0, ceil((target - middle) / source_size) - 1)) AS epoch"
     )
     uses = uses.withColumn("block", F.expr(f"floor((epoch * source_size + middle) / {block_words})"))
-    draws = uses.join(blocks, ["source_no", "block"])
+    # The planner takes the blocks for as few as the shards, and would broadcast them.
+    draws = uses.join(blocks.hint("merge"), ["source_no", "block"])
     return Mix(ledger, draws.selectExpr("unit", "epoch", "shard", f"xxhash64({seed}, unit, epoch) AS turn"), shards)
 
 
