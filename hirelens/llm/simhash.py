@@ -136,16 +136,18 @@ def _variants(cut: DataFrame, width: int) -> DataFrame:
 def _verified_links(homes: DataFrame, visits: DataFrame, max_distance: int) -> DataFrame:
     """Link each visitor with the residents that are close to it.
 
-    A resident is stood in for by the least resident close to it, with which its own visit links it. So a dense
-    group gives a few links for each fingerprint, not all pairs.
+    A resident is stood in for by its hub, which it reaches by stepping to the least close resident again and again.
+    Its own visit links it with that hub. So a dense group gives about one link for each visit, not all pairs.
     """
 
     def close(one: str, other: str) -> str:
         return f"bit_count({one} ^ {other}) <= {max_distance}"
 
-    stand_in = f"array_min(filter(residents, other -> {close('own', 'other')}))"
+    steps = f"transform(residents, own -> array_min(filter(residents, other -> {close('own', 'other')})))"
+    doubled = "transform(hubs, hub -> hubs[array_position(residents, hub) - 1])"
     rosters = homes.groupBy("signature").agg(F.collect_list("fingerprint").alias("residents"))
-    rosters = rosters.selectExpr("signature", f"transform(residents, own -> struct(own, {stand_in} AS hub)) AS roster")
+    rosters = rosters.withColumn("hub", F.expr(f"aggregate(sequence(1, 3), {steps}, (hubs, _) -> {doubled})"))
+    rosters = rosters.select("signature", F.arrays_zip(F.col("residents").alias("own"), "hub").alias("roster"))
     # The planner does not see that variants multiply rows, and might broadcast them.
     met = visits.join(rosters.hint("merge"), "signature").where("size(roster) > 1 OR roster[0].own != fingerprint")
     hubs = f"array_distinct(filter(roster, resident -> {close('resident.own', 'fingerprint')}).hub)"

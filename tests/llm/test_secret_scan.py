@@ -20,6 +20,7 @@ PLAIN_RULES = {
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
+# Made up for the tests.
 KEY = "q7Xz2LmP9vKd4RtY8wBn3HsJ"
 
 

@@ -62,7 +62,7 @@ def test_a_dense_group_is_linked_without_listing_its_pairs(spark):
     _, links = links_of(spark, {(1 << 63) + value for value in range(1024)})
     close_pairs = 1024 * (10 + 45 + 120) // 2
     assert len(set(components_of(links).values())) == 1 and len(components_of(links)) == 1024
-    assert len(set(links)) < close_pairs / 2
+    assert len(links) < close_pairs / 5
 
 
 def test_a_large_group_of_copies_and_edits_is_one_group(spark, as_on_a_cluster):
