@@ -28,8 +28,8 @@ def with_group_totals(
     """
     known = F.struct(*[total.alias(name) for name, total in totals.items()])
     rows_per_lane = _lane_rows([rows], rows_per_lane)
-    hot = _hot_keys(rows.groupBy(key).agg(F.count("*").alias("_size"), known.alias("_known")), rows_per_lane)
-    if hot is None:
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"), known.alias("_known"))
+    if (hot := _gathered(sizes.where(F.col("_size") > rows_per_lane))) is None:
         return rows.withColumns({name: total.over(Window.partitionBy(key)) for name, total in totals.items()})
     lane = Window.partitionBy(key, "_lane")
     values = {
@@ -60,7 +60,7 @@ def salted_left_join(
     if not counted or planner_broadcasts(right):
         return left.join(right, key, "left")
     rows_per_lane = _lane_rows(list(counted.values()), rows_per_lane)
-    if (hot := _hot_keys(_join_key_sizes(counted, key), rows_per_lane)) is None:
+    if (hot := _hot_join_keys(counted, key, rows_per_lane)) is None:
         return left.join(right, key, "left")
 
     def dealt(rows: DataFrame, row_id: str | None, own: str, other: str) -> DataFrame:
@@ -88,18 +88,21 @@ def _lane_rows(tables: list[DataFrame], least: int) -> int:
     return max(least, sum(rows.count() for rows in tables) // lanes)
 
 
-def _join_key_sizes(sides: dict[str, DataFrame], key: str) -> DataFrame:
-    """Each ``_hot_key`` with its number of rows on each side, and the greater of the two as ``_size``."""
-    keys = [rows.select(F.col(key).alias("_hot_key"), F.lit(side).alias("side")) for side, rows in sides.items()]
-    counts = [F.count_if(F.col("side") == side).alias(side) for side in ("_left", "_right")]
-    sizes = reduce(DataFrame.union, keys).groupBy("_hot_key").agg(*counts)
-    return sizes.withColumn("_size", F.greatest("_left", "_right"))
+def _hot_join_keys(sides: dict[str, DataFrame], key: str, rows_per_lane: int) -> DataFrame | None:
+    """Each ``_hot_key`` with its rows on the sides where it is hot. A side bucketed by the key is not shuffled."""
+    sizes = [
+        rows.groupBy(F.col(key).alias("_hot_key")).count().withColumn("side", F.lit(side))
+        for side, rows in sides.items()
+    ]
+    hot = reduce(DataFrame.union, sizes).where(F.col("count") > rows_per_lane)
+    per_side = [F.expr(f"max(if(side = '{side}', count, 0)) AS {side}") for side in ("_left", "_right")]
+    return _gathered(hot.groupBy("_hot_key").agg(*per_side))
 
 
-def _hot_keys(sizes: DataFrame, rows_per_lane: int) -> DataFrame | None:
-    """The rows of ``sizes`` whose ``_size`` needs several lanes, as a broadcast; None if there is none."""
-    hot = sizes.where(F.col("_size") > rows_per_lane).toArrow()
-    return F.broadcast(sizes.sparkSession.createDataFrame(hot, sizes.schema)) if hot.num_rows else None
+def _gathered(hot: DataFrame) -> DataFrame | None:
+    """The rows of hot keys as a broadcast; None if there is none."""
+    table = hot.toArrow()
+    return F.broadcast(hot.sparkSession.createDataFrame(table, hot.schema)) if table.num_rows else None
 
 
 def _lanes(size: str, rows_per_lane: int) -> Column:

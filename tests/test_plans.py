@@ -96,3 +96,9 @@ def test_a_hot_or_missing_key_on_the_left_is_shared_among_tasks(spark, as_on_a_c
     left = spark.range(30_000).selectExpr("id AS left_id", f"if(id % 2 = 0, {hot_key}, id) AS key")
     right = spark.range(100).selectExpr("id AS right_id", "nullif(id, 0) AS key")
     assert largest_share(salted_left_join(left, right, "key", "left_id", "right_id", rows_per_lane=100)) < 0.2
+
+
+def test_many_hot_keys_are_all_shared_among_tasks_by_default(spark, as_on_a_cluster, configure):
+    configure({"spark.sql.shuffle.partitions": "40"})
+    rows = spark.range(400_000).selectExpr("id", "id % 10 AS key")
+    assert largest_share(with_group_totals(rows, "key", "id", {"size": F.count("*")})) < 0.06
