@@ -85,7 +85,7 @@ def _sentences(postings: DataFrame) -> DataFrame:
     sentences = postings.select(F.explode(F.split(lines, "\n")).alias("line"))
     sentences = sentences.select(F.trim("line").alias("sentence")).distinct()
     padded = F.concat(F.lit(["", ""]), _tokens(F.col("sentence")), F.lit([""]))
-    return materialize(sentences.select(padded.alias("tokens")), "sentences").where("size(tokens) > 3")
+    return checkpoint(sentences.select(padded.alias("tokens"))).where("size(tokens) > 3")
 
 
 def _seeded_frames(places: DataFrame, known: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def _trusted_fillers(sentences: DataFrame, known: DataFrame) -> DataFrame:
     framed = bloom_filtered(gaps.selectExpr("*", FRAME), frames, "frame")
     uses = framed.groupBy("frame", F.expr("array_join(slice(tokens, at + 1, words), ' ') AS term"))
     uses = uses.agg(F.count("*").alias("uses")).join(frames, "frame", "left_semi")
-    fillers = materialize(flag_members(uses, known, "term", "known"), "fillers")
+    fillers = checkpoint(flag_members(uses, known, "term", "known"))
     precision = fillers.groupBy("frame").agg(F.expr("sum(if(known, uses, 0)) / sum(uses) AS precision"))
     return fillers.join(broadcast_if_small(precision.where(F.col("precision") >= MIN_FRAME_PRECISION)), "frame")
 
