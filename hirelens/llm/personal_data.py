@@ -26,7 +26,8 @@ from hirelens.operators.sampling import sample_exact
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", "name", "address", "number")
 TRAINING_EXAMPLES = 800
-MIN_FEATURE_COUNT = 3
+# A feature of fewer examples than this would only be memorised.
+MIN_FEATURE_COUNT = 10
 FEATURES_PER_TOKEN = 6
 TEXT_BYTES_PER_STEP = 1 << 20
 CONTEXT_CHARS = 40
@@ -180,15 +181,17 @@ def _token_graph(
     """The graph of all texts' tokens, and each token's text number, start and end. No edge joins two texts."""
     places, features, chain, skips = [], [], [], []
     for text_no, (text, spans) in enumerate(zip(texts, fixed)):
-        first_mentions, last_end = {}, -2
+        first_mentions, last_start, last_end = {}, -2, -2
         for start, end, form, own in _tokens(text, spans):
-            token = len(places)
-            if start == last_end + 1 and text[last_end] == " ":
-                chain.append((token - 1, token))
-            if form and (first := first_mentions.setdefault(form, token)) != token:
-                skips.append((first, token))
+            token, adjacent = len(places), start == last_end + 1 and text[last_end] == " "
+            # A word that only repeats its neighbour gets no edges: in such short loops, beliefs feed on themselves.
+            if not (adjacent and text[last_start:last_end] == text[start:end]):
+                if adjacent:
+                    chain.append((token - 1, token))
+                if form and (first := first_mentions.setdefault(form, token)) != token:
+                    skips.append((first, token))
             places.append((text_no, start, end))
             features.extend(map(numbers.get, own, repeat(0)))
-            last_end = end
+            last_start, last_end = start, end
     edges = tuple(np.array(pairs, int).reshape(-1, 2).T for pairs in (chain, skips))
     return TokenGraph(np.array(features, int).reshape(-1, FEATURES_PER_TOKEN).T, edges), places

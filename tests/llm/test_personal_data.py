@@ -93,6 +93,10 @@ def test_a_letter_is_redacted(spark, tagger):
     assert tuples(found) == [(letter.format("[name]", "[email]", "[address]", "[number]"),)]
 
 
+def test_a_word_said_over_and_over_is_no_name(tagger):
+    assert found_in(tagger, "so " + "Vexley " * 300) == []
+
+
 def test_a_mistyped_card_number_is_found_by_its_shape(tagger):
     assert found_in(tagger, "paid with 4111111111111112 in 2026") == [("number", "4111111111111112")]
 
