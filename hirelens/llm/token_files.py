@@ -13,6 +13,7 @@ import uuid
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, chain
@@ -30,7 +31,7 @@ from hirelens.llm.tokenizing import Encoder
 from hirelens.sources import files
 
 TEXT_BYTES_PER_FILE = 256 << 20
-TEXT_BYTES_PER_STEP = 4 << 20
+TEXT_BYTES_PER_STEP = 2 << 20
 MANIFEST = "part long, file string, documents long, tokens long, sequences long, batch_rows long, offsets array<long>"
 DIGEST = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "n_tokens", "ids_crc32")])
 
@@ -64,7 +65,8 @@ def write_token_files(
     parts = max(spark.sparkContext.defaultParallelism, -(-size // text_bytes_per_file))
     ordered = texts.repartitionByRange(parts, "place").sortWithinPartitions("place", "doc_id", "text").drop("place")
     write = partial(_write_file, files.absolute(spark, path), tokenizer_json, layout)
-    ordered.mapInArrow(write, MANIFEST).write.parquet(files.join(path, "manifest"))
+    with _arrow_batches_of(spark, TEXT_BYTES_PER_STEP):
+        ordered.mapInArrow(write, MANIFEST).write.parquet(files.join(path, "manifest"))
     return spark.read.parquet(files.join(path, "manifest"))
 
 
@@ -109,6 +111,18 @@ class TokenSequences:
         return batch["input_ids"][row].values, batch["attention_mask"][row].values
 
 
+@contextmanager
+def _arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """Send Python small batches for a while. Both it and the JVM hold several copies of each."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def _locate(path: str) -> tuple[FileSystem, str]:
     # Hadoop does not escape local paths as a URI would.
     if path.startswith("file:") or "://" not in path:

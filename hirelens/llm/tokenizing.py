@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 # Remembered pieces take about 150 bytes each.
-MAX_REMEMBERED_PIECES = 800_000
+MAX_REMEMBERED_PIECES = 400_000
 MAX_REMEMBERED_BYTES = 64
 PIECES_PER_CALL = 256
 # In UTF-8, one of these is the last byte but one of every white-space character outside ASCII.
