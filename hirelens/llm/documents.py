@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 
 # A run of anything but ASCII white space. ``bytes.split()`` finds the same words in UTF-8.
 WORD = r"[^\x20\x09-\x0D]+"
+COPIES_PER_STEP = 1 << 16
 
 
 def identity() -> Column:
@@ -36,8 +37,12 @@ def word_count(text: Column | str) -> Column:
 
 
 def repeated(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, without that column. It undoes a grouped count."""
-    return rows.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(times)
+    """Each row as often as its column ``times`` says, without that column. It undoes a grouped count.
+
+    Copies are made in steps, so that even billions of them need no large array.
+    """
+    steps = rows.withColumn(times, F.explode(F.sequence(times, F.lit(1), F.lit(-COPIES_PER_STEP))))
+    return steps.withColumn(times, F.explode(F.sequence(F.lit(1), F.least(times, F.lit(COPIES_PER_STEP))))).drop(times)
 
 
 def per_text(function: Callable[[str], Any], result_type: str, text: Column | str) -> Column:
