@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.documents import identity, keyed, repeated, word_count
@@ -66,20 +66,20 @@ def plan_mix(
     ``weights`` may be a function of the sources, which it gets in code point order with null last. A source
     without a weight gives nothing. None gives more than ``max_epochs`` times its words; see :func:`fill_targets`.
 
-    Documents are taken whole, so a source meets its target to within half a document. Within a source, all are
-    used equally often to within one use. Documents without a word are never taken, and rows that repeat in id,
-    text and source are taken together. There are more than ``min_shards`` shards where they would be too large.
+    Documents are taken whole, so a source meets its target to within half a document, and mostly a short one.
+    Within a source, all are used equally often to within one use. Documents without a word are never taken, and
+    rows that repeat in id, text and source are taken together. There are more than ``min_shards`` shards where
+    they would be too large.
     """
     units = docs.groupBy(F.struct(identity(), "source").alias("unit"), word_count("text").alias("size")).count()
-    units = units.selectExpr(
-        "unit", "unit.source", "size", "count AS copies", "size * count AS words", f"xxhash64({seed}, unit) AS ticket"
-    )
-    streams, totals = running_totals(units, ["source", "ticket", "unit"], "words")
-    recipe = _recipe(streams, weights, share * totals["words"], max_epochs)
+    units = materialize(units.selectExpr("unit", "size", "count AS copies", "size * count AS words"), "units")
+    recipe = _recipe(units, weights, share, max_epochs)
     targets = recipe["target"].to_numpy()
 
     by_source = F.broadcast(docs.sparkSession.createDataFrame(recipe))
-    ledger = streams.join(by_source, F.col("source").eqNullSafe(F.col("name"))).selectExpr(
+    units = units.join(by_source, F.col("unit.source").eqNullSafe(F.col("name"))).drop("name")
+    streams, _ = running_totals(units.withColumn("place", _stream_place(seed)), ["source_no", "place", "unit"], "words")
+    ledger = streams.selectExpr(
         "unit", "copies", "size", "source_no", "source_size", "target", "words_before - start + words / 2 AS middle"
     )
     ledger = materialize(ledger, "ledger")
@@ -125,17 +125,26 @@ def shard_quotas(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tupl
     return earlier, quotas
 
 
+def _stream_place(seed: int) -> Column:
+    """A document's place in its source's stream, whose last epoch is cut near place 0.
+
+    A uniform draw puts each document before 0 with the same chance: the share of that epoch which the target takes.
+    Scaling by length keeps the side but moves long documents away, so that short ones settle the rest of the target.
+    """
+    draw = F.xxhash64(F.lit(seed), "unit") / 2.0**64 + 0.5
+    return (draw - F.try_divide("target", "source_size") % 1) * F.col("words")
+
+
 def _recipe(
-    streams: DataFrame, weights: Weights | Callable[[list[str | None]], Weights], budget: float, max_epochs: float
+    units: DataFrame, weights: Weights | Callable[[list[str | None]], Weights], share: float, max_epochs: float
 ) -> pa.Table:
     """One row per source, in the order of the streams, with its size, its ``start`` among all words and its target."""
-    table = collect_if_small(streams.groupBy("source").agg(F.sum("words").alias("size")), MAX_SOURCES)
+    table = collect_if_small(units.groupBy("unit.source").agg(F.sum("words").alias("size")), MAX_SOURCES)
     if table is None:
         raise ValueError(f"A mix weighs at most {MAX_SOURCES} sources; group them first")
-    table = table.sort_by("source", null_placement="at_start")
+    table = table.sort_by("source", null_placement="at_end")
     names, sizes = table["source"].to_pylist(), table["size"].to_numpy()
-    if callable(weights):
-        weights = weights(sorted(names, key=lambda name: name is None))
+    weights, budget = weights(list(names)) if callable(weights) else weights, share * sizes.sum()
     targets = fill_targets(sizes, np.array([weights.get(name, 0) for name in names], float), budget, max_epochs)
     return pa.table(
         {

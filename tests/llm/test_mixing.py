@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelens.llm import queries
+from hirelens.llm.documents import COPIES_PER_STEP
 from hirelens.llm.mixing import fill_targets, plan_mix, shard_quotas
 from tests.llm.corpora import documents, prose, words_of
 from tests.support import assert_same_rows, stored_records, tuples
@@ -53,6 +54,20 @@ def test_each_source_meets_its_target_to_within_half_a_document(spark, medium):
         assert abs(own.taken.sum() - own.target.iloc[0]) <= own["size"].max() / 2
 
 
+def test_long_documents_are_taken_at_their_share_and_do_not_spoil_the_target(spark):
+    sources = tuple(f"source {number}" for number in range(60))
+    docs = documents(spark, ["w " * 1000] * len(sources) + ["w " * 10] * 300 * len(sources), sources)
+    usage = plan_mix(docs, dict.fromkeys(sources, 1), share=0.4).usage().toPandas()
+    assert (usage.groupby("source").taken.sum() == 1600).mean() >= 0.95
+    assert (usage.taken[usage["size"] == 1000] > 0).mean() == pytest.approx(0.4, abs=0.15)
+
+
+def test_a_row_with_very_many_copies_is_listed_each_time(spark):
+    copies = [COPIES_PER_STEP, 2 * COPIES_PER_STEP + 1]
+    docs = spark.range(sum(copies)).selectExpr(f"int(id >= {copies[0]}) AS doc_id", "'w' AS text", "'a' AS source")
+    assert_same_rows(plan_mix(docs, {"a": 1}).usage().groupBy("doc_id").count(), enumerate(copies))
+
+
 def test_weights_go_to_sources_in_code_point_order_with_null_last(spark):
     docs = documents(spark, ["w " * 100, "w " * 5, "w " * 100, "w " * 100], (None, "é", "b", "Z"))
     targets = dict(tuples(queries.planned_mix(docs).usage(), "source", "target"))
