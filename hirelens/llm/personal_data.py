@@ -84,7 +84,7 @@ class Tagger:
         return cls(numbers, Field.fit(graph, np.array(labels, int), len(LABELS), len(numbers) + 1))
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans of each text: those of :func:`pattern_spans`, then the field's by start, which overlap none."""
+        """Each text's spans by kind and start: the patterns' first, then the field's, which overlap none."""
         fixed = list(map(pattern_spans, texts))
         graph, places = _token_graph(texts, fixed, self.numbers)
         labels = self.field.propagate(graph)[0].argmax(axis=0)
@@ -96,7 +96,7 @@ class Tagger:
             if continues[token]:
                 _, start, _ = fixed[text_no].pop()
             fixed[text_no].append((LABELS[labels[token]], start, end))
-        return fixed
+        return [sorted(spans, key=lambda span: (PATTERN_KINDS + LABELS).index(span[0])) for spans in fixed]
 
 
 def train_tagger(docs: DataFrame, examples: int = TRAINING_EXAMPLES, seed: int = 42) -> Tagger:

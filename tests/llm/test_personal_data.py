@@ -93,6 +93,17 @@ def test_a_letter_is_redacted(spark, tagger):
     assert tuples(found) == [(letter.format("[name]", "[email]", "[address]", "[number]"),)]
 
 
+def test_spans_are_ordered_by_kind_and_then_by_start(tagger):
+    text = "SSN: 000-12-3456\nMy name is Orla Vexley.\nAddress: 12 Harrow Lane\nDear Ilo Brandvik, see 10.0.0.1"
+    assert found_in(tagger, text) == [
+        ("ip", "10.0.0.1"),
+        ("name", "Orla Vexley"),
+        ("name", "Ilo Brandvik"),
+        ("address", "12 Harrow Lane"),
+        ("number", "000-12-3456"),
+    ]
+
+
 def test_a_word_said_over_and_over_is_no_name(tagger):
     assert found_in(tagger, "so " + "Vexley " * 300) == []
 
