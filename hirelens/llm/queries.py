@@ -38,8 +38,6 @@ MAX_EPOCHS = 2
 FOLDS = 5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-# Words of gambling, adult, pill-selling and advertising hosts.
-UNWANTED_HOST_WORDS = ("casino", "poker", "bets", "adult", "porn", "xxx", "pills", "viagra", "ads", "spam")
 HOST_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -169,18 +167,17 @@ def arrow_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded(read(spark, data_dir, "documents"))
 
 
-def url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_rules(spark: SparkSession, data_dir: str, url_labels: DataFrame | None = None) -> DataFrame:
     """The verdict on each page's URL, by the host rules and otherwise by the mined ones.
 
-    The rules are mined from two kinds of labels. A page is bad if it shows a document labelled toxic or of low
-    quality, whose id is the last number in its path. It is also bad if its host has a word of an unwanted trade.
+    For mining, a page is bad if it shows a document labelled toxic or of low quality, whose id is the last number
+    in its path. ``url_labels`` may add URLs that were labelled directly, as ``url`` and ``bad``.
     """
     pages = read(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(urls.path_of("url"), r"(?<![0-9])([0-9]++)[^0-9]*+$", 1).try_cast("long")
     labels = read(spark, data_dir, "labels").selectExpr("doc_id", "toxic = 1 OR quality = 0 AS bad")
-    by_content = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id").select("url", "bad")
-    unwanted = F.arrays_overlap(urls.url_tokens("url"), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS]))
-    mined = urls.mine_rules(by_content.union(pages.where(unwanted).select("url", F.lit(True))))
+    labelled = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id").select("url", "bad")
+    mined = urls.mine_rules(labelled if url_labels is None else labelled.union(url_labels.select("url", "bad")))
     listed = spark.tvf.inline(F.array(*[F.struct(*map(F.lit, rule)) for rule in HOST_RULES]))
     return urls.judge_urls(pages, listed.toDF("host", "path", "verdict"), mined)
 

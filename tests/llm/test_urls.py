@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from hirelens.llm import queries
@@ -91,9 +93,20 @@ def test_mined_rules_judge_unseen_urls_unless_a_host_rule_fits(spark, host_rules
     assert_same_rows(verdicts, [(number, "block" if bad else "allow") for number, (_, bad) in enumerate(unseen)])
 
 
+@pytest.mark.parametrize("labelled_by", ["document", "url"])
+def test_rules_are_mined_from_the_labels_of_documents_or_of_urls(spark, tmp_path, labelled_by):
+    addresses, bad = zip(*labelled_urls(random.Random(3), 600))
+    known = range(0, len(bad), 2)
+    labels = [{"doc_id": own, "toxic": int(bad[own] and labelled_by == "document"), "quality": 1} for own in known]
+    pq.write_table(pa.table({"page_id": range(len(bad)), "url": addresses}), tmp_path / "pages.parquet")
+    pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
+    direct = local_frame(spark, [(addresses[number], bad[number]) for number in known], "url string, bad boolean")
+    judged = queries.url_rules(spark, str(tmp_path), direct if labelled_by == "url" else None)
+    assert_same_rows(judged.selectExpr("page_id", "verdict = 'block'"), enumerate(bad))
+
+
 def test_every_page_is_judged_in_the_jvm(spark, data_root):
     folder = str(data_root / "sf0.1")
     judged = queries.url_rules(spark, folder)
     assert_same_rows(judged.select("page_id"), [(row["page_id"],) for row in stored_records(folder, "pages")])
-    assert not judged.where("rule IS NULL AND verdict = 'block'").isEmpty()
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan(judged))
