@@ -40,7 +40,8 @@ class RawListings(Tracker):
     """From postings: their raw listings, each exactly once, in a Parquet folder with one partition per batch.
 
     A side table of ``salaries`` that is too large to broadcast is stored by job id once, so that no batch has
-    to shuffle it. Postings without an id then go around the join, where they would all meet in one task.
+    to shuffle it, and each reads only the range of its own ids. Postings without an id then go around the join,
+    where they would all meet in one task.
     """
 
     def __init__(self, spark: SparkSession, path: str, salaries: DataFrame | None = None):
@@ -56,11 +57,15 @@ class RawListings(Tracker):
         if files.exists(self.spark, files.join(folder, "_SUCCESS")):
             return
         if self.bucketed:
-            listings = adapt_postings(batch.where("job_id IS NOT NULL"), self.salaries)
+            listings = adapt_postings(batch.where("job_id IS NOT NULL"), self.salaries_near(batch))
             write_table(listings.union(adapt_postings(batch.where("job_id IS NULL"))), folder)
         else:
             write_table(adapt_postings(batch, self.salaries), folder)
 
+    def salaries_near(self, batch: DataFrame) -> DataFrame:
+        """The side table from the least to the greatest job id of ``batch``. Its sorted files skip the other rows."""
+        return self.salaries.where(F.col("job_id").between(*batch.agg(F.min("job_id"), F.max("job_id")).first()))
+
     def read(self) -> DataFrame:
         if not files.exists(self.spark, files.join(self.path, "batch=*")):
             return local_frame(self.spark, [], FEED_LISTINGS)

@@ -134,6 +134,20 @@ def test_a_large_side_table_is_bucketed_once_and_gives_the_same_listings(spark,
     assert plan(feeds.adapt_postings(data.read("postings"), tracker.salaries)).count(") Exchange") == 1
 
 
+def test_a_batch_reads_only_its_own_range_of_a_large_side_table(spark, medium, tmp_path, as_on_a_cluster):
+    data = TableFolder(spark, medium)
+    postings, tracker = data.read("postings"), RawListings(spark, str(tmp_path), data.read("posting_salaries"))
+    ids = sorted(job_id for (job_id,) in tuples(tracker.salaries, "job_id"))
+    early = postings.job_id < ids[len(ids) // 2]
+    for batch_id, part in enumerate((early, ~early, early.isNull())):
+        tracker.update(postings.where(part), batch_id)
+    assert_same_rows(tracker.read(), raw_listings(data))
+    near = tracker.salaries_near(postings.where(early))
+    assert 0 < near.count() <= len(ids) / 2
+    joined = plan(feeds.adapt_postings(postings.where(early), near))
+    assert "LessThanOrEqual(job_id" in joined and joined.count(") Exchange") == 1
+
+
 def test_folding_changes_into_a_snapshot_keeps_the_rows(spark, tmp_path):
     schema = schemas.struct(name=schemas.TEXT, total=schemas.LONG)
     table = UpsertTable(spark, str(tmp_path), schema, ["name"], {"total": "sum"}, min_changes_to_fold=2)
