@@ -2,20 +2,22 @@
 
 A name is often recognisable only once, after "Dear" or in an email address. Skip edges tie each later mention
 of a word to its first, however far apart they are, so all mentions in a document get one label.
+Every word is a token, whatever its case or script; case is evidence that the field weighs.
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import repeat
+import unicodedata
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
+from xxhash import xxh3_64_intdigest
 
 from hirelens.llm.documents import identity, slices
 from hirelens.llm.personal_examples import Example, Span, planted_examples
@@ -28,9 +30,7 @@ LABELS = ("other", "name", "address", "number")
 TRAINING_EXAMPLES = 800
 # A feature of fewer examples than this would only be memorised.
 MIN_FEATURE_COUNT = 10
-FEATURES_PER_TOKEN = 6
 TEXT_BYTES_PER_STEP = 1 << 20
-CONTEXT_CHARS = 40
 
 # A match counts only if its group takes part. Without it, the rest passes over a run in which no match can
 # start, so that a long run is read once and not once for each of its characters.
@@ -40,9 +40,15 @@ CARD = re.compile(r"([0-9](?:[\x20-]?[0-9])++)")
 PHONE = re.compile(r"(\+[0-9][\x20().0-9-]+[0-9])")
 DIGIT = re.compile("[0-9]")
 
-# Only a token that starts with a capital or a digit can be personal. The others act as context.
 CAPITALS = "".join(filter(str.isupper, map(chr, range(0x2000))))
-CANDIDATE = re.compile(rf"[{CAPITALS}0-9](?<!\w.)\w*+(?:-\w++|['’][{CAPITALS}]\w*+)*+")
+MARKS = "".join(mark for mark in map(chr, range(0x10000)) if unicodedata.category(mark)[0] == "M")
+LETTER = rf"[\w{MARKS}]"
+# Every word. "O'Hara" and "Anne-Marie" are one each, while "d'Orla", "ex-Orla" and "Orla's" leave "Orla" alone.
+TOKEN = re.compile(
+    rf"([{CAPITALS}0-9]{LETTER}*+(?:-{LETTER}++|['’][{CAPITALS}]{LETTER}*+)*+"
+    rf"|(?:o['’])?{LETTER}++(?:-(?![{CAPITALS}0-9]){LETTER}++)*+)"
+)
+LOWER, CAPITALISED, UPPER, CASELESS, NUMERIC = range(1, 6)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -60,39 +66,35 @@ def pattern_spans(text: str) -> list[Span]:
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained field, and the ``numbers`` of the features that it knows. Number 0 stands for all others."""
+    """A trained field, and the hashes of the features ``known`` to it, numbered from 1. 0 stands for all others."""
 
-    numbers: Mapping[tuple, int]
+    known: np.ndarray
     field: Field
 
     @classmethod
     def fit(cls, examples: Sequence[Example]) -> "Tagger":
         """Train on texts whose spans, of the kinds in ``LABELS``, are known."""
         texts = [text for text, _ in examples]
-        seen = Counter(
-            feature
-            for text in texts
-            for feature in dict.fromkeys(own for *_, features in _tokens(text, pattern_spans(text)) for own in features)
-        )
-        known = [feature for feature, count in seen.items() if count >= MIN_FEATURE_COUNT]
-        numbers = {feature: number for number, feature in enumerate(known, 1)}
-        graph, places = _token_graph(texts, map(pattern_spans, texts), numbers)
+        graph, places = _token_graph(texts, list(map(pattern_spans, texts)))
+        by_text = np.split(graph.features, np.flatnonzero(np.diff(places[:, 0])) + 1, axis=1)
+        seen, counts = np.unique(np.concatenate(list(map(np.unique, by_text))), return_counts=True)
+        known = seen[counts >= MIN_FEATURE_COUNT]
         labels = [
             next((LABELS.index(kind) for kind, first, last in examples[text_no][1] if first <= start < last), 0)
-            for text_no, start, _ in places
+            for text_no, start, _ in places.tolist()
         ]
-        return cls(numbers, Field.fit(graph, np.array(labels, int), len(LABELS), len(numbers) + 1))
+        return cls(known, Field.fit(_numbered(graph, known), np.array(labels, int), len(LABELS), len(known) + 1))
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """Each text's spans by kind and start: the patterns' first, then the field's, which overlap none."""
         fixed = list(map(pattern_spans, texts))
-        graph, places = _token_graph(texts, fixed, self.numbers)
-        labels = self.field.propagate(graph)[0].argmax(axis=0)
+        graph, places = _token_graph(texts, fixed)
+        labels = self.field.propagate(_numbered(graph, self.known))[0].argmax(axis=0)
         continues = np.zeros(len(labels), bool)
         previous, following = graph.edges[0]
         continues[following] = labels[previous] == labels[following]
         for token in np.flatnonzero(labels).tolist():
-            text_no, start, end = places[token]
+            text_no, start, end = places[token].tolist()
             if continues[token]:
                 _, start, _ = fixed[text_no].pop()
             fixed[text_no].append((LABELS[labels[token]], start, end))
@@ -142,56 +144,116 @@ def _is_phone(found: str) -> bool:
     return 8 <= len(DIGIT.findall(found)) <= 15
 
 
-def _tokens(text: str, fixed: Sequence[Span]) -> Iterator[tuple[int, int, str | None, tuple]]:
-    """Each candidate outside the ``fixed`` spans: start, end, the form that skip edges match, and its features.
+def _token_graph(texts: Sequence[str], fixed: Sequence[Sequence[Span]]) -> tuple[TokenGraph, np.ndarray]:
+    """The graph of all words outside the ``fixed`` spans, and each one's text number, start and end.
 
-    A word that the text also has in lower case is an ordinary one, and gets no skip edges.
+    Features are hashes. Context ends with its line and no edge joins two texts, so a text's batch does not matter.
+    Python looks only at the distinct words and the distinct gaps between them.
     """
-    plain, taken, in_emails = set(text.split()), bytearray(len(text)), set()
-    for kind, start, end in fixed:
-        taken[start:end] = b"\1" * (end - start)
-        if kind == "email" and len(parts := re.findall("[a-z]+", text[start:end].partition("@")[0].lower())) > 1:
-            in_emails.update(parts)
-
-    for match in CANDIDATE.finditer(text):
-        start, end = match.span()
-        if fixed and 1 in taken[start:end]:
-            continue
-        word = match[0]
-        form = word.lower().replace("-", "")
-        numeric = not word.isalpha() and bool(DIGIT.search(word))
-        shape = (len(form), word.count("-"), form.isdigit()) if numeric else (word.isupper(), len(word) > 2)
-        before = text[max(start - CONTEXT_CHARS, 0) : start].rpartition("\n")[2].lower().rsplit(None, 2)[-2:]
-        after = text[end : end + CONTEXT_CHARS].lower().split(None, 1)[:1]
-        ordinary = not numeric and form in plain
-        features = (
-            ("shape", numeric, *shape),
-            ("elsewhere", ordinary, form in in_emails),
-            ("word", form),
-            ("before", numeric, *before[-1:]),
-            ("two before", numeric, *before),
-            ("after", numeric, *after),
-        )
-        yield start, end, None if ordinary or len(form) < 3 else form, features
-
-
-def _token_graph(
-    texts: Iterable[str], fixed: Iterable[Sequence[Span]], numbers: Mapping[tuple, int]
-) -> tuple[TokenGraph, list[tuple[int, int, int]]]:
-    """The graph of all texts' tokens, and each token's text number, start and end. No edge joins two texts."""
-    places, features, chain, skips = [], [], [], []
-    for text_no, (text, spans) in enumerate(zip(texts, fixed)):
-        first_mentions, last_start, last_end = {}, -2, -2
-        for start, end, form, own in _tokens(text, spans):
-            token, adjacent = len(places), start == last_end + 1 and text[last_end] == " "
-            # A word that only repeats its neighbour gets no edges: in such short loops, beliefs feed on themselves.
-            if not (adjacent and text[last_start:last_end] == text[start:end]):
-                if adjacent:
-                    chain.append((token - 1, token))
-                if form and (first := first_mentions.setdefault(form, token)) != token:
-                    skips.append((first, token))
-            places.append((text_no, start, end))
-            features.extend(map(numbers.get, own, repeat(0)))
-            last_start, last_end = start, end
-    edges = tuple(np.array(pairs, int).reshape(-1, 2).T for pairs in (chain, skips))
-    return TokenGraph(np.array(features, int).reshape(-1, FEATURES_PER_TOKEN).T, edges), places
+    pieces = pa.array(TOKEN.split("\n".join(["", *texts, ""])), pa.large_string())
+    bounds = np.cumsum(pc.utf8_length(pieces).to_numpy())
+    starts, ends, offsets = bounds[:-1:2], bounds[1::2], np.cumsum([1, *(len(text) + 1 for text in texts)])
+    text_no = np.searchsorted(offsets, starts, "right") - 1
+    (words, word), (gaps, gap) = (_distinct(pieces.take(np.arange(first, len(pieces), 2))) for first in (1, 0))
+
+    taken, email_texts, email_parts = np.zeros(len(word), bool), [], []
+    for number, spans in enumerate(fixed):
+        for kind, start, end in spans:
+            taken[ends.searchsorted(offsets[number] + start + 1) : starts.searchsorted(offsets[number] + end)] = True
+            parts = re.findall("[a-z]+", texts[number][start:end].partition("@")[0].lower())
+            if kind == "email" and len(parts) > 1:
+                email_texts += [number] * len(parts)
+                email_parts += parts
+
+    # The first and the last gap hold a line break, so no context is taken from around the ends.
+    same_line = np.array(["\n" not in own for own in gaps])[gap[:-1]]
+    spaced = np.array([own == " " for own in gaps])[gap[:-1]]
+    cases = list(map(_case, words))
+    case, shape = np.array(cases, int)[word], _hashes(map(_shape, words, cases))[word]
+    form = _hashes([own.casefold().replace("-", "") for own in words])[word]
+    mention = _mixed(text_no, form)
+    group = pa.array(mention).dictionary_encode().indices.to_numpy()
+    lower = (case == LOWER) & ~taken
+    # A capital says little at the start of a sentence.
+    capital = ((case == CAPITALISED) | (case == UPPER)) & spaced & ~taken
+    other_case = np.where(lower, np.bincount(group, capital)[group], np.bincount(group, lower)[group]) > 0
+    in_email = _number_in(mention, _mixed(np.array(email_texts, int), _hashes(email_parts))) > 0
+
+    opening = _hashes([own.rpartition("\n")[2].strip() for own in gaps])[gap[:-1]]
+    closing = _hashes([own.partition("\n")[0].strip() for own in gaps])[gap[1:]]
+    before, numeric = np.roll(form, 1) * same_line, case == NUMERIC
+    adjacent = spaced & ~np.roll(taken, 1)
+    echo = adjacent & (word == np.roll(word, 1))
+    lines = np.add.reduceat(mention, np.flatnonzero(~same_line))
+    _, line, copies = np.unique(lines, return_inverse=True, return_counts=True)
+    copied = (copies[line] > 1)[np.cumsum(~same_line) - 1]
+    cue = _mixed(opening, before)
+    long_cue = _mixed(cue, np.roll(before, 1) * same_line)
+    alike = spaced & (case == np.roll(case, 1))
+    features = (
+        (case, shape),
+        (case, other_case),
+        (in_email, echo, copied),
+        (form * ~echo,),
+        (numeric, cue * ~echo),
+        (numeric, long_cue),
+        # Without capitals, only the distance from its cue shows how far a name goes.
+        (numeric, np.roll(cue, 1) * alike),
+        (numeric, np.roll(long_cue, 1) * spaced),
+        (np.roll(long_cue, 2) * np.roll(same_line, 1) * alike,),
+        (numeric, closing, np.roll(form * spaced, -1)),
+        (case, np.roll(case, 1) * spaced, np.roll(case * spaced, -1)),
+    )
+    features = np.array([_mixed(*parts, slot)[~taken] for slot, parts in enumerate(features)])
+
+    # A word that only repeats its neighbour gets no edges: in such short loops, beliefs feed on themselves.
+    linked = np.flatnonzero(~taken & ~echo)
+    first = np.full(len(word), len(word))
+    np.minimum.at(first, group[linked], linked)
+    following, later = linked[adjacent[linked]], linked[first[group[linked]] != linked]
+    token = np.cumsum(~taken) - 1
+    edges = token[np.stack([following - 1, following])], token[np.stack([first[group[later]], later])]
+    places = np.column_stack([text_no, starts - offsets[text_no], ends - offsets[text_no]])
+    return TokenGraph(features, edges, pooled=(1,)), places[~taken]
+
+
+def _case(word: str) -> int:
+    if not word.isalpha() and DIGIT.search(word):
+        return NUMERIC
+    return LOWER if word.islower() else UPPER if word.isupper() else CASELESS if word == word.lower() else CAPITALISED
+
+
+def _shape(word: str, case: int) -> str:
+    if case != NUMERIC:
+        return "long" if len(word) > 2 else "short"
+    return f"{len(word)} {word.count('-')} {word.replace('-', '').isdigit()} {word[0].islower()}"
+
+
+def _distinct(values: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The distinct ``values``, and each value's index among them."""
+    encoded = values.dictionary_encode()
+    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy().astype(int)
+
+
+def _hashes(values: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, values)), np.uint64)
+
+
+def _mixed(*parts: np.ndarray | int) -> np.ndarray:
+    """One hash for each place of ``parts``, the same in every process."""
+    mixed = np.ones(len(parts[0]), np.uint64)
+    for part in parts:
+        mixed += np.asarray(part).astype(np.uint64, copy=False)
+        mixed *= 0x9E3779B97F4A7C15
+        mixed ^= mixed >> 32
+    return mixed
+
+
+def _number_in(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each hash's place in ``known``, counted from 1, or 0 if it has none."""
+    places = pc.index_in(pa.array(hashes.ravel()), pa.array(known)).fill_null(-1)
+    return places.to_numpy().astype(int).reshape(hashes.shape) + 1
+
+
+def _numbered(graph: TokenGraph, known: np.ndarray) -> TokenGraph:
+    return replace(graph, features=_number_in(graph.features, known))

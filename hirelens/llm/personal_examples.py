@@ -2,7 +2,8 @@
 
 Invented people, addresses and numbers are planted among lines of the corpus. Each is introduced by a cue once,
 and mentioned again without one. Invented places, products and order numbers get the same bare mentions, so the
-tagger can tell them apart only by carrying the cue's evidence across the text.
+tagger can tell them apart only by carrying the cue's evidence across the text. Some values are in lower case or
+in a script without case, so that capitals are evidence and no condition.
 """
 
 import random
@@ -38,10 +39,17 @@ HARMLESS_CUES = {
 }
 BARE_MENTIONS = ("{} was there.", "We heard about {} again.", "Nothing is known of {}.", "Then {} came up.", "{}")
 STREET_WORDS = ("Street", "Road", "Avenue", "Lane", "Drive", "Square")
+# Streets whose word comes first, with the places of the house number, that word and the name.
+STREET_FORMS = {
+    "rue": "{0} {1} de la {2}", "avenue": "{0} {1} du {2}", "place": "{0} {1} des {2}",
+    "Calle": "{1} de la {2} {0}", "Platz": "{1} der {2} {0}",
+}
 NUMBER_FORMS = ("###-##-####", "###-####", "###-###-####", "########", "X#######", "####-##-##")
 # Card and bank account numbers are personal without a cue, even where a typing error spoils their checksum.
 ACCOUNT_FORMS = ("################", "####-####-####-####", "XX####################")
 SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
+# Hebrew, Arabic, Devanagari, Chinese and Korean letters.
+CASELESS_SCRIPTS = ((0x5D0, 0x5EB), (0x628, 0x63B), (0x915, 0x93A), (0x4E00, 0x9FA6), (0xAC00, 0xD7A4))
 LINES_PER_EXAMPLE = 2
 
 
@@ -54,24 +62,35 @@ def planted_examples(lines: Sequence[str], count: int, seed: int) -> list[Exampl
 def _example(chance: random.Random, lines: Sequence[str]) -> Example:
     """Each sentence is the text before a value, the value, the text after it, and its kind if it is personal."""
     sentences = [(line, "", "", None) for line in chance.choices(lines, k=LINES_PER_EXAMPLE)]
+    if chance.random() < 0.3:
+        # In a long text even rare words recur, which alone must not make them names.
+        rare = " ".join(_invent(chance, kind, False) for kind in ("name", "name", "address")).lower().split()
+        words = chance.choice(lines).split()[: chance.choice((0, 6))] + rare
+        words = chance.sample(words, chance.randint(1, len(words)))
+        sentences.append((" ".join(chance.choices(words, k=chance.choice((2, 4, 8)) * len(words))), "", "", None))
+    own_lines = [line for line, *_ in sentences]
     if chance.random() < 0.3:
         before, after = _bare(chance, lines)
         sentences.append((before, _number(chance, ACCOUNT_FORMS), after, "number"))
     for kind in chance.choices(list(CUES), weights=(4, 1, 2), k=4):
         personal = chance.random() < 0.45
-        value = _invent(chance, kind, personal)
+        value, lower = _invent(chance, kind, personal), kind != "number" and chance.random() < 0.25
+        value = value.lower() if lower else value
         label, mentions = kind if personal else None, chance.choice((0, 0, 1, 2, 4) if personal else (1, 1, 2, 3, 8))
-        if personal and kind == "name" and " " in value and chance.random() < 0.2:
+        if personal and kind == "name" and " " in value and value.isascii() and chance.random() < 0.2:
             sentences.append((f"Write to {value.lower().replace(' ', '.')}@example.org soon.", "", "", None))
             mentions += 1
         elif personal or chance.random() < 0.3:
             before, after = chance.choice((CUES if personal else HARMLESS_CUES)[kind]).split("{}")
-            sentences.append((before, value, after if chance.random() < 0.5 else _bare(chance, lines)[1], label))
+            after = after if chance.random() < (0.8 if lower else 0.5) else _bare(chance, lines)[1]
+            sentences.append((before.lower() if lower and chance.random() < 0.7 else before, value, after, label))
         forms = [value, value.upper(), *value.split() * 2] if kind == "name" else [value]
         for form in chance.choices(forms, k=mentions):
-            before, after = _bare(chance, lines)
-            sentences.append((before, form, after, label))
+            before, after = _bare(chance, chance.choice((lines, own_lines, own_lines[-1:])))
+            sentences.append((before, form.lower() if chance.random() < 0.25 else form, after, label))
 
+    # Real texts repeat whole lines, with and without personal data.
+    sentences += [sentence for sentence in sentences if chance.random() < (0.08 if sentence[1] else 0.2)]
     chance.shuffle(sentences)
     text, spans = "", []
     for before, value, after, label in sentences:
@@ -91,11 +110,18 @@ def _bare(chance: random.Random, lines: Sequence[str]) -> tuple[str, str]:
 
 
 def _invent(chance: random.Random, kind: str, personal: bool) -> str:
+    script = range(*chance.choice(CASELESS_SCRIPTS)) if chance.random() < 0.1 else None
+
     def word() -> str:
+        if script:
+            return "".join(map(chr, chance.choices(script, k=chance.randrange(2, 6))))
         return "".join(chance.choices(SYLLABLES, k=3)).capitalize()
 
     if kind == "name":
         return " ".join(word() for _ in range(chance.choice((1, 2, 2, 2, 3))))
+    if kind == "address" and chance.random() < 0.4:
+        street, form = chance.choice(list(STREET_FORMS.items()))
+        return form.format(chance.randrange(1, 300), street if personal else word(), word())
     if kind == "address":
         return f"{chance.randrange(1, 300)} {word()} {chance.choice(STREET_WORDS) if personal else word()}"
     return _number(chance, NUMBER_FORMS + ACCOUNT_FORMS if personal else NUMBER_FORMS)

@@ -2,6 +2,9 @@
 
 Chain edges join neighbouring tokens, and skip edges join distant tokens that look alike. Together they form
 loops, so label probabilities come from loopy belief propagation. Arrays have one row per label.
+
+Mentions of a word are not independent: summed, enough idle ones would outvote a telling one, or pass for one.
+So over pooled edges a token hears only the strongest message for each label, and none against it.
 """
 
 from dataclasses import dataclass
@@ -13,14 +16,20 @@ SWEEPS = 5
 TRAINING_STEPS = 60
 LEARNING_RATE = 0.3
 WEIGHT_DECAY = 0.1
+# Messages that differ by less than this, as by rounding, are the same evidence.
+TIE = 1e-9
 
 
 @dataclass(frozen=True)
 class TokenGraph:
-    """The numbers of each token's ``features``, one column per token, and both ends of the edges of each kind."""
+    """The numbers of each token's ``features``, one column per token, and both ends of the edges of each kind.
+
+    Edges of the ``pooled`` kinds form stars, with the hub as their first end.
+    """
 
     features: np.ndarray
     edges: tuple[np.ndarray, ...]
+    pooled: tuple[int, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -51,26 +60,56 @@ class Field:
 
     def propagate(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
         """Each token's label probabilities, and the expected count of each pair of labels on each kind of edge."""
-        own = sum(self.feature_weights[:, slot] for slot in graph.features)
-        tables, scores = np.exp(self.edge_weights), own
-        messages = [np.zeros((2, len(own), ends.shape[1])) for ends in graph.edges]
+        scores = sum(self.feature_weights.take(slot, axis=1) for slot in graph.features)
+        tables = np.exp(self.edge_weights)
+        stars = {kind: np.unique(graph.edges[kind][0], return_inverse=True) for kind in graph.pooled}
+        messages = [(0.0, 0.0, 0.0)] * len(tables)
         pairs = np.zeros_like(tables)
-        for _ in range(SWEEPS):
-            for kind, ((a, b), table, (to_a, to_b)) in enumerate(zip(graph.edges, tables, messages)):
+        for sweep in range(1, SWEEPS + 1):
+            for kind, ((a, b), table, (to_hubs, to_a, to_b)) in enumerate(zip(graph.edges, tables, messages)):
                 # What each end believes without the message that came over this edge.
-                at_a, at_b = _softmax(scores[:, a] - to_a), _softmax(scores[:, b] - to_b)
+                at_a, at_b = _softmax(scores.take(a, axis=1) - to_a), _softmax(scores.take(b, axis=1) - to_b)
                 for_a, for_b = table @ at_b, table.T @ at_a
-                pairs[kind] = table * (at_a / (at_a * for_a).sum(axis=0) @ at_b.T)
-                new_a, new_b = np.log(for_a), np.log(for_b)
-                scores = scores + _sum_at(a, new_a - to_a, own.shape[1]) + _sum_at(b, new_b - to_b, own.shape[1])
-                to_a[:], to_b[:] = new_a, new_b
+                if sweep == SWEEPS:
+                    pairs[kind] = table * (at_a / (at_a * for_a).sum(axis=0) @ at_b.T)
+                new_a, new_b = np.log(for_a, out=for_a), np.log(for_b, out=for_b)
+                hubs, new_hubs = a, new_a
+                if kind in stars:
+                    hubs, hub = stars[kind]
+                    new_hubs, new_a = _strongest(_support(new_a), hub, len(hubs))
+                    new_b = _support(new_b)
+                for ends, changes in ((hubs, new_hubs - to_hubs), (b, new_b - to_b)):
+                    for row, change in zip(scores, changes):
+                        np.add.at(row, ends, change)
+                messages[kind] = new_hubs, new_a, new_b
         return _softmax(scores), pairs
 
 
+def _support(messages: np.ndarray) -> np.ndarray:
+    """How far each message favours each label over label 0, if it does."""
+    return np.maximum(messages - messages[0], 0)
+
+
+def _strongest(support: np.ndarray, hub: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hub's greatest ``support`` for each label, and how much of that it owes to each message."""
+    best, owed = np.zeros((len(support), size)), np.zeros_like(support)
+    for own, top, share in zip(support[1:], best[1:], owed[1:]):
+        heard, second = np.flatnonzero(own > 0), np.zeros(size)
+        own, at = own[heard], hub[heard]
+        np.maximum.at(top, at, own)
+        leads = own > top[at] - TIE
+        np.maximum.at(second, at, own * ~leads)
+        share[heard] = leads * (top - second)[at]
+    return best, owed
+
+
 def _sum_at(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.array([np.bincount(places, row, size) for row in values])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+    """Turn ``scores`` into probabilities, in place."""
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores *= 1 / scores.sum(axis=0)
+    return scores

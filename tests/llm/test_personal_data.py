@@ -86,6 +86,37 @@ def test_a_distant_mention_is_found_only_through_its_skip_edge(tagger):
     assert found_in(replace(tagger, field=chain_only), cued) == [("name", "Orla Vexley")]
 
 
+@pytest.mark.parametrize(
+    "sentence, kind, value",
+    [
+        ("my name is {}", "name", "orla vexley"),
+        ("dear {}, the parcel is late", "name", "ilo brandvik"),
+        ("My name is {}.", "name", "אורלה וקסלי"),
+        ("Name: {}", "name", "ओरला वेक्सली"),
+        ("Dear {}, the parcel is late", "name", "欧拉"),
+        ("Adresse: {}", "address", "12 rue de la Quarnby"),
+        ("she lives at {}.", "address", "12 harrow lane"),
+    ],
+)
+def test_a_cued_value_needs_no_capitals(tagger, sentence, kind, value):
+    assert found_in(tagger, sentence.format(value)) == [(kind, value)]
+
+
+def test_a_mention_in_lower_case_is_found_and_hides_no_other(tagger):
+    bare = f"and so Vexley went {prose(random.Random(2), 5000)} with vexley to Quarnby and from Vexley on"
+    assert found_in(tagger, bare) == []
+    found = found_in(tagger, f"{bare}.\nMy name is Orla Vexley.")
+    assert found == [("name", mention) for mention in ("Vexley", "vexley", "Vexley", "Orla Vexley")]
+
+
+@pytest.mark.parametrize("mention", ["Vexley", "vexley"])
+def test_no_number_of_bare_mentions_outvotes_a_cue_or_passes_for_one(tagger, mention):
+    bare = " ".join([f"it was with {mention} and the"] * 300)
+    assert found_in(tagger, bare) == []
+    found = found_in(tagger, f"My name is Orla Vexley.\n{bare}")
+    assert found == [("name", "Orla Vexley")] + [("name", mention)] * 300
+
+
 def test_a_letter_is_redacted(spark, tagger):
     letter = "ask {} at {}.\nAddress: {}\nSSN: {}\nOrder 55512345 has shipped."
     text = letter.format("Ilo Brandvik", "ilo.brandvik@example.org", "12 Harrow Lane", "000-12-3456")
