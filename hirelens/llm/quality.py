@@ -80,7 +80,8 @@ def strip_frequent_lines(
     marked = salted_left_join(lines, _frequent_lines(lines, limits), "hash", left_id="key").where("frequent")
     # A result column holds the key during the join, so that no other name is taken from the input.
     removed = marked.groupBy(F.col("key").alias("depleted")).agg(F.expr("collect_set(struct(line_no, chars)) AS lines"))
-    removed = materialize(removed, "removed-lines")
+    # A hash join streams the texts past their line numbers, where a merge join would sort them.
+    removed = materialize(removed, "removed-lines").hint("shuffle_hash")
     rows = docs.withColumn("depleted", key)
     rows = rows.join(removed, rows.depleted == removed.depleted, "left").drop(removed.depleted)
     return rows.withColumns(_cleaned(removed.lines, F.col("depleted.chars"), limits)).drop(removed.lines)

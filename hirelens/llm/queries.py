@@ -125,7 +125,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LINE_FREQUENCY_SQL = r"""
 WITH texts AS (
-    SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
+    SELECT doc_id, source, text, coalesce(text, '') AS body, regexp_extract_all(body, '[^ \t-\r]+') AS words,
         list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^ \t-\r]')) AS lines
     FROM documents
 ), windows AS (
@@ -142,23 +142,31 @@ WITH texts AS (
     FROM (SELECT *, unnest(lines) AS line FROM texts),
         LATERAL (SELECT lower(regexp_replace(line, '[^\pL\pM]', '', 'g')) AS letters)
 ), removed AS (
-    SELECT doc_id, count(*) AS lost_lines, sum(length(line) + 1)::BIGINT AS lost_chars
+    SELECT doc_id, count(*) AS lost_lines, sum(length(line) + 1)::BIGINT AS lost_chars, list(line) AS lost
     FROM counted WHERE docs > 100 OR docs > greatest(4, 0.01 * source_docs) GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[ \t-\r]', '', 'g')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, (len(lines) - list_unique(lines))::BIGINT AS n_dup_lines,
     coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
     NOT base_failed AND length(body) - coalesce(lost_chars, 0) >= greatest(80, length(body) / 2) AS kept,
-    coalesce(lost_lines, 0) AS removed_lines, least(coalesce(lost_chars, 0), length(body)) AS removed_chars
+    coalesce(lost_lines, 0) AS removed_lines, least(coalesce(lost_chars, 0), length(body)) AS removed_chars,
+    CASE WHEN text IS NOT NULL THEN md5(coalesce(array_to_string(
+        list_filter(string_split(body, chr(10)), lambda line: lost IS NULL OR NOT list_contains(lost, line)), chr(10)
+    ), '')) END AS clean_md5
 FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN removed USING (doc_id)
 """
 
 
 def line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality signals, and whether it is kept once its source's boilerplate is removed."""
+    """Each document's quality signals, a digest of its text without boilerplate, and whether it is then kept."""
     judged = quality.strip_frequent_lines(quality.with_signals(_documents(spark, data_dir)))
     return judged.selectExpr(
-        "doc_id", "signals.*", "NOT (signals.base_failed OR depleted) AS kept", "removed_lines", "removed_chars"
+        "doc_id",
+        "signals.*",
+        "NOT (signals.base_failed OR depleted) AS kept",
+        "removed_lines",
+        "removed_chars",
+        "md5(clean_text) AS clean_md5",
     )
 
 

@@ -1,5 +1,6 @@
 """Text signals and the removal of boilerplate lines, against plain counting."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -48,6 +49,16 @@ def test_the_query_matches_its_sql(spark, medium):
     assert_matches_sql(queries.line_frequency(spark, medium), queries.LINE_FREQUENCY_SQL, medium)
 
 
+def test_the_query_digests_the_cleaned_texts(spark, tmp_path):
+    chance = random.Random(4)
+    bodies = [f"{prose(chance, 30)}\n\n{prose(chance, 30)}" for _ in range(6)]
+    texts = [f"Home\n{body}\nPage {number}" for number, body in enumerate(bodies)]
+    documents(spark, [*texts, "Home", None], ("one",)).write.parquet(str(tmp_path / "documents.parquet"))
+    digests = [hashlib.md5(body.encode()).hexdigest() for body in [*bodies, ""]]
+    found = queries.line_frequency(spark, str(tmp_path)).select("doc_id", "clean_md5")
+    assert_same_rows(found, list(enumerate([*digests, None])))
+
+
 def test_the_verdict_shuffles_no_text(spark, small, as_on_a_cluster):
     verdicts = strip_frequent_lines(queries.read(spark, small, "documents")).select("doc_id", "depleted")
     shuffled = re.findall(r"\) Exchange\nInput.*", plan(verdicts))
