@@ -65,28 +65,17 @@ def find_overlaps(
     """One row for each document ``key`` and ``item_id`` of ``benchmark`` whose texts overlap.
 
     ``matched_words`` counts the document's words that agree within the overlaps. They lie from ``first_word``
-    to ``last_word``, counted from 0. A stretch that several items share is credited to the least of their ids,
-    so repeated items and common prompts do not multiply the work. Null and empty texts overlap nothing.
+    to ``last_word``, counted from 0. A stretch that several items share is compared once and then credited to
+    each of them, so repeated items and common prompts add no comparisons. Null and empty texts overlap nothing.
 
     Documents are read once. A Bloom filter of fixed size stops nearly all seeds without a partner at the
     scan, so only hits are shuffled, even for a benchmark too large to broadcast.
     """
-    items = benchmark.select("item_id", _word_hashes().alias("words"))
-    items = items.withColumn("needed", F.least(F.size("words"), F.lit(tolerance.agreeing)))
-    items = items.where(F.col("needed") >= tolerance.min_item_words)
-    shortest, item_words = items.agg(F.min("needed"), F.sum(F.size("words"))).first()
-    masks = tolerance.masks + (("1" * shortest,) if shortest and shortest < tolerance.agreeing else ())
-    margin = tolerance.window - min(map(len, masks))
-
-    known = _seeds(items, masks, margin, tolerance.window, filler=0).where("inside")
-    known = materialize(known.groupBy("seed", "around", "needed").agg(F.min("item_id").alias("item_id")), "seeds")
-    probes = _seeds(docs.select(identity(), _word_hashes().alias("words")), masks, margin, tolerance.window, filler=1)
-    probes, partners = bloom_filtered(probes, known, "seed"), known.withColumnRenamed("around", "expected")
-    if (item_words or 0) * len(masks) <= max_broadcast_seeds:
-        hits = probes.join(F.broadcast(partners), "seed")
-    else:
-        hits = salted_left_join(materialize(probes, "hits"), partners, "seed", left_id="key").where("needed > 0")
-    return _per_item(_verified(hits, margin, tolerance.window), margin)
+    bitmap, known = _overlapping_words(docs, benchmark, tolerance, max_broadcast_seeds)
+    members = known.select("sharers", "items").dropDuplicates(["sharers"])
+    members = materialize(members.select("sharers", F.explode("items").alias("item")), "members")
+    credited = salted_left_join(materialize(bitmap, "overlaps"), members, "sharers", left_id="key", right_id="item")
+    return _per_item(credited.select("key", "item.item_id", "start", "bits"))
 
 
 def screen(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -108,8 +97,38 @@ def screen(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Toleran
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows of ``docs`` that overlap no item of ``benchmark``, unchanged."""
-    contaminated = find_overlaps(docs, benchmark, tolerance).select("key").distinct()
-    return without(docs, materialize(contaminated, "contaminated"))
+    bitmap, _ = _overlapping_words(docs, benchmark, tolerance, MAX_BROADCAST_SEEDS)
+    return without(docs, materialize(bitmap.select("key").distinct(), "contaminated"))
+
+
+def _overlapping_words(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, max_broadcast_seeds: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``bits`` of the agreeing words from ``start`` on, per ``key`` and ``sharers``; and the benchmark's stretches.
+
+    A stretch lists all ``items`` that hold it. ``sharers`` is a hash of that list, and stands for it in the join.
+    """
+    items = benchmark.select("item_id", _word_hashes().alias("words"))
+    items = items.withColumn("needed", F.least(F.size("words"), F.lit(tolerance.agreeing)))
+    items = items.where(F.col("needed") >= tolerance.min_item_words)
+    shortest, item_words = items.agg(F.min("needed"), F.sum(F.size("words"))).first()
+    masks = tolerance.masks + (("1" * shortest,) if shortest and shortest < tolerance.agreeing else ())
+    margin = tolerance.window - min(map(len, masks))
+
+    known = _seeds(items, masks, margin, tolerance.window, filler=0).where("inside")
+    # In a struct, a null id is collected too.
+    known = known.groupBy("seed", "around", "needed").agg(F.expr("sort_array(collect_set(struct(item_id))) AS items"))
+    known = materialize(known.withColumn("sharers", F.xxhash64(F.size("items"), "items")), "seeds")
+    probes = _seeds(docs.select(identity(), _word_hashes().alias("words")), masks, margin, tolerance.window, filler=1)
+    probes = bloom_filtered(probes, known, "seed")
+    partners = known.drop("items").withColumnRenamed("around", "expected")
+    if (item_words or 0) * len(masks) <= max_broadcast_seeds:
+        hits = probes.join(F.broadcast(partners), "seed")
+    else:
+        hits = salted_left_join(materialize(probes, "hits"), partners, "seed", left_id="key").where("needed > 0")
+    halves = _verified(hits, margin, tolerance.window)
+    bitmap = halves.groupBy("key", "sharers", "chunk").agg(F.bit_or("bits").alias("bits")).where("bits != 0")
+    return bitmap.select("key", "sharers", (F.col("chunk") * CHUNK - margin).alias("start"), "bits"), known
 
 
 def _word_hashes() -> Column:
@@ -148,13 +167,13 @@ def _verified(hits: DataFrame, margin: int, window: int) -> DataFrame:
     # Inlined into the loop over all seeds, it makes that too long for the JVM to compile.
     halves = hits.withColumn("half", F.explode(F.lit([0, 1]))).withColumn("agree", F.expr(agree))
     bits = f"shiftleft({matched}, at % {CHUNK}) >> half * {CHUNK} & {(1 << CHUNK) - 1}"
-    return halves.selectExpr("key", "item_id", f"at div {CHUNK} + half AS chunk", f"{bits} AS bits")
+    return halves.selectExpr("key", "sharers", f"at div {CHUNK} + half AS chunk", f"{bits} AS bits")
 
 
-def _per_item(halves: DataFrame, margin: int) -> DataFrame:
+def _per_item(credited: DataFrame) -> DataFrame:
     """Merge the hits' bits into a bitmap of the document's words, so that each word counts once."""
-    bitmap = halves.groupBy("key", "item_id", "chunk").agg(F.bit_or("bits").alias("bits")).where("bits != 0")
-    return bitmap.withColumn("start", F.col("chunk") * CHUNK - margin).groupBy("key", "item_id").agg(
+    bitmap = credited.groupBy("key", "item_id", "start").agg(F.bit_or("bits").alias("bits"))
+    return bitmap.groupBy("key", "item_id").agg(
         F.expr("sum(bit_count(bits)) AS matched_words"),
         F.expr("min(start + bit_count((bits & -bits) - 1)) AS first_word"),
         F.expr("max(start + length(bin(bits)) - 1) AS last_word"),

@@ -55,11 +55,19 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     screened = screen(documents(spark, texts), benchmark(spark, [" ".join(words)] * 3))
     assert_same_rows(
         screened,
-        [(n, True, 1, 0, 11) if len(replaced) == 2 else (n, False, 0, None, 0) for n, replaced in enumerate(choices)],
+        [(n, True, 3, 0, 11) if len(replaced) == 2 else (n, False, 0, None, 0) for n, replaced in enumerate(choices)],
     )
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan(screened))
 
 
+def test_a_shared_passage_counts_for_every_item_that_holds_it(spark, as_on_a_cluster):
+    prompt = " ".join(f"w{number}" for number in range(80))
+    texts = [f"{prompt} one two", f"{prompt} three four", f"{prompt} three four"]
+    docs, items = documents(spark, texts[1:2]), benchmark(spark, texts)
+    assert_same_rows(find_overlaps(docs, items).drop("key"), [(0, 80, 0, 79), (1, 82, 0, 81), (2, 82, 0, 81)])
+    assert tuples(screen(docs, items)) == [(0, True, 3, 1, 82)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         Tolerance(masks=("1111111",))
