@@ -33,7 +33,7 @@ PRIOR_SIGHTINGS = 2.0
 MIN_LOG_ODDS = 1.5
 EVEN_G_STATISTIC = 12.0
 MIN_WORD_SCORE = 0.3
-# A word said again within this many words is no new evidence.
+# For this many words after a word has counted in full, its repeats are weaker evidence: a half, a third, and so on.
 ECHO_WORDS = 50
 SIGNIFICANCE = 0.05
 THRESHOLD = 0.5
@@ -78,11 +78,13 @@ class Lexicon:
     def segments(self, words: list[str]) -> list[Segment]:
         """The maximal segments of a text's ``words``."""
         scores = np.fromiter(map(self.log_odds.get, words, repeat(self.background)), float, len(words))
-        last_seen: dict[str, int] = {}
+        windows: dict[str, tuple[int, int]] = {}
         for place in np.flatnonzero(scores > 0).tolist():
-            if place - last_seen.get(words[place], -math.inf) <= ECHO_WORDS:
-                scores[place] = 0.0
-            last_seen[words[place]] = place
+            opened, sightings = windows.get(words[place], (place, 0))
+            if place - opened > ECHO_WORDS:
+                opened, sightings = place, 0
+            windows[words[place]] = opened, sightings + 1
+            scores[place] /= sightings + 1
         return maximal_segments(scores)
 
 

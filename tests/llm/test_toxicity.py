@@ -69,6 +69,16 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
     assert [text[own.start : own.end] for own in found.passages] == [passage, passage]
 
 
+def test_a_rant_of_one_insult_counts_to_its_last_mention(model):
+    chance, log_odds = random.Random(8), []
+    for repeats in (2, 10, 40):
+        rant = "grubwit" + "".join(f" {prose(chance, 10)} grubwit" for _ in range(repeats))
+        _, passages = model.judge(rant)
+        assert [passage[:2] for passage in passages] == [(0, len(rant))]
+        log_odds.append(passages[0][2])
+    assert log_odds[0] < log_odds[1] < log_odds[2] / 2
+
+
 def test_training_ignores_partitioning_and_repeats(training, model):
     docs, labels = training
     assert train(docs.union(docs).repartition(7), labels.union(labels)) == model
