@@ -28,6 +28,7 @@ from hirelens.operators.sampling import sample_exact
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 LABELS = ("other", "name", "address", "number")
 TRAINING_EXAMPLES = 800
+EXCERPT_CHARS = 300
 # A feature of fewer examples than this would only be memorised.
 MIN_FEATURE_COUNT = 10
 TEXT_BYTES_PER_STEP = 1 << 20
@@ -101,13 +102,21 @@ class Tagger:
         return [sorted(spans, key=lambda span: (PATTERN_KINDS + LABELS).index(span[0])) for spans in fixed]
 
 
-def train_tagger(docs: DataFrame, examples: int = TRAINING_EXAMPLES, seed: int = 42) -> Tagger:
+def train_tagger(
+    docs: DataFrame, examples: int = TRAINING_EXAMPLES, seed: int = 42, excerpt_chars: int | None = EXCERPT_CHARS
+) -> Tagger:
     """Train without annotations, on ``examples`` texts of invented people among the corpus's own words.
 
-    The words are excerpts of a seeded sample of at most ``examples`` documents. They teach the tagger which
-    capitals are ordinary in this corpus. With annotated texts at hand, use :meth:`Tagger.fit` instead.
+    The words come from a seeded sample of at most ``examples`` documents: from one excerpt of ``excerpt_chars``
+    characters of each, or from their whole texts if that is None. They teach the tagger which words are ordinary
+    in this corpus. With annotated texts at hand, use :meth:`Tagger.fit` instead.
     """
-    excerpt = F.expr(f"substring(text, int(pmod(xxhash64({seed}, text), greatest(length(text) - 300, 1))) + 1, 300)")
+    excerpt = F.col("text")
+    if excerpt_chars is not None:
+        if excerpt_chars < 1:
+            raise ValueError("An excerpt has at least one character")
+        start = f"int(pmod(xxhash64({seed}, text), greatest(length(text) - {excerpt_chars}, 1))) + 1"
+        excerpt = F.expr(f"substring(text, {start}, {excerpt_chars})")
     # A repeated row is drawn with all its copies.
     sample = sample_exact(docs.select(identity(), "text"), examples, ["key"], seed).select(excerpt).distinct()
     lines = sorted(line for (text,) in sample.collect() for line in (text or "").splitlines())

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hirelens.llm import queries
+from hirelens.llm import personal_data, queries
 from hirelens.llm.personal_data import PATTERN_KINDS, pattern_spans, train_tagger, with_personal_data
 from hirelens.llm.personal_examples import planted_examples
 from hirelens.llm.skip_chain import Field, TokenGraph
@@ -154,6 +154,16 @@ def test_unseen_planted_spans_are_found(tagger, small):
     assert tagger.tag(texts[:20]) == [tagger.tag([text])[0] for text in texts[:20]]
 
 
+@pytest.mark.parametrize("excerpt_chars, length", [(40, 40), (700, 700), (5000, 1000), (None, 1000)])
+def test_training_reads_excerpts_of_the_chosen_length(spark, monkeypatch, excerpt_chars, length):
+    text, read = prose(random.Random(8), 400)[:1000], []
+    monkeypatch.setattr(
+        personal_data, "planted_examples", lambda lines, *rest: read.extend(lines) or planted_examples(lines, *rest)
+    )
+    train_tagger(documents(spark, [text]), examples=5, excerpt_chars=excerpt_chars)
+    assert list(map(len, read)) == [length] and read[0] in text
+
+
 def test_the_report_digests_the_patterns_and_leaves_plain_prose_alone(spark, medium):
     expected = {
         row["doc_id"]: ",".join(":".join(map(str, span)) for span in plain_spans(row["text"]))
