@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.bounded import collect_if_small
 from hirelens.operators.skew import salted_left_join
 from hirelens.runtime import materialize, ship_with_tasks
 
@@ -16,8 +15,6 @@ ship_with_tasks(__name__)
 
 # A task contracts about this many edges at a time, which takes some 100 MB.
 EDGES_PER_SLICE = 1_000_000
-# PageRank of a graph with at most this many edges, about 24 MB, is computed in memory.
-SMALL_GRAPH_EDGES = 1_000_000
 
 DAMPING = 0.85
 # PageRank stops once a step moves less than this much score in all.
@@ -83,18 +80,15 @@ def _compact(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return nodes, *np.split(ends, 2)
 
 
-def pagerank(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES, settled: float = SETTLED) -> DataFrame:
+def pagerank(edges: DataFrame, settled: float = SETTLED) -> DataFrame:
     """Each ``node`` of an undirected graph with its ``degree``, total ``weight`` and PageRank ``score``.
 
     ``edges`` has one row per pair of different nodes, with a positive integer ``weight``.
     """
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight")
-    if (table := collect_if_small(arcs, 2 * small_graph_edges)) is not None:
-        return edges.sparkSession.createDataFrame(_rank_in_memory(table, settled))
-
-    arcs = materialize(arcs, "arcs")
+    arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight"), "arcs")
     nodes = arcs.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("degree"), F.sum("weight").alias("weight"))
-    size = nodes.count()
+    if not (size := nodes.count()):
+        return nodes.withColumn("score", F.lit(0.0))
     scores, moved = nodes.withColumn("score", F.lit(1 / size)), 1.0
     while moved >= settled:
         shares = scores.selectExpr("node AS a", "score / weight AS share")
@@ -103,15 +97,3 @@ def pagerank(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES, settl
         stepped = materialize(stepped.withColumn("score", (1 - DAMPING) / size + DAMPING * F.col("inflow")), "scores")
         scores, moved = stepped.drop("before", "inflow"), stepped.selectExpr("sum(abs(score - before))").first()[0]
     return scores
-
-
-def _rank_in_memory(arcs: pa.Table, settled: float) -> pa.Table:
-    nodes, a, b = _compact(arcs)
-    size, weights = max(len(nodes), 1), arcs["weight"].to_numpy()
-    totals = np.zeros(len(nodes), np.int64)
-    np.add.at(totals, a, weights)
-    scores, moved = np.full(len(nodes), 1 / size), 1.0
-    while moved >= settled:
-        stepped = (1 - DAMPING) / size + DAMPING * np.bincount(b, (scores / totals)[a] * weights)
-        scores, moved = stepped, np.abs(stepped - scores).sum()
-    return pa.table({"node": nodes, "degree": np.bincount(a), "weight": totals, "score": scores})

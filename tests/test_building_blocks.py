@@ -142,8 +142,17 @@ def test_components_follow_long_chains_and_hubs(spark, as_on_a_cluster, edges_pe
     assert len(set(found.values())) == len(set(expected.values()))
 
 
-@pytest.mark.parametrize("small_graph_edges", [1, 100])
-def test_pagerank_solves_its_equation(spark, small_graph_edges):
+def test_pagerank_solves_its_equation(spark):
     edges = [(a, b, 1 + (a * b) % 3) for a in range(12) for b in range(a)]
-    ranked = pagerank(local_frame(spark, edges, "a long, b long, weight long"), small_graph_edges)
+    ranked = pagerank(local_frame(spark, edges, "a long, b long, weight long"))
     assert_same_rows(ranked, pagerank_of({(a, b): weight for a, b, weight in edges}))
+
+
+@pytest.mark.parametrize("size", [0, 4])
+def test_pagerank_leaves_even_a_small_graph_on_the_executors(spark, monkeypatch, size):
+    edges = local_frame(spark, [(a, b, 2) for a in range(size) for b in range(a)], "a long, b long, weight long")
+    with monkeypatch.context() as patched:
+        for method in ("toArrow", "toPandas"):
+            patched.setattr(type(edges), method, lambda rows: pytest.fail("The graph was collected"))
+        ranked = pagerank(edges)
+    assert_same_rows(ranked, [(node, 3, 6, 0.25) for node in range(size)])
