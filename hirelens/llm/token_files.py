@@ -9,6 +9,8 @@ task writes under a name of its own, and Spark commits the manifest row of only
 executor left behind is never read, and a folder without a manifest is unfinished.
 """
 
+import ctypes
+import sys
 import uuid
 import zlib
 from bisect import bisect_right
@@ -143,6 +145,7 @@ def _write_file(
         return
     steps = (batch[run] for batch in chain([head], batches) for run in slices(batch["text"], TEXT_BYTES_PER_STEP))
     packed = _packed(steps, Encoder(tokenizer_json), layout)
+    _release_memory()
     first, part = next(packed), TaskContext.get().partitionId()
     entry = {"part": part, "file": f"part-{part:06d}-{uuid.uuid4().hex}.arrows", "documents": 0, "tokens": 0}
     entry |= {"sequences": 0, "batch_rows": layout.sequences_per_batch, "offsets": []}
@@ -157,9 +160,17 @@ def _write_file(
             entry["documents"] += len(batch["documents"].values)
             entry["tokens"] += batch["attention_mask"].values.true_count
             entry["sequences"] += batch.num_rows
+    _release_memory()
     yield pa.RecordBatch.from_pylist([entry])
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. Arrow's allocator and C's would each keep theirs while the worker lives."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _packed(steps: Iterable[pa.RecordBatch], encoder: Encoder, layout: Layout) -> Iterator[pa.RecordBatch]:
     """Full batches of sequences, and then one with the rest."""
     id_type = np.uint16 if max(len(encoder.token_bytes) - 1, layout.end_id) < 1 << 16 else np.uint32

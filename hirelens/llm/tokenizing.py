@@ -31,6 +31,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # A model's own word cache outlives the model, so every task would leave one behind in its reused worker.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
         self.remembered: dict[bytes, bytes] = {}
         settings, vocabulary = json.loads(tokenizer_json), self.tokenizer.get_vocab()
         self.cuts_into_pieces = _cuts_into_pieces(settings) and vocabulary.keys() >= set(ByteLevel.alphabet())

@@ -2,9 +2,14 @@
 
 import random
 import zlib
+from concurrent.futures import ProcessPoolExecutor
 from itertools import accumulate
+from multiprocessing import get_context
+from string import ascii_lowercase
+from unittest.mock import patch
 
 import numpy as np
+import psutil
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -86,6 +91,27 @@ def test_a_task_that_fails_after_writing_its_file_is_not_read_twice(spark, byte_
     assert_same_rows(digest_token_files(spark, str(tmp_path)), plain_digests(byte_level, list(enumerate(texts))))
 
 
+def megabytes_kept_by_tasks(folder: str, tokenizer_json: str, tasks: int) -> float:
+    """How much this process grows by writing one file after another, as a reused Python worker does."""
+    chance = random.Random(1)
+    texts = [" ".join("".join(chance.choices(ascii_lowercase, k=16)) for _ in range(100)) for _ in range(110)]
+    batch, process = pa.record_batch({"doc_id": range(len(texts)), "text": texts}), psutil.Process()
+    before = process.memory_info().rss
+    with patch.object(TaskContext, "get") as context:
+        context().partitionId.return_value = 0
+        for _ in range(tasks):
+            (entry,) = token_files._write_file(folder, tokenizer_json, Layout(2), iter([batch]))
+            assert entry["documents"].to_pylist() == [len(texts)]
+    return (process.memory_info().rss - before) / 2**20
+
+
+@pytest.mark.parametrize("tokenizer", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_worker_does_not_grow_with_the_files_it_has_written(tokenizer_dir, tokenizer, tmp_path):
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        kept = worker.submit(megabytes_kept_by_tasks, str(tmp_path), (tokenizer_dir / tokenizer).read_text(), 20)
+    assert kept.result() < 64
+
+
 def test_any_sequence_is_read_without_copying_and_leftovers_are_ignored(spark, byte_level, tmp_path):
     chance = random.Random(1)
     texts = [f"# {prose(chance, chance.randrange(80))}" for _ in range(60)]
