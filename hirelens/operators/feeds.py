stream_adapt_postings: read each batch twice instead of five times

Symptom: Once the salary table is too large to broadcast, ten times the postings cost 27 times the rows read, 11.5 times the CPU and 16 times the shuffle.
Evidence: Each batch was decoded in full five times (id range, row count, hot ids, join, postings without an id) and the unchanged salary table three times a batch: 4,699,457 rows read for 500,000 postings.
Fix: Plan the join from one copy of the batch's ids and count the salary table once a stream; postings without an id are scattered within the same join, and descriptions are cut to their stored length ahead of it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 656 s, shuffle 2.20 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 2.91 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 2224 -> 1837 s, shuffle 13.27 -> 13.02 GB, spill 0.00 -> 0.00 GB, read 33.30 -> 17.43 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 105 -> 69 MB; with hot keys, at 1 GB of input CPU 610 -> 657 s, shuffle 2.18 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 2.89 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -12,7 +12,7 @@ from hirelens.functions.dates import mid_year, utc_day
 from hirelens.functions.numbers import finite
 from hirelens.functions.text import contains_any
 from hirelens.operators.numbering import number_rows
-from hirelens.operators.skew import salted_left_join
+from hirelens.operators.skew import Lanes, salted_left_join
 from hirelens.sources.pages import BOARD_LAYOUT, Layout, page_cards
 from hirelens.vocabulary import DATA_ROLE_KEYWORDS, FEED_PERIODS, TEXT_PERIODS
 
@@ -44,14 +44,14 @@ def base_salaries(salaries: DataFrame) -> DataFrame:
     return salaries.where("compensation_type = 'BASE_SALARY' AND job_id IS NOT NULL")
 
 
-def with_side_pay(postings: DataFrame, salaries: DataFrame) -> DataFrame:
+def with_side_pay(postings: DataFrame, salaries: DataFrame, lanes: Lanes | None = None) -> DataFrame:
     """A posting once for each base-salary row of its ``job_id``, with that row's ``salary_ord`` and pay as ``side``.
 
     Both are null if there is no such row. NaN and infinite bounds become null.
     """
     side = F.struct(*FILLED_FROM_SIDE, "med_salary", "currency").alias("side")
     base_pay = _with_finite_bounds(base_salaries(salaries)).select("job_id", "salary_ord", side)
-    return salted_left_join(_with_finite_bounds(postings), base_pay, "job_id", "src_ord", "salary_ord")
+    return salted_left_join(_with_finite_bounds(postings), base_pay, "job_id", "src_ord", "salary_ord", lanes=lanes)
 
 
 def filled_from_side(joined: DataFrame) -> DataFrame:
@@ -59,11 +59,11 @@ def filled_from_side(joined: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.coalesce(name, f"side.{name}") for name in FILLED_FROM_SIDE})
 
 
-def backfill_salaries(postings: DataFrame, salaries: DataFrame | None) -> DataFrame:
+def backfill_salaries(postings: DataFrame, salaries: DataFrame | None, lanes: Lanes | None = None) -> DataFrame:
     """Postings with their missing pay filled from the side table, if there is one. See :func:`with_side_pay`."""
     if salaries is None:
         return _with_finite_bounds(postings).withColumn("salary_ord", F.lit(None).cast("long"))
-    return filled_from_side(with_side_pay(postings, salaries)).drop("side")
+    return filled_from_side(with_side_pay(postings, salaries, lanes)).drop("side")
 
 
 def _with_finite_bounds(rows: DataFrame) -> DataFrame:
@@ -103,19 +103,23 @@ def adapt_postings(
     keywords: Sequence[str] = DATA_ROLE_KEYWORDS,
     description_length: int | None = DESCRIPTION_LENGTH,
     url_prefix: str = FEED_URL,
+    lanes: Lanes | None = None,
 ) -> DataFrame:
     """Raw listings for the data roles of the postings feed, which may be a stream.
 
     They are keyed by ``(src_ord, salary_ord)``. A ``description_length`` of None keeps whole texts.
+    Given its ``lanes``, the join with ``salaries`` does not look for hot job ids itself.
     """
-    description = F.col("description")
+    roles = filter_by_title(postings, keywords)
+    if description_length is not None:
+        # Ahead of the join, so that it shuffles only the text that is stored.
+        roles = roles.withColumn("description", F.col("description").substr(1, description_length))
     return _as_listings(
-        annualize_salary(backfill_salaries(filter_by_title(postings, keywords), salaries)),
+        annualize_salary(backfill_salaries(roles, salaries, lanes)),
         ["src_ord", "salary_ord"],
         job_title=F.col("title"),
         company=F.col("company_name"),
         salary_text=F.concat(pay.dollars("salary_min"), F.lit(" - "), pay.dollars("salary_max"), F.lit("/year")),
-        description=description if description_length is None else description.substr(1, description_length),
         date_posted=utc_day(F.col("listed_time")),
         url=F.concat(F.lit(url_prefix), "job_id"),
         source=F.lit("postings_feed"),

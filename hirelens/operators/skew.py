@@ -5,6 +5,7 @@ Without a hot key, the plain join or window runs.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ ROWS_PER_LANE = 500
 LANES_PER_TASK = 8
 
 
+class Lanes(NamedTuple):
+    """The ``hot`` keys of a join, if it has any, and how many ``rows`` each of their lanes holds."""
+
+    hot: DataFrame | None = None
+    rows: int = ROWS_PER_LANE
+
+
 def with_group_totals(
     rows: DataFrame, key: str, row_id: str, totals: dict[str, Column], rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
@@ -47,21 +55,24 @@ def salted_left_join(
     left_id: str | None = None,
     right_id: str | None = None,
     rows_per_lane: int = ROWS_PER_LANE,
+    lanes: Lanes | None = None,
 ) -> DataFrame:
     """A left join on ``key``. Name a unique, never-null id column for each side on which keys can repeat.
 
     Each row of a hot key takes one lane of its own side and visits every lane of the other, so any two
     matching rows meet exactly once. Adaptive execution alone would not do: it never splits the right
     side of a left join, nor a join that follows an aggregate.
+
+    With ``lanes`` from :func:`batch_lanes`, which need both ids, neither side is read to find the hot keys.
     """
     sides = (("_left", left, left_id), ("_right", right, right_id))
     counted = {side: rows for side, rows, row_id in sides if row_id}
     # A broadcast join moves no left row, so there is nothing to balance.
     if not counted or planner_broadcasts(right):
         return left.join(right, key, "left")
-    rows_per_lane = _lane_rows(list(counted.values()), rows_per_lane)
-    if (hot := _hot_join_keys(counted, key, rows_per_lane)) is None:
-        return left.join(right, key, "left")
+    hot, rows_per_lane = lanes or _counted_lanes(counted, key, rows_per_lane)
+    if hot is None:
+        return _scattering_left_join(left, right, key, left_id) if lanes else left.join(right, key, "left")
 
     def dealt(rows: DataFrame, row_id: str | None, own: str, other: str) -> DataFrame:
         # Null counts as a key here, so that left rows without one do not all wait in one task.
@@ -82,10 +93,44 @@ def salted_left_join(
     return joined.drop("_left", "_right", "_left_repeats", "_right_repeats")
 
 
+def group_sizes(rows: DataFrame, key: str) -> tuple[int, int]:
+    """The most rows that share one ``key``, and the number of all rows."""
+    largest, total = rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
+    return largest or 0, total or 0
+
+
+def batch_lanes(keys: DataFrame, right: DataFrame, key: str, largest_right: int) -> Lanes:
+    """The lanes for joining one of many batches to ``right``, where no key has more than ``largest_right`` rows.
+
+    ``keys`` holds the key of each row of the batch. ``right`` is read only if a key may be hot. Missing keys
+    alone need no lanes, as the join scatters their rows.
+    """
+    largest, total = group_sizes(keys.dropna(), key)
+    if max(largest, largest_right) <= max(ROWS_PER_LANE, total // _lane_count(keys)):
+        return Lanes()
+    lanes = _counted_lanes({"_left": keys, "_right": right}, key, ROWS_PER_LANE)
+    return Lanes() if lanes.hot is None or lanes.hot.dropna().isEmpty() else lanes
+
+
+def _counted_lanes(sides: dict[str, DataFrame], key: str, least: int) -> Lanes:
+    rows_per_lane = _lane_rows(list(sides.values()), least)
+    return Lanes(_hot_join_keys(sides, key, rows_per_lane), rows_per_lane)
+
+
+def _scattering_left_join(left: DataFrame, right: DataFrame, key: str, left_id: str) -> DataFrame:
+    """A left join that shuffles each left row without a key by its id, and lets it match nothing."""
+    place = F.coalesce(key, F.col(left_id).try_cast(left.schema[key].dataType))
+    matches = (place == F.col("_right_key")) & F.isnotnull(key)
+    return left.join(right.withColumnRenamed(key, "_right_key"), matches, "left").drop("_right_key")
+
+
+def _lane_count(rows: DataFrame) -> int:
+    return LANES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _lane_rows(tables: list[DataFrame], least: int) -> int:
     """How many rows a lane holds when ``tables`` are shuffled together."""
-    lanes = LANES_PER_TASK * int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(least, sum(rows.count() for rows in tables) // lanes)
+    return max(least, sum(rows.count() for rows in tables) // _lane_count(tables[0]))
 
 
 def _hot_join_keys(sides: dict[str, DataFrame], key: str, rows_per_lane: int) -> DataFrame | None:

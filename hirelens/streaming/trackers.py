@@ -7,6 +7,7 @@ maxima, which give the same result for any order and size of batches.
 
 from abc import ABC, abstractmethod
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +15,9 @@ from hirelens.functions.dates import utc_day
 from hirelens.functions.numbers import percent
 from hirelens.operators.bounded import planner_broadcasts
 from hirelens.operators.cleaning import categorize_title, clean_text_fields
-from hirelens.operators.feeds import adapt_postings, base_salaries, extract_job_cards
+from hirelens.operators.feeds import adapt_postings, base_salaries, extract_job_cards, filter_by_title
 from hirelens.operators.matching import KeywordMatcher, under_rule
+from hirelens.operators.skew import batch_lanes, group_sizes
 from hirelens.runtime import local_frame, scratch_folder, spread, together
 from hirelens.schemas import DATE, DOUBLE, FEED_LISTINGS, INT, LISTING_KEY, LONG, TEXT, TIMESTAMP, struct
 from hirelens.sources import files
@@ -40,8 +42,7 @@ class RawListings(Tracker):
     """From postings: their raw listings, each exactly once, in a Parquet folder with one partition per batch.
 
     A side table of ``salaries`` that is too large to broadcast is stored by job id once, so that no batch has
-    to shuffle it, and each reads only the range of its own ids. Postings without an id then go around the join,
-    where they would all meet in one task.
+    to shuffle it, and each reads only the range of its own ids. Its rows per id are counted once, too.
     """
 
     def __init__(self, spark: SparkSession, path: str, salaries: DataFrame | None = None):
@@ -51,16 +52,23 @@ class RawListings(Tracker):
             folder = files.join(scratch_folder(spark, "base-salaries"), "rows")
             buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
             self.salaries = write_bucketed(base_salaries(salaries), folder, buckets)
+            self.most_per_job, _ = group_sizes(self.salaries, "job_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         folder = files.join(self.path, f"batch={batch_id}")
         if files.exists(self.spark, files.join(folder, "_SUCCESS")):
             return
-        if self.bucketed:
-            listings = adapt_postings(batch.where("job_id IS NOT NULL"), self.salaries_near(batch))
-            write_table(listings.union(adapt_postings(batch.where("job_id IS NULL"))), folder)
-        else:
+        if not self.bucketed:
             write_table(adapt_postings(batch, self.salaries), folder)
+            return
+        # Every pass over a stream's batch decodes all its columns, so the join is planned from a copy of its ids.
+        ids = filter_by_title(batch).select("job_id").persist(StorageLevel.DISK_ONLY)
+        try:
+            near = self.salaries_near(ids)
+            lanes = batch_lanes(ids, near, "job_id", self.most_per_job)
+        finally:
+            ids.unpersist()
+        write_table(adapt_postings(batch, near, lanes=lanes), folder)
 
     def salaries_near(self, batch: DataFrame) -> DataFrame:
         """The side table from the least to the greatest job id of ``batch``. Its sorted files skip the other rows."""

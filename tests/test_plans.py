@@ -51,6 +51,12 @@ def test_filters_reach_the_scan(spark, small):
     assert "IsNotNull(salary_avg)" in plan(QUERIES["top_paying_skills"](spark, small))
 
 
+def test_descriptions_are_shortened_before_they_are_shuffled(spark, small, as_on_a_cluster):
+    data = TableFolder(spark, small)
+    text = plan(feeds.adapt_postings(data.read("postings"), data.read("posting_salaries")))
+    assert re.search(r"substr\w*\(description", text).start() < text.index(") Exchange")
+
+
 @pytest.mark.parametrize("name", ["match_skills", "whole_word_skill_audit", "truncation_skill_loss"])
 def test_texts_are_scanned_once_and_alone(spark, small, name):
     text = plan(QUERIES[name](spark, small))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelens import schemas
 from hirelens.operators import cleaning, feeds, tagging
@@ -148,6 +149,59 @@ def test_a_batch_reads_only_its_own_range_of_a_large_side_table(spark, medium, t
     assert "LessThanOrEqual(job_id" in joined and joined.count(") Exchange") == 1
 
 
+def with_read_count(rows):
+    """``rows``, and a counter of how many of them all jobs together have read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+    counting = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(counting()), counter
+
+
+def feed_with_ids(spark, posting_id: str, salary_id: str):
+    """4,000 data roles and 2,000 base salaries, whose job ids are SQL expressions of their position ``id``."""
+    postings = spark.range(4000).selectExpr("id AS src_ord", f"string({posting_id}) AS job_id", "'Data' AS title")
+    salaries = spark.range(2000).selectExpr(
+        "id AS salary_ord", f"string({salary_id}) AS job_id", "'BASE_SALARY' AS compensation_type"
+    )
+    tables = (postings, schemas.POSTINGS), (salaries, schemas.POSTING_SALARIES)
+    return [schemas.conform(rows, schema, optional=schema.names) for rows, schema in tables]
+
+
+@pytest.mark.parametrize("posting_id, side_passes", [("nullif(id, 9)", 1), ("if(id % 5 = 0, 5, nullif(id, 9))", 3)])
+def test_a_batch_is_read_twice_and_the_side_table_is_recounted_only_for_a_hot_id(
+    spark, tmp_path, as_on_a_cluster, posting_id, side_passes
+):
+    postings, salaries = feed_with_ids(spark, posting_id, "id")
+    tracker = RawListings(spark, str(tmp_path), salaries)
+    batch, postings_read = with_read_count(postings)
+    tracker.salaries, salaries_read = with_read_count(tracker.salaries)
+    tracker.update(batch, 0)
+    assert (postings_read.value, salaries_read.value) == (2 * 4000, side_passes * 2000)
+
+
+@pytest.mark.parametrize(
+    "posting_id, salary_id",
+    [
+        ("NULL", "id"),
+        ("if(id % 2 = 0, NULL, id div 4)", "nullif(id div 2, 7)"),
+        ("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN '' ELSE string(id) END", "if(id < 2, '', string(id))"),
+        ("if(id % 2 = 0, NULL, id)", "1"),
+    ],
+    ids=["no ids", "missing and repeated ids", "hot empty id", "hot id in the side table"],
+)
+def test_odd_job_ids_meet_their_own_salaries_and_are_shared_among_tasks(
+    spark, tmp_path, as_on_a_cluster, posting_id, salary_id
+):
+    postings, salaries = feed_with_ids(spark, posting_id, salary_id)
+    tracker = RawListings(spark, str(tmp_path), salaries)
+    tracker.update(postings, 0)
+    tracker.update(postings.limit(0), 1)
+    url = F.concat(F.lit(feeds.FEED_URL), "job_id")
+    expected = postings.join(salaries, "job_id", "left").select("src_ord", "salary_ord", url)
+    assert_same_rows(tracker.read().select("src_ord", "salary_ord", "url"), expected)
+    per_task = Counter(tuples(tracker.read().select(F.input_file_name())))
+    assert max(per_task.values()) < 0.3 * per_task.total()
+
+
 def test_folding_changes_into_a_snapshot_keeps_the_rows(spark, tmp_path):
     schema = schemas.struct(name=schemas.TEXT, total=schemas.LONG)
     table = UpsertTable(spark, str(tmp_path), schema, ["name"], {"total": "sum"}, min_changes_to_fold=2)
