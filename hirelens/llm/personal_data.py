op10_personal_data_spans: tag the same words with less Python work

Symptom: Finding personal data took 750 CPU seconds a GB, 705 of them in the Python workers.
Evidence: One stage held 369 of 380 task seconds. Its profile led to a softmax and logarithm at both ends of every edge in every sweep, a regex match per word and several Python calls per distinct word.
Fix: Do the per-word work in bulk on smaller batches: pass odds along slices of the chain, leave skip edges alone while their messages are provably neutral, and split and fold whole phrases. Features, edges, sweeps and spans stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 534 -> 381 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4848 -> 3021 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 121 -> 68 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 301 -> 281 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,7 @@ Every word is a token, whatever its case or script; case is evidence that the fi
 """
 
 import re
+import string
 import unicodedata
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -31,7 +32,8 @@ TRAINING_EXAMPLES = 800
 EXCERPT_CHARS = 300
 # A feature of fewer examples than this would only be memorised.
 MIN_FEATURE_COUNT = 10
-TEXT_BYTES_PER_STEP = 1 << 20
+# Little enough that a step's arrays stay in the processor's cache.
+TEXT_BYTES_PER_STEP = 1 << 18
 
 # A match counts only if its group takes part. Without it, the rest passes over a run in which no match can
 # start, so that a long run is read once and not once for each of its characters.
@@ -45,17 +47,20 @@ CAPITALS = "".join(filter(str.isupper, map(chr, range(0x2000))))
 MARKS = "".join(mark for mark in map(chr, range(0x10000)) if unicodedata.category(mark)[0] == "M")
 LETTER = rf"[\w{MARKS}]"
 # Every word. "O'Hara" and "Anne-Marie" are one each, while "d'Orla", "ex-Orla" and "Orla's" leave "Orla" alone.
-TOKEN = re.compile(
-    rf"([{CAPITALS}0-9]{LETTER}*+(?:-{LETTER}++|['’][{CAPITALS}]{LETTER}*+)*+"
-    rf"|(?:o['’])?{LETTER}++(?:-(?![{CAPITALS}0-9]){LETTER}++)*+)"
+TOKEN = (
+    rf"[{CAPITALS}0-9]{LETTER}*+(?:-{LETTER}++|['’][{CAPITALS}]{LETTER}*+)*+"
+    rf"|(?:o['’])?{LETTER}++(?:-(?![{CAPITALS}0-9]){LETTER}++)*+"
 )
+# A token with the plain words that lead up to it, each before a space and perhaps a comma or full stop. Splitting
+# a phrase at its spaces costs far less than a match for each word.
+PHRASE = re.compile(rf"((?:\w++[,.]?+\x20(?=\w))*+(?:{TOKEN}))")
 LOWER, CAPITALISED, UPPER, CASELESS, NUMERIC = range(1, 6)
 
 
 def pattern_spans(text: str) -> list[Span]:
     """The email addresses, IP addresses, card numbers and phone numbers of a text, by kind and then by start."""
     searches = [("email", EMAIL, bool)] if "@" in text else []
-    if DIGIT.search(text):
+    if any(digit in text for digit in string.digits):
         searches += [("ip", IP, _is_ip), ("card", CARD, _is_card), ("phone", PHONE, _is_phone)]
     return [
         (kind, *match.span())
@@ -90,7 +95,7 @@ class Tagger:
         """Each text's spans by kind and start: the patterns' first, then the field's, which overlap none."""
         fixed = list(map(pattern_spans, texts))
         graph, places = _token_graph(texts, fixed)
-        labels = self.field.propagate(_numbered(graph, self.known))[0].argmax(axis=0)
+        labels = self.field.propagate(_numbered(graph, self.known), count_pairs=False)[0].argmax(axis=0)
         continues = np.zeros(len(labels), bool)
         previous, following = graph.edges[0]
         continues[following] = labels[previous] == labels[following]
@@ -159,11 +164,11 @@ def _token_graph(texts: Sequence[str], fixed: Sequence[Sequence[Span]]) -> tuple
     Features are hashes. Context ends with its line and no edge joins two texts, so a text's batch does not matter.
     Python looks only at the distinct words and the distinct gaps between them.
     """
-    pieces = pa.array(TOKEN.split("\n".join(["", *texts, ""])), pa.large_string())
-    bounds = np.cumsum(pc.utf8_length(pieces).to_numpy())
-    starts, ends, offsets = bounds[:-1:2], bounds[1::2], np.cumsum([1, *(len(text) + 1 for text in texts)])
-    text_no = np.searchsorted(offsets, starts, "right") - 1
-    (words, word), (gaps, gap) = (_distinct(pieces.take(np.arange(first, len(pieces), 2))) for first in (1, 0))
+    words, word, gaps, gap = _words_and_gaps("\n".join(["", *texts, ""]))
+    lengths = pc.utf8_length(words).to_numpy()[word]
+    ends = np.cumsum(np.array(list(map(len, gaps)))[gap[:-1]] + lengths)
+    starts, offsets = ends - lengths, np.cumsum([1, *(len(text) + 1 for text in texts)])
+    text_no = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(offsets)))
 
     taken, email_texts, email_parts = np.zeros(len(word), bool), [], []
     for number, spans in enumerate(fixed):
@@ -177,9 +182,7 @@ def _token_graph(texts: Sequence[str], fixed: Sequence[Sequence[Span]]) -> tuple
     # The first and the last gap hold a line break, so no context is taken from around the ends.
     same_line = np.array(["\n" not in own for own in gaps])[gap[:-1]]
     spaced = np.array([own == " " for own in gaps])[gap[:-1]]
-    cases = list(map(_case, words))
-    case, shape = np.array(cases, int)[word], _hashes(map(_shape, words, cases))[word]
-    form = _hashes([own.casefold().replace("-", "") for own in words])[word]
+    case, shape, form = (own[word] for own in _word_traits(words))
     mention = _mixed(text_no, form)
     group = pa.array(mention).dictionary_encode().indices.to_numpy()
     lower = (case == LOWER) & ~taken
@@ -226,22 +229,44 @@ def _token_graph(texts: Sequence[str], fixed: Sequence[Sequence[Span]]) -> tuple
     return TokenGraph(features, edges, pooled=(1,)), places[~taken]
 
 
+def _words_and_gaps(text: str) -> tuple[pa.Array, np.ndarray, list[str], np.ndarray]:
+    """A text's distinct words and each token's index among them, and the same for the gaps around its tokens."""
+    pieces = PHRASE.split(text)
+    phrases = pc.split_pattern(pa.array(pieces[1::2], pa.large_string()), " ")
+    gaps, around_phrases = _distinct(pa.array(pieces[::2], pa.large_string()))
+    marks = [pc.ends_with(phrases.values, mark).to_numpy(zero_copy_only=False) for mark in ",."]
+    gap = len(gaps) + np.append(0, np.select(marks, [1, 2]))
+    gap[phrases.offsets.to_numpy()] = around_phrases
+    return *_distinct(pc.ascii_rtrim(phrases.values, ",.")), [*gaps.to_pylist(), " ", ", ", ". "], gap
+
+
+def _word_traits(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's case, and the hashes of its shape and of its folded form."""
+    spelled = words.to_numpy(zero_copy_only=False)
+    plain = np.fromiter(map(str.islower, spelled), bool) & pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+    case = np.full(len(words), LOWER, np.uint8)
+    case[~plain] = list(map(_case, spelled[~plain]))
+    shape = np.where(pc.utf8_length(words).to_numpy() > 2, *_hashes(["long", "short"]))
+    shape[case == NUMERIC] = _hashes(map(_number_shape, spelled[case == NUMERIC]))
+    # No word holds a space, so all are folded as one text.
+    forms = " ".join(spelled).casefold().replace("-", "").encode().split()
+    return case, shape, np.fromiter(map(xxh3_64_intdigest, forms), np.uint64)
+
+
 def _case(word: str) -> int:
     if not word.isalpha() and DIGIT.search(word):
         return NUMERIC
     return LOWER if word.islower() else UPPER if word.isupper() else CASELESS if word == word.lower() else CAPITALISED
 
 
-def _shape(word: str, case: int) -> str:
-    if case != NUMERIC:
-        return "long" if len(word) > 2 else "short"
+def _number_shape(word: str) -> str:
     return f"{len(word)} {word.count('-')} {word.replace('-', '').isdigit()} {word[0].islower()}"
 
 
-def _distinct(values: pa.Array) -> tuple[list[str], np.ndarray]:
+def _distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct ``values``, and each value's index among them."""
     encoded = values.dictionary_encode()
-    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy().astype(int)
+    return encoded.dictionary, encoded.indices.to_numpy().astype(int)
 
 
 def _hashes(values: Iterable[str]) -> np.ndarray:
@@ -254,14 +279,13 @@ def _mixed(*parts: np.ndarray | int) -> np.ndarray:
     for part in parts:
         mixed += np.asarray(part).astype(np.uint64, copy=False)
         mixed *= 0x9E3779B97F4A7C15
-        mixed ^= mixed >> 32
-    return mixed
+    return mixed ^ (mixed >> 32)
 
 
 def _number_in(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Each hash's place in ``known``, counted from 1, or 0 if it has none."""
     places = pc.index_in(pa.array(hashes.ravel()), pa.array(known)).fill_null(-1)
-    return places.to_numpy().astype(int).reshape(hashes.shape) + 1
+    return places.to_numpy().reshape(hashes.shape) + 1
 
 
 def _numbered(graph: TokenGraph, known: np.ndarray) -> TokenGraph:

@@ -3,6 +3,9 @@
 Chain edges join neighbouring tokens, and skip edges join distant tokens that look alike. Together they form
 loops, so label probabilities come from loopy belief propagation. Arrays have one row per label.
 
+Beliefs and messages are kept as odds against label 0, which then needs no row. So a sweep only multiplies and
+divides, and takes no logarithms or exponentials.
+
 Mentions of a word are not independent: summed, enough idle ones would outvote a telling one, or pass for one.
 So over pooled edges a token hears only the strongest message for each label, and none against it.
 """
@@ -16,7 +19,7 @@ SWEEPS = 5
 TRAINING_STEPS = 60
 LEARNING_RATE = 0.3
 WEIGHT_DECAY = 0.1
-# Messages that differ by less than this, as by rounding, are the same evidence.
+# Messages that differ by less than this share, as by rounding, are the same evidence.
 TIE = 1e-9
 
 
@@ -24,7 +27,8 @@ TIE = 1e-9
 class TokenGraph:
     """The numbers of each token's ``features``, one column per token, and both ends of the edges of each kind.
 
-    Edges of the ``pooled`` kinds form stars, with the hub as their first end.
+    Edges of the first kind lead from a token to the next. Those of the ``pooled`` kinds form stars, with the hub
+    as their first end.
     """
 
     features: np.ndarray
@@ -49,7 +53,8 @@ class Field:
         moments = [np.zeros((2, *own.shape)) for own in weights]
         for step in range(1, TRAINING_STEPS + 1):
             beliefs, expected_pairs = field.propagate(graph)
-            by_feature = sum(_sum_at(slot, truth - beliefs, feature_count) for slot in graph.features)
+            errors = truth - beliefs
+            by_feature = sum(_sum_at(slot, errors, feature_count) for slot in graph.features)
             for own, slope, (mean, square) in zip(weights, (by_feature, pairs - expected_pairs), moments):
                 slope = slope - WEIGHT_DECAY * own
                 mean += 0.2 * (slope - mean)
@@ -58,48 +63,115 @@ class Field:
                 own += rate * mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-8)
         return field
 
-    def propagate(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's label probabilities, and the expected count of each pair of labels on each kind of edge."""
-        scores = sum(self.feature_weights.take(slot, axis=1) for slot in graph.features)
-        tables = np.exp(self.edge_weights)
-        stars = {kind: np.unique(graph.edges[kind][0], return_inverse=True) for kind in graph.pooled}
-        messages = [(0.0, 0.0, 0.0)] * len(tables)
+    def propagate(self, graph: TokenGraph, count_pairs: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's label probabilities, and the expected count of each pair of labels on each kind of edge.
+
+        Only training needs the counts. Without ``count_pairs`` they stay 0.
+        """
+        odds, tables = self._own_odds(graph), np.exp(self.edge_weights)
+        classes = [_Chain, *(_Stars if kind in graph.pooled else _Edges for kind in range(1, len(tables)))]
+        kinds = [own(ends, table, odds.shape[1]) for own, ends, table in zip(classes, graph.edges, tables)]
         pairs = np.zeros_like(tables)
         for sweep in range(1, SWEEPS + 1):
-            for kind, ((a, b), table, (to_hubs, to_a, to_b)) in enumerate(zip(graph.edges, tables, messages)):
-                # What each end believes without the message that came over this edge.
-                at_a, at_b = _softmax(scores.take(a, axis=1) - to_a), _softmax(scores.take(b, axis=1) - to_b)
-                for_a, for_b = table @ at_b, table.T @ at_a
-                if sweep == SWEEPS:
-                    pairs[kind] = table * (at_a / (at_a * for_a).sum(axis=0) @ at_b.T)
-                new_a, new_b = np.log(for_a, out=for_a), np.log(for_b, out=for_b)
-                hubs, new_hubs = a, new_a
-                if kind in stars:
-                    hubs, hub = stars[kind]
-                    new_hubs, new_a = _strongest(_support(new_a), hub, len(hubs))
-                    new_b = _support(new_b)
-                for ends, changes in ((hubs, new_hubs - to_hubs), (b, new_b - to_b)):
-                    for row, change in zip(scores, changes):
-                        np.add.at(row, ends, change)
-                messages[kind] = new_hubs, new_a, new_b
-        return _softmax(scores), pairs
-
-
-def _support(messages: np.ndarray) -> np.ndarray:
-    """How far each message favours each label over label 0, if it does."""
-    return np.maximum(messages - messages[0], 0)
-
-
-def _strongest(support: np.ndarray, hub: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each hub's greatest ``support`` for each label, and how much of that it owes to each message."""
-    best, owed = np.zeros((len(support), size)), np.zeros_like(support)
-    for own, top, share in zip(support[1:], best[1:], owed[1:]):
-        heard, second = np.flatnonzero(own > 0), np.zeros(size)
+            for kind, edges in enumerate(kinds):
+                if count_pairs and sweep == SWEEPS:
+                    at_a, at_b = map(_probabilities, edges.at_ends(odds))
+                    pairs[kind] = edges.table * (at_a / (at_a * (edges.table @ at_b)).sum(axis=0) @ at_b.T)
+                edges.send(odds)
+        return _probabilities(odds), pairs
+
+    def _own_odds(self, graph: TokenGraph) -> np.ndarray:
+        """Each token's odds by its features alone. One lookup fetches a feature's weights for all labels."""
+        by_feature = self.feature_weights.T.copy()
+        scores = sum(by_feature.take(slot, axis=0) for slot in graph.features).T.copy()
+        return np.exp(scores[1:] - scores[0])
+
+
+class _Edges:
+    """Edges between any tokens ``a`` and ``b``, with the latest message to each end."""
+
+    def __init__(self, ends: np.ndarray, table: np.ndarray, tokens: int):
+        (self.a, self.b), self.table = ends, table
+        self.to_a, self.to_b = np.ones((2, len(table) - 1, len(self.a)))
+
+    def at_ends(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What both ends of each edge believe without the message that came over it."""
+        return odds.take(self.a, axis=1) / self.to_a, odds.take(self.b, axis=1) / self.to_b
+
+    def send(self, odds: np.ndarray) -> None:
+        """Replace the messages in ``odds`` by new ones."""
+        at_a, at_b = self.at_ends(odds)
+        to_a, to_b = _message(self.table, at_b), _message(self.table.T, at_a)
+        np.multiply.at(odds.T, self.a, (to_a / self.to_a).T)
+        np.multiply.at(odds.T, self.b, (to_b / self.to_b).T)
+        self.to_a, self.to_b = to_a, to_b
+
+
+class _Chain:
+    """Like :class:`_Edges`, between neighbours. Those without an edge send each other 1, so slices serve as ends."""
+
+    def __init__(self, ends: np.ndarray, table: np.ndarray, tokens: int):
+        self.a, self.table = ends[0], table
+        self.joined = np.bincount(self.a, minlength=tokens)[:-1].astype(float)
+        self.to_a = self.to_b = 1.0
+
+    def at_ends(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (odds[:, :-1] / self.to_a).take(self.a, axis=1), (odds[:, 1:] / self.to_b).take(self.a, axis=1)
+
+    def send(self, odds: np.ndarray) -> None:
+        at_a, at_b = odds[:, :-1] / self.to_a, odds[:, 1:] / self.to_b
+        to_a, to_b = _message(self.table, at_b, self.joined), _message(self.table.T, at_a, self.joined)
+        np.multiply(at_a, to_a, out=odds[:, :-1])
+        odds[:, 1:] *= to_b / self.to_b
+        self.to_a, self.to_b = to_a, to_b
+
+
+class _Stars(_Edges):
+    """Pooled edges. Most join two ordinary words and carry exactly 1, so each waits until an end may say more."""
+
+    def __init__(self, ends: np.ndarray, table: np.ndarray, tokens: int):
+        super().__init__(ends, table, tokens)
+        self.to_hubs, self.awake = np.ones((len(table) - 1, tokens)), np.zeros(len(self.a), bool)
+
+    def send(self, odds: np.ndarray) -> None:
+        self.awake |= _may_favour(self.table.T, odds)[self.a] | _may_favour(self.table, odds)[self.b]
+        awake = np.flatnonzero(self.awake)
+        a, b = self.a[awake], self.b[awake]
+        at_a, at_b = odds[:, a] / self.to_a[:, awake], odds[:, b] / self.to_b[:, awake]
+        hubs, hub = np.unique(a, return_inverse=True)
+        to_hubs, to_a = _strongest(_message(self.table, at_b), hub, len(hubs))
+        to_b = np.maximum(_message(self.table.T, at_a), 1)
+        odds[:, b] = at_b * to_b
+        odds[:, hubs] *= to_hubs / self.to_hubs[:, hubs]
+        self.to_hubs[:, hubs], self.to_a[:, awake], self.to_b[:, awake] = to_hubs, to_a, to_b
+
+
+def _message(table: np.ndarray, odds: np.ndarray, joined: np.ndarray | float = 1.0) -> np.ndarray:
+    """The factors by which the ``odds`` at one end of each edge change those at the other; 1 where not ``joined``."""
+    sums = table[:, 1:] @ odds
+    sums += table[:, :1]
+    factors = sums[1:]
+    factors *= joined / sums[0]
+    factors += 1 - joined
+    return factors
+
+
+def _may_favour(table: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Whether a token with at most these ``odds`` can send a factor above 1 for any label."""
+    gains = table[1:] - table[0]
+    return (np.maximum(gains[:, 1:], 0) @ odds > -gains[:, :1]).any(axis=0)
+
+
+def _strongest(messages: np.ndarray, hub: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hub's strongest message in favour of each label, or 1, and what factor of that it owes to each message."""
+    best, owed = np.ones((len(messages), size)), np.ones_like(messages)
+    for own, top, share in zip(messages, best, owed):
+        heard, second = np.flatnonzero(own > 1), np.ones(size)
         own, at = own[heard], hub[heard]
         np.maximum.at(top, at, own)
-        leads = own > top[at] - TIE
+        leads = own > top[at] * (1 - TIE)
         np.maximum.at(second, at, own * ~leads)
-        share[heard] = leads * (top - second)[at]
+        share[heard] = np.where(leads, top[at] / second[at], 1)
     return best, owed
 
 
@@ -107,9 +179,7 @@ def _sum_at(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.array([np.bincount(places, row, size) for row in values])
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    """Turn ``scores`` into probabilities, in place."""
-    scores -= scores.max(axis=0)
-    np.exp(scores, out=scores)
-    scores *= 1 / scores.sum(axis=0)
-    return scores
+def _probabilities(odds: np.ndarray) -> np.ndarray:
+    """The probabilities of all labels, label 0 included."""
+    first = 1 / (1 + odds.sum(axis=0))
+    return np.vstack([first, odds * first])

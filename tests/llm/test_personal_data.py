@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hirelens.llm import personal_data, queries
+from hirelens.llm import personal_data, queries, skip_chain
 from hirelens.llm.personal_data import PATTERN_KINDS, pattern_spans, train_tagger, with_personal_data
 from hirelens.llm.personal_examples import planted_examples
 from hirelens.llm.skip_chain import Field, TokenGraph
@@ -19,6 +19,7 @@ from tests.llm.corpora import digest, documents, prose
 from tests.support import assert_same_rows, stored_records, tuples
 
 FRAGMENTS = [*"a@.-_ +(1é٣", "b.c", "25", "256", "0000", "1.2", "4111 1111 ", "1111"]
+WORD_PARTS = [*"aoOZ7_-'’ ,.\n\téßİǅΣ欧٣\u0301\xa0😀", "word", "Orla", " ", ", ", ". "]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -37,6 +38,26 @@ def plain_spans(text: str) -> list[tuple]:
     return [(kind, *own.span()) for kind, regex, valid in rules for own in re.finditer(regex, text) if valid(own[0])]
 
 
+def plain_beliefs(field: Field, chain: list[tuple], stars: list[tuple]) -> np.ndarray:
+    """Propagation in logarithms over every edge, one at a time. Token ``n`` has only feature ``n``."""
+    scores = field.feature_weights.T
+    heard, sent = np.zeros((2, *scores.shape)), ({}, {})
+    for _, kind in product(range(skip_chain.SWEEPS), (0, 1)):
+        beliefs, table, last = scores + heard.sum(axis=0), np.exp(field.edge_weights[kind]), sent[kind]
+        heard[kind], new = 0, {}
+        for a, b in (chain, stars)[kind]:
+            for source, target, own in ((b, a, table), (a, b, table.T)):
+                message = np.log(own @ np.exp(beliefs[source] - last.get((target, source), 0)))
+                new[source, target] = np.maximum(message - message[0], 0) if kind else message
+                heard[kind, target] = (np.maximum if kind else np.add)(heard[kind, target], new[source, target])
+        last.update(new)
+        for hub, leaf in stars if kind else ():
+            others = [new[b, a] * (b != leaf) for a, b in stars if a == hub]
+            last[leaf, hub] = heard[kind, hub] - np.max(others, axis=0)
+    beliefs = np.exp(scores + heard.sum(axis=0)).T
+    return beliefs / beliefs.sum(axis=0)
+
+
 def found_in(tagger, text: str) -> list[tuple[str, str]]:
     return [(kind, text[start:end]) for kind, start, end in tagger.tag([text])[0]]
 
@@ -76,6 +97,37 @@ def test_beliefs_equal_the_sums_over_all_labellings(skips, tolerance):
     assert beliefs == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
+@pytest.mark.parametrize("lead_of_label_0", [0, 3, 6])
+def test_beliefs_equal_those_of_a_message_over_every_edge(lead_of_label_0):
+    chance = np.random.default_rng(3)
+    chain, stars = [(n, n + 1) for n in range(59) if n % 7], [(n % 9, n) for n in range(20, 60)]
+    weights = chance.normal(scale=2, size=(3, 60)) + [[lead_of_label_0], [0], [0]]
+    field = Field(weights, chance.normal(size=(2, 3, 3)) + np.diag([1, 3, 3]))
+    beliefs, _ = field.propagate(TokenGraph(np.arange(60)[None], (np.array(chain).T, np.array(stars).T), pooled=(1,)))
+    assert beliefs == pytest.approx(plain_beliefs(field, chain, stars), abs=1e-9)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(WORD_PARTS), max_size=25).map("".join))
+def test_phrases_give_the_words_and_traits_of_a_match_for_each_word(text):
+    pieces = re.split(f"({personal_data.TOKEN})", text)
+    words, word, gaps, gap = personal_data._words_and_gaps(text)
+    assert words.take(word).to_pylist() == pieces[1::2] and [gaps[at] for at in gap] == pieces[::2]
+    case, _, form = (own[word].tolist() for own in personal_data._word_traits(words))
+    assert case == list(map(personal_data._case, pieces[1::2]))
+    assert form == personal_data._hashes(own.casefold().replace("-", "") for own in pieces[1::2]).tolist()
+
+
+def test_ordinary_words_are_not_examined_singly_and_send_nothing_over_skip_edges(tagger, monkeypatch):
+    examined, pooled, case, strongest = [], [], personal_data._case, skip_chain._strongest
+    monkeypatch.setattr(personal_data, "_case", lambda word: examined.append(word) or case(word))
+    monkeypatch.setattr(skip_chain, "_strongest", lambda *given: pooled.append(len(given[1])) or strongest(*given))
+    text = f"{prose(random.Random(2), 5000).lower()}.\nMy name is Orla Vexley."
+    assert found_in(tagger, text) == [("name", "Orla Vexley")]
+    assert examined == ["My", "Orla", "Vexley"]
+    assert max(pooled) < 0.1 * (len(text.split()) - len(set(text.split())))
+
+
 def test_a_distant_mention_is_found_only_through_its_skip_edge(tagger):
     filler = prose(random.Random(2), 5000)
     bare = f"and so Vexley went {filler} with VEXLEY to Quarnby and from Quarnby on"
@@ -183,3 +235,11 @@ def test_the_report_digests_the_patterns_and_leaves_plain_prose_alone(spark, med
 def test_odd_rows_hold_no_personal_data(hard_docs):
     found = with_personal_data(hard_docs, train_tagger(hard_docs))
     assert_same_rows(found, [(*row, []) for row in tuples(hard_docs)])
+
+
+def test_repeated_ids_and_texts_without_words_keep_their_own_spans(spark, tagger):
+    named, spans = "My name is Orla Vexley.", [{"kind": "name", "start": 11, "end": 22}]
+    rows = [(1, None), (1, named), (1, named), (None, ""), (2, " , . \n"), (None, named), (3, "the")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for tasks in (docs, docs.coalesce(1)):
+        assert_same_rows(with_personal_data(tasks, tagger), [(*row, spans if row[1] == named else []) for row in rows])
