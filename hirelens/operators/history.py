listing_history: shuffle an ordinary listing's rows once

Symptom: Building the history of 22 MB of listings wrote 168 MB of shuffle and read 203 MB.
Evidence: Every url went through the global numbering, self-join and running totals that only a very frequent url needs: eight stages each shuffled 17 to 23 MB of whole rows.
Fix: Find frequent urls with a small count by hash slot and send only those that way; all others get their versions from windows that share one shuffle by url.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 481 -> 289 s, shuffle 1.73 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.14 GB, longest task 4 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 1304 -> 598 s, shuffle 10.37 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 0.89 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 564 -> 299 s, shuffle 1.71 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.14 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -1,11 +1,11 @@
 """The history of each listing's edits, which the warehouse drops or overwrites."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.operators.cleaning import clean_text_fields, normalize_salaries
 from hirelens.operators.numbering import number_rows, running_totals
-from hirelens.operators.skew import with_group_totals
+from hirelens.operators.skew import split_off_hot, with_group_totals
 from hirelens.runtime import materialize
 from hirelens.schemas import LISTING_KEY
 
@@ -19,38 +19,63 @@ def listing_history(listings: DataFrame) -> DataFrame:
     holds from ``from_ord`` until ``to_ord``, which is null for the latest, and names the ``changed_fields`` in
     which it differs from the one before. Rows without a url are left out.
 
-    No window holds a url's rows. They are numbered across the cluster and meet their predecessors by number, so a
-    listing that is seen or edited very often is shared among tasks.
+    An ordinary listing's rows are shuffled once. One that is seen or edited very often is shared among tasks.
     """
     rows = normalize_salaries(clean_text_fields(listings.where("url != ''"), LISTING_KEY))
     rows = rows.select("url", "src_ord", "date_posted", F.struct(*STATE).alias("state"))
+    ordinary, hot = split_off_hot(rows, "url")
+    # Stored, as sorting them across the cluster would otherwise scan all listings twice.
+    hot = materialize(hot, "hot-listings")
+    versions = _versions_by_window(ordinary).unionByName(_versions_across_tasks(hot))
+    return versions.selectExpr(
+        "url",
+        "int(run) AS version",
+        *[f"opening.{name}" for name in STATE],
+        "from_ord",
+        "to_ord",
+        "times_seen",
+        "first_posted",
+        "opening.changed_fields",
+    )
+
+
+def _versions_by_window(rows: DataFrame) -> DataFrame:
+    """Each url's runs, numbered from 1 in ``run``, with their ``to_ord``. All steps share one shuffle by url."""
+    by_url = Window.partitionBy("url")
+    in_order = by_url.orderBy("src_ord")
+    marked = _mark_starts(rows.withColumn("earlier", F.lag("state").over(in_order)))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = _runs(marked.withColumn("run", F.sum("starts").over(so_far)))
+    return runs.withColumn("to_ord", F.lead("from_ord").over(by_url.orderBy("run")))
+
+
+def _versions_across_tasks(rows: DataFrame) -> DataFrame:
+    """Like :func:`_versions_by_window`, at the price of several shuffles, for urls too large for one task.
+
+    The rows are numbered across the cluster and meet their predecessors by number.
+    """
     rows = number_rows(rows, ["url", "src_ord"], "row")
     paired = rows.join(rows.selectExpr("url", "row + 1 AS row", "state AS earlier"), ["url", "row"], "left")
+    counted, _ = running_totals(_mark_starts(paired), ["row"], "starts")
+    runs = materialize(_runs(counted.withColumn("run", F.expr("starts_before + starts"))), "versions")
+    ends = runs.selectExpr("url", "run - 1 AS run", "from_ord AS to_ord")
+    versions = with_group_totals(runs, "url", "run", {"first_run": F.min("run")}).join(ends, ["url", "run"], "left")
+    return versions.withColumn("run", F.expr("run - first_run + 1")).drop("first_run")
+
+
+def _mark_starts(paired: DataFrame) -> DataFrame:
+    """Replace ``state`` and the ``earlier`` one by whether a run ``starts``, as 1 or 0, and if so its ``opening``."""
     differs = "if(earlier IS NULL OR state.{0} <=> earlier.{0}, NULL, '{0}')"
     changed = F.array(*[F.expr(differs.format(name)) for name in sorted(STATE)])
     starts = ~F.col("state").eqNullSafe(F.col("earlier"))
     opening = F.when(starts, F.struct("state.*", F.array_compact(changed).alias("changed_fields")))
-    marked = paired.select(
-        "url", "row", "src_ord", "date_posted", starts.cast("long").alias("starts"), opening.alias("opening")
-    )
+    return paired.withColumns({"starts": starts.cast("long"), "opening": opening}).drop("state", "earlier")
 
-    counted, _ = running_totals(marked, ["row"], "starts")
-    runs = counted.groupBy("url", F.expr("starts_before + starts AS run")).agg(
+
+def _runs(marked: DataFrame) -> DataFrame:
+    return marked.groupBy("url", "run").agg(
         F.any_value("opening", True).alias("opening"),
         F.min("src_ord").alias("from_ord"),
         F.count("*").alias("times_seen"),
         F.min("date_posted").alias("first_posted"),
     )
-    runs = materialize(runs, "versions")
-    ends = runs.selectExpr("url", "run - 1 AS run", "from_ord AS to_ord")
-    versions = with_group_totals(runs, "url", "run", {"first_run": F.min("run")}).join(ends, ["url", "run"], "left")
-    return versions.selectExpr(
-        "url",
-        "int(run - first_run + 1) AS version",
-        *[f"opening.{name}" for name in STATE],
-        "from_ord",
-        "to_ord",
-        "times_seen",
-        "first_posted",
-        "opening.changed_fields",
-    )

@@ -17,6 +17,8 @@ ROWS_PER_LANE = 500
 # A key is hot if it overfills one lane, which is this part of a task's even share of the rows. So there are
 # never more hot keys than this many for each shuffle partition, and their list can always be broadcast.
 LANES_PER_TASK = 8
+# Enough hash slots that ordinary keys fill each to only a small part of a lane.
+SLOTS_PER_LANE = 4
 
 
 class Lanes(NamedTuple):
@@ -48,6 +50,19 @@ def with_group_totals(
     return dealt.withColumns(values).drop("_size", "_known", "_lane")
 
 
+def split_off_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose non-null ``key`` is rare enough for a plain window, and those of the hot keys.
+
+    Rows are counted by hash slot, so no key is shuffled. The few keys that share a hot key's slot go with it.
+    """
+    slot = _own_lane(key, F.lit(SLOTS_PER_LANE * _lane_count(rows)))
+    sizes = rows.groupBy(slot.alias("_hot_slot")).count()
+    if (hot := _gathered(sizes.where(F.col("count") > _lane_rows([rows], ROWS_PER_LANE)))) is None:
+        return rows, rows.limit(0)
+    is_hot = slot == F.col("_hot_slot")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators import feeds
+from hirelens import schemas
+from hirelens.operators import feeds, history
 from hirelens.operators.skew import salted_left_join, with_group_totals
 from hirelens.plans.maintenance import merge_staged_pairs, upsert_listings
 from hirelens.plans.warehouse import load_warehouse
@@ -108,3 +109,19 @@ def test_many_hot_keys_are_all_shared_among_tasks_by_default(spark, as_on_a_clus
     configure({"spark.sql.shuffle.partitions": "40"})
     rows = spark.range(400_000).selectExpr("id", "id % 10 AS key")
     assert largest_share(with_group_totals(rows, "key", "id", {"size": F.count("*")})) < 0.06
+
+
+def test_only_the_history_of_a_hot_listing_is_numbered_across_tasks(spark, as_on_a_cluster, monkeypatch):
+    numbered, number = [], history.number_rows
+    monkeypatch.setattr(history, "number_rows", lambda rows, *rest: numbered.append(rows) or number(rows, *rest))
+    rows = spark.range(6000).selectExpr("id AS src_ord", "string(id * (id % 2)) AS url", "string(id) AS job_title")
+    versions = history.listing_history(schemas.conform(rows, schemas.JOBS_RAW, optional=schemas.JOBS_RAW.names))
+    (spread_out,) = numbered
+    assert spread_out.where("url = '0'").count() == 3000 and spread_out.where("url != '0'").count() < 30
+    assert largest_share(versions) < 0.2
+
+
+def test_ordinary_listings_are_shuffled_once_for_their_history(spark):
+    state = F.struct(*[F.col("id").alias(name) for name in history.STATE])
+    rows = spark.range(100).selectExpr("id", "string(id % 9) AS url", "id AS src_ord", "date(NULL) AS date_posted")
+    assert plan(history._versions_by_window(rows.withColumn("state", state))).count(") Exchange") == 1

@@ -284,3 +284,19 @@ def test_the_versions_of_one_listing_run_on_across_tasks(spark, as_on_a_cluster)
         history.select("version", "from_ord", "to_ord", "times_seen"),
         [(n + 1, 7 * n, 7 * n + 7 if n < 999 else None, 7) for n in range(1000)],
     )
+
+
+def test_hot_and_ordinary_listings_treat_repeated_and_blank_rows_alike(spark, as_on_a_cluster):
+    day, copies = date(2025, 1, 1), {"hot": 200, "twice": 2, "once": 1, "": 2, None: 200}
+    sightings = [(None, None, None), (1, "nan", None), (2, "", None), (3, " ", day), (4, None, None)]
+    rows = spark.createDataFrame(
+        [(url, *sighting) for url, times in copies.items() for sighting in sightings * times],
+        "url string, src_ord long, job_title string, date_posted date",
+    )
+    history = listing_history(schemas.conform(rows, schemas.JOBS_RAW, optional=schemas.JOBS_RAW.names))
+    edited = ["job_title"]
+    versions = [(2, 1, None, 1, 2, None, []), (2, 2, "", 2, 4, day, edited), (1, 3, None, 4, None, None, edited)]
+    assert_same_rows(
+        history["url", "times_seen", "version", "job_title", "from_ord", "to_ord", "first_posted", "changed_fields"],
+        [(url, seen * times, *rest) for url, times in copies.items() if url for seen, *rest in versions],
+    )
